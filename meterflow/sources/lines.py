@@ -20,8 +20,6 @@ from meterflow.runtime import materialize
 WHOLE_FILE_SETTING = "spark.meterflow.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 16 * 2**20
 
-_FILE_FIELDS = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def split_lines(files: DataFrame) -> DataFrame:
     """Replace each file's ``body`` by rows of ``header``, ``line_no`` and ``line``; a null body is an empty line."""
@@ -47,7 +45,7 @@ class TextFolder:
     @cached_property
     def files(self) -> DataFrame:
         """One row per file: ``source_file``, its labels, ``length`` and ``content``, which is read only if used."""
-        return self._load("binaryFile", _FILE_FIELDS).select("source_file", *self.labels, "length", "content")
+        return self._load("binaryFile").select("source_file", *self.labels, "length", "content")
 
     def lines(self, choose: Callable[[DataFrame], DataFrame] = lambda files: files) -> DataFrame:
         """The lines of all files, or of those that ``choose`` keeps by their labels.
@@ -61,16 +59,19 @@ class TextFolder:
         lines = split_lines(files.where(~is_large).select("source_file", *self.labels, body))
         if files.where(is_large).count() == 0:
             return lines
-        parts = self._load("text", "value string", lineSep="\n").withColumn("length", F.col("_metadata.file_size"))
+        parts = self._load("text", lineSep="\n").withColumn("length", F.col("_metadata.file_size"))
         placed = parts.where(is_large).withColumns(
             {"part": F.col("_metadata.file_block_start"), "arrival": F.monotonically_increasing_id()}
         )
         return lines.unionByName(self._number(choose(placed)))
 
-    def _load(self, source: str, fields: str, **options: str) -> DataFrame:
-        schema = ", ".join([fields, *(f"{label} bigint" for label in self.labels)])
-        files = self.spark.read.format(source).schema(schema).options(**options).load(self.path)
-        return files.withColumn("source_file", F.col("_metadata.file_path"))
+    def _load(self, source: str, **options: str) -> DataFrame:
+        files = self.spark.read.format(source).options(**options).load(self.path)
+        absent = [label for label in self.labels if label not in files.columns]
+        if absent and not files.isEmpty():
+            raise ValueError(f"The files in {self.path} lie in no {absent[0]}=<number> folders.")
+        labels = {label: (F.lit(None) if absent else F.col(label)).cast("bigint") for label in self.labels}
+        return files.withColumns({"source_file": F.col("_metadata.file_path"), **labels})
 
     def _number(self, placed: DataFrame) -> DataFrame:
         numbered = running_count(placed, ["source_file"], ["arrival"], F.col("part")).select(
