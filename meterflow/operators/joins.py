@@ -26,15 +26,15 @@ def lookup(
 ) -> DataFrame:
     """Join a table with one row per key to a much longer one; ``how`` is ``inner`` or ``left``.
 
-    A dimension within the broadcast threshold is left to Spark to broadcast. A larger one is copied
+    A dimension within the broadcast threshold is broadcast. A larger one is copied
     ``salts`` times, and the facts of each key are dealt to the copies by a hash of ``spread_by``. Since no
     later step can reuse that partitioning, adaptive execution is free to split a hot key further.
     """
     if fits_broadcast(dimension):
-        return facts.join(dimension, list(keys), how)
+        return facts.join(F.broadcast(dimension), list(keys), how)
     dealt = facts.withColumn(_SALT, F.pmod(F.hash(spread_by), F.lit(salts)))
     copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return dealt.join(copies, [*keys, _SALT], how).drop(_SALT)
+    return dealt.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
 def join_weather(load: DataFrame, homes: DataFrame, weather: DataFrame, time: str = "ts") -> DataFrame:

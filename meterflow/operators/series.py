@@ -57,7 +57,8 @@ def running_count(
     ``block`` must never fall along ``order``. Rows are counted inside their block, and only the block sizes
     of a series meet in one task. A row counts ``weight`` times.
     """
-    blocked = df.withColumn(BLOCK, block)
+    # A block known to be non-null keeps Catalyst from inferring a filter that would make the two branches differ.
+    blocked = df.withColumn(BLOCK, F.coalesce(block, F.lit(0)))
     sizes = blocked.groupBy(*keys, BLOCK).agg(F.sum(F.lit(1) if weight is None else weight).alias("_size"))
     blocks = Window.partitionBy(*keys).orderBy(BLOCK)
     everything = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -69,10 +70,11 @@ def running_count(
     )
     rows = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     inside = F.row_number().over(rows) if weight is None else F.sum(weight).over(rows)
+    # The window leaves the rows partitioned and sorted for a merge join, which therefore moves only the offsets.
     return (
         blocked.drop("n_rows")
         .withColumn("row_no", inside)
-        .join(offsets, [*keys, BLOCK])
+        .join(offsets.hint("merge"), [*keys, BLOCK])
         .withColumn("row_no", F.col("_offset") + F.col("row_no"))
         .drop(BLOCK, "_offset")
     )

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.operators.cleaning import nan_to_null
+from meterflow.operators.cleaning import drop_incomplete, nan_to_null
 
 CIRCUITS = ("furnace_kw", "fridge_kw", "washer_kw", "dryer_kw")
 KW_COLUMNS = ("use_kw", "gen_kw", "grid_kw", *CIRCUITS)
@@ -81,6 +81,20 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
+# The columns that say whose and when a row is. They must not be null.
+KEYS: dict[str, tuple[str, ...]] = {
+    "homes": ("home_id",),
+    "meter_readings": ("home_id", "ts"),
+    "weather_hours": ("station_id", "epoch_seconds"),
+    "load_forecasts": ("home_id", "model_name", "step_no"),
+    "meter_files": ("file_id",),
+    "weather_files": ("file_id",),
+    "forecast_files": ("file_id",),
+    "power_meters": ("building_id", "meter_no"),
+    "power_readings": ("building_id", "meter_no", "ts"),
+    "appliance_estimates": ("building_id", "meter_no", "ts"),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -93,8 +107,13 @@ def table_schema(name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its fixed schema, with NaN as null."""
-    return nan_to_null(spark.read.schema(table_schema(name)).parquet(table_path(data_dir, name)))
+    """Read an input table with its fixed schema, with NaN as null.
+
+    Joins add null checks on their keys anyway. Making them here keeps all branches of a plan alike, so that they
+    share one scan and shuffle.
+    """
+    stored = spark.read.schema(table_schema(name)).parquet(table_path(data_dir, name))
+    return nan_to_null(drop_incomplete(stored, KEYS[name]))
 
 
 def check_schemas(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
