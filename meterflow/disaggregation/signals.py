@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions.clock import HOUR, MICROSECOND, MINUTE, clock_time, micros_between
+from meterflow.functions.clock import HOUR, MICROSECOND, MINUTE, clock_time, micros_between, period_start
 from meterflow.functions.numeric import zero_if_missing
 from meterflow.operators.cleaning import drop_incomplete
 from meterflow.operators.joins import lookup
 from meterflow.operators.ranking import top_k
 from meterflow.operators.resample import resample_mean
 from meterflow.operators.sections import MAX_GAP
-from meterflow.operators.series import Series, with_next_time
+from meterflow.operators.series import BLOCK, Series
 
 BUILDING = ("building_id",)
 CHANNEL = ("building_id", "meter_no")
@@ -97,11 +97,29 @@ def top_submeter_signal(minutes: DataFrame, cut: date, count: int = TOP_SUBMETER
 
 
 def channel_energy(readings: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
-    """``energy_kwh`` per channel. A value holds until the next one, unless that is over ``max_gap`` away."""
-    values = drop_incomplete(readings, ["watts"]).groupBy(*CHANNEL, "ts").agg(F.avg("watts").alias("watts"))
-    held = micros_between(F.col("ts"), F.col("next_ts"))
-    energy = F.sum(F.when(held <= max_gap // MICROSECOND, F.col("watts") * held)) / _WATT_MICROSECONDS_PER_KWH
-    return with_next_time(values, CHANNEL, HOUR).groupBy(*CHANNEL).agg(energy.alias("energy_kwh"))
+    """``energy_kwh`` per channel. A value holds until the next one, unless that is over ``max_gap`` away.
+
+    Energy is summed hour by hour. Only the sums meet per channel, with each hour's last value still to be settled.
+    """
+
+    def until_next(*group: str) -> Column:
+        return micros_between(F.col("ts"), F.lead("ts").over(Window.partitionBy(*group).orderBy("ts")))
+
+    held = F.col("held")
+    energy = F.when(held <= max_gap // MICROSECOND, F.col("watts") * held)
+    return (
+        drop_incomplete(readings, ["watts"])
+        .groupBy(*CHANNEL, "ts")
+        .agg(F.avg("watts").alias("watts"))
+        .withColumn(BLOCK, period_start("ts", HOUR))
+        .withColumn("held", until_next(*CHANNEL, BLOCK))
+        .groupBy(*CHANNEL, BLOCK, held.isNull().alias("is_last"))
+        .agg(F.min("ts").alias("ts"), F.max("watts").alias("watts"), F.sum(energy).alias("energy"))
+        .withColumn("held", until_next(*CHANNEL))
+        .withColumn("energy", F.when(F.col("is_last"), energy).otherwise(F.col("energy")))
+        .groupBy(*CHANNEL)
+        .agg((F.sum("energy") / _WATT_MICROSECONDS_PER_KWH).alias("energy_kwh"))
+    )
 
 
 def top_k_meters(readings: DataFrame, meters: DataFrame, count: int = TOP_SUBMETERS) -> DataFrame:

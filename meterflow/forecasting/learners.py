@@ -45,17 +45,20 @@ class Effort:
     A booster held to fewer trees than its full count learns at a correspondingly higher rate.
     """
 
-    boosted_trees: int
-    adaboost_trees: int
-    randomised_trees: int
-    forest_depth: int
-    kernel_passes: int
+    boosted_trees: int = 20
+    adaboost_trees: int = 8
+    randomised_trees: int = 10
+    forest_depth: int = 8
+    shallow_bins: int = 32
+    kernel_passes: int = 4
 
 
 EFFORTS = {
-    "quick": Effort(boosted_trees=8, adaboost_trees=4, randomised_trees=10, forest_depth=6, kernel_passes=2),
-    "standard": Effort(boosted_trees=20, adaboost_trees=8, randomised_trees=16, forest_depth=8, kernel_passes=4),
-    "full": Effort(boosted_trees=5000, adaboost_trees=50, randomised_trees=100, forest_depth=16, kernel_passes=20),
+    "quick": Effort(boosted_trees=8, adaboost_trees=4, forest_depth=6, kernel_passes=2),
+    "standard": Effort(),
+    "full": Effort(
+        boosted_trees=5000, adaboost_trees=50, randomised_trees=100, forest_depth=16, shallow_bins=200, kernel_passes=20
+    ),
 }
 
 
@@ -99,8 +102,8 @@ def pooled_learner(name: str, effort: Effort) -> Estimator:
             shape = {"maxDepth": 4, "featureSubsetStrategy": "sqrt", "minInstancesPerNode": 20}
             return _booster(effort, trees=3000, rate=0.03, top_rate=0.1, lossType="absolute", **shape)
         case "boost_shallow":
-            shape = {"maxDepth": 2, "maxBins": 200, "subsamplingRate": 0.75, "featureSubsetStrategy": "0.2"}
-            return _booster(effort, trees=5000, rate=0.005, top_rate=0.25, **shape)
+            shape = {"maxDepth": 2, "subsamplingRate": 0.75, "featureSubsetStrategy": "0.2"}
+            return _booster(effort, trees=5000, rate=0.005, top_rate=0.25, maxBins=effort.shallow_bins, **shape)
         case "boost_subsampled":
             shape = {"maxDepth": 4, "subsamplingRate": 0.7, "featureSubsetStrategy": "0.7"}
             return _booster(effort, trees=4060, rate=0.01, top_rate=0.15, **shape)

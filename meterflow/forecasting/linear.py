@@ -25,7 +25,7 @@ from meterflow.runtime import block_rows, spread
 from meterflow.tasks import as_matrix, extend_schema, from_records
 
 _MODEL = "struct<alpha: double, l1_ratio: double, intercept: double, weights: array<double>>"
-_MOMENTS = "fold int, count bigint, mean array<double>, products array<double>"
+_MOMENTS = "fold int, count bigint, mean array<double>, upper_products binary"
 
 # Added to unit variances, so that a fit with more features than examples still has one solution.
 _JITTER = 1e-11
@@ -65,6 +65,17 @@ class _Moments(NamedTuple):
         centred = rows - mean
         return cls(len(rows), mean, centred.T @ centred)
 
+    @classmethod
+    def from_record(cls, record: Mapping) -> _Moments:
+        width = len(record["mean"])
+        upper, products = np.tri(width, dtype=bool).T, np.empty((width, width))
+        products[upper] = products.T[upper] = np.frombuffer(record["upper_products"])
+        return cls(record["count"], np.array(record["mean"]), products)
+
+    def as_record(self) -> dict:
+        upper = np.tri(len(self.mean), dtype=bool).T
+        return {"count": self.count, "mean": self.mean, "upper_products": self.products[upper].tobytes()}
+
     @classmethod
     def pool(cls, parts: Sequence[_Moments]) -> _Moments:
         counts, means = np.array([part.count for part in parts]), np.array([part.mean for part in parts])
@@ -129,8 +140,7 @@ def _fold_moments(examples: Examples) -> DataFrame:
 
     def reduce_block(rows: pa.Table) -> pa.Table:
         values, folds = np.column_stack([as_matrix(rows["features"]), rows["label"]]), rows["fold"].to_numpy()
-        parts = {int(fold): _Moments.of(values[folds == fold]) for fold in np.unique(folds)}
-        records = [part._asdict() | {"fold": fold, "products": part.products.ravel()} for fold, part in parts.items()]
+        records = [{"fold": fold, **_Moments.of(values[folds == fold]).as_record()} for fold in np.unique(folds)]
         return from_records(rows, keys, records, schema)
 
     return spread(blocks, *keys, BLOCK).groupBy(*keys, BLOCK).applyInArrow(reduce_block, schema)
@@ -150,9 +160,8 @@ def fit_linear(examples: Examples, grids: Mapping[str, Sequence[Penalty]], fits:
 
     def solve(moments: pa.Table, scaler_rows: pa.Table) -> pa.Table:
         parts = defaultdict(list)
-        columns = (moments["fold"].to_pylist(), moments["count"].to_pylist())
-        for fold, count, mean, products in zip(*columns, as_matrix(moments["mean"]), as_matrix(moments["products"])):
-            parts[fold].append(_Moments(count, mean, products.reshape(len(mean), -1)))
+        for record in moments.to_pylist():
+            parts[record["fold"]].append(_Moments.from_record(record))
         folds = {fold: _Moments.pool(blocks) for fold, blocks in parts.items()}
         records = {record["fit"]: record for record in scaler_rows.to_pylist()}
         trainable = [fit for fit in needed if fit.fold in records]

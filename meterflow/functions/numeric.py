@@ -18,9 +18,22 @@ def as_column(column: str | Column) -> Column:
     return F.col("`" + column.replace("`", "``") + "`") if isinstance(column, str) else column
 
 
-def floor_div(value: Column, divisor: int | Column) -> Column:
-    """Exact integer division that rounds down, also below zero."""
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+def floor_div(value: Column, divisor: int) -> Column:
+    """Exact integer division that rounds down, also below zero, for values within 2**61 of zero."""
+    if divisor == 1:
+        return value
+    # Spark's division rounds towards zero. Lifting the value above zero evaluates it once; a remainder would twice.
+    lift = 2**62 // divisor
+    return F.call_function("div", value + lift * divisor, F.lit(divisor)) - lift
+
+
+def never_null(key: Column) -> Column:
+    """Mark a computed integer join key that cannot be null.
+
+    Catalyst would otherwise push a null check down to the scan. That computes the key once more, and makes branches
+    of a plan differ that could have shared their scan and shuffle.
+    """
+    return F.coalesce(key, F.lit(0))
 
 
 def total(terms: Iterable[Column]) -> Column:

@@ -47,8 +47,13 @@ def lag_features(
         return rows.withColumns(columns)
 
     shifted = over_blocks(cycles, Series((*series.keys, "_phase"), "_cycle"), shift, depth - 1, 1)
-    complete = shifted.where(F.col("_unbroken") & all_present(history))
-    arrays = [F.array(*(F.col(past)[index] for past in history)).alias(name) for index, name in enumerate(lags)]
+    complete = shifted.where(F.col("_unbroken") & all_present(history)).withColumn("_history", F.array(*history))
+
+    # Spelling out every element would generate a method too large for the JVM to compile.
+    def of_source(index: int) -> Column:
+        return F.transform("_history", lambda values: values[index])
+
+    arrays = [of_source(index).alias(name) for index, name in enumerate(lags)]
     return complete.select(*map(as_column, [*df.columns, *(leads or {})]), *arrays)
 
 

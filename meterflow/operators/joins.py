@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.functions.numeric import never_null
+
 _SALT = "_salt"
 
 
@@ -32,7 +34,7 @@ def lookup(
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    dealt = facts.withColumn(_SALT, F.pmod(F.hash(spread_by), F.lit(salts)))
+    dealt = facts.withColumn(_SALT, never_null(F.pmod(F.hash(spread_by), F.lit(salts))))
     copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return dealt.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 

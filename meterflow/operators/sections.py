@@ -8,7 +8,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions.clock import HOUR, ticks
+from meterflow.functions.clock import HOUR, period_start, ticks
+from meterflow.functions.numeric import never_null
 from meterflow.operators.series import BLOCK
 
 # Samples further apart than this lie in different sections.
@@ -47,7 +48,7 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], max_gap: timedelta = MAX_
 
     Spans are joined hour by hour first. However dense a channel is, that leaves it a few rows per hour.
     """
-    pieces = _merge(spans.withColumn(BLOCK, ticks("start_ts", _SLICE)), [*keys, BLOCK], max_gap)
+    pieces = _merge(spans.withColumn(BLOCK, period_start("start_ts", _SLICE)), [*keys, BLOCK], max_gap)
     return _merge(pieces, keys, max_gap)
 
 
@@ -66,8 +67,8 @@ def within_sections(df: DataFrame, sections: DataFrame, keys: Sequence[str]) ->
     hours = F.sequence(ticks("start_ts", _SLICE), ticks("end_ts", _SLICE))
     covered = sections.select(*keys, "start_ts", "end_ts", F.explode(hours).alias(BLOCK))
     return (
-        df.withColumn(BLOCK, ticks("ts", _SLICE))
-        .join(covered, [*keys, BLOCK])
+        df.withColumn(BLOCK, never_null(ticks("ts", _SLICE)))
+        .join(covered.hint("merge"), [*keys, BLOCK])
         .where(F.col("ts").between(F.col("start_ts"), F.col("end_ts")))
         .select(df.columns)
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterflow.functions.clock import ticks
-from meterflow.functions.numeric import floor_div
+from meterflow.functions.numeric import floor_div, never_null
 from meterflow.runtime import block_rows, spread
 
 BLOCK = "_block"
@@ -57,8 +57,7 @@ def running_count(
     ``block`` must never fall along ``order``. Rows are counted inside their block, and only the block sizes
     of a series meet in one task. A row counts ``weight`` times.
     """
-    # A block known to be non-null keeps Catalyst from inferring a filter that would make the two branches differ.
-    blocked = df.withColumn(BLOCK, F.coalesce(block, F.lit(0)))
+    blocked = df.withColumn(BLOCK, never_null(block))
     sizes = blocked.groupBy(*keys, BLOCK).agg(F.sum(F.lit(1) if weight is None else weight).alias("_size"))
     blocks = Window.partitionBy(*keys).orderBy(BLOCK)
     everything = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -105,27 +104,6 @@ def over_blocks(
     return computed.where(F.col(BLOCK) == floor_div(position, size)).drop(BLOCK, "_position")
 
 
-def with_next_time(df: DataFrame, keys: Sequence[str], span: timedelta, time: str = "ts") -> DataFrame:
-    """Add ``next_ts``, the following time of an unevenly spaced series, however far away it is.
-
-    Times must be distinct within a series. Neighbours are found inside slices of length ``span``; only the
-    first and last row of each slice go on to a window over the series.
-    """
-    inside = Window.partitionBy(*keys, BLOCK).orderBy(time)
-    sliced = df.withColumn(BLOCK, ticks(time, span)).withColumns(
-        {"next_ts": F.lead(time).over(inside), "_opens": F.lag(time).over(inside).isNull()}
-    )
-    closes = F.col("next_ts").isNull()
-    bridged = (
-        sliced.where(F.col("_opens") | closes)
-        .withColumn("_following", F.lead(time).over(Window.partitionBy(*keys).orderBy(time)))
-        .where(closes)
-        .withColumn("next_ts", F.col("_following"))
-    )
-    columns = [*df.columns, "next_ts"]
-    return sliced.where(~closes).select(columns).unionByName(bridged.select(columns))
-
-
 def scan_series(
     df: DataFrame,
     keys: Sequence[str],

@@ -38,7 +38,7 @@ def expanding_fold(n_rows: Column, folds: int) -> Column:
     """
     size = floor_div(n_rows, folds + 1)
     past_head = F.col("row_no") - (n_rows - folds * size)
-    return F.when(past_head > 0, floor_div(past_head - 1, F.greatest(size, F.lit(1)))).otherwise(HEAD).cast("int")
+    return F.when(past_head > 0, F.floor(F.try_divide(past_head - 1, size))).otherwise(HEAD).cast("int")
 
 
 def expanding_folds(df: DataFrame, series: Series, folds: int = 10) -> DataFrame:

@@ -16,7 +16,7 @@ from meterflow.operators.cleaning import filter_window
 from meterflow.operators.joins import lookup
 from meterflow.operators.resample import resample_mean
 from meterflow.sources.outputs import JobRun
-from meterflow.sources.power_store import read_power, write_power
+from meterflow.sources.power_store import PowerStore
 from meterflow.sources.tables import read_table
 
 POWER_TABLES = ("power_readings", "power_meters")
@@ -31,10 +31,10 @@ def power_store_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cut: date = DEFAULT_CUT
 ) -> DataFrame:
     """Store the power readings by building as ``power``, and describe what its two time windows read back."""
-    store = JobRun.start(spark, "power_store", data_dir, ["power_readings"], output_dir).folder / "power"
-    write_power(read_table(spark, data_dir, "power_readings"), store)
-    train = read_power(store, end=cut).withColumn("period", F.lit("train"))
-    test = read_power(store, start=cut).withColumn("period", F.lit("test"))
+    store = PowerStore(JobRun.start(spark, "power_store", data_dir, ["power_readings"], output_dir).folder / "power")
+    store.write(read_table(spark, data_dir, "power_readings"))
+    train = store.read(end=cut).withColumn("period", F.lit("train"))
+    test = store.read(start=cut).withColumn("period", F.lit("test"))
     return (
         train.union(test)
         .groupBy(*CHANNEL, "period")

@@ -23,6 +23,7 @@ from meterflow.provisioning.demand import (
     number_steps,
     planned_homes,
     planning_period,
+    short_forecasts,
     step_loads,
 )
 from meterflow.provisioning.horizon import LONGEST_HORIZON, Control
@@ -266,18 +267,9 @@ def provisioning_regret_job(
     Writes ``regret``, and ``short_forecasts``: those that lack some of the steps needed, which count as zero.
     """
     run = JobRun.start(spark, "provisioning_regret", data_dir, _PLANNING_TABLES, output_dir, prices=prices)
-
-    def short_forecasts() -> DataFrame:
-        homes, forecasts = (read_table(spark, data_dir, name) for name in ("homes", "load_forecasts"))
-        return (
-            forecast_period(forecasts, homes, FORECAST_STEPS_NEEDED)
-            .groupBy(*FORECAST.keys)
-            .agg(F.count_if("delivered").alias("steps_delivered"), F.count("*").alias("steps_needed"))
-            .where(F.col("steps_delivered") < F.col("steps_needed"))
-        )
-
+    homes, forecasts = read_table(spark, data_dir, "homes"), read_table(spark, data_dir, "load_forecasts")
     reports = {
-        "short_forecasts": short_forecasts,
+        "short_forecasts": lambda: short_forecasts(forecasts, homes, FORECAST_STEPS_NEEDED),
         "regret": lambda: regret.policy_regret(*_planning_inputs(spark, data_dir), prices),
     }
     return run.tables(reports)["regret"]

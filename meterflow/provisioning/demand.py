@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import HALF_HOUR, tick_time, ticks
-from meterflow.functions.numeric import zero_if_missing
+from meterflow.functions.numeric import never_null, zero_if_missing
 from meterflow.operators.cleaning import drop_incomplete, first_arrivals
 from meterflow.operators.joins import lookup
 from meterflow.operators.resample import resample
@@ -51,9 +51,8 @@ def step_loads(readings: DataFrame, homes: DataFrame) -> DataFrame:
 
     A filter on ``step_no`` applies before the readings are shuffled.
     """
-    stepped = lookup(readings, planned_homes(homes), ["home_id"], "reading_id").select(
-        "home_id", (ticks("ts", HALF_HOUR, F.col("plan_start")) + 1).alias("step_no"), "ts", "reading_id", "use_kw"
-    )
+    step_no = never_null(ticks("ts", HALF_HOUR, F.col("plan_start")) + 1)
+    stepped = lookup(readings, planned_homes(homes), ["home_id"], "reading_id").withColumn("step_no", step_no)
     firsts = first_arrivals(stepped, ["home_id", "step_no", "ts"], ["reading_id"])
     return drop_incomplete(firsts.groupBy("home_id", "step_no").agg(F.avg("use_kw").alias("actual_kw")))
 
@@ -97,9 +96,37 @@ def forecast_series(forecasts: DataFrame) -> DataFrame:
 
 
 def forecast_period(forecasts: DataFrame, homes: DataFrame, steps: int) -> DataFrame:
-    """Steps 1 to ``steps`` of each planned home's forecasts; ``forecast_kw`` is zero where not ``delivered``."""
-    models = forecasts.select(*FORECAST.keys).distinct().join(planned_homes(homes), "home_id", "left_semi")
-    values = distinct_forecasts(forecasts.where(F.col("step_no").between(1, steps)))
-    filled = with_steps(models, steps).join(values, [*FORECAST.keys, "step_no"], "left")
-    columns = {"forecast_kw": zero_if_missing("prediction_kw"), "delivered": F.col("prediction_kw").isNotNull()}
-    return number_steps(filled.withColumns(columns).drop("prediction_kw"), steps)
+    """Steps 1 to ``steps`` of each planned home's forecasts; ``forecast_kw`` is zero where there is no value.
+
+    All other steps collapse into one row, which keeps a model without any step in range. A series thus has at most
+    ``steps + 1`` rows when it is sorted, and each row then unrolls the gap that follows it.
+    """
+    in_range, known = F.col("step_no").between(1, steps), F.col("known_step")
+    values = (
+        lookup(forecasts, planned_homes(homes).select("home_id"), ["home_id"], "step_no")
+        .groupBy(*FORECAST.keys, F.when(in_range, F.col("step_no")).otherwise(0).alias("known_step"))
+        .agg(F.max("prediction_kw").alias("prediction_kw"))
+    )
+    ordered = Window.partitionBy(*FORECAST.keys).orderBy(known)
+    first = F.when(F.row_number().over(ordered) == 1, 1).otherwise(known)
+    last = F.lead(known, 1, steps + 1).over(ordered) - 1
+    value = F.when(F.col("step_no") == known, F.col("prediction_kw"))
+    filled = (
+        spread(values, *FORECAST.keys)
+        .withColumns({"first": first, "last": last})
+        .where(F.col("first") <= F.col("last"))
+        .withColumn("step_no", F.explode(F.sequence("first", "last")))
+        .select(*FORECAST.keys, "step_no", zero_if_missing(value).alias("forecast_kw"))
+    )
+    return number_steps(filled, steps)
+
+
+def short_forecasts(forecasts: DataFrame, homes: DataFrame, steps: int) -> DataFrame:
+    """The forecasts of planned homes that lack a value for some of the steps from 1 to ``steps``."""
+    usable = F.when(F.col("step_no").between(1, steps) & F.col("prediction_kw").isNotNull(), F.col("step_no"))
+    return (
+        forecasts.groupBy(*FORECAST.keys)
+        .agg(F.count_distinct(usable).alias("steps_delivered"), F.lit(steps).alias("steps_needed"))
+        .where(F.col("steps_delivered") < steps)
+        .join(planned_homes(homes), "home_id", "left_semi")
+    )

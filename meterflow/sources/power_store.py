@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,23 +22,27 @@ from meterflow.sources.tables import table_schema
 INPUT_METER = 1
 
 
-def write_power(readings: DataFrame, store: SharedPath) -> None:
-    """Create a store with one folder per building, in time order, so that reads can skip by both.
+@dataclass(frozen=True)
+class PowerStore:
+    """Raw readings in one folder per building and in time order, so that a read can skip by both."""
 
-    The rebalance lets adaptive execution split a very large building over several tasks and files.
-    """
-    laid_out = readings.hint("rebalance", "building_id").sortWithinPartitions("building_id", "ts", "meter_no")
-    store.create_once(lambda staging: laid_out.write.partitionBy("building_id").parquet(staging))
+    folder: SharedPath
 
+    def write(self, readings: DataFrame) -> None:
+        """Create the store. Rebalancing lets Spark split a very large building over several tasks and files."""
+        laid_out = readings.hint("rebalance", "building_id").sortWithinPartitions("building_id", "ts", "meter_no")
+        self.folder.create_once(lambda staging: laid_out.write.partitionBy("building_id").parquet(staging))
 
-def read_power(
-    store: SharedPath, buildings: Sequence[int] | None = None, start: date | None = None, end: date | None = None
-) -> DataFrame:
-    """The readings of some buildings from ``start`` on and before ``end``; ``None`` sets no limit."""
-    readings = store.spark.read.schema(table_schema("power_readings")).parquet(store.uri)
-    if buildings is not None:
-        readings = readings.where(F.col("building_id").isin(list(buildings)))
-    return filter_window(readings, start, end).select("building_id", "meter_no", "ts", "watts")
+    def read(
+        self, buildings: Sequence[int] | None = None, start: date | None = None, end: date | None = None
+    ) -> DataFrame:
+        """The readings of some buildings from ``start`` on and before ``end``; ``None`` sets no limit."""
+        chosen = F.lit(True) if buildings is None else F.col("building_id").isin(list(buildings))
+        return filter_window(self._listed.where(chosen), start, end).select("building_id", "meter_no", "ts", "watts")
+
+    @cached_property
+    def _listed(self) -> DataFrame:
+        return self.folder.spark.read.schema(table_schema("power_readings")).parquet(self.folder.uri)
 
 
 def estimate_store(folder: SharedPath) -> KeyedTable:
