@@ -81,7 +81,10 @@ class Examples:
         """The rows of some folds."""
         return self.rows.where(F.col("fold").isin(*folds))
 
+    def size_of(self, fit: Fit) -> int:
+        """The number of rows that a fit trains on."""
+        return sum(self._fold_sizes.get(fold, 0) for fold in fit.trains_on)
+
     @cached_property
-    def fold_sizes(self) -> dict[int, int]:
-        """The number of rows in each fold that has any."""
+    def _fold_sizes(self) -> dict[int, int]:
         return dict(self.rows.groupBy("fold").count().collect())

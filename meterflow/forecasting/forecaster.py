@@ -38,6 +38,11 @@ def with_model_inputs(rows: DataFrame, series: Series, per_series: DataFrame) ->
     )
 
 
+def training_inputs(rows: DataFrame, series: Series, per_series: DataFrame) -> DataFrame:
+    """Like :func:`with_model_inputs`, with ``label`` turned into the departure that pooled models learn."""
+    return with_model_inputs(rows, series, per_series).withColumn("label", F.col("label") - F.col("label_center"))
+
+
 def stack_features(bases: Sequence[str]) -> Column:
     """The stack's input on rows of :func:`with_model_inputs`: the features, then the bases' predictions."""
     return array_to_vector(F.concat(_DEPARTURES, F.array(*(F.col(base) - F.col("label_center") for base in bases))))

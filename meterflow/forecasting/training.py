@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.forecasting.examples import Examples, Fit
-from meterflow.forecasting.forecaster import STACK, STACK_FEATURES, Forecaster, stack_features, with_model_inputs
+from meterflow.forecasting.forecaster import STACK, STACK_FEATURES, Forecaster, stack_features, training_inputs
 from meterflow.forecasting.learners import Lineup, Stack
 from meterflow.forecasting.linear import fit_linear
 from meterflow.forecasting.scaling import fit_scalers
@@ -56,27 +56,18 @@ def fit_pooled(
         cached.unpersist()
 
 
-def _fit_on_departures(
-    inputs: DataFrame, examples: Examples, fit: Fit, estimators: Mapping[str, Estimator]
-) -> dict[str, Transformer]:
-    n_rows = sum(examples.fold_sizes.get(fold, 0) for fold in fit.trains_on)
-    rows = inputs.withColumn("label", F.col("label") - F.col("label_center"))
-    return fit_pooled(rows, examples.series, n_rows, estimators)
-
-
 def _fit_bases(examples: Examples, lineup: Lineup, fits: Sequence[Fit]) -> list[Forecaster]:
     table = fit_linear(examples, lineup.linear, fits) if lineup.linear else fit_scalers(examples, fits)
     table = materialize(table, "series-models")
 
-    def train(fit: Fit) -> Forecaster:
+    def complete(fit: Fit) -> Forecaster:
         linear = Forecaster(examples.series, table.where(F.col("fit") == fit.fold).drop("fit"), tuple(lineup.linear))
         if not lineup.pooled:
             return linear
-        scalers = linear.per_series.drop(*lineup.linear)
-        inputs = with_model_inputs(examples.of_folds(*fit.trains_on), examples.series, scalers)
-        return replace(linear, pooled=_fit_on_departures(inputs, examples, fit, lineup.pooled))
+        inputs = training_inputs(examples.of_folds(*fit.trains_on), examples.series, linear.per_series)
+        return replace(linear, pooled=fit_pooled(inputs, examples.series, examples.size_of(fit), lineup.pooled))
 
-    return in_parallel(examples.rows.sparkSession, train, fits, _CONCURRENT_FITS)
+    return in_parallel(examples.rows.sparkSession, complete, fits, _CONCURRENT_FITS)
 
 
 def _out_of_fold(examples: Examples, fits: Sequence[Fit], forecasters: Sequence[Forecaster]) -> DataFrame:
@@ -85,10 +76,10 @@ def _out_of_fold(examples: Examples, fits: Sequence[Fit], forecasters: Sequence[
 
 
 def _with_stack(bases: Forecaster, examples: Examples, out_of_fold: DataFrame, stack: Stack) -> Forecaster:
-    inputs = with_model_inputs(out_of_fold, examples.series, bases.per_series.drop(*bases.linear))
+    inputs = training_inputs(out_of_fold, examples.series, bases.per_series)
     inputs = inputs.withColumn(STACK_FEATURES, stack_features(stack.bases))
     estimator = stack.estimator.copy({stack.estimator.featuresCol: STACK_FEATURES})
-    fitted = _fit_on_departures(inputs, examples, examples.final_fit, {STACK: estimator})
+    fitted = fit_pooled(inputs, examples.series, examples.size_of(examples.final_fit), {STACK: estimator})
     return replace(bases, pooled={**bases.pooled, **fitted}, stack_bases=stack.bases)
 
 
