@@ -79,10 +79,10 @@ def fit_disaggregator(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _fit_single(_normalized(pairs, keys), keys)
 
 
-def fit_shared_disaggregator(pairs: DataFrame, scale_watts: float | None) -> DataFrame:
-    """One single-curve model for all pairs, in units of a shared maximum; no row if there are no pairs."""
+def fit_shared_disaggregator(pairs: DataFrame, scale_watts: float) -> DataFrame:
+    """One single-curve model for all pairs, in units of a shared maximum."""
     normalized = max_normalize(pairs.withColumn("scale_watts", _usable(F.lit(scale_watts))))
-    return _fit_single(normalized, []).where(F.col("scale_watts").isNotNull())
+    return _fit_single(normalized, [])
 
 
 def fit_stacked_disaggregator(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -114,7 +114,7 @@ def disaggregate(inputs: DataFrame, models: DataFrame, keys: Sequence[str]) -> D
 
 
 def disaggregate_with_shared(inputs: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``estimate_watts`` to every input minute by the one shared model; without it there are no rows."""
+    """Add ``estimate_watts`` to every input minute by the model of :func:`fit_shared_disaggregator`."""
     with_model = inputs.withColumn("_model", model.select(F.struct(*model.columns)).scalar())
-    unpacked = with_model.where(F.col("_model").isNotNull()).select(*inputs.columns, "_model.*")
+    unpacked = with_model.select(*inputs.columns, "_model.*")
     return unpacked.select(*inputs.columns, estimate().alias("estimate_watts"))

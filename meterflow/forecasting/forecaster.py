@@ -23,7 +23,7 @@ STACK_FEATURES = "stack_features"
 _DEPARTURES = "_departures"
 
 
-def with_model_inputs(rows: DataFrame, series: Series, per_series: DataFrame) -> DataFrame:
+def _with_model_inputs(rows: DataFrame, series: Series, per_series: DataFrame) -> DataFrame:
     """Join each example to its series' scaler and add the two forms of its features that pooled models take.
 
     Pooled models see features and label as departures from the series' own medians. Otherwise they would spend
@@ -38,13 +38,8 @@ def with_model_inputs(rows: DataFrame, series: Series, per_series: DataFrame) ->
     )
 
 
-def training_inputs(rows: DataFrame, series: Series, per_series: DataFrame) -> DataFrame:
-    """Like :func:`with_model_inputs`, with ``label`` turned into the departure that pooled models learn."""
-    return with_model_inputs(rows, series, per_series).withColumn("label", F.col("label") - F.col("label_center"))
-
-
 def stack_features(bases: Sequence[str]) -> Column:
-    """The stack's input on rows of :func:`with_model_inputs`: the features, then the bases' predictions."""
+    """The stack's input: the features and then the bases' predictions, all as departures."""
     return array_to_vector(F.concat(_DEPARTURES, F.array(*(F.col(base) - F.col("label_center") for base in bases))))
 
 
@@ -63,13 +58,18 @@ class Forecaster:
     pooled: Mapping[str, Transformer] = field(default_factory=dict)
     stack_bases: tuple[str, ...] = ()
 
+    def training_inputs(self, rows: DataFrame) -> DataFrame:
+        """Examples as pooled models learn from them: ``label`` becomes its departure from the series' median."""
+        inputs = _with_model_inputs(rows, self.series, self.per_series.drop(*self.linear))
+        return inputs.withColumn("label", F.col("label") - F.col("label_center"))
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add one prediction column per model to the rows of the series that were trained on.
 
         Each linear model also adds the ``<name>_alpha`` and ``<name>_l1_ratio`` that it was tuned to.
         """
         penalties = {f"{name}_{part}": F.col(name)[part] for name in self.linear for part in ("alpha", "l1_ratio")}
-        scored = with_model_inputs(rows, self.series, self.per_series)
+        scored = _with_model_inputs(rows, self.series, self.per_series)
         if self.linear:
             scored = scored.withColumns(penalties | {name: linear_prediction(name) for name in self.linear})
         for name, model in self.pooled.items():

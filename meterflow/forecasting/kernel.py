@@ -23,6 +23,9 @@ from meterflow.tasks import as_matrix
 # Residuals this near a corner of the loss weigh as if they were this far from it, which keeps weights finite.
 _CORNER_WIDTH = 0.01
 
+# A wide kernel makes landmarks almost alike. This share, added to the diagonal, keeps the equations solvable.
+_JITTER = 1e-10
+
 
 def _similarities(rows: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
     distances = (rows**2).sum(axis=1)[:, None] + (landmarks**2).sum(axis=1) - 2 * rows @ landmarks.T
@@ -72,12 +75,12 @@ class KernelRegressor(Estimator, _KernelParams, HasLabelCol, HasMaxIter, HasSeed
         landmarks = np.unique(as_matrix(drawn.limit(self.getOrDefault(self.numLandmarks)).toArrow()["features"]), axis=0)
         gamma = self.getOrDefault(self.gamma)
 
-        roughness = _similarities(landmarks, landmarks, gamma) + 1e-8 * np.eye(len(landmarks))
-        penalty = np.pad(roughness, (0, 1)) / self.getOrDefault(self.cost)
+        roughness = np.pad(_similarities(landmarks, landmarks, gamma), (0, 1)) / self.getOrDefault(self.cost)
         coefficients = None
         for _ in range(self.getMaxIter()):
             sums = self._normal_equations(rows, landmarks, coefficients)
-            coefficients = np.linalg.lstsq(sums[:, :-1] + penalty, sums[:, -1], rcond=1e-15)[0]
+            curvature = sums[:, :-1] + roughness
+            coefficients = np.linalg.solve(curvature + _JITTER * np.diag(curvature.diagonal()), sums[:, -1])
         return KernelRegressionModel(
             featuresCol=self.getFeaturesCol(),
             predictionCol=self.getPredictionCol(),

@@ -14,6 +14,7 @@ from pyspark.ml import Estimator
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from meterflow.forecasting.adaboost import AdaBoostRegressor
+from meterflow.forecasting.blending import MODELS
 from meterflow.forecasting.kernel import KernelRegressor
 from meterflow.forecasting.linear import Penalty
 
@@ -118,8 +119,11 @@ def pooled_learner(name: str, effort: Effort) -> Estimator:
 
 
 def standard_lineup(names: Collection[str], effort: Effort) -> Lineup:
-    """The named standard models. A ``stack`` is a booster over all the others except the kernel model."""
-    bases = [name for name in names if name != "stack"]
+    """The named standard models.
+
+    A ``stack`` is a booster over all the others except the kernel model. Named alone, it brings in all nine of them.
+    """
+    bases = [name for name in names if name != "stack"] or [name for name in MODELS if name not in ("kernel", "stack")]
     stacked = tuple(name for name in bases if name != "kernel")
     return Lineup(
         linear={name: PENALTY_GRIDS[name] for name in bases if name in PENALTY_GRIDS},

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.forecasting.examples import Examples, Fit
-from meterflow.forecasting.forecaster import STACK, STACK_FEATURES, Forecaster, stack_features, training_inputs
+from meterflow.forecasting.forecaster import STACK, STACK_FEATURES, Forecaster, stack_features
 from meterflow.forecasting.learners import Lineup, Stack
 from meterflow.forecasting.linear import fit_linear
 from meterflow.forecasting.scaling import fit_scalers
@@ -64,20 +64,20 @@ def _fit_bases(examples: Examples, lineup: Lineup, fits: Sequence[Fit]) -> list[
         linear = Forecaster(examples.series, table.where(F.col("fit") == fit.fold).drop("fit"), tuple(lineup.linear))
         if not lineup.pooled:
             return linear
-        inputs = training_inputs(examples.of_folds(*fit.trains_on), examples.series, linear.per_series)
+        inputs = linear.training_inputs(examples.of_folds(*fit.trains_on))
         return replace(linear, pooled=fit_pooled(inputs, examples.series, examples.size_of(fit), lineup.pooled))
 
     return in_parallel(examples.rows.sparkSession, complete, fits, _CONCURRENT_FITS)
 
 
 def _out_of_fold(examples: Examples, fits: Sequence[Fit], forecasters: Sequence[Forecaster]) -> DataFrame:
-    folds = (forecaster.predict(examples.of_folds(fit.fold)) for fit, forecaster in zip(fits, forecasters, strict=True))
+    by_fold = {fit.fold: forecaster for fit, forecaster in zip(fits, forecasters, strict=True)}
+    folds = in_parallel(examples.rows.sparkSession, lambda fold: by_fold[fold].predict(examples.of_folds(fold)), by_fold)
     return reduce(DataFrame.unionByName, folds)
 
 
 def _with_stack(bases: Forecaster, examples: Examples, out_of_fold: DataFrame, stack: Stack) -> Forecaster:
-    inputs = training_inputs(out_of_fold, examples.series, bases.per_series)
-    inputs = inputs.withColumn(STACK_FEATURES, stack_features(stack.bases))
+    inputs = bases.training_inputs(out_of_fold).withColumn(STACK_FEATURES, stack_features(stack.bases))
     estimator = stack.estimator.copy({stack.estimator.featuresCol: STACK_FEATURES})
     fitted = fit_pooled(inputs, examples.series, examples.size_of(examples.final_fit), {STACK: estimator})
     return replace(bases, pooled={**bases.pooled, **fitted}, stack_bases=stack.bases)

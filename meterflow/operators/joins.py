@@ -26,7 +26,7 @@ def lookup(
     how: str = "inner",
     salts: int = 16,
 ) -> DataFrame:
-    """Join a table with one row per key to a much longer one; ``how`` is ``inner`` or ``left``.
+    """Join a table with few rows per key to a much longer one; ``how`` is ``inner`` or ``left``.
 
     A dimension within the broadcast threshold is broadcast. A larger one is copied
     ``salts`` times, and the facts of each key are dealt to the copies by a hash of ``spread_by``. Since no

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from meterflow.disaggregation import curves, signals
 from meterflow.disaggregation.evaluation import align_meters, score_estimates
 from meterflow.disaggregation.pairs import equal_shares, largest_input, measured_pairs
+from meterflow.disaggregation.pooled import fit_pooled_stack
 from meterflow.disaggregation.signals import BUILDING, CHANNEL, DEFAULT_APPLIANCE, DEFAULT_CUT
 from meterflow.operators.cleaning import filter_window
 from meterflow.operators.sections import MIN_SAMPLES, good_sections, within_sections
 from meterflow.plans.power import POWER_TABLES, read_channels
-from meterflow.runtime import materialize
+from meterflow.runtime import materialize, spread
 from meterflow.sources.outputs import JobRun, output_folder
 from meterflow.sources.power_store import append_estimates, estimate_store, run_metadata
 from meterflow.sources.tables import check_schemas, read_table
@@ -39,10 +41,14 @@ def disaggregate_all_appliances(spark: SparkSession, data_dir: str, *, cut: date
     )
 
 
-def disaggregate_across_buildings(
-    spark: SparkSession, data_dir: str, *, appliance: str = DEFAULT_APPLIANCE, cut: date = DEFAULT_CUT
+def _across_buildings(
+    spark: SparkSession,
+    data_dir: str,
+    appliance: str,
+    cut: date,
+    fit_and_apply: Callable[[DataFrame, float, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Train one appliance model on equal shares from all buildings, and apply it also where there is no submeter."""
+    """Run a model, given as a function of training pairs, their shared maximum and the inputs to estimate."""
     readings, meters = read_channels(spark, data_dir)
     before, after = filter_window(readings, None, cut), filter_window(readings, cut, None)
     targets = signals.target_meters(meters, appliance)
@@ -50,7 +56,11 @@ def disaggregate_across_buildings(
     pairs = materialize(pairs, "pairs")
     shares, pairs_each = equal_shares(pairs)
     (scale_watts,) = largest_input(pairs, []).first()
-    estimates = curves.disaggregate_with_shared(signals.mains_signal(after, meters), curves.fit_shared_disaggregator(shares, scale_watts))
+    inputs = signals.mains_signal(after, meters)
+    if pairs_each is None:
+        estimates = inputs.limit(0).withColumn("estimate_watts", F.lit(0.0))
+    else:
+        estimates = fit_and_apply(shares, scale_watts, inputs)
     return _beside_actual(estimates, signals.target_signal(after, targets), BUILDING).select(
         "building_id",
         "ts",
@@ -62,6 +72,29 @@ def disaggregate_across_buildings(
     )
 
 
+def disaggregate_across_buildings(
+    spark: SparkSession, data_dir: str, *, appliance: str = DEFAULT_APPLIANCE, cut: date = DEFAULT_CUT
+) -> DataFrame:
+    """Train one appliance curve on equal shares from all buildings, and apply it also where there is no submeter."""
+
+    def fit_and_apply(pairs: DataFrame, scale_watts: float, inputs: DataFrame) -> DataFrame:
+        return curves.disaggregate_with_shared(inputs, curves.fit_shared_disaggregator(pairs, scale_watts))
+
+    return _across_buildings(spark, data_dir, appliance, cut, fit_and_apply)
+
+
+def disaggregate_by_pooled_stack(
+    spark: SparkSession, data_dir: str, *, appliance: str = DEFAULT_APPLIANCE, cut: date = DEFAULT_CUT
+) -> DataFrame:
+    """Estimate an appliance in every building by a stack of MLlib regressors, trained on equal shares from all."""
+
+    def fit_and_apply(pairs: DataFrame, scale_watts: float, inputs: DataFrame) -> DataFrame:
+        ordered = spread(pairs, *BUILDING, "ts").sortWithinPartitions(*BUILDING, "ts")
+        return fit_pooled_stack(ordered, scale_watts).transform(inputs)
+
+    return _across_buildings(spark, data_dir, appliance, cut, fit_and_apply)
+
+
 def disaggregation_job(
     spark: SparkSession,
     data_dir: str,

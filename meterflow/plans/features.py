@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions import clock
 from meterflow.operators import splits
-from meterflow.operators.cleaning import drop_incomplete, fill_missing
+from meterflow.operators.cleaning import drop_incomplete, fill_missing, filter_day
 from meterflow.operators.features import lag_features
 from meterflow.operators.joins import join_weather
 from meterflow.operators.profiling import missing_profile
@@ -22,57 +22,75 @@ from meterflow.sources.outputs import JobRun
 from meterflow.sources.tables import CIRCUITS, KW_COLUMNS, WEATHER_MEASURES
 
 HISTORY_DEPTH = 8
-HOURS_PER_DAY = 24
 SCORING_DAY = date(2014, 11, 8)
 
-# Columns taken at the example's own hour, and columns taken with their history.
+# The columns that are taken at an example's own hour only.
 CURRENT = (*CIRCUITS, "visibility")
-NEXT_HOUR_HISTORY = (
-    "load",
-    "temperature",
-    "wind_speed",
-    "humidity",
-    "pressure_log",
-    "cloud_cover",
-    "wind_bearing",
-    "precip_intensity",
-    "dew_point",
-)
-DAY_AHEAD_HISTORY = (*NEXT_HOUR_HISTORY, "precip_probability")
 
 
-def lag_columns(history: Sequence[str]) -> dict[str, str]:
-    """The array column of each history, with the hourly column that it is taken from."""
-    return {f"{name}_lags": "use_kw" if name == "load" else name for name in history}
+@dataclass(frozen=True)
+class Horizon:
+    """How many hours ahead a model looks, which is also the spacing of its lags, and whose history it sees."""
+
+    hours: int
+    history: tuple[str, ...]
+
+    @property
+    def ahead(self) -> timedelta:
+        """The time from an example's hour to its label's."""
+        return self.hours * clock.HOUR
+
+    @property
+    def lags(self) -> dict[str, str]:
+        """The array column of each history, with the hourly column that it is taken from."""
+        return {f"{name}_lags": "use_kw" if name == "load" else name for name in self.history}
+
+
+NEXT_HOUR = Horizon(
+    hours=1,
+    history=(
+        "load",
+        "temperature",
+        "wind_speed",
+        "humidity",
+        "pressure_log",
+        "cloud_cover",
+        "wind_bearing",
+        "precip_intensity",
+        "dew_point",
+    ),
+)
+DAY_AHEAD = Horizon(hours=24, history=(*NEXT_HOUR.history, "precip_probability"))
 
 
-def feature_rows(fleet: Fleet, history: Sequence[str] = NEXT_HOUR_HISTORY, period: int = 1) -> DataFrame:
-    """The hours with all features; ``label_kw`` is the load ``period`` hours on, null if there is none."""
-    lags = lag_columns(history)
-    rows = lag_features(fleet.hours(), HOURLY, lags, HISTORY_DEPTH, period, leads={"label_kw": "use_kw"})
-    return drop_incomplete(rows, CURRENT).select("home_id", "ts", "label_kw", *CURRENT, *lags)
+def feature_rows(fleet: Fleet, horizon: Horizon) -> DataFrame:
+    """The hours that have all features; ``label_kw`` is the load at the horizon, null if there is none."""
+    rows = lag_features(fleet.hours(), HOURLY, horizon.lags, HISTORY_DEPTH, horizon.hours, {"label_kw": "use_kw"})
+    return drop_incomplete(rows, CURRENT).select("home_id", "ts", "label_kw", *CURRENT, *horizon.lags)
 
 
-def feature_rows_of_day(fleet: Fleet, day: date) -> DataFrame:
-    """The next-hour feature rows of one day, reading only that day, its look-back and its last label."""
+def feature_rows_of_day(fleet: Fleet, horizon: Horizon, day: date) -> DataFrame:
+    """The feature rows of one day. A filter cannot pass below a window, so the scans get their own."""
     start = clock.as_datetime(day)
-    nearby = fleet.between(start - (HISTORY_DEPTH - 1) * clock.HOUR, start + clock.DAY + clock.HOUR)
-    return feature_rows(nearby).where(F.col("ts").cast("date") == day)
+    nearby = fleet.between(start - (HISTORY_DEPTH - 1) * horizon.ahead, start + clock.DAY + horizon.ahead)
+    return filter_day(feature_rows(nearby, horizon), day)
 
 
 def next_hour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the next-hour training table: eight hours of load and weather, current circuits and the label."""
-    return drop_incomplete(feature_rows(Fleet.read(spark, data_dir)), ["label_kw"])
+    return drop_incomplete(feature_rows(Fleet.read(spark, data_dir), NEXT_HOUR), ["label_kw"])
 
 
 def day_ahead_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the day-ahead training table: the same hour on eight days, and the load 24 hours later."""
-    return drop_incomplete(feature_rows(Fleet.read(spark, data_dir), DAY_AHEAD_HISTORY, HOURS_PER_DAY), ["label_kw"])
+    return drop_incomplete(feature_rows(Fleet.read(spark, data_dir), DAY_AHEAD), ["label_kw"])
 
 
-def features_for_day(spark: SparkSession, data_dir: str, *, day: date = SCORING_DAY) -> DataFrame:
-    """Build one day's unlabelled feature rows for scoring, with history reaching into the day before."""
-    return feature_rows_of_day(Fleet.read(spark, data_dir), day).drop("label_kw")
+def features_for_day(
+    spark: SparkSession, data_dir: str, *, day: date = SCORING_DAY, day_ahead: bool = False
+) -> DataFrame:
+    """Build one day's unlabelled feature rows for scoring, with history reaching into the days before."""
+    return feature_rows_of_day(Fleet.read(spark, data_dir), DAY_AHEAD if day_ahead else NEXT_HOUR, day).drop("label_kw")
 
 
 def gappy_meter_features_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,7 +111,7 @@ def gappy_meter_features_job(spark: SparkSession, data_dir: str, output_dir: str
     def features() -> DataFrame:
         kept = number_rows(drop_incomplete(load), HOURLY)
         hours = join_weather(kept, fleet.homes, fill_missing(weather, WEATHER_MEASURES))
-        lags, leads = lag_columns(NEXT_HOUR_HISTORY), {"target_ts": "ts", "label_kw": "use_kw"}
+        lags, leads = NEXT_HOUR.lags, {"target_ts": "ts", "label_kw": "use_kw"}
         rows = lag_features(hours, HOURLY.by_row, lags, HISTORY_DEPTH, leads=leads)
         return drop_incomplete(rows, ["label_kw"]).select("home_id", "ts", *leads, *CURRENT, *lags)
 

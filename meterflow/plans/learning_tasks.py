@@ -10,15 +10,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.clock import CALENDAR_FEATURES, CYCLICAL_FEATURES, calendar_features, cyclical_features
 from meterflow.operators.cleaning import drop_incomplete
 from meterflow.operators.features import assemble_features
-from meterflow.plans.features import (
-    CURRENT,
-    DAY_AHEAD_HISTORY,
-    HISTORY_DEPTH,
-    HOURS_PER_DAY,
-    NEXT_HOUR_HISTORY,
-    feature_rows,
-    lag_columns,
-)
+from meterflow.plans.features import CURRENT, DAY_AHEAD, HISTORY_DEPTH, NEXT_HOUR, Horizon, feature_rows
 from meterflow.plans.fleet import MODEL_WEATHER, Fleet
 from meterflow.plans.preparation import DAILY_CIRCUITS
 from meterflow.sources.tables import CIRCUITS
@@ -32,7 +24,7 @@ _CALENDAR = (*CALENDAR_FEATURES, *CYCLICAL_FEATURES)
 DAY_AHEAD_FEATURE_NAMES = (
     *_CALENDAR,
     *CURRENT,
-    *(f"{name}_d{days}" for name in DAY_AHEAD_HISTORY for days in range(HISTORY_DEPTH)),
+    *(f"{name}_d{days}" for name in DAY_AHEAD.history for days in range(HISTORY_DEPTH)),
 )
 
 
@@ -40,25 +32,25 @@ def _with_calendar(rows: DataFrame) -> DataFrame:
     return rows.withColumns(calendar_features("ts") | cyclical_features("ts"))
 
 
-def _assemble(rows: DataFrame, time: str, label: str, scalars: Sequence[str], history: Sequence[str] = ()) -> DataFrame:
-    features = assemble_features(scalars, list(lag_columns(history)))
+def _assemble(rows: DataFrame, time: str, label: str, scalars: Sequence[str], arrays: Sequence[str] = ()) -> DataFrame:
+    features = assemble_features(scalars, arrays)
     return rows.select("home_id", time, features.alias("features"), F.col(label).alias("label"))
 
 
-def next_hour_inputs(rows: DataFrame) -> DataFrame:
-    """Next-hour feature rows in the form that models take, whether or not their label is known."""
-    return _assemble(rows, "ts", "label_kw", CURRENT, NEXT_HOUR_HISTORY)
+def forecast_inputs(rows: DataFrame, horizon: Horizon) -> DataFrame:
+    """Feature rows in the form that models take, labelled or not. Day-ahead models also see the calendar."""
+    calendar = _CALENDAR if horizon == DAY_AHEAD else ()
+    return _assemble(_with_calendar(rows), "ts", "label_kw", (*calendar, *CURRENT), list(horizon.lags))
 
 
 def next_hour_examples(fleet: Fleet) -> DataFrame:
     """The next hour's load, from the current circuits and eight hours of load and weather."""
-    return drop_incomplete(next_hour_inputs(feature_rows(fleet)), ["label"])
+    return drop_incomplete(forecast_inputs(feature_rows(fleet, NEXT_HOUR), NEXT_HOUR), ["label"])
 
 
 def day_ahead_examples(fleet: Fleet) -> DataFrame:
     """The load in 24 hours, from the calendar, the current circuits and the same hour of eight days."""
-    rows = drop_incomplete(feature_rows(fleet, DAY_AHEAD_HISTORY, HOURS_PER_DAY), ["label_kw"])
-    return _assemble(_with_calendar(rows), "ts", "label_kw", (*_CALENDAR, *CURRENT), DAY_AHEAD_HISTORY)
+    return drop_incomplete(forecast_inputs(feature_rows(fleet, DAY_AHEAD), DAY_AHEAD), ["label"])
 
 
 def same_hour_examples(fleet: Fleet) -> DataFrame:

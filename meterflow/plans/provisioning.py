@@ -236,6 +236,11 @@ def policy_decision_table(spark: SparkSession, data_dir: str, *, prices: Prices
     return regret.decision_table(*_planning_inputs(spark, data_dir), prices)
 
 
+def regret_on_demand(spark: SparkSession, data_dir: str, *, prices: Prices = DEFAULT_PRICES) -> DataFrame:
+    """Compare all tuned policies like for like: the same cost formula, against the demand that really came."""
+    return regret.policy_regret(*_planning_inputs(spark, data_dir), prices, like_for_like=True)
+
+
 def policy_selection_job(
     spark: SparkSession,
     data_dir: str,

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ class AppendTable:
     schema: str
     partition_by: tuple[str, ...] = ()
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         """The column names in order."""
         return StructType.fromDDL(self.schema).names
@@ -105,15 +106,27 @@ class KeyedTable(AppendTable):
 
 @dataclass(frozen=True, kw_only=True)
 class UpsertTable(AppendTable):
-    """A table in which a row replaces the rows with the same ``keys`` from earlier batches."""
+    """A table in which a row replaces the rows with the same ``keys`` from earlier batches.
+
+    A table that is read whole for every batch should set ``snapshot_every``. Batches whose number is a multiple of
+    it then hold all current rows, and reading starts from the latest of them.
+    """
 
     keys: tuple[str, ...]
+    snapshot_every: int | None = None
+
+    def commit(self, batch: int, build: Callable[[], DataFrame], label: str | None = None) -> None:
+        """Build and store a batch, unless it is committed already. A snapshot takes the stored rows along."""
+
+        def snapshot() -> DataFrame:
+            changed = build().select(self.columns).withColumn("batch", F.lit(batch))
+            return self._latest(self._since_snapshot(batch).unionByName(changed))
+
+        super().commit(batch, snapshot if self._is_snapshot(batch) else build, label)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest row of each key, now or ``before`` a batch. Filters on the keys reach the scan."""
-        history = self.history() if before is None else self.history().where(F.col("batch") < before)
-        latest = [F.max_by(name, "batch").alias(name) for name in self.columns if name not in self.keys]
-        return history.groupBy(*self.keys).agg(*latest).select(self.columns)
+        return self._latest(self._since_snapshot(self.next_batch() if before is None else before))
 
     def merge(
         self, batch: int, partials: DataFrame, combine: Mapping[str, Combine] | None = None, label: str | None = None
@@ -136,3 +149,14 @@ class UpsertTable(AppendTable):
             return partials.alias("new").join(stored.alias("stored"), list(self.keys), "left").select(*self.keys, *values)
 
         self.commit(batch, build, label)
+
+    def _is_snapshot(self, batch: int) -> bool:
+        return self.snapshot_every is not None and batch > 0 and batch % self.snapshot_every == 0
+
+    def _since_snapshot(self, before: int) -> DataFrame:
+        first = max((batch for batch in self.batches() if batch < before and self._is_snapshot(batch)), default=0)
+        return self.history().where(F.col("batch").between(first, before - 1))
+
+    def _latest(self, history: DataFrame) -> DataFrame:
+        latest = [F.max_by(name, "batch").alias(name) for name in self.columns if name not in self.keys]
+        return history.groupBy(*self.keys).agg(*latest).select(self.columns)

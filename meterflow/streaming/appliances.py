@@ -16,7 +16,7 @@ from meterflow.operators.joins import lookup
 from meterflow.operators.resample import resample
 from meterflow.sources.batches import UpsertTable, time_span
 from meterflow.sources.folders import SharedPath
-from meterflow.streaming.job import StreamJob
+from meterflow.streaming.job import SNAPSHOT_EVERY, StreamJob
 
 _BUILDING_MINUTE = (*BUILDING, "ts")
 
@@ -81,7 +81,7 @@ class LiveTraining(StreamJob):
         pair = "building_id bigint, ts timestamp_ntz, input_watts double, target_watts double"
         band = "building_id bigint, band bigint, pairs bigint, input_sum double, target_sum double"
         self.pairs = UpsertTable(folder / "pairs", pair, keys=_BUILDING_MINUTE)
-        self.bands = UpsertTable(folder / "bands", band, keys=(*BUILDING, "band"))
+        self.bands = UpsertTable(folder / "bands", band, keys=(*BUILDING, "band"), snapshot_every=SNAPSHOT_EVERY)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Update the minutes, then the pairs that they form, then the bands that those fall in."""
@@ -130,7 +130,7 @@ class LiveScores(StreamJob):
             "building_id bigint, meter_no bigint, samples bigint, tp bigint, tn bigint, fp bigint, fn bigint, "
             "estimate_sum double, true_sum double, absolute_error double, squared_error double"
         )
-        self.scores = UpsertTable(folder / "scores", schema, keys=CHANNEL)
+        self.scores = UpsertTable(folder / "scores", schema, keys=CHANNEL, snapshot_every=SNAPSHOT_EVERY)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Add the micro-batch's counts and sums to the stored ones."""

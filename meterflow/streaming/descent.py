@@ -16,7 +16,7 @@ from meterflow.provisioning.costs import DEFAULT_PRICES, Prices
 from meterflow.provisioning.descent import DEFAULT_STEP_SIZE, Descent
 from meterflow.sources.batches import AppendTable, UpsertTable
 from meterflow.sources.folders import SharedPath
-from meterflow.streaming.job import StreamJob
+from meterflow.streaming.job import SNAPSHOT_EVERY, StreamJob
 
 _DECISION = "home_id bigint, step_no bigint, ts timestamp_ntz, demand_kw double, level_kw double, previous_kw double"
 
@@ -59,7 +59,7 @@ class OnlineDescent(StreamJob):
         super().__init__(folder)
         self._resume = partial(_resume, step_size, prices)
         self.decisions = AppendTable(folder / "decisions", _DECISION)
-        self.latest = UpsertTable(folder / "latest", _DECISION, keys=("home_id",))
+        self.latest = UpsertTable(folder / "latest", _DECISION, keys=("home_id",), snapshot_every=SNAPSHOT_EVERY)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Append the new decisions, then note each home's last."""

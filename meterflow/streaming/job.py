@@ -10,6 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from meterflow.operators.cleaning import nan_to_null
 from meterflow.sources.folders import SharedPath
 
+# Micro-batches between snapshots of a state table, which bounds how much of its history a batch reads.
+SNAPSHOT_EVERY = 32
+
 
 class StreamJob(ABC):
     """Keeps tables in ``folder`` current from a stream of any source.

@@ -9,7 +9,7 @@ from meterflow.disaggregation.signals import CHANNEL
 from meterflow.operators.sections import MIN_SAMPLES, as_spans, merge_spans, sample_times
 from meterflow.sources.batches import KeyedTable, UpsertTable
 from meterflow.sources.folders import SharedPath
-from meterflow.streaming.job import StreamJob
+from meterflow.streaming.job import SNAPSHOT_EVERY, StreamJob
 
 _SAMPLE = "building_id bigint, meter_no bigint, ts timestamp_ntz"
 _SECTION = "building_id bigint, meter_no bigint, start_ts timestamp_ntz, end_ts timestamp_ntz, samples bigint"
@@ -26,7 +26,9 @@ class LiveSections(StreamJob):
         super().__init__(folder)
         self.min_samples = max(min_samples, 1)
         self.samples = KeyedTable(folder / "samples", _SAMPLE, keys=(*CHANNEL, "ts"))
-        self.sections = UpsertTable(folder / "sections", _SECTION, keys=(*CHANNEL, "start_ts"))
+        self.sections = UpsertTable(
+            folder / "sections", _SECTION, keys=(*CHANNEL, "start_ts"), snapshot_every=SNAPSHOT_EVERY
+        )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Record the new samples, then rewrite the sections that they change."""

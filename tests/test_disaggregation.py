@@ -55,14 +55,15 @@ def test_streamed_estimates(spark, data_dir):
     assert_estimates(streams.stream_disaggregate(spark, data_dir).toPandas(), expected, ["building_id"], "mains_watts", 0.5)
 
 
-def test_one_model_across_buildings(spark, data_dir):
+@pytest.mark.parametrize("query", [appliances.disaggregate_across_buildings, appliances.disaggregate_by_pooled_stack])
+def test_one_model_across_buildings(spark, data_dir, query):
     mains, targets = minutes(data_dir, "FROM mains_minutes"), minutes(data_dir, "FROM target_minutes")
     pairs, _ = expected_rows(mains, targets, ["building_id"])
     each = pairs.groupby("building_id").size().min()
     expected = mains[mains.ts >= CUT].merge(targets.rename(columns={"watts": "actual_watts"}), "left", on=MINUTE)
     usual = pairs.sort_values("ts").groupby("building_id").head(each).actual_watts.mean()
     expected = expected.assign(pairs_each=each, scale_watts=pairs.mains_watts.max(), usual=usual)
-    assert_estimates(appliances.disaggregate_across_buildings(spark, data_dir).toPandas(), expected, [], "mains_watts", 0.8)
+    assert_estimates(query(spark, data_dir).toPandas(), expected, [], "mains_watts", 0.8)
 
 
 def test_job_estimates_stores_and_scores(spark, data_dir, tmp_path):

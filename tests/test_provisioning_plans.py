@@ -47,6 +47,27 @@ def periods(data_dir):
     return {home: tuple(part.demand_kw) for home, part in rows.groupby("home_id")}
 
 
+@cache
+def padded_forecasts(data_dir):
+    """Per planned home and model, the 681 values that a planning period needs."""
+    known = {tuple(key.values()): dict(zip(steps, y)) for key, steps, y in forecasts(data_dir)}
+    return {
+        (home, model): tuple(values.get(step, 0.0) for step in range(1, 682))
+        for (home, model), values in known.items()
+        if home in periods(data_dir)
+    }
+
+
+@cache
+def control_levels(data_dir):
+    """Per planned home, control and model, the levels at each parameter."""
+    levels = {}
+    for (home, model), y in padded_forecasts(data_dir).items():
+        levels[home, "rhc", model] = {n: slow.control(y, n, 1, 672) for n in range(1, 11)}
+        levels[home, "chc", model] = {n: slow.control(y, 10, n, 672) for n in range(1, 11)}
+    return levels
+
+
 @cache
 def tuned_policies(data_dir):
     """Per home, policy and model: the best parameter, its cost and its levels."""
@@ -57,14 +78,10 @@ def tuned_policies(data_dir):
         tuned[home, "static", "none"] = (None, static_cost, [level] * 672)
         tuned[home, "dynamic", "none"] = (None, slow.cost(slow.cheapest(y[:-1]), y), [0.0, *slow.cheapest(y[:-1])])
         tuned[home, "ogd", "none"] = (step_size, descent_cost, slow.descent(y, step_size))
-    for key, steps, values in forecasts(data_dir):
-        if key["home_id"] in periods(data_dir):
-            by_step = dict(zip(steps, values))
-            y = tuple(by_step.get(step, 0.0) for step in range(1, 682))
-            for policy in ("rhc", "chc"):
-                levels = {n: slow.control(y, *((n, 1) if policy == "rhc" else (10, n)), 672) for n in range(1, 11)}
-                best, least = slow.first_best({n: slow.cost(x, y) for n, x in levels.items()})
-                tuned[key["home_id"], policy, key["model_name"]] = (float(best), least, levels[best])
+    for name, candidates in control_levels(data_dir).items():
+        y = padded_forecasts(data_dir)[name[0], name[2]]
+        best, least = slow.first_best({n: slow.cost(levels, y) for n, levels in candidates.items()})
+        tuned[name] = (float(best), least, candidates[best])
     return tuned
 
 
@@ -234,6 +251,23 @@ def test_regret(spark, data_dir, tmp_path):
     assert short and short <= reported
 
 
+def test_like_for_like_regret_is_never_below_the_optimum(spark, odd_dir):
+    rows = provisioning.regret_on_demand(spark, odd_dir).collect()
+    assert {(row.home_id, row.policy, row.model_name) for row in rows} == set(tuned_policies(odd_dir))
+    for row in rows:
+        y = periods(odd_dir)[row.home_id]
+        optimum = slow.cost(slow.cheapest(y), y)
+        if row.policy in ("rhc", "chc"):
+            candidates = control_levels(odd_dir)[row.home_id, row.policy, row.model_name]
+            best = slow.first_best({n: slow.cost(levels, y) for n, levels in candidates.items()})
+        elif row.policy == "ogd":
+            best = slow.first_best(slow.descent_costs(y, nested=False))
+        else:
+            best = (None, optimum if row.policy == "dynamic" else slow.best_constant(y)[1])
+        assert (row.parameter, row.cost) == pytest.approx(best)
+        assert row.dynamic_regret == pytest.approx(row.cost - optimum, abs=1e-9) and row.dynamic_regret >= -1e-9
+
+
 def test_decision_table(spark, data_dir):
     tuned = tuned_policies(data_dir)
     expected = [

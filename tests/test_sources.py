@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterflow.plans import appliances, features, ingestion, ingestion_sql, power, profiling
 from meterflow.sources import csv_formats
-from meterflow.sources.batches import AppendTable
+from meterflow.sources.batches import AppendTable, UpsertTable
 from meterflow.sources.folders import SharedPath
 from meterflow.sources.hourly_table import HourlyLoadTable
 from meterflow.sources.lines import WHOLE_FILE_SETTING, TextFolder
@@ -108,6 +108,15 @@ def test_a_week_given_twice_or_out_of_order_counts_once(spark, odd_dir, tmp_path
     assert_same_rows(table.read(), run_sql(odd_dir, ingestion_sql.REFRESHED_HOURLY_LOAD_SQL))
 
 
+def test_snapshots_carry_the_whole_table_and_change_no_result(spark, tmp_path):
+    table = UpsertTable(SharedPath(spark, str(tmp_path)), "id bigint, total bigint", keys=("id",), snapshot_every=2)
+    for batch, row in [(0, (1, 10)), (1, (2, 20)), (2, (1, 1)), (2, (1, 1)), (3, (2, 2))]:
+        table.merge(batch, spark.createDataFrame([row], table.schema))
+    assert sorted(table.changes(2).collect()) == [(1, 11), (2, 20)]
+    assert sorted(table.read(before=2).collect()) == [(1, 10), (2, 20)]
+    assert sorted(table.read().collect()) == [(1, 11), (2, 22)]
+
+
 def test_appending_estimates_again_doubles_nothing(spark, odd_dir, tmp_path):
     tables = odd_fleet.tables()
     one_meter = [row for row in tables["appliance_estimates"] if row["meter_no"] == 3]
