@@ -91,11 +91,10 @@ def fit_stacked_disaggregator(pairs: DataFrame, keys: Sequence[str]) -> DataFram
     The third is a least squares regression whose ``weights`` are not negative and sum to one (Breiman, 1996).
     """
     members = _fit_members(_normalized(pairs, keys), keys, [even_bands, ratio_bands])
-    outputs = max_normalize(lookup(pairs, members, keys, "ts")).select(
-        *keys, "target", *(read_curve(F.col("curves")[index], F.col("input")).alias(name) for index, name in enumerate("ab"))
-    )
-    step = F.col("b") - F.col("a")
-    least_squares = F.try_divide(F.sum((F.col("target") - F.col("a")) * step), F.sum(step * step))
+    even, ratio = (read_curve(F.col("curves")[index], F.col("input")) for index in range(2))
+    outputs = max_normalize(lookup(pairs, members, keys, "ts")).withColumns({"even": even, "ratio": ratio})
+    step = F.col("ratio") - F.col("even")
+    least_squares = F.try_divide(F.sum((F.col("target") - F.col("even")) * step), F.sum(step * step))
     share = F.least(clip_nonnegative(zero_if_missing(least_squares)), F.lit(1.0))
     return members.join(outputs.groupBy(*keys).agg(F.array(1 - share, share).alias("weights")), list(keys))
 

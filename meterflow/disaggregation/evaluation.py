@@ -16,7 +16,8 @@ def with_truth(estimates: DataFrame, readings: DataFrame, meters: DataFrame, mis
     truth = minute_means(readings).withColumnRenamed("watts", "true_watts")
     both = estimates.join(truth, [*CHANNEL, "ts"], "left")
     states = {
-        f"{side}_on": metrics.on_off_state(f"{side}_watts", "on_threshold", missing_is_on) for side in ("estimate", "true")
+        "estimate_on": metrics.on_off_state("estimate_watts", "on_threshold", missing_is_on),
+        "true_on": metrics.on_off_state("true_watts", "on_threshold", missing_is_on),
     }
     thresholds = meters.select(*CHANNEL, "on_threshold")
     return lookup(both, thresholds, CHANNEL, "ts", "left").withColumns(states).drop("on_threshold")

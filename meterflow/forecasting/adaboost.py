@@ -36,7 +36,10 @@ class WeightedMedian(Transformer, HasInputCols, HasOutputCol, DefaultParamsReada
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         weights = self.getOrDefault(self.weights)
-        votes = (F.struct(F.col(name).alias("value"), F.lit(weight).alias("weight")) for name, weight in zip(self.getInputCols(), weights))
+        votes = (
+            F.struct(F.col(name).alias("value"), F.lit(weight).alias("weight"))
+            for name, weight in zip(self.getInputCols(), weights, strict=True)
+        )
         median = F.aggregate(
             F.sort_array(F.array(*votes)),
             F.struct(F.lit(None).cast("double").alias("value"), F.lit(0.0).alias("weight")),
@@ -89,7 +92,8 @@ class AdaBoostRegressor(
             odds = loss / (1 - loss)
             trees.append(tree)
             says.append(-math.log(odds))
-            rows = scored.withColumn("_weight", weight / mean_weight * F.pow(odds, 1 - error / worst)).select(rows.columns)
+            eased = weight / mean_weight * F.pow(odds, 1 - error / worst)
+            rows = scored.withColumn("_weight", eased).select(rows.columns)
 
         votes = [tree.getPredictionCol() for tree in trees]
         return PipelineModel([*trees, WeightedMedian(inputCols=votes, weights=says, outputCol=self.getPredictionCol())])

@@ -40,7 +40,9 @@ class KernelRegressionModel(Model, _KernelParams, DefaultParamsReadable, Default
     """Predicts an intercept plus a weighted sum of an example's similarities to the landmarks."""
 
     landmarks = Param(Params._dummy(), "landmarks", "features of each landmark", TypeConverters.toListListFloat)
-    coefficients = Param(Params._dummy(), "coefficients", "one per landmark, then the intercept", TypeConverters.toListFloat)
+    coefficients = Param(
+        Params._dummy(), "coefficients", "one per landmark, then the intercept", TypeConverters.toListFloat
+    )
 
     def __init__(self, **params: object) -> None:
         super().__init__()
@@ -72,7 +74,8 @@ class KernelRegressor(Estimator, _KernelParams, HasLabelCol, HasMaxIter, HasSeed
     def _fit(self, dataset: DataFrame) -> KernelRegressionModel:
         rows = dataset.select(F.col(self.getFeaturesCol()).alias("features"), F.col(self.getLabelCol()).alias("label"))
         drawn = rows.orderBy(F.xxhash64(F.lit(self.getSeed()), "features", "label"))
-        landmarks = np.unique(as_matrix(drawn.limit(self.getOrDefault(self.numLandmarks)).toArrow()["features"]), axis=0)
+        chosen = drawn.limit(self.getOrDefault(self.numLandmarks)).toArrow()
+        landmarks = np.unique(as_matrix(chosen["features"]), axis=0)
         gamma = self.getOrDefault(self.gamma)
 
         roughness = np.pad(_similarities(landmarks, landmarks, gamma), (0, 1)) / self.getOrDefault(self.cost)
@@ -107,5 +110,6 @@ class KernelRegressor(Estimator, _KernelParams, HasLabelCol, HasMaxIter, HasSeed
                 sums += np.column_stack([weighted.T @ weighted, design.T @ (weights * edges).sum(axis=0)])
             yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
 
-        cells = rows.mapInArrow(partial_sums, "cell bigint, value double").groupBy("cell").agg(F.sum("value").alias("sum"))
+        partials = rows.mapInArrow(partial_sums, "cell bigint, value double")
+        cells = partials.groupBy("cell").agg(F.sum("value").alias("sum"))
         return cells.toArrow().sort_by("cell")["sum"].to_numpy().reshape(shape)

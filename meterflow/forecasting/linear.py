@@ -176,8 +176,8 @@ def fit_linear(examples: Examples, grids: Mapping[str, Sequence[Penalty]], fits:
                 records[fit.fold][name] = vars(grid[best]) | {"intercept": intercepts[best], "weights": weights[best]}
         return from_records(moments, keys, [records[fit.fold] for fit in fits if fit.fold in records], schema)
 
-    by_series = (spread(table, *keys).groupBy(keys) for table in (_fold_moments(examples), scalers))
-    return next(by_series).cogroup(next(by_series)).applyInArrow(solve, schema)
+    moments = spread(_fold_moments(examples), *keys)
+    return moments.groupBy(keys).cogroup(spread(scalers, *keys).groupBy(keys)).applyInArrow(solve, schema)
 
 
 def linear_prediction(model: str) -> Column:

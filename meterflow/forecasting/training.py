@@ -37,7 +37,7 @@ def fit_pooled(
     recomputed. Without rows there is nothing to learn, and the models predict null.
     """
     if not n_rows:
-        return {name: SQLTransformer(statement=f"SELECT *, double(NULL) AS {name} FROM __THIS__") for name in estimators}
+        return {name: SQLTransformer(statement=f"SELECT *, double(NULL) {name} FROM __THIS__") for name in estimators}
     spark = rows.sparkSession
     busy_cores = min(math.ceil(n_rows / _MIN_PARTITION_ROWS), spark.sparkContext.defaultParallelism)
     partitions = max(busy_cores, math.ceil(n_rows / _MAX_PARTITION_ROWS))
@@ -72,7 +72,8 @@ def _fit_bases(examples: Examples, lineup: Lineup, fits: Sequence[Fit]) -> list[
 
 def _out_of_fold(examples: Examples, fits: Sequence[Fit], forecasters: Sequence[Forecaster]) -> DataFrame:
     by_fold = {fit.fold: forecaster for fit, forecaster in zip(fits, forecasters, strict=True)}
-    folds = in_parallel(examples.rows.sparkSession, lambda fold: by_fold[fold].predict(examples.of_folds(fold)), by_fold)
+    spark = examples.rows.sparkSession
+    folds = in_parallel(spark, lambda fold: by_fold[fold].predict(examples.of_folds(fold)), by_fold)
     return reduce(DataFrame.unionByName, folds)
 
 

@@ -19,10 +19,10 @@ def as_column(column: str | Column) -> Column:
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Exact integer division that rounds down, also below zero, for values within 2**61 of zero."""
+    """The exact floor of an integer quotient, also below zero, for values within 2**61 of zero."""
     if divisor == 1:
         return value
-    # Spark's division rounds towards zero. Lifting the value above zero evaluates it once; a remainder would twice.
+    # Spark's division truncates. Lifting the value above zero evaluates it once; taking off a remainder would twice.
     lift = 2**62 // divisor
     return F.call_function("div", value + lift * divisor, F.lit(divisor)) - lift
 

@@ -13,7 +13,7 @@ from meterflow.disaggregation.evaluation import align_meters, score_estimates
 from meterflow.disaggregation.pairs import equal_shares, largest_input, measured_pairs
 from meterflow.disaggregation.pooled import fit_pooled_stack
 from meterflow.disaggregation.signals import BUILDING, CHANNEL, DEFAULT_APPLIANCE, DEFAULT_CUT
-from meterflow.operators.cleaning import filter_window
+from meterflow.operators.cleaning import drop_incomplete, filter_window
 from meterflow.operators.sections import MIN_SAMPLES, good_sections, within_sections
 from meterflow.plans.power import POWER_TABLES, read_channels
 from meterflow.runtime import materialize, spread
@@ -32,7 +32,8 @@ def _beside_actual(estimates: DataFrame, targets: DataFrame, keys: tuple[str, ..
 def disaggregate_all_appliances(spark: SparkSession, data_dir: str, *, cut: date = DEFAULT_CUT) -> DataFrame:
     """Estimate the power of every submetered appliance from its building's mains alone."""
     readings, meters = read_channels(spark, data_dir)
-    before, after, targets = filter_window(readings, None, cut), filter_window(readings, cut, None), signals.submeters(meters)
+    before, after = filter_window(readings, None, cut), filter_window(readings, cut, None)
+    targets = signals.submeters(meters)
     pairs = measured_pairs(signals.mains_signal(before, meters), signals.target_signal(before, targets))
     models = materialize(curves.fit_disaggregator(materialize(pairs, "pairs"), CHANNEL), "models")
     estimates = curves.disaggregate(signals.mains_signal(after, meters), models, BUILDING)
@@ -105,39 +106,40 @@ def disaggregation_job(
 ) -> DataFrame:
     """Train a stacked appliance model per building, estimate the test period, store the result and score it.
 
-    The input is the sum of a building's five largest submeters, and only its long sections are estimated. Writes
-    ``models``, the estimate ``store``, its ``metadata``, the ``scores`` of what the store holds, and ``estimates``
-    beside input and truth.
+    The input is the sum of a building's five largest submeters, and only its long sections are estimated. The readings
+    are scanned once, into ``signals``. From that come the ``models``, the ``estimates`` beside input and truth, the
+    estimate ``store`` with its ``metadata``, and the ``scores`` of what the store holds.
     """
     run = JobRun.start(spark, "disaggregation", data_dir, POWER_TABLES, output_dir, appliance=appliance, cut=cut)
     readings, meters = read_channels(spark, data_dir)
-    targets = signals.target_signal(readings, signals.target_meters(meters, appliance))
-    minutes = signals.minute_means(signals.of_channels(readings, signals.submeters(meters)))
-    signal = signals.top_submeter_signal(minutes, cut).select(*BUILDING, "ts", F.col("watts").alias("input_watts"))
-    inputs = run.table("inputs", lambda: signal)
-
-    def fit() -> DataFrame:
-        pairs = filter_window(measured_pairs(inputs, targets), None, cut)
-        return curves.fit_stacked_disaggregator(materialize(pairs, "pairs"), CHANNEL)
-
-    def estimate_test_period() -> DataFrame:
-        test = filter_window(inputs, cut, None)
-        usable = good_sections(test, BUILDING, "input_watts").where(F.col("samples") >= MIN_SAMPLES)
-        estimated = curves.disaggregate(within_sections(test, usable, BUILDING), run.table("models", fit), BUILDING)
-        columns = ["building_id", "ts", "meter_no", "input_watts", "actual_watts", "estimate_watts"]
-        return _beside_actual(estimated, targets, CHANNEL).select(columns)
-
-    estimates = run.table("estimates", estimate_test_period)
-    store = estimate_store(run.folder / "store")
-    if not store.batches():
+
+    def input_and_target() -> DataFrame:
+        minutes = signals.minute_means(signals.of_channels(readings, signals.submeters(meters)))
+        inputs = signals.top_submeter_signal(minutes, cut).select(*BUILDING, "ts", F.col("watts").alias("input_watts"))
+        targets = signals.of_channels(minutes, signals.target_meters(meters, appliance))
+        return inputs.join(targets.withColumnRenamed("watts", "target_watts"), [*BUILDING, "ts"], "full")
+
+    both = run.table("signals", input_and_target)
+    pairs, test = drop_incomplete(filter_window(both, None, cut)), filter_window(both, cut, None)
+    models = run.table("models", lambda: curves.fit_stacked_disaggregator(pairs, CHANNEL))
+
+    def estimate_long_sections() -> DataFrame:
+        inputs = drop_incomplete(test, ["input_watts"]).drop("meter_no")
+        usable = good_sections(inputs, BUILDING, "input_watts").where(F.col("samples") >= MIN_SAMPLES)
+        return curves.disaggregate(within_sections(inputs, usable, BUILDING), models, BUILDING).select(
+            *BUILDING, "ts", "meter_no", "input_watts", F.col("target_watts").alias("actual_watts"), "estimate_watts"
+        )
+
+    estimates = run.table("estimates", estimate_long_sections)
+
+    def store_and_score() -> DataFrame:
+        store = estimate_store(run.folder / "store")
         append_estimates(store, estimates, estimates)
-    stored = store.read().where(F.col("kind") == "estimate")
-    run.tables(
-        {
-            "metadata": lambda: run_metadata(estimates.withColumnRenamed("estimate_watts", "watts")),
-            "scores": lambda: score_estimates(align_meters(stored, filter_window(readings, cut, None), meters)),
-        }
-    )
+        truth = test.select(*CHANNEL, "ts", F.col("target_watts").alias("watts"))
+        return score_estimates(align_meters(store.read().where(F.col("kind") == "estimate"), truth, meters))
+
+    described = estimates.withColumnRenamed("estimate_watts", "watts")
+    run.tables({"scores": store_and_score, "metadata": lambda: run_metadata(described)})
     return estimates
 
 
@@ -150,7 +152,9 @@ def estimate_evaluation_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, missing_is_on: bool = True
 ) -> DataFrame:
     """Score delivered appliance estimates against the submeters by on/off and error metrics; write ``scores``."""
-    run = JobRun.start(spark, "estimate_evaluation", data_dir, _ESTIMATE_TABLES, output_dir, missing_is_on=missing_is_on)
+    run = JobRun.start(
+        spark, "estimate_evaluation", data_dir, _ESTIMATE_TABLES, output_dir, missing_is_on=missing_is_on
+    )
     return run.table("scores", lambda: score_estimates(align_estimates(spark, data_dir, missing_is_on=missing_is_on)))
 
 

@@ -4,7 +4,8 @@ from meterflow.plans.power_sql import POWER_MINUTES_CTE, sections_cte
 
 _ESTIMATE_MINUTES_CTE = """
 estimate_minutes AS (
-    SELECT building_id, meter_no, date_trunc('minute', ts) AS ts, avg(if(isfinite(watts), watts::DOUBLE, NULL)) AS estimate_watts
+    SELECT building_id, meter_no, date_trunc('minute', ts) AS ts,
+           avg(if(isfinite(watts), watts::DOUBLE, NULL)) AS estimate_watts
     FROM appliance_estimates GROUP BY ALL
 )"""
 
@@ -12,8 +13,8 @@ estimate_minutes AS (
 COMPARED_CTE = """
 compared AS (
     SELECT building_id, meter_no, ts, estimate_watts, watts AS true_watts,
-           if(estimate_watts < coalesce(if(isfinite(on_threshold), on_threshold, NULL), 10) - 1e-6, 0, 1) AS estimate_on,
-           if(watts < coalesce(if(isfinite(on_threshold), on_threshold, NULL), 10) - 1e-6, 0, 1) AS true_on
+           if(estimate_watts < if(isfinite(on_threshold), on_threshold, 10) - 1e-6, 0, 1) AS estimate_on,
+           if(watts < if(isfinite(on_threshold), on_threshold, 10) - 1e-6, 0, 1) AS true_on
     FROM estimates
     LEFT JOIN power_minutes USING (building_id, meter_no, ts)
     LEFT JOIN power_meters USING (building_id, meter_no)

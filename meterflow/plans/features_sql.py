@@ -96,5 +96,6 @@ errors AS (
            count(*) OVER (PARTITION BY home_id, grain) AS n
     FROM series WINDOW w AS (PARTITION BY home_id, grain ORDER BY ts)
 )
-SELECT home_id, grain, count(*) AS n_test, avg(error) AS mae FROM errors WHERE n >= 3 AND row_no > 4 * n // 5 GROUP BY ALL
+SELECT home_id, grain, count(*) AS n_test, avg(error) AS mae
+FROM errors WHERE n >= 3 AND row_no > 4 * n // 5 GROUP BY ALL
 """

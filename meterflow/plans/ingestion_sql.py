@@ -125,6 +125,7 @@ FROM steps
 
 REFRESHED_HOURLY_LOAD_SQL = """
 SELECT home_id, date_trunc('hour', ts) AS ts, count(*) AS readings, avg(if(isfinite(use_kw), use_kw, NULL)) AS use_kw,
-       date_trunc('week', min(received_at))::DATE AS first_batch, date_trunc('week', max(received_at))::DATE AS last_batch
+       date_trunc('week', min(received_at))::DATE AS first_batch,
+       date_trunc('week', max(received_at))::DATE AS last_batch
 FROM meter_readings GROUP BY ALL
 """

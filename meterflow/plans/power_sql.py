@@ -98,7 +98,8 @@ target_spans AS (
 ),
 grid AS (
     SELECT building_id, scale_watts,
-           unnest(generate_series(greatest(mains_from, target_from), least(mains_to, target_to), INTERVAL 1 MINUTE)) AS ts
+           greatest(mains_from, target_from) AS first_ts, least(mains_to, target_to) AS last_ts,
+           unnest(generate_series(first_ts, last_ts, INTERVAL 1 MINUTE)) AS ts
     FROM mains_spans JOIN target_spans USING (building_id) WHERE scale_watts > 0
 )
 SELECT building_id, ts, scale_watts, coalesce(mains_watts, 0) / scale_watts AS mains_norm,

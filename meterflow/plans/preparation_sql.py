@@ -52,7 +52,8 @@ FROM days QUALIFY row_no <= 28
 MIXED_CADENCE_HOURS_SQL = f"""
 WITH {HOURS_CTE},
 readings AS (
-    SELECT home_id, ts, cutover_ts, if(isfinite(use_kw), use_kw, NULL) AS kw FROM meter_readings LEFT JOIN homes USING (home_id)
+    SELECT home_id, ts, cutover_ts, if(isfinite(use_kw), use_kw, NULL) AS kw
+    FROM meter_readings LEFT JOIN homes USING (home_id)
 ),
 stitched AS (
     SELECT home_id, ts, kw FROM readings WHERE cutover_ts IS NULL OR ts <= cutover_ts
@@ -60,7 +61,9 @@ stitched AS (
     SELECT home_id, time_bucket(INTERVAL 30 MINUTE, ts), avg(kw)
     FROM readings WHERE time_bucket(INTERVAL 30 MINUTE, ts) > cutover_ts GROUP BY ALL
 ),
-stitched_hours AS (SELECT home_id, date_trunc('hour', ts) AS ts, count(kw) AS n, avg(kw) AS kw FROM stitched GROUP BY ALL)
+stitched_hours AS (
+    SELECT home_id, date_trunc('hour', ts) AS ts, count(kw) AS n, avg(kw) AS kw FROM stitched GROUP BY ALL
+)
 SELECT home_id, ts, coalesce(n, 0) AS n_values, kw AS use_kw, {_WEATHER}
 FROM hours LEFT JOIN stitched_hours USING (home_id, ts)
 """

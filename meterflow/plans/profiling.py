@@ -60,7 +60,9 @@ def narrow_numeric_types(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     tables = {name: read_table(spark, data_dir, name) for name in ("meter_readings", "weather_hours")}
     run = JobRun.start(spark, "narrow_numeric_types", data_dir, list(tables), output_dir)
-    reports = (profiling.narrowest_types(df).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items())
+    reports = (
+        profiling.narrowest_types(table).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items()
+    )
     types = run.table("types", lambda: reduce(DataFrame.union, reports))
     run.tables(
         {

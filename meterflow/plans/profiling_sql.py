@@ -43,7 +43,9 @@ FROM meter_readings LEFT JOIN cadence USING (home_id) GROUP BY ALL
 
 MISSING_PROFILE_SQL = f"""
 WITH {HOURS_CTE}, {_cells("hours", "ts")},
-counts AS (SELECT home_id, name, position, count(*) AS hours, count(*) - count(value) AS missing FROM cells GROUP BY ALL)
+counts AS (
+    SELECT home_id, name, position, count(*) AS hours, count(*) - count(value) AS missing FROM cells GROUP BY ALL
+)
 SELECT home_id, name AS column_name, hours, missing, 100 * missing / hours AS missing_percent,
        row_number() OVER (PARTITION BY home_id ORDER BY missing DESC, position)::INT AS place
 FROM counts
@@ -64,7 +66,8 @@ QUALIFY row_number() OVER (PARTITION BY home_id, col_a ORDER BY position) = 1
 def _extremes(table: str, columns: tuple[str, ...]) -> str:
     select = (
         f"SELECT '{table}' AS table_name, '{{0}}' AS column_name, lower(typeof(min({{0}}))) AS stored_type, "
-        f"min(if(isfinite({{0}}), {{0}}::DOUBLE, NULL)) AS min_value, max(if(isfinite({{0}}), {{0}}::DOUBLE, NULL)) AS max_value FROM {table}"
+        "min(value) AS min_value, max(value) AS max_value "
+        f"FROM (SELECT *, if(isfinite({{0}}), {{0}}::DOUBLE, NULL) AS value FROM {table})"
     )
     return each(select, columns, " UNION ALL ")
 

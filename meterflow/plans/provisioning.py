@@ -304,7 +304,8 @@ def forecast_then_provision(
 
     def decide() -> DataFrame:
         keys = ["home_id", "step_no"]
-        levels = horizon.provision_by_control(number_steps(forecasts, length), PLAN, "prediction", Control(steps, 1, prices))
+        control = Control(steps, 1, prices)
+        levels = horizon.provision_by_control(number_steps(forecasts, length), PLAN, "prediction", control)
         return (
             forecasts.join(levels.select(*keys, "level_kw"), keys, "left")
             .join(loads, keys, "left")

@@ -16,7 +16,8 @@ step_loads AS (
 
 FORECASTS_CTE = """
 forecasts AS (
-    SELECT DISTINCT home_id, model_name, step_no, if(isfinite(prediction_kw), prediction_kw, NULL) AS prediction_kw FROM load_forecasts
+    SELECT DISTINCT home_id, model_name, step_no, if(isfinite(prediction_kw), prediction_kw, NULL) AS prediction_kw
+    FROM load_forecasts
 )"""
 
 _DEMAND_CTE = f"""{FIRST_READINGS_CTE},
@@ -38,7 +39,8 @@ WITH {_DEMAND_CTE},
 levels AS (
     SELECT home_id, greatest(list(y ORDER BY y DESC)[count(*) // 10 + 2], 0) AS level_kw FROM demand GROUP BY home_id
 )
-SELECT home_id, count(*) AS n_steps, level_kw, 2 * level_kw + sum(0.2 * level_kw + 2 * greatest(0, y - level_kw)) AS cost
+SELECT home_id, count(*) AS n_steps, level_kw,
+       2 * level_kw + sum(0.2 * level_kw + 2 * greatest(0, y - level_kw)) AS cost
 FROM demand JOIN levels USING (home_id) GROUP BY home_id, level_kw
 """
 
@@ -56,7 +58,8 @@ PROVISION_RHC_SQL = f"""
 WITH {FORECASTS_CTE},
 series AS (SELECT *, coalesce(prediction_kw, 0) AS forecast_kw FROM forecasts),
 levels AS (
-    SELECT home_id, model_name, step_no, forecast_kw, greatest(0, least(forecast_kw, max(forecast_kw) OVER w)) AS level_kw
+    SELECT home_id, model_name, step_no, forecast_kw,
+           greatest(0, least(forecast_kw, max(forecast_kw) OVER w)) AS level_kw
     FROM series WINDOW w AS (PARTITION BY home_id, model_name ORDER BY step_no ROWS BETWEEN 1 FOLLOWING AND 4 FOLLOWING)
     QUALIFY count(*) OVER w = 4
 )

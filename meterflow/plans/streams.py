@@ -51,7 +51,8 @@ def stream_ogd(
     deliveries: int = DEFAULT_DELIVERIES,
 ) -> DataFrame:
     """Decide each home's capacity by online gradient descent as its readings arrive."""
-    run = JobRun.start(spark, "stream_ogd", data_dir, ["meter_readings"], output_dir, step_size=step_size, prices=prices)
+    settings = {"step_size": step_size, "prices": prices}
+    run = JobRun.start(spark, "stream_ogd", data_dir, ["meter_readings"], output_dir, **settings)
     return replay(OnlineDescent(run.folder, step_size, prices), _loads(spark, data_dir), "reading_id", deliveries)
 
 

@@ -27,7 +27,8 @@ SELECT * EXCLUDE (section_no) FROM sections WHERE samples >= 100
 ESTIMATE_SAMPLE_SCORES_SQL = f"""
 WITH {POWER_MINUTES_CTE},
 estimates AS (
-    SELECT building_id, meter_no, date_trunc('minute', ts) AS ts, if(isfinite(watts), watts::DOUBLE, NULL) AS estimate_watts
+    SELECT building_id, meter_no, date_trunc('minute', ts) AS ts,
+           if(isfinite(watts), watts::DOUBLE, NULL) AS estimate_watts
     FROM appliance_estimates
 ),
 {COMPARED_CTE}

@@ -146,7 +146,8 @@ class UpsertTable(AppendTable):
                 for name in self.columns
                 if name not in self.keys
             ]
-            return partials.alias("new").join(stored.alias("stored"), list(self.keys), "left").select(*self.keys, *values)
+            both = partials.alias("new").join(stored.alias("stored"), list(self.keys), "left")
+            return both.select(*self.keys, *values)
 
         self.commit(batch, build, label)
 

@@ -12,6 +12,8 @@ from meterflow.runtime import in_parallel, scratch_folder
 from meterflow.sources.folders import SharedPath
 from meterflow.sources.tables import check_schemas, table_path
 
+_RECORD = "_run.json"
+
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> SharedPath:
     """The folder that a job was given, or else a new one in shared scratch space."""
@@ -42,12 +44,16 @@ class JobRun:
         folder = output_folder(spark, output_dir, job)
         versions = {name: SharedPath(spark, table_path(data_dir, name)).version() for name in inputs}
         description = json.dumps({"job": job, "inputs": versions, "settings": settings}, default=str, indent=2)
-        record = folder / "_run.json"
+        record = folder / _RECORD
         record.write_text_once(description)
         if record.read_text() != description:
             raise ValueError(f"{folder.uri} holds a run with other inputs or settings; choose a new folder.")
         return cls(folder)
 
+    def settings(self) -> dict[str, object]:
+        """The settings that the run was started with."""
+        return json.loads((self.folder / _RECORD).read_text())["settings"]
+
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Return the Parquet table ``name`` as read back, building it first unless it is there."""
         path = self.folder / name

@@ -54,7 +54,8 @@ def estimate_store(folder: SharedPath) -> KeyedTable:
 def append_estimates(store: KeyedTable, estimates: DataFrame, inputs: DataFrame) -> None:
     """Add ``estimate_watts``, clipped at zero, and ``input_watts`` to a store. Minutes that it has are skipped."""
     estimated = estimates.withColumns({"kind": F.lit("estimate"), "watts": clip_nonnegative("estimate_watts")})
-    measured = inputs.withColumns({"kind": F.lit("input"), "meter_no": F.lit(INPUT_METER), "watts": F.col("input_watts")})
+    as_input = {"kind": F.lit("input"), "meter_no": F.lit(INPUT_METER), "watts": F.col("input_watts")}
+    measured = inputs.withColumns(as_input)
     rows = estimated.select(store.columns).union(measured.select(store.columns))
     store.insert(store.next_batch(), rows.withColumn("watts", F.col("watts").cast("float")))
 

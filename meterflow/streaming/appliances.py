@@ -134,7 +134,8 @@ class LiveScores(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Add the micro-batch's counts and sums to the stored ones."""
-        samples = rows.select(*CHANNEL, period_start("ts", MINUTE).alias("ts"), F.col("watts").cast("double").alias("estimate_watts"))
+        minute, watts = period_start("ts", MINUTE), F.col("watts").cast("double")
+        samples = rows.select(*CHANNEL, minute.alias("ts"), watts.alias("estimate_watts"))
         nearby = signals.of_channels(self.readings.where(time_span(rows, MINUTE)), rows.select(*CHANNEL).distinct())
         compared = with_truth(samples, nearby, self.meters, self.missing_is_on)
         estimate, truth = zero_if_missing("estimate_watts"), zero_if_missing("true_watts")

@@ -55,7 +55,9 @@ class OnlineDescent(StreamJob):
     state joins the readings in a sort that can spill.
     """
 
-    def __init__(self, folder: SharedPath, step_size: float = DEFAULT_STEP_SIZE, prices: Prices = DEFAULT_PRICES) -> None:
+    def __init__(
+        self, folder: SharedPath, step_size: float = DEFAULT_STEP_SIZE, prices: Prices = DEFAULT_PRICES
+    ) -> None:
         super().__init__(folder)
         self._resume = partial(_resume, step_size, prices)
         self.decisions = AppendTable(folder / "decisions", _DECISION)
@@ -67,7 +69,8 @@ class OnlineDescent(StreamJob):
         firsts = first_arrivals(readings, ["home_id", "ts"], ["reading_id"]).drop("copies")
         seeded = self.latest.read().unionByName(firsts, allowMissingColumns=True)
         order = [F.asc_nulls_first("reading_id")]
-        self.decisions.commit(batch, lambda: scan_series(seeded, ["home_id"], order, self._resume, StructType.fromDDL(_DECISION)))
+        decided = scan_series(seeded, ["home_id"], order, self._resume, StructType.fromDDL(_DECISION))
+        self.decisions.commit(batch, lambda: decided)
         newest = (F.max_by(name, "step_no").alias(name) for name in self.latest.columns if name != "home_id")
         self.latest.commit(batch, lambda: self.decisions.changes(batch).groupBy("home_id").agg(*newest))
 

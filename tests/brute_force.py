@@ -38,14 +38,16 @@ def cheapest(demands: tuple[float, ...], prices: Prices = DEFAULT_PRICES) -> lis
 
 def best_constant(demands: Sequence[float], prices: Prices = DEFAULT_PRICES) -> tuple[float, float]:
     """The lowest cheapest constant level and its cost."""
-    return first_best({level: cost([level] * len(demands), demands, prices) for level in np.unique(np.maximum([0.0, *demands], 0))})
+    candidates = np.unique(np.maximum([0.0, *demands], 0))
+    return first_best({level: cost([level] * len(demands), demands, prices) for level in candidates})
 
 
 def descent(demands: Sequence[float], step_size: float, prices: Prices = DEFAULT_PRICES, project=False) -> list[float]:
     """The levels of online gradient descent."""
     x = [0.0, 0.0]
     for demand in demands:
-        gradient = prices.energy - prices.shortfall * (demand > x[-1] + 1e-9) + prices.switching * (1 if x[-1] > x[-2] else -1)
+        short, direction = demand > x[-1] + 1e-9, 1 if x[-1] > x[-2] else -1
+        gradient = prices.energy - prices.shortfall * short + prices.switching * direction
         x.append(max(x[-1] - step_size * gradient, 0.0 if project else -np.inf))
     return x[1:-1]
 

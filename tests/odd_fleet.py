@@ -25,7 +25,7 @@ def _every(minutes: float, count: int, start: datetime = START) -> list[datetime
 def _homes() -> list[dict]:
     return [
         {"home_id": 1, "station_id": 10, "plan_start": datetime(2014, 11, 7, 12)},
-        {"home_id": 2, "station_id": 10, "cutover_ts": START + timedelta(hours=20), "plan_start": START + timedelta(minutes=17)},
+        {"home_id": 2, "station_id": 10, "cutover_ts": START.replace(hour=20), "plan_start": START.replace(minute=17)},
         {"home_id": 3, "station_id": None, "cutover_ts": START + timedelta(minutes=10)},
         {"home_id": 4, "station_id": 99, "plan_start": START},
         {"home_id": 5, "station_id": 11, "plan_start": START},
@@ -64,7 +64,8 @@ def _weather_hours(draw: random.Random) -> list[dict]:
     for station, hour in hours + draw.sample(hours, 20):
         measures = {name: _flawed(draw, round(draw.uniform(1, 60), 1), 0.0005) for name in WEATHER_MEASURES}
         measures |= {"wind_bearing": draw.randrange(360), "pressure": 0.0 if hour == 135 else draw.uniform(990, 1030)}
-        rows.append({"station_id": station, "epoch_seconds": first + 3600 * hour + draw.choice([0, 0, 1799]), **measures})
+        epoch_seconds = first + 3600 * hour + draw.choice([0, 0, 1799])
+        rows.append({"station_id": station, "epoch_seconds": epoch_seconds, **measures})
     return rows
 
 
@@ -95,7 +96,7 @@ def _load_forecasts(draw: random.Random) -> list[dict]:
 
 def _meter_files() -> list[dict]:
     bodies = [
-        "﻿Date & Time,use [kW],gen [kW],Pump [kW],Pump _kW_,pump <kW]\r\n"
+        "\N{BYTE ORDER MARK}Date & Time,use [kW],gen [kW],Pump [kW],Pump _kW_,pump <kW]\r\n"
         "2014-10-30 00:00:00,9.5,0,1,2,3\r\n\r\n"
         "2014-11-20 00:30:00, 1.5 ,NaN,,+.5,1e-3\r\n"
         "2014-11-20 00:30:00,2.5,0,1.,2,-3E2\r\n"
@@ -121,7 +122,8 @@ def _meter_files() -> list[dict]:
         "",
         None,
     ]
-    return [{"file_id": 100 + n, "home_id": 1, "file_name": "a.csv", "body": body} for n, body in enumerate(bodies + bodies[:1])]
+    sent = enumerate(bodies + bodies[:1], 100)
+    return [{"file_id": file_id, "home_id": 1, "file_name": "a.csv", "body": body} for file_id, body in sent]
 
 
 def _weather_files() -> list[dict]:
@@ -146,8 +148,8 @@ def _weather_files() -> list[dict]:
 
 def _forecast_files() -> list[dict]:
     long = "prediction\n" + "".join(f"{n / 8}\n" + "\n" * (n % 5 == 0) for n in range(60))
-    bodies = [long, "﻿,prediction,prediction\r\n0, 1.5 ,9\r\n1,NaN,9\r\n2,3\r\n,prediction,prediction\r\n3,-2e0,9"]
-    bodies += ["Prediction\n1\n", "prediction", "", None, long]
+    marked = "\N{BYTE ORDER MARK},prediction,prediction\r\n0, 1.5 ,9\r\n1,NaN,9\r\n2,3\r\n,prediction,prediction\r\n3,-2e0,9"
+    bodies = [long, marked, "Prediction\n1\n", "prediction", "", None, long]
     return [
         {"file_id": n, "home_id": 2, "model_name": "é/ß=%"[:n], "file_name": "f.csv", "body": body}
         for n, body in enumerate(bodies)
@@ -185,7 +187,8 @@ def _power_readings(draw: random.Random) -> list[dict]:
         while label != "unread" and ts < CUT + timedelta(minutes=135):
             washing = 1200 * (ts.minute % 20 < 7)
             watts = draw.randrange(-3, 60) + (washing if meter["is_mains"] or label == "dish washer" else 0)
-            rows.append({"building_id": building, "meter_no": meter["meter_no"], "ts": ts, "watts": _flawed(draw, watts)})
+            channel = {"building_id": building, "meter_no": meter["meter_no"]}
+            rows.append(channel | {"ts": ts, "watts": _flawed(draw, watts)})
             ts += timedelta(seconds=draw.choices([30, 41.5, 120, 120.000001, 900], [300, 100, 4, 1, 1])[0])
     return rows + draw.sample(rows, 80) + [row | {"watts": 5.0} for row in draw.sample(rows, 20)]
 

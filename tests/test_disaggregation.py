@@ -46,13 +46,15 @@ def test_all_appliances(spark, data_dir):
     submeters = "SELECT power_minutes.* FROM power_minutes NATURAL JOIN power_meters WHERE NOT is_mains"
     keys = ["building_id", "meter_no"]
     _, expected = expected_rows(minutes(data_dir, "FROM mains_minutes"), minutes(data_dir, submeters), keys)
-    assert_estimates(appliances.disaggregate_all_appliances(spark, data_dir).toPandas(), expected, keys, "mains_watts", 0.8)
+    result = appliances.disaggregate_all_appliances(spark, data_dir).toPandas()
+    assert_estimates(result, expected, keys, "mains_watts", 0.8)
 
 
 def test_streamed_estimates(spark, data_dir):
     sides = minutes(data_dir, "FROM mains_minutes"), minutes(data_dir, "FROM target_minutes")
     _, expected = expected_rows(*sides, ["building_id"])
-    assert_estimates(streams.stream_disaggregate(spark, data_dir).toPandas(), expected, ["building_id"], "mains_watts", 0.5)
+    result = streams.stream_disaggregate(spark, data_dir).toPandas()
+    assert_estimates(result, expected, ["building_id"], "mains_watts", 0.5)
 
 
 @pytest.mark.parametrize("query", [appliances.disaggregate_across_buildings, appliances.disaggregate_by_pooled_stack])
@@ -100,7 +102,8 @@ def test_a_section_needs_a_hundred_minutes(spark, tmp_path):
 def test_curves_interpolate_and_are_flat_beyond_their_ends(spark):
     values = [-1.0, 1.0, 1.5, 2.0, 3.5, 4.0, 9.0]
     for points in ([(1.0, 10.0), (2.0, 30.0), (4.0, 0.0)], [(2.0, 7.0)]):
-        rows = spark.createDataFrame([(points, x) for x in values], "curve array<struct<input double, target double>>, x double")
+        schema = "curve array<struct<input double, target double>>, x double"
+        rows = spark.createDataFrame([(points, x) for x in values], schema)
         read = [row[0] for row in rows.select(curves.read_curve(F.col("curve"), F.col("x"))).collect()]
         assert read == pytest.approx(np.interp(values, *zip(*points)))
 

@@ -50,7 +50,8 @@ def assert_scored(spark, folder, result, preset, split_name):
     models = [name for name in MODELS if name in result]
     validation = spark.read.parquet(f"{folder}/cross_validation").toPandas()
     assert len(validation) == result.home_id.nunique() * (len(models) - 1)
-    assert set(zip(validation.folds, validation.split)) == {(10, "cross_validation")} and (validation.mae_std >= 0).all()
+    assert set(zip(validation.folds, validation.split)) == {(10, "cross_validation")}
+    assert (validation.mae_std >= 0).all()
 
     board = spark.read.parquet(f"{folder}/leaderboard").toPandas()
     assert set(board.split) == {split_name} and ("baseline" in set(board.model_name)) == (split_name == "held_out")
@@ -121,7 +122,8 @@ def test_day_ahead_job(spark, tmp_path):
     sql = f"SELECT home_id, ts, ts + INTERVAL 1 DAY AS target_ts, label_kw AS actual_kw FROM ({DAY_AHEAD_FEATURES_SQL})"
     examples = split(sql, tenths_held_out=0)[0].drop(columns="baseline_kw")
     assert_same_rows(result[examples.columns], examples)
-    assert max(error(result, result[name]) for name in ("elastic_net", "stack")) < error(result, home_means(result, examples))
+    naive = error(result, home_means(result, examples))
+    assert error(result, result["elastic_net"]) < naive and error(result, result["stack"]) < naive
     assert_scored(spark, tmp_path, result, "day_ahead", "in_sample")
     assert spark.read.parquet(f"{tmp_path}/feature_importances").toPandas().importance.sum() == pytest.approx(1)
 
@@ -152,7 +154,12 @@ def test_the_next_day_is_forecast_24_hours_ahead(spark):
 
 @pytest.mark.parametrize(
     "query",
-    [forecasts.ridge_cross_validation, forecasts.feature_importance, forecast_jobs.day_ahead_forecast_job, forecast_jobs.forecast_one_day],
+    [
+        forecasts.ridge_cross_validation,
+        forecasts.feature_importance,
+        forecast_jobs.day_ahead_forecast_job,
+        forecast_jobs.forecast_one_day,
+    ],
 )
 def test_a_fleet_without_examples_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).count() == 0

@@ -53,7 +53,7 @@ def test_ridge_cross_validation(spark, data_dir):
     expected = []
     for home, (_, features, labels, n_train) in homes(data_dir).items():
         errors = np.abs(fold_errors(features, labels, n_train, 15)).mean(axis=1)
-        expected.append({"home_id": home, "fold_rows": n_train // 11, "mae_mean": errors.mean(), "mae_std": errors.std()})
+        expected.append(dict(home_id=home, fold_rows=n_train // 11, mae_mean=errors.mean(), mae_std=errors.std()))
     assert_same_rows(forecasts.ridge_cross_validation(spark, data_dir), expected)
 
 
@@ -70,7 +70,9 @@ def test_ridge_forecast_uses_the_best_alpha_exactly(spark, data_dir):
         np.testing.assert_allclose(part.predicted_kw, ridge_predictions(features, labels, n_train, alpha), atol=1e-9)
 
 
-@pytest.mark.parametrize(("name", "query"), [("lasso", forecasts.lasso_forecast), ("elastic_net", forecasts.elastic_net_forecast)])
+@pytest.mark.parametrize(
+    ("name", "query"), [("lasso", forecasts.lasso_forecast), ("elastic_net", forecasts.elastic_net_forecast)]
+)
 def test_sparse_models_meet_their_optimality_conditions(spark, data_dir, name, query):
     examples = Examples.in_time_order(next_hour_examples(Fleet.read(spark, data_dir)), HOURLY, min_rows=15)
     fitted = train(examples, Lineup(linear={name: PENALTY_GRIDS[name]})).per_series.select("home_id", name).collect()

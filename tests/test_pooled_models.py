@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -32,8 +31,10 @@ def planted(spark):
         home.alias("home"), step.alias("step"), F.randn(1).alias("cold"), F.randn(2).alias("noise")
     )
     wave, *earlier = (F.sin((F.col("step") - lag) * 2 * math.pi / 24) for lag in range(4))
-    load = F.when(F.col("home") == 0, 0.1).otherwise(2 * F.col("home") + wave + 0.3 * F.col("cold") + 0.05 * F.col("noise"))
-    return rows.select("home", "step", F.array(wave, *earlier, "cold", F.lit(5.0)).alias("features"), load.alias("label"))
+    lived_in = 2 * F.col("home") + wave + 0.3 * F.col("cold") + 0.05 * F.col("noise")
+    load = F.when(F.col("home") == 0, 0.1).otherwise(lived_in)
+    features = F.array(wave, *earlier, "cold", F.lit(5.0))
+    return rows.select("home", "step", features.alias("features"), load.alias("label"))
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +57,8 @@ def test_every_model_beats_the_home_mean_and_stays_in_its_range(trained):
 
 def test_every_training_example_gets_one_out_of_fold_prediction(trained):
     examples, forecaster, out_of_fold = trained
-    assert_same_rows(out_of_fold.dropna(subset=list(MODELS[:-1])).select("home", "step"), examples.training.select("home", "step"))
+    predicted = out_of_fold.dropna(subset=list(MODELS[:-1]))
+    assert_same_rows(predicted.select("home", "step"), examples.training.select("home", "step"))
     assert len(forecaster.stack_bases) == 9 and "kernel" not in forecaster.stack_bases
 
 
@@ -93,7 +95,7 @@ def test_weighted_median(spark):
 
 def curve(spark, label):
     x = F.col("id") / 100 - 2
-    return spark.range(400).select(F.array(x).alias("x"), array_to_vector(F.array(x)).alias("features"), label(x).alias("label"))
+    return spark.range(400).withColumns({"x": F.array(x), "features": array_to_vector(F.array(x)), "label": label(x)})
 
 
 def error_of(model, rows):

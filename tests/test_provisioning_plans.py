@@ -103,7 +103,9 @@ def test_dynamic_schedule_is_the_lowest_cheapest(spark, data_dir):
         levels, late = slow.cheapest(y), slow.cheapest(y[:-1])
         cost, late_cost = slow.cost(levels, y), slow.cost(late, y)
         expected += [
-            key | dict(step_no=t + 1, ts=times[t], demand_kw=y[t], level_kw=x, cost=cost, delayed_kw=delayed, delayed_cost=late_cost)
+            key
+            | {"step_no": t + 1, "ts": times[t], "demand_kw": y[t], "level_kw": x, "cost": cost}
+            | {"delayed_kw": delayed, "delayed_cost": late_cost}
             for t, (x, delayed) in enumerate(zip(levels, [0.0, *late]))
         ]
     assert_same_rows(provisioning.provision_dynamic(spark, data_dir), expected)
@@ -159,7 +161,8 @@ def test_lookahead_plans(spark, data_dir):
     for key, steps, y in forecasts(data_dir):
         for t in range(len(y) - 9):
             window, plan = y[t : t + 10], slow.cheapest(y[t : t + 10])
-            expected.append(key | dict(step_no=steps[t], window_kw=window, plan_kw=plan, plan_cost=slow.cost(plan, window)))
+            cost = slow.cost(plan, window)
+            expected.append(key | {"step_no": steps[t], "window_kw": window, "plan_kw": plan, "plan_cost": cost})
     assert_same_rows(provisioning.lookahead_plans(spark, data_dir), expected)
 
 
@@ -185,13 +188,14 @@ def test_control_sweeps(spark, data_dir, query, parameter, shape):
     for key, _, y in forecasts(data_dir):
         if len(y) >= 10:
             costs = {n: slow.cost(slow.control(y, *shape(n), len(y) - 9), y) for n in range(1, 11)}
-            expected += [key | {parameter: n, "cost": costs[n], "is_best": n == slow.first_best(costs)[0]} for n in costs]
+            best = slow.first_best(costs)[0]
+            expected += [key | {parameter: n, "cost": costs[n], "is_best": n == best} for n in costs]
     assert_same_rows(query(spark, data_dir), expected)
 
 
 def test_price_sensitivity(spark, data_dir):
     expected = [
-        key | {"varied": varied, "price": price, "cost": slow.cost(slow.control(y, 10, 3, len(y) - 9, prices), y, prices)}
+        key | dict(varied=varied, price=price, cost=slow.cost(slow.control(y, 10, 3, len(y) - 9, prices), y, prices))
         for key, _, y in forecasts(data_dir)
         if len(y) >= 10
         for price in range(1, 11)
@@ -227,10 +231,11 @@ def test_policy_selection(spark, data_dir, tmp_path):
         if len(y) >= 14:
             chosen, wins, near, far, weights = standings(y)
             wins_rows += [key | {"policy": p, "wins": wins[p], "chosen": p == chosen} for p in POLICIES]
-            weight_rows += [key | {"policy": p, "nearest": near[p], "farthest": far[p], "weight": weights[p]} for p in POLICIES]
+            weight_rows += [key | dict(policy=p, nearest=near[p], farthest=far[p], weight=weights[p]) for p in POLICIES]
             totals = {name: sum(window[name] for window in slow.window_costs(y)) for name in (*POLICIES, "offline")}
             mix = sum(weights[p] * totals[p] for p in POLICIES)
-            comparisons.append(key | dict(chosen=chosen, chosen_total=totals[chosen], offline_total=totals["offline"], weighted_total=mix))
+            summed = {"chosen_total": totals[chosen], "offline_total": totals["offline"], "weighted_total": mix}
+            comparisons.append(key | {"chosen": chosen} | summed)
     assert_same_rows(provisioning.policy_wins(spark, data_dir), wins_rows)
     assert_same_rows(provisioning.policy_weights(spark, data_dir), weight_rows)
     assert_same_rows(provisioning.policy_selection_job(spark, data_dir, str(tmp_path)), comparisons)
@@ -247,7 +252,7 @@ def test_regret(spark, data_dir, tmp_path):
     assert_same_rows(provisioning.provisioning_regret_job(spark, data_dir, str(tmp_path)), expected)
 
     reported = {(row.home_id, row.model_name) for row in spark.read.parquet(f"{tmp_path}/short_forecasts").collect()}
-    short = {tuple(key.values()) for key, _, y in forecasts(data_dir) if len(y) < 681 and key["home_id"] in periods(data_dir)}
+    short = {tuple(key.values()) for key, _, y in forecasts(data_dir) if len(y) < 681} & set(padded_forecasts(data_dir))
     assert short and short <= reported
 
 
@@ -284,7 +289,8 @@ def test_decision_table(spark, data_dir):
 def test_forecast_then_provision(spark, data_dir, tmp_path, monkeypatch):
     decisions = as_frame(provisioning.forecast_then_provision(spark, data_dir, str(tmp_path)), "home_id", "step_no")
     loads = step_loads(data_dir)
-    history = {home: [kw for (owner, step), kw in loads.items() if owner == home and step <= 0] for home in periods(data_dir)}
+    past = [(home, kw) for (home, step), kw in loads.items() if step <= 0]
+    history = {home: [kw for owner, kw in past if owner == home] for home in periods(data_dir)}
     assert set(decisions.home_id) == {home for home, values in history.items() if len(values) >= 336} != set()
 
     costs = {row.home_id: row.cost for row in spark.read.parquet(f"{tmp_path}/costs").collect()}

@@ -92,7 +92,7 @@ def test_one_long_series_is_spread_over_the_tasks(spark, operator):
         F.floor(hour / 10_000).alias("meter"), tick_time(hour, HOUR).alias("ts"), F.sin(hour).alias("kw")
     )
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        tasks = operator(rows).withColumn("task", F.spark_partition_id()).toPandas().task
+        tasks = operator(materialize(rows, "one-file")).withColumn("task", F.spark_partition_id()).toPandas().task
     assert tasks.value_counts(normalize=True).max() < 0.35
 
 

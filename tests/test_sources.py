@@ -121,7 +121,8 @@ def test_appending_estimates_again_doubles_nothing(spark, odd_dir, tmp_path):
     tables = odd_fleet.tables()
     one_meter = [row for row in tables["appliance_estimates"] if row["meter_no"] == 3]
     output_dir = str(tmp_path / "out")
-    appliances.write_estimate_store(spark, write_tables(tmp_path, **tables | {"appliance_estimates": one_meter}), output_dir)
+    earlier = write_tables(tmp_path, **tables | {"appliance_estimates": one_meter})
+    appliances.write_estimate_store(spark, earlier, output_dir)
     for _ in range(2):
         stored = appliances.write_estimate_store(spark, odd_dir, output_dir)
     assert_same_rows(stored, appliances.write_estimate_store(spark, odd_dir))
