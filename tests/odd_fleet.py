@@ -148,7 +148,8 @@ def _weather_files() -> list[dict]:
 
 def _forecast_files() -> list[dict]:
     long = "prediction\n" + "".join(f"{n / 8}\n" + "\n" * (n % 5 == 0) for n in range(60))
-    marked = "\N{BYTE ORDER MARK},prediction,prediction\r\n0, 1.5 ,9\r\n1,NaN,9\r\n2,3\r\n,prediction,prediction\r\n3,-2e0,9"
+    header = ",prediction,prediction"
+    marked = f"\N{BYTE ORDER MARK}{header}\r\n0, 1.5 ,9\r\n1,NaN,9\r\n2,3\r\n{header}\r\n3,-2e0,9"
     bodies = [long, marked, "Prediction\n1\n", "prediction", "", None, long]
     return [
         {"file_id": n, "home_id": 2, "model_name": "é/ß=%"[:n], "file_name": "f.csv", "body": body}
