@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.disaggregation.signals import CHANNEL, CHANNEL_MINUTES, minute_means, of_channels
+from meterflow.disaggregation.signals import CHANNEL, CHANNEL_MINUTES, channel_minutes
 from meterflow.functions import metrics
+from meterflow.functions.clock import MINUTE, period_start
 from meterflow.operators.joins import lookup
 from meterflow.operators.resample import resample_mean
 
 
-def with_truth(estimates: DataFrame, readings: DataFrame, meters: DataFrame, missing_is_on: bool = True) -> DataFrame:
-    """To ``estimate_watts`` at minute starts, add ``true_watts``, ``estimate_on`` and ``true_on``."""
-    truth = minute_means(readings).withColumnRenamed("watts", "true_watts")
-    both = estimates.join(truth, [*CHANNEL, "ts"], "left")
+def _with_truth(
+    minutes: DataFrame, channels: DataFrame, readings: DataFrame, meters: DataFrame, missing_is_on: bool
+) -> DataFrame:
+    truth = channel_minutes(readings, channels.select(*CHANNEL).distinct()).withColumnRenamed("watts", "true_watts")
+    both = minutes.withColumnRenamed("watts", "estimate_watts").join(truth, [*CHANNEL, "ts"], "left")
     states = {
         "estimate_on": metrics.on_off_state("estimate_watts", "on_threshold", missing_is_on),
         "true_on": metrics.on_off_state("true_watts", "on_threshold", missing_is_on),
@@ -24,9 +26,17 @@ def with_truth(estimates: DataFrame, readings: DataFrame, meters: DataFrame, mis
 
 
 def align_meters(estimates: DataFrame, readings: DataFrame, meters: DataFrame, missing_is_on: bool = True) -> DataFrame:
-    """Estimates and truth on one grid: every minute from a meter's first estimate to its last."""
-    grid = resample_mean(estimates, CHANNEL_MINUTES, ["watts"], dense=True).withColumnRenamed("watts", "estimate_watts")
-    return with_truth(grid, of_channels(readings, estimates.select(*CHANNEL).distinct()), meters, missing_is_on)
+    """Watts and on/off states of estimate and truth, for every minute from a meter's first estimate to its last."""
+    grid = resample_mean(estimates, CHANNEL_MINUTES, ["watts"], dense=True)
+    return _with_truth(grid, estimates, readings, meters, missing_is_on)
+
+
+def compare_samples(
+    estimates: DataFrame, readings: DataFrame, meters: DataFrame, missing_is_on: bool = True
+) -> DataFrame:
+    """Like :func:`align_meters`, but with one row for every single estimate, beside the truth of its minute."""
+    samples = estimates.withColumns({"ts": period_start("ts", MINUTE), "watts": F.col("watts").cast("double")})
+    return _with_truth(samples, estimates, readings, meters, missing_is_on)
 
 
 def score_estimates(aligned: DataFrame) -> DataFrame:

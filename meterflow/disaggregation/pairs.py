@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.disaggregation.signals import BUILDING, BUILDING_MINUTES, CHANNEL_MINUTES
+from meterflow.disaggregation.signals import BUILDING, BUILDING_MINUTES, channel_minutes, logged_minutes
 from meterflow.functions.numeric import zero_if_missing
-from meterflow.operators.resample import resample, resample_mean
+from meterflow.operators.resample import resample
 from meterflow.operators.series import number_rows
 
 
@@ -18,9 +18,9 @@ def measured_pairs(inputs: DataFrame, targets: DataFrame) -> DataFrame:
     return targets.join(inputs, [*BUILDING, "ts"])
 
 
-def unbroken_signal(readings: DataFrame, name: str) -> DataFrame:
-    """A building's summed minute means as column ``name``, from the minute of its first row to that of its last."""
-    minutes = resample_mean(readings, CHANNEL_MINUTES, ["watts"])
+def unbroken_signal(readings: DataFrame, channels: DataFrame, name: str) -> DataFrame:
+    """The channels' summed minute means as column ``name``, for every minute from a building's first to its last."""
+    minutes = channel_minutes(readings, channels, logged_minutes)
     return resample(minutes, BUILDING_MINUTES, [F.sum("watts").alias(name)], dense=True)
 
 

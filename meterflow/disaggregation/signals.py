@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.clock import HOUR, MICROSECOND, MINUTE, clock_time, micros_between, period_start
 from meterflow.functions.numeric import zero_if_missing
 from meterflow.operators.cleaning import drop_incomplete
-from meterflow.operators.joins import lookup
+from meterflow.operators.joins import fits_broadcast, lookup
 from meterflow.operators.ranking import top_k
 from meterflow.operators.resample import resample_mean
 from meterflow.operators.sections import MAX_GAP
@@ -61,9 +61,27 @@ def of_channels(rows: DataFrame, channels: DataFrame) -> DataFrame:
     return lookup(rows, channels.select(*CHANNEL), CHANNEL, "ts")
 
 
+def logged_minutes(readings: DataFrame) -> DataFrame:
+    """Mean ``watts`` per channel in the clock minutes that have a row; null if none of the rows has a value."""
+    return resample_mean(readings, CHANNEL_MINUTES, ["watts"])
+
+
 def minute_means(readings: DataFrame) -> DataFrame:
     """Mean ``watts`` per channel in the clock minutes that have a value."""
-    return resample_mean(drop_incomplete(readings, ["watts"]), CHANNEL_MINUTES, ["watts"])
+    return logged_minutes(drop_incomplete(readings, ["watts"]))
+
+
+def channel_minutes(
+    readings: DataFrame, channels: DataFrame, to_minutes: Callable[[DataFrame], DataFrame] = minute_means
+) -> DataFrame:
+    """The minutes of the given channels.
+
+    Channels are picked first if that takes no shuffle. Otherwise they are picked last, so that raw readings are never
+    shuffled and a channel that logs very densely has collapsed by then.
+    """
+    if fits_broadcast(channels.select(*CHANNEL)):
+        return to_minutes(of_channels(readings, channels))
+    return of_channels(to_minutes(readings), channels)
 
 
 def summed(minutes: DataFrame) -> DataFrame:
@@ -73,12 +91,12 @@ def summed(minutes: DataFrame) -> DataFrame:
 
 def mains_signal(readings: DataFrame, meters: DataFrame) -> DataFrame:
     """The ``input_watts`` of each building's supply feeds."""
-    return summed(minute_means(of_channels(readings, mains(meters))))
+    return summed(channel_minutes(readings, mains(meters)))
 
 
 def target_signal(readings: DataFrame, channels: DataFrame) -> DataFrame:
     """The minute means of the given channels as ``target_watts``."""
-    return minute_means(of_channels(readings, channels)).withColumnRenamed("watts", "target_watts")
+    return channel_minutes(readings, channels).withColumnRenamed("watts", "target_watts")
 
 
 def top_submeter_signal(minutes: DataFrame, cut: date, count: int = TOP_SUBMETERS) -> DataFrame:

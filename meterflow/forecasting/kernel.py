@@ -23,8 +23,8 @@ from meterflow.tasks import as_matrix
 # Residuals this near a corner of the loss weigh as if they were this far from it, which keeps weights finite.
 _CORNER_WIDTH = 0.01
 
-# A wide kernel makes landmarks almost alike. This share, added to the diagonal, keeps the equations solvable.
-_JITTER = 1e-10
+# A wide kernel makes landmarks almost alike. This much on the diagonal keeps their matrix invertible.
+_JITTER = 1e-8
 
 
 def _similarities(rows: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
@@ -78,21 +78,25 @@ class KernelRegressor(Estimator, _KernelParams, HasLabelCol, HasMaxIter, HasSeed
         landmarks = np.unique(as_matrix(chosen["features"]), axis=0)
         gamma = self.getOrDefault(self.gamma)
 
-        roughness = np.pad(_similarities(landmarks, landmarks, gamma), (0, 1)) / self.getOrDefault(self.cost)
-        coefficients = None
+        # In this basis the smoothness penalty is a plain sum of squares, and the equations are well conditioned.
+        among_landmarks = _similarities(landmarks, landmarks, gamma) + _JITTER * np.eye(len(landmarks))
+        basis = np.linalg.inv(np.linalg.cholesky(among_landmarks)).T
+        penalty = np.pad(np.eye(len(landmarks)), (0, 1)) / self.getOrDefault(self.cost)
+        solution = None
         for _ in range(self.getMaxIter()):
-            sums = self._normal_equations(rows, landmarks, coefficients)
-            curvature = sums[:, :-1] + roughness
-            coefficients = np.linalg.solve(curvature + _JITTER * np.diag(curvature.diagonal()), sums[:, -1])
+            sums = self._normal_equations(rows, landmarks, basis, solution)
+            solution = np.linalg.solve(sums[:, :-1] + penalty, sums[:, -1])
         return KernelRegressionModel(
             featuresCol=self.getFeaturesCol(),
             predictionCol=self.getPredictionCol(),
             gamma=gamma,
             landmarks=landmarks.tolist(),
-            coefficients=coefficients.tolist(),
+            coefficients=np.append(basis @ solution[:-1], solution[-1]).tolist(),
         )
 
-    def _normal_equations(self, rows: DataFrame, landmarks: np.ndarray, current: np.ndarray | None) -> np.ndarray:
+    def _normal_equations(
+        self, rows: DataFrame, landmarks: np.ndarray, basis: np.ndarray, current: np.ndarray | None
+    ) -> np.ndarray:
         """The least squares problem that touches the loss at the ``current`` fit, its right side last."""
         gamma, epsilon = self.getOrDefault(self.gamma), self.getOrDefault(self.epsilon)
         shape = (len(landmarks) + 1, len(landmarks) + 2)
@@ -101,7 +105,7 @@ class KernelRegressor(Estimator, _KernelParams, HasLabelCol, HasMaxIter, HasSeed
             sums = np.zeros(shape)
             for batch in filter(len, batches):
                 similar = _similarities(as_matrix(batch["features"]), landmarks, gamma)
-                design = np.column_stack([similar, np.ones(len(batch))])
+                design = np.column_stack([similar @ basis, np.ones(len(batch))])
                 # The loss is, up to a constant, the mean distance to the two edges of the tube.
                 edges = batch["label"].to_numpy() + np.array([[-epsilon], [epsilon]])
                 distances = np.ones_like(edges) if current is None else np.abs(edges - design @ current)

@@ -15,7 +15,7 @@ from meterflow.runtime import block_rows, spread
 from meterflow.tasks import as_matrix, extend_schema, from_records
 
 # A task holds as many values as a block of this many columns has.
-_COLUMNS_PER_BLOCK = 128
+_COLUMNS_PER_BLOCK = 512
 
 _STATISTICS = ("low", "center", "scale", "high")
 

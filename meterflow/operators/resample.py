@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.clock import period_start, tick_time, ticks, week_end
+from meterflow.functions.clock import DAY, period_start, tick_time, ticks, week_end
 from meterflow.functions.numeric import as_column, zero_if_missing
 from meterflow.operators.series import Series
 from meterflow.runtime import block_rows, spread
@@ -53,9 +54,10 @@ def resample_mean(df: DataFrame, series: Series, columns: Sequence[str], dense:
     return resample(df, series, _means(columns), dense)
 
 
-def daily_rollup(hourly: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
+def daily_rollup(hourly: DataFrame, series: Series, columns: Sequence[str], dense: bool = False) -> DataFrame:
     """Per ``day``, the mean of the hourly means, so that densely logged hours weigh no more than others."""
-    return hourly.groupBy(*series.keys, F.col(series.order).cast("date").alias("day")).agg(*_means(columns))
+    days = resample_mean(hourly, replace(series, every=DAY), columns, dense)
+    return days.select(*series.keys, F.col(series.order).cast("date").alias("day"), *map(as_column, columns))
 
 
 def weekly_summary(df: DataFrame, series: Series, sums: Sequence[str], means: Sequence[str]) -> DataFrame:

@@ -36,7 +36,7 @@ def disaggregate_all_appliances(spark: SparkSession, data_dir: str, *, cut: date
     targets = signals.submeters(meters)
     pairs = measured_pairs(signals.mains_signal(before, meters), signals.target_signal(before, targets))
     models = materialize(curves.fit_disaggregator(materialize(pairs, "pairs"), CHANNEL), "models")
-    estimates = curves.disaggregate(signals.mains_signal(after, meters), models, BUILDING)
+    estimates = curves.disaggregate(spread(signals.mains_signal(after, meters), *BUILDING, "ts"), models, BUILDING)
     return _beside_actual(estimates, signals.target_signal(after, targets), CHANNEL).select(
         *CHANNEL, "ts", F.col("input_watts").alias("mains_watts"), "actual_watts", "estimate_watts"
     )
@@ -114,7 +114,7 @@ def disaggregation_job(
     readings, meters = read_channels(spark, data_dir)
 
     def input_and_target() -> DataFrame:
-        minutes = signals.minute_means(signals.of_channels(readings, signals.submeters(meters)))
+        minutes = signals.channel_minutes(readings, signals.submeters(meters))
         inputs = signals.top_submeter_signal(minutes, cut).select(*BUILDING, "ts", F.col("watts").alias("input_watts"))
         targets = signals.of_channels(minutes, signals.target_meters(meters, appliance))
         return inputs.join(targets.withColumnRenamed("watts", "target_watts"), [*BUILDING, "ts"], "full")

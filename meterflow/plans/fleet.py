@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -73,11 +72,11 @@ class Fleet:
 
     def days(self) -> DataFrame:
         """Daily means of the hourly means, for every day from a home's first reading to its last."""
-        load = daily_rollup(resample_mean(self.readings, HOURLY, KW_COLUMNS, dense=True), HOURLY, KW_COLUMNS)
+        load = daily_rollup(resample_mean(self.readings, HOURLY, KW_COLUMNS), HOURLY, KW_COLUMNS, dense=True)
         weather = with_pressure_log(daily_rollup(self.station_hours(), STATION_HOURS, WEATHER_MEASURES))
         return join_weather(load, self.homes, weather, "day")
 
 
-def hourly_load(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("use_kw",)) -> DataFrame:
+def hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each home's mean load in the clock hours that have one."""
-    return drop_incomplete(resample_mean(read_table(spark, data_dir, "meter_readings"), HOURLY, columns))
+    return drop_incomplete(resample_mean(read_table(spark, data_dir, "meter_readings"), HOURLY, ["use_kw"]))

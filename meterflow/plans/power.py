@@ -55,7 +55,8 @@ def appliance_power_series(
     """Select every channel of some appliances in the fleet and resample it to an unbroken minute grid."""
     readings, meters = read_channels(spark, data_dir)
     chosen = signals.submeters(meters, appliances).select(*CHANNEL, "appliance")
-    minutes = resample_mean(signals.of_channels(readings, chosen), signals.CHANNEL_MINUTES, ["watts"], dense=True)
+    logged = signals.channel_minutes(readings, chosen, signals.logged_minutes)
+    minutes = resample_mean(logged, signals.CHANNEL_MINUTES, ["watts"], dense=True)
     return lookup(minutes, chosen, CHANNEL, "ts").select(*CHANNEL, "ts", "appliance", "watts")
 
 
@@ -70,8 +71,7 @@ def top_submeter_signal(
 ) -> DataFrame:
     """Sum each building's largest submeters into one signal that stands in for the mains."""
     readings, meters = read_channels(spark, data_dir)
-    minutes = signals.minute_means(signals.of_channels(readings, signals.submeters(meters)))
-    return signals.top_submeter_signal(minutes, cut, count)
+    return signals.top_submeter_signal(signals.channel_minutes(readings, signals.submeters(meters)), cut, count)
 
 
 def good_sections(spark: SparkSession, data_dir: str, *, min_samples: int = sections.MIN_SAMPLES) -> DataFrame:
@@ -86,8 +86,8 @@ def normalized_training_pairs(
     """Align each building's mains and appliance minute by minute, and scale both by the mains maximum."""
     readings, meters = read_channels(spark, data_dir)
     training = filter_window(readings, None, cut)
-    inputs = unbroken_signal(signals.of_channels(training, signals.mains(meters)), "input_watts")
-    targets = unbroken_signal(signals.of_channels(training, signals.target_meters(meters, appliance)), "target_watts")
+    inputs = unbroken_signal(training, signals.mains(meters), "input_watts")
+    targets = unbroken_signal(training, signals.target_meters(meters, appliance), "target_watts")
     scales = largest_input(inputs, BUILDING).where(F.col("scale_watts") > 0)
     return max_normalize(lookup(zero_filled_pairs(inputs, targets), scales, BUILDING, "ts")).select(
         "building_id", "ts", "scale_watts", F.col("input").alias("mains_norm"), F.col("target").alias("target_norm")

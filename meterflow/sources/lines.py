@@ -15,23 +15,39 @@ from pyspark.sql import functions as F
 
 from meterflow.operators.joins import lookup
 from meterflow.operators.series import running_count
-from meterflow.runtime import materialize
+from meterflow.runtime import block_rows, materialize, spread
 
 WHOLE_FILE_SETTING = "spark.meterflow.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 16 * 2**20
 
 
-def split_lines(files: DataFrame) -> DataFrame:
-    """Replace each file's ``body`` by rows of ``header``, ``line_no`` and ``line``; a null body is an empty line."""
-    labels = [name for name in files.columns if name != "body"]
+def _split_bodies(files: DataFrame) -> DataFrame:
     body = F.coalesce("body", F.lit(""))
     text = F.when(body.startswith("\N{BYTE ORDER MARK}"), F.substr(body, F.lit(2))).otherwise(body)
-    return (
-        files.select(*labels, F.split(text, r"\r?\n").alias("lines"))
-        .withColumn("header", F.split(F.col("lines")[0], ","))
-        .select(*labels, "header", F.posexplode_outer("lines").alias("line_no", "line"))
-        .withColumn("line_no", F.col("line_no").cast("bigint") + 1)
+    split = files.withColumn("lines", F.split(text, r"\r?\n")).drop("body")
+    return split.withColumns({"header": F.split(F.col("lines")[0], ","), "line_no": F.lit(1)})
+
+
+def _unroll(runs: DataFrame) -> DataFrame:
+    """One row per element of ``lines``, counting on from the run's ``line_no``."""
+    lines = runs.select("*", F.posexplode_outer("lines").alias("offset", "line"))
+    return lines.withColumn("line_no", F.col("line_no").cast("bigint") + F.col("offset")).drop("lines", "offset")
+
+
+def split_lines(files: DataFrame) -> DataFrame:
+    """Replace each file's ``body`` by rows of ``header``, ``line_no`` and ``line``; a null body is an empty line."""
+    return _unroll(_split_bodies(files))
+
+
+def spread_lines(files: DataFrame, file_key: str) -> DataFrame:
+    """Like :func:`split_lines`, but dealt out in blocks of lines, so that many tasks parse one long file."""
+    size = block_rows(files)
+    blocks = (
+        _split_bodies(files)
+        .withColumn("line_no", F.explode_outer(F.sequence(F.lit(1), F.size("lines"), F.lit(size))))
+        .withColumn("lines", F.slice("lines", F.col("line_no"), size))
     )
+    return _unroll(spread(blocks, file_key, "line_no"))
 
 
 @dataclass(frozen=True)

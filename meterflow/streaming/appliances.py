@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.disaggregation import curves, signals
-from meterflow.disaggregation.evaluation import with_truth
+from meterflow.disaggregation.evaluation import compare_samples
 from meterflow.disaggregation.signals import BUILDING, CHANNEL, CHANNEL_MINUTES
-from meterflow.functions.clock import MINUTE, period_start
+from meterflow.functions.clock import MINUTE
 from meterflow.functions.metrics import confusion_counts
 from meterflow.functions.numeric import zero_if_missing
 from meterflow.operators.cleaning import drop_incomplete
@@ -28,9 +30,11 @@ class _MinuteMeans:
         schema = "building_id bigint, meter_no bigint, ts timestamp_ntz, n_values bigint, sum_watts double"
         self._sums = UpsertTable(folder / "minutes", schema, keys=(*CHANNEL, "ts"))
 
-    def add(self, readings: DataFrame, batch: int) -> None:
+    def add(self, readings: DataFrame, channels: DataFrame, batch: int) -> None:
+        """Add the readings of some channels."""
         sums = [F.count("*").alias("n_values"), F.sum("watts").alias("sum_watts")]
-        self._sums.merge(batch, resample(drop_incomplete(readings, ["watts"]), CHANNEL_MINUTES, sums))
+        to_minutes = partial(resample, series=CHANNEL_MINUTES, aggregates=sums)
+        self._sums.merge(batch, signals.channel_minutes(drop_incomplete(readings, ["watts"]), channels, to_minutes))
 
     def touched_by(self, batch: int) -> DataFrame:
         """The mean ``watts`` of all channels of a building, in the minutes where the batch changed any."""
@@ -58,7 +62,7 @@ class LiveEstimates(StreamJob):
             estimated = curves.disaggregate(signals.summed(self.minutes.touched_by(batch)), self.models, BUILDING)
             return estimated.withColumnRenamed("input_watts", "mains_watts")
 
-        self.minutes.add(signals.of_channels(rows, self.feeds), batch)
+        self.minutes.add(rows, self.feeds, batch)
         self.estimates.commit(batch, estimate)
 
     def result(self) -> DataFrame:
@@ -85,7 +89,7 @@ class LiveTraining(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Update the minutes, then the pairs that they form, then the bands that those fall in."""
-        self.minutes.add(signals.of_channels(rows, self.channels), batch)
+        self.minutes.add(rows, self.channels, batch)
         self.pairs.commit(batch, lambda: self._pairs_of(self.minutes.touched_by(batch)))
         new = self.pairs.changes(batch)
         old = self.pairs.read(before=batch).where(time_span(new)).join(new, list(_BUILDING_MINUTE), "left_semi")
@@ -134,10 +138,8 @@ class LiveScores(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Add the micro-batch's counts and sums to the stored ones."""
-        minute, watts = period_start("ts", MINUTE), F.col("watts").cast("double")
-        samples = rows.select(*CHANNEL, minute.alias("ts"), watts.alias("estimate_watts"))
-        nearby = signals.of_channels(self.readings.where(time_span(rows, MINUTE)), rows.select(*CHANNEL).distinct())
-        compared = with_truth(samples, nearby, self.meters, self.missing_is_on)
+        nearby = self.readings.where(time_span(rows, margin=MINUTE))
+        compared = compare_samples(rows, nearby, self.meters, self.missing_is_on)
         estimate, truth = zero_if_missing("estimate_watts"), zero_if_missing("true_watts")
         sums = compared.groupBy(*CHANNEL).agg(
             F.count("*").alias("samples"),

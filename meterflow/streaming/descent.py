@@ -67,7 +67,8 @@ class OnlineDescent(StreamJob):
         """Append the new decisions, then note each home's last."""
         readings = drop_incomplete(rows.select("home_id", "reading_id", "ts", F.col("use_kw").alias("demand_kw")))
         firsts = first_arrivals(readings, ["home_id", "ts"], ["reading_id"]).drop("copies")
-        seeded = self.latest.read().unionByName(firsts, allowMissingColumns=True)
+        resumed = self.latest.read().join(readings.select("home_id").distinct(), "home_id", "left_semi")
+        seeded = resumed.unionByName(firsts, allowMissingColumns=True)
         order = [F.asc_nulls_first("reading_id")]
         decided = scan_series(seeded, ["home_id"], order, self._resume, StructType.fromDDL(_DECISION))
         self.decisions.commit(batch, lambda: decided)

@@ -146,8 +146,8 @@ def test_the_next_day_is_forecast_24_hours_ahead(spark):
     result = forecast_jobs.forecast_next_day(spark, sample_dir()).toPandas().dropna()
     examples = f"SELECT home_id, ts, label_kw AS actual_kw FROM ({DAY_AHEAD_FEATURES_SQL})"
     training = split(f"{examples} WHERE ts < TIMESTAMP '2014-11-07'", tenths_held_out=0)[0]
-    expected = run_sql(sample_dir(), f"{examples} WHERE ts::DATE = DATE '2014-11-08'")
-    assert_same_rows(result[expected.column_names], expected)
+    expected = run_sql(sample_dir(), f"{examples} WHERE ts::DATE = DATE '2014-11-08'").to_pandas()
+    assert_same_rows(result[expected.columns], expected[expected.home_id.isin(training.home_id)])
     assert set(result.target_ts.dt.date) == {date(2014, 11, 9)}
     assert error(result, result.predicted_kw) < error(result, home_means(result, training))
 
