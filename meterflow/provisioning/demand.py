@@ -85,8 +85,8 @@ def planning_period(readings: DataFrame, homes: DataFrame, steps: int = PLAN_STE
 
 
 def distinct_forecasts(forecasts: DataFrame) -> DataFrame:
-    """One row per home, model and step. Repeated rows are exact copies, so any of them serves."""
-    return forecasts.groupBy(*FORECAST.keys, "step_no").agg(F.max("prediction_kw").alias("prediction_kw"))
+    """One row per home, model and step. Repeated rows are exact copies."""
+    return forecasts.select(*FORECAST.keys, "step_no", "prediction_kw").distinct()
 
 
 def forecast_series(forecasts: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from meterflow.operators.joins import lookup
 from meterflow.operators.resample import time_grid
 from meterflow.operators.series import Series, number_rows
 from meterflow.operators.splits import shuffled_folds
-from meterflow.plans import features, forecasts, power, preparation
+from meterflow.plans import features, forecasts, power, preparation, provisioning
 from meterflow.provisioning.dynamic import provision_dynamic
 from meterflow.provisioning.horizon import Control, provision_by_control
 from meterflow.runtime import materialize, scratch_folder
@@ -96,6 +96,17 @@ def test_one_long_series_is_spread_over_the_tasks(spark, operator):
     assert tasks.value_counts(normalize=True).max() < 0.35
 
 
+@pytest.mark.parametrize("query", [provisioning.provision_dynamic, forecasts.ridge_forecast])
+def test_results_survive_the_loss_of_all_shuffle_output_and_cached_blocks(spark, odd_dir, query):
+    result = query(spark, odd_dir)
+    before = result.toArrow()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd in spark._jsc.getPersistentRDDs().values():
+        rdd.unpersist(True)
+    assert_same_rows(result, before)
+
+
 def test_scratch_space_lies_under_the_checkpoint_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
