@@ -8,6 +8,7 @@ Each iteration is one distributed sum whose size depends on the landmarks alone.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,20 @@ _CORNER_WIDTH = 0.01
 # A wide kernel makes landmarks almost alike. This much on the diagonal keeps their matrix invertible.
 _JITTER = 1e-8
 
+# Smaller similarities are as good as zero, and would slow the arithmetic down as they near underflow.
+_LOWEST_EXPONENT = -100.0
+
+# Examples that are compared with the landmarks at a time; few enough to stay in the processor's cache.
+_SLICE_ROWS = 512
+
 
 def _similarities(rows: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
     distances = (rows**2).sum(axis=1)[:, None] + (landmarks**2).sum(axis=1) - 2 * rows @ landmarks.T
-    return np.exp(-gamma * np.maximum(distances, 0))
+    return np.exp(np.clip(-gamma * distances, _LOWEST_EXPONENT, 0))
+
+
+def _slices(batch: pa.RecordBatch | pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:
+    return (batch.slice(start, _SLICE_ROWS) for start in range(0, len(batch), _SLICE_ROWS))
 
 
 class _KernelParams(HasFeaturesCol, HasPredictionCol):
@@ -54,7 +65,8 @@ class KernelRegressionModel(Model, _KernelParams, DefaultParamsReadable, Default
 
         @F.arrow_udf("double")
         def predict(features: pa.Array) -> pa.Array:
-            return pa.array(_similarities(as_matrix(features), landmarks, gamma) @ coefficients[:-1] + coefficients[-1])
+            sums = (_similarities(as_matrix(part), landmarks, gamma) @ coefficients[:-1] for part in _slices(features))
+            return pa.array(np.concatenate([[], *sums]) + coefficients[-1])
 
         return dataset.withColumn(self.getPredictionCol(), predict(self.getFeaturesCol()))
 
@@ -103,7 +115,7 @@ class KernelRegressor(Estimator, _KernelParams, HasLabelCol, HasMaxIter, HasSeed
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(shape)
-            for batch in filter(len, batches):
+            for batch in chain.from_iterable(map(_slices, batches)):
                 similar = _similarities(as_matrix(batch["features"]), landmarks, gamma)
                 design = np.column_stack([similar @ basis, np.ones(len(batch))])
                 # The loss is, up to a constant, the mean distance to the two edges of the tube.

@@ -39,8 +39,8 @@ def fit_pooled(
     if not n_rows:
         return {name: SQLTransformer(statement=f"SELECT *, double(NULL) {name} FROM __THIS__") for name in estimators}
     spark = rows.sparkSession
-    busy_cores = min(math.ceil(n_rows / _MIN_PARTITION_ROWS), spark.sparkContext.defaultParallelism)
-    partitions = max(busy_cores, math.ceil(n_rows / _MAX_PARTITION_ROWS))
+    cores_each = spark.sparkContext.defaultParallelism / len(estimators)
+    partitions = math.ceil(max(min(n_rows / _MIN_PARTITION_ROWS, cores_each), n_rows / _MAX_PARTITION_ROWS))
     identity = [*series.keys, series.order]
     inputs = sorted({estimator.getFeaturesCol() for estimator in estimators.values()})
     cached = rows.repartition(partitions, *identity).sortWithinPartitions(identity).select(*inputs, "label").persist()
@@ -56,7 +56,7 @@ def fit_pooled(
         cached.unpersist()
 
 
-def _fit_bases(examples: Examples, lineup: Lineup, fits: Sequence[Fit]) -> list[Forecaster]:
+def _fit_bases(examples: Examples, lineup: Lineup, fits: Sequence[Fit]) -> dict[Fit, Forecaster]:
     table = fit_linear(examples, lineup.linear, fits) if lineup.linear else fit_scalers(examples, fits)
     table = materialize(table, "series-models")
 
@@ -67,14 +67,16 @@ def _fit_bases(examples: Examples, lineup: Lineup, fits: Sequence[Fit]) -> list[
         inputs = linear.training_inputs(examples.of_folds(*fit.trains_on))
         return replace(linear, pooled=fit_pooled(inputs, examples.series, examples.size_of(fit), lineup.pooled))
 
-    return in_parallel(examples.rows.sparkSession, complete, fits, _CONCURRENT_FITS)
+    # The largest fits start first, so that none of them is left running alone at the end.
+    queue = sorted(fits, key=lambda fit: -len(fit.trains_on))
+    return dict(zip(queue, in_parallel(examples.rows.sparkSession, complete, queue, _CONCURRENT_FITS)))
 
 
-def _out_of_fold(examples: Examples, fits: Sequence[Fit], forecasters: Sequence[Forecaster]) -> DataFrame:
-    by_fold = {fit.fold: forecaster for fit, forecaster in zip(fits, forecasters, strict=True)}
-    spark = examples.rows.sparkSession
-    folds = in_parallel(spark, lambda fold: by_fold[fold].predict(examples.of_folds(fold)), by_fold)
-    return reduce(DataFrame.unionByName, folds)
+def _out_of_fold(examples: Examples, forecasters: Mapping[Fit, Forecaster]) -> DataFrame:
+    def predict(fit: Fit) -> DataFrame:
+        return forecasters[fit].predict(examples.of_folds(fit.fold))
+
+    return reduce(DataFrame.unionByName, in_parallel(examples.rows.sparkSession, predict, forecasters))
 
 
 def _with_stack(bases: Forecaster, examples: Examples, out_of_fold: DataFrame, stack: Stack) -> Forecaster:
@@ -86,8 +88,7 @@ def _with_stack(bases: Forecaster, examples: Examples, out_of_fold: DataFrame, s
 
 def cross_validate(examples: Examples, lineup: Lineup) -> DataFrame:
     """The examples of the validation folds, each with the base predictions of its fold's fit."""
-    fits = examples.validation_fits
-    return _out_of_fold(examples, fits, _fit_bases(examples, lineup, fits))
+    return _out_of_fold(examples, _fit_bases(examples, lineup, examples.validation_fits))
 
 
 def train_and_validate(examples: Examples, lineup: Lineup) -> tuple[Forecaster, DataFrame]:
@@ -95,9 +96,9 @@ def train_and_validate(examples: Examples, lineup: Lineup) -> tuple[Forecaster,
 
     The same fold fits serve for validation scores and as the stack's training input.
     """
-    fits = examples.out_of_fold_fits
-    final, *by_fold = _fit_bases(examples, lineup, [examples.final_fit, *fits])
-    out_of_fold = materialize(_out_of_fold(examples, fits, by_fold), "out-of-fold")
+    forecasters = _fit_bases(examples, lineup, [examples.final_fit, *examples.out_of_fold_fits])
+    final = forecasters.pop(examples.final_fit)
+    out_of_fold = materialize(_out_of_fold(examples, forecasters), "out-of-fold")
     return (_with_stack(final, examples, out_of_fold, lineup.stack) if lineup.stack else final), out_of_fold
 
 
@@ -105,4 +106,4 @@ def train(examples: Examples, lineup: Lineup) -> Forecaster:
     """Fit the lineup on all training examples. Pooled models are fitted per fold only if a stack needs that."""
     if lineup.stack:
         return train_and_validate(examples, lineup)[0]
-    return _fit_bases(examples, lineup, [examples.final_fit])[0]
+    return _fit_bases(examples, lineup, [examples.final_fit])[examples.final_fit]
