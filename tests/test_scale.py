@@ -20,7 +20,7 @@ from meterflow.plans import features, forecasts, power, preparation, provisionin
 from meterflow.provisioning.dynamic import provision_dynamic
 from meterflow.provisioning.horizon import Control, provision_by_control
 from meterflow.runtime import materialize, scratch_folder
-from tests.helpers import settings
+from tests.helpers import assert_same_rows, settings
 
 HOURS = Series(("meter",), "ts", HOUR)
 
