@@ -23,14 +23,16 @@ def cost(levels: Sequence[float], demands: Sequence[float], prices: Prices = DEF
 def cheapest(demands: tuple[float, ...], prices: Prices = DEFAULT_PRICES) -> list[float]:
     """The lowest cheapest schedule, by trying every move between every two demand levels at every step."""
     levels = np.unique(np.maximum([0.0, *demands], 0))
-    moves = prices.switching * np.abs(levels[:, None] - levels)
+    climb = prices.switching * levels
     from_step, remaining = [], np.zeros(len(levels))
     for demand in reversed(demands):
         from_step.append(prices.energy * levels + prices.shortfall * np.maximum(0, demand - levels) + remaining)
-        remaining = (moves + from_step[-1]).min(axis=1)
+        moving_down = np.minimum.accumulate(from_step[-1] - climb) + climb
+        moving_up = np.minimum.accumulate((from_step[-1] + climb)[::-1])[::-1] - climb
+        remaining = np.minimum(moving_down, moving_up)
     at, schedule = 0, []
     for onward in reversed(from_step):
-        options = moves[at] + onward
+        options = np.abs(climb - climb[at]) + onward
         at = np.argmax(options <= options.min() + 1e-10)
         schedule.append(float(levels[at]))
     return schedule

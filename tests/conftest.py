@@ -7,9 +7,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from meterflow.runtime import BLOCK_ROWS_SETTING, build_session
+from meterflow.runtime import build_session
 from tests import odd_fleet
-from tests.helpers import sample_dir, settings, write_tables
+from tests.helpers import AS_IF_LARGE, sample_dir, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -20,15 +20,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
-            "spark.buffer.pageSize": "1m",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            # These only cut the fixed cost of many small queries.
+            "spark.buffer.pageSize": "1m",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -38,8 +38,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones: many blocks per series, and no broadcasts."""
-    with settings(spark, {BLOCK_ROWS_SETTING: 16, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    """Make small tables take the paths of large ones."""
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

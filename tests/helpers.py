@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -14,8 +15,10 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow.runtime import BLOCK_ROWS_SETTING
 from meterflow.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -30,6 +33,9 @@ _ARROW_TYPES = {
 
 NAN = math.nan
 
+# Settings that make small tables take the paths of large ones: many blocks per series, and no broadcasts.
+AS_IF_LARGE = {BLOCK_ROWS_SETTING: 16, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 Rows = DataFrame | pa.Table | pd.DataFrame | Sequence[Mapping]
 
 
@@ -95,6 +101,17 @@ def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> N
         np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), relative, tolerance, err_msg=field.name)
 
 
+def run_together(request: pytest.FixtureRequest, run: Callable[[Callable], object]) -> dict[Callable, Future]:
+    """Run the ``query`` of every selected test that uses a fixture, several at a time.
+
+    One small query leaves most cores idle. A failure surfaces in the test that asks for that query's result.
+    """
+    cases = (item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames)
+    queries = [case["query"] for case in cases if case.get(request.fixturename) == getattr(request, "param", None)]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {query: pool.submit(run, query) for query in queries}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for a while."""

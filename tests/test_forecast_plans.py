@@ -13,7 +13,7 @@ from meterflow.plans import forecast_jobs, forecasts
 from meterflow.plans.features_sql import DAY_AHEAD_FEATURES_SQL, FEATURES_FOR_DAY_SQL, NEXT_HOUR_FEATURES_SQL
 from meterflow.plans.fleet_sql import HOURS_CTE
 from meterflow.plans.preparation_sql import DAILY_LOAD_WEATHER_SQL
-from tests.helpers import as_frame, assert_same_rows, run_sql, sample_dir
+from tests.helpers import as_frame, assert_same_rows, run_sql, run_together, sample_dir
 
 # The jobs train every model a dozen times, so they are checked with very small ones.
 TINY = Effort(boosted_trees=2, adaboost_trees=1, forest_depth=3, kernel_passes=1)
@@ -61,6 +61,11 @@ def assert_scored(spark, folder, result, preset, split_name):
         np.testing.assert_allclose(ranked[[*models, "blend"]], [error(part, part[name]) for name in [*models, "blend"]])
 
 
+@pytest.fixture(scope="module")
+def sample_forecasts(request, spark):
+    return run_together(request, lambda query: query(spark, sample_dir()).toPandas())
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -74,9 +79,9 @@ def assert_scored(spark, folder, result, preset, split_name):
         forecasts.stacked_forecast,
     ],
 )
-def test_forecast_beats_the_home_mean(spark, query):
+def test_forecast_beats_the_home_mean(sample_forecasts, query):
     training, held_out = split(NEXT_HOURS)
-    result = query(spark, sample_dir()).toPandas()
+    result = sample_forecasts[query].result()
     assert_same_rows(result.drop(columns="predicted_kw"), held_out.drop(columns="baseline_kw"))
     assert result.predicted_kw.between(training.actual_kw.min() - 1e-12, training.actual_kw.max() + 1e-12).all()
     assert error(result, result.predicted_kw) < 0.8 * error(result, home_means(result, training))
