@@ -117,13 +117,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def check_schemas(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
-    """Fail if a stored table lacks a column or holds it in another type. Extra columns are allowed."""
+    """Fail if a stored table lacks a column or holds it in another type.
+
+    Extra columns are allowed, and a table without a fixed schema only has to be readable.
+    """
     problems = []
     for name in names:
         stored = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
         problems += [
             f"{name}.{column} is {stored.get(column, 'missing')}, expected {kind}"
-            for column, kind in SCHEMAS[name].items()
+            for column, kind in SCHEMAS.get(name, {}).items()
             if stored.get(column) != kind
         ]
     if problems:
