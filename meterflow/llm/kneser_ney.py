@@ -36,7 +36,7 @@ _TABLES = "shard long, lane long, kind int, block long, load long, table binary"
 _SCORES = "doc_id long, text_hash long, model int, n_tokens long, perplexity double"
 _PAIR_MASK = (1 << 2 * ID_BITS) - 1
 # Log probabilities are summed as whole multiples of this, so that no score depends on the order of addition.
-_LOG_UNIT = 2.0**-12
+_LOG_UNIT = 2.0**-16
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _COUNT_CLASSES = 5
 _IDS_PER_SUMMARY = 4096

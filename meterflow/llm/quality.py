@@ -3,7 +3,7 @@
 Each language has two models, one for each half of its trusted documents. A text's hash says which half it would belong
 to, and it is scored by the other. So no text is judged by a model that saw it or a copy of it, and the trusted
 documents' own perplexities show what to expect of good unseen text. Their quantiles set each language's bounds.
-Garbled text lies above them, and mindless repetition below.
+Garbled text lies far above them. A text that only repeats one ordinary word can have an ordinary perplexity, and stay.
 """
 
 from __future__ import annotations
