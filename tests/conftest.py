@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -62,3 +62,16 @@ def data_dir(request: pytest.FixtureRequest) -> str:
         return sample_dir()
     request.getfixturevalue("as_if_large")
     return request.getfixturevalue("odd_dir")
+
+
+@pytest.fixture
+def recorded_plans(spark: SparkSession) -> Callable[[], str]:
+    """A function that returns the physical plans of all queries that have run during the test, writes included."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(history.executionsList()))
+
+    last = max((run.executionId() for run in executions()[-1:]), default=-1)
+    return lambda: "\n".join(run.physicalPlanDescription() for run in executions() if run.executionId() > last)
