@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import (
-    HasCheckpointInterval,
     HasFeaturesCol,
     HasInputCols,
     HasLabelCol,
@@ -18,15 +20,33 @@ from pyspark.ml.param.shared import (
 )
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.forecasting.boosting import SetsRowsAside
 from meterflow.functions.numeric import NEGLIGIBLE
-from meterflow.runtime import materialize
+from meterflow.runtime import checkpoint
+
+_ROUNDS_PER_CHECKPOINT = 16
+
+
+def weighted_median(votes: Sequence[str], weights: Sequence[float]) -> Column:
+    """The lowest of the columns' values at which half of the weight is reached."""
+    weighted = (
+        F.struct(F.col(name).alias("value"), F.lit(weight).alias("weight"))
+        for name, weight in zip(votes, weights, strict=True)
+    )
+    return F.aggregate(
+        F.sort_array(F.array(*weighted)),
+        F.struct(F.lit(None).cast("double").alias("value"), F.lit(0.0).alias("weight")),
+        lambda reached, vote: F.when(reached.weight >= sum(weights) / 2, reached).otherwise(
+            vote.withField("weight", reached.weight + vote.weight)
+        ),
+    ).value
 
 
 class WeightedMedian(Transformer, HasInputCols, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Replaces the input columns by the lowest of their values at which half of the weight is reached."""
+    """Replaces the input columns by their weighted median."""
 
     weights = Param(Params._dummy(), "weights", "one weight per input column", TypeConverters.toListFloat)
 
@@ -35,34 +55,45 @@ class WeightedMedian(Transformer, HasInputCols, HasOutputCol, DefaultParamsReada
         self._set(**params)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        weights = self.getOrDefault(self.weights)
-        votes = (
-            F.struct(F.col(name).alias("value"), F.lit(weight).alias("weight"))
-            for name, weight in zip(self.getInputCols(), weights, strict=True)
-        )
-        median = F.aggregate(
-            F.sort_array(F.array(*votes)),
-            F.struct(F.lit(None).cast("double").alias("value"), F.lit(0.0).alias("weight")),
-            lambda reached, vote: F.when(reached.weight >= sum(weights) / 2, reached).otherwise(
-                vote.withField("weight", reached.weight + vote.weight)
-            ),
-        )
-        return dataset.withColumn(self.getOutputCol(), median.value).drop(*self.getInputCols())
+        median = weighted_median(self.getInputCols(), self.getOrDefault(self.weights))
+        return dataset.withColumn(self.getOutputCol(), median).drop(*self.getInputCols())
+
 
+@contextmanager
+def _round_cache() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that caches each round's weights and votes, so that no tree is ever scored twice.
 
-class AdaBoostRegressor(
-    Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, HasMaxIter, HasSeed, HasCheckpointInterval
-):
+    Only the last two rounds stay cached, and the lineage is cut now and then.
+    """
+    cached, rounds = [], count(1)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        if len(cached) > 1:
+            cached.pop(0).unpersist()
+        cached.append((rows if next(rounds) % _ROUNDS_PER_CHECKPOINT else checkpoint(rows)).persist())
+        return cached[-1]
+
+    try:
+        yield keep
+    finally:
+        for rows in reversed(cached):
+            rows.unpersist()
+
+
+class AdaBoostRegressor(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, SetsRowsAside, HasMaxIter, HasSeed):
     """Grows up to ``maxIter`` small trees, each weighted towards the examples that the last ones missed.
 
-    The loss is linear, and the model predicts the weighted median of its trees.
+    The loss is linear, and the model predicts the weighted median of its trees. On noisy loads the weight soon gathers
+    on hours that nothing can predict, and further trees do harm. So the model keeps the trees up to its least
+    validation error, and growth ends once ``patience`` more have not lowered that.
     """
 
     maxDepth = Param(Params._dummy(), "maxDepth", "depth of each tree", TypeConverters.toInt)
+    patience = Param(Params._dummy(), "patience", "trees to try after the best so far", TypeConverters.toInt)
 
     def __init__(self, **params: object) -> None:
         super().__init__()
-        self._setDefault(maxIter=50, maxDepth=3, seed=0, checkpointInterval=10)
+        self._setDefault(maxIter=50, maxDepth=3, patience=2, seed=0)
         self._set(**params)
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
@@ -73,27 +104,32 @@ class AdaBoostRegressor(
             maxDepth=self.getOrDefault(self.maxDepth),
             seed=self.getSeed(),
         )
-        rows = dataset.select(self.getFeaturesCol(), self.getLabelCol(), F.lit(1.0).alias("_weight"))
-        weight, trees, says = F.col("_weight"), [], []
-        for index in range(self.getMaxIter()):
-            if index and index % self.getCheckpointInterval() == 0:
-                rows = materialize(rows, "adaboost-weights")
-            tree = learner.setPredictionCol(f"_{self.getPredictionCol()}_tree_{index}").fit(rows)
-            scored = tree.transform(rows)
-            error = F.abs(F.col(tree.getPredictionCol()) - F.col(self.getLabelCol()))
-            worst, weighted_error, mean_weight = scored.agg(F.max(error), F.avg(weight * error), F.avg(weight)).first()
-
-            # A perfect tree needs no others. One no better than chance ends the run and counts only if alone.
-            loss = weighted_error / (mean_weight * worst) if worst > NEGLIGIBLE else 0.0
-            if loss == 0 or (loss >= 0.5 and not trees):
-                trees, says = [tree], [1.0]
-            if not 0 < loss < 0.5:
-                break
-            odds = loss / (1 - loss)
-            trees.append(tree)
-            says.append(-math.log(odds))
-            eased = weight / mean_weight * F.pow(odds, 1 - error / worst)
-            rows = scored.withColumn("_weight", eased).select(rows.columns)
-
+        given = filter(None, (self.getFeaturesCol(), self.getLabelCol(), self.getValidationIndicatorCol()))
+        rows = dataset.select(*given, F.when(~self._is_set_aside(), 1.0).alias("_weight"))
+        label, weight, trees, votes, says, errors = F.col(self.getLabelCol()), F.col("_weight"), [], [], [], []
+        with _round_cache() as keep:
+            for index in range(self.getMaxIter()):
+                votes.append(f"_{self.getPredictionCol()}_tree_{index}")
+                trees.append(learner.setPredictionCol(votes[-1]).fit(rows.where(~self._is_set_aside())))
+                scored = keep(trees[-1].transform(rows))
+                miss = F.when(~self._is_set_aside(), F.abs(F.col(votes[-1]) - label))
+                [(worst, missed, mean_weight)] = scored.agg(F.max(miss), F.avg(weight * miss), F.avg(weight)).collect()
+
+                # A perfect tree needs no others. One no better than chance ends the run and counts only if alone.
+                loss = missed / (mean_weight * worst) if worst > NEGLIGIBLE else 0.0
+                if loss == 0 or (loss >= 0.5 and not says):
+                    return self._ensemble(trees[-1:], [1.0])
+                if loss >= 0.5:
+                    break
+                odds = loss / (1 - loss)
+                says.append(-math.log(odds))
+                errors += scored.agg(self._validation_error(F.abs(weighted_median(votes, says) - label))).collect()[0]
+                best = errors.index(min(errors))
+                if index - best >= self.getOrDefault(self.patience):
+                    break
+                rows = scored.withColumn("_weight", weight / mean_weight * F.pow(odds, 1 - miss / worst))
+        return self._ensemble(trees[: best + 1], says[: best + 1])
+
+    def _ensemble(self, trees: Sequence[Transformer], says: Sequence[float]) -> PipelineModel:
         votes = [tree.getPredictionCol() for tree in trees]
         return PipelineModel([*trees, WeightedMedian(inputCols=votes, weights=says, outputCol=self.getPredictionCol())])

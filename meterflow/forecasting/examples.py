@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,11 +79,3 @@ class Examples:
     def of_folds(self, *folds: int) -> DataFrame:
         """The rows of some folds."""
         return self.rows.where(F.col("fold").isin(*folds))
-
-    def size_of(self, fit: Fit) -> int:
-        """The number of rows that a fit trains on."""
-        return sum(self._fold_sizes.get(fold, 0) for fold in fit.trains_on)
-
-    @cached_property
-    def _fold_sizes(self) -> dict[int, int]:
-        return dict(self.rows.groupBy("fold").count().collect())

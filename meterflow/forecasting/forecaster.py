@@ -11,8 +11,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.forecasting.learners import CENTERED, SCALED
+from meterflow.forecasting.learners import CENTERED, PLAIN, SCALED
 from meterflow.forecasting.linear import linear_prediction
+from meterflow.functions.numeric import is_finite
 from meterflow.operators.joins import lookup
 from meterflow.operators.series import Series
 from meterflow.sources.folders import SharedPath
@@ -23,18 +24,19 @@ STACK_FEATURES = "stack_features"
 _DEPARTURES = "_departures"
 
 
-def _with_model_inputs(rows: DataFrame, series: Series, per_series: DataFrame) -> DataFrame:
-    """Join each example to its series' scaler and add the two forms of its features that pooled models take.
+def with_model_inputs(rows: DataFrame) -> DataFrame:
+    """Add to examples that carry their series' scaler the forms of features and label that pooled models take.
 
-    Pooled models see features and label as departures from the series' own medians. Otherwise they would spend
-    their few splits on telling large homes from small ones.
+    Most see departures from the series' own medians, and so spend no splits on telling large homes from small ones.
     """
     departures = F.zip_with("features", "center", lambda value, center: value - center)
-    scaled = F.zip_with(_DEPARTURES, "scale", lambda departure, scale: departure / scale)
-    return (
-        lookup(rows, per_series, series.keys, series.order)
-        .withColumn(_DEPARTURES, departures)
-        .withColumns({CENTERED: array_to_vector(_DEPARTURES), SCALED: scaled})
+    return rows.withColumn(_DEPARTURES, departures).withColumns(
+        {
+            CENTERED: array_to_vector(_DEPARTURES),
+            SCALED: F.zip_with(_DEPARTURES, "scale", lambda departure, scale: departure / scale),
+            PLAIN: array_to_vector(F.array_append("features", F.col("label_center"))),
+            "departure": F.col("label") - F.col("label_center"),
+        }
     )
 
 
@@ -43,39 +45,40 @@ def stack_features(bases: Sequence[str]) -> Column:
     return array_to_vector(F.concat(_DEPARTURES, F.array(*(F.col(base) - F.col("label_center") for base in bases))))
 
 
-def _in_label_units(name: str) -> Column:
-    """A pooled model's output as a load, kept within what this series showed in training."""
-    return F.least(F.greatest(F.col(name) + F.col("label_center"), "label_low"), "label_high")
+def _checked(name: str, prediction: Column) -> Column:
+    """A prediction that fails the query rather than pass for a load when its fit went wrong."""
+    failure = F.raise_error(f"The model {name} predicted a value that is not a finite number.")
+    return F.when(is_finite(prediction), prediction).otherwise(failure)
 
 
 @dataclass(frozen=True)
 class Forecaster:
-    """Fitted models. ``per_series`` has one row per series with its scaler and its ``linear`` models."""
+    """Fitted models. ``per_series`` has one row per series with its scaler and its ``linear`` models.
+
+    The ``pooled`` models predict departures from the series' median, except for those named in ``plain``.
+    """
 
     series: Series
     per_series: DataFrame
     linear: tuple[str, ...] = ()
     pooled: Mapping[str, Transformer] = field(default_factory=dict)
+    plain: tuple[str, ...] = ()
     stack_bases: tuple[str, ...] = ()
 
-    def training_inputs(self, rows: DataFrame) -> DataFrame:
-        """Examples as pooled models learn from them: ``label`` becomes its departure from the series' median."""
-        inputs = _with_model_inputs(rows, self.series, self.per_series.drop(*self.linear))
-        return inputs.withColumn("label", F.col("label") - F.col("label_center"))
-
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add one prediction column per model to the rows of the series that were trained on.
 
         Each linear model also adds the ``<name>_alpha`` and ``<name>_l1_ratio`` that it was tuned to.
         """
         penalties = {f"{name}_{part}": F.col(name)[part] for name in self.linear for part in ("alpha", "l1_ratio")}
-        scored = _with_model_inputs(rows, self.series, self.per_series)
+        scored = with_model_inputs(lookup(rows, self.per_series, self.series.keys, self.series.order))
         if self.linear:
             scored = scored.withColumns(penalties | {name: linear_prediction(name) for name in self.linear})
         for name, model in self.pooled.items():
             if name == STACK:
                 scored = scored.withColumn(STACK_FEATURES, stack_features(self.stack_bases))
-            scored = model.transform(scored).withColumn(name, _in_label_units(name))
+            load = F.col(name) if name in self.plain else F.col(name) + F.col("label_center")
+            scored = model.transform(scored).withColumn(name, _checked(name, load))
         return scored.select(*rows.columns, *self.linear, *self.pooled, *penalties)
 
     def save(self, path: str) -> None:
@@ -89,6 +92,7 @@ class Forecaster:
             "order": self.series.order,
             "linear": self.linear,
             "pooled": list(self.pooled),
+            "plain": self.plain,
             "stack_bases": self.stack_bases,
         }
         (folder / "contents.json").write_text_once(json.dumps(contents, indent=2))
@@ -102,5 +106,6 @@ class Forecaster:
             folder.spark.read.parquet((folder / "per_series").uri),
             tuple(contents["linear"]),
             {name: PipelineModel.load((folder / "pooled" / name).uri).stages[0] for name in contents["pooled"]},
+            tuple(contents["plain"]),
             tuple(contents["stack_bases"]),
         )

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasMaxIter, HasPredictionCol, HasSeed
+from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasMaxIter, HasPredictionCol, HasSeed, HasTol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,8 +71,12 @@ class KernelRegressionModel(Model, _KernelParams, DefaultParamsReadable, Default
         return dataset.withColumn(self.getPredictionCol(), predict(self.getFeaturesCol()))
 
 
-class KernelRegressor(Estimator, _KernelParams, HasLabelCol, HasMaxIter, HasSeed):
-    """Fits a :class:`KernelRegressionModel` to features held as an array of doubles."""
+class KernelRegressor(Estimator, _KernelParams, HasLabelCol, HasMaxIter, HasTol, HasSeed):
+    """Fits a :class:`KernelRegressionModel` to features held as an array of doubles.
+
+    It iterates until a pass lowers the objective by less than the share ``tol``, and fails if ``maxIter`` passes do not
+    get there.
+    """
 
     cost = Param(Params._dummy(), "cost", "weight C of the loss against smoothness", TypeConverters.toFloat)
     epsilon = Param(Params._dummy(), "epsilon", "errors up to this size cost nothing", TypeConverters.toFloat)
@@ -80,7 +84,7 @@ class KernelRegressor(Estimator, _KernelParams, HasLabelCol, HasMaxIter, HasSeed
 
     def __init__(self, **params: object) -> None:
         super().__init__()
-        self._setDefault(gamma=1.0, cost=1.0, epsilon=0.1, numLandmarks=192, maxIter=4, seed=0)
+        self._setDefault(gamma=1.0, cost=1.0, epsilon=0.1, numLandmarks=192, maxIter=200, tol=1e-3, seed=0)
         self._set(**params)
 
     def _fit(self, dataset: DataFrame) -> KernelRegressionModel:
@@ -94,10 +98,16 @@ class KernelRegressor(Estimator, _KernelParams, HasLabelCol, HasMaxIter, HasSeed
         among_landmarks = _similarities(landmarks, landmarks, gamma) + _JITTER * np.eye(len(landmarks))
         basis = np.linalg.inv(np.linalg.cholesky(among_landmarks)).T
         penalty = np.pad(np.eye(len(landmarks)), (0, 1)) / self.getOrDefault(self.cost)
-        solution = None
+        solution, reached = None, np.inf
         for _ in range(self.getMaxIter()):
-            sums = self._normal_equations(rows, landmarks, basis, solution)
+            sums, loss = self._normal_equations(rows, landmarks, basis, solution)
+            objective = np.inf if solution is None else loss + solution @ penalty @ solution / 2
             solution = np.linalg.solve(sums[:, :-1] + penalty, sums[:, -1])
+            if reached < objective * (1 + self.getTol()):
+                break
+            reached = objective
+        else:
+            raise RuntimeError(f"Kernel regression did not converge in {self.getMaxIter()} passes.")
         return KernelRegressionModel(
             featuresCol=self.getFeaturesCol(),
             predictionCol=self.getPredictionCol(),
@@ -108,13 +118,13 @@ class KernelRegressor(Estimator, _KernelParams, HasLabelCol, HasMaxIter, HasSeed
 
     def _normal_equations(
         self, rows: DataFrame, landmarks: np.ndarray, basis: np.ndarray, current: np.ndarray | None
-    ) -> np.ndarray:
-        """The least squares problem that touches the loss at the ``current`` fit, its right side last."""
+    ) -> tuple[np.ndarray, float]:
+        """The least squares problem that touches the loss at the ``current`` fit, right side last; and that loss."""
         gamma, epsilon = self.getOrDefault(self.gamma), self.getOrDefault(self.epsilon)
         shape = (len(landmarks) + 1, len(landmarks) + 2)
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(shape)
+            sums, loss = np.zeros(shape), 0.0
             for batch in chain.from_iterable(map(_slices, batches)):
                 similar = _similarities(as_matrix(batch["features"]), landmarks, gamma)
                 design = np.column_stack([similar @ basis, np.ones(len(batch))])
@@ -122,10 +132,12 @@ class KernelRegressor(Estimator, _KernelParams, HasLabelCol, HasMaxIter, HasSeed
                 edges = batch["label"].to_numpy() + np.array([[-epsilon], [epsilon]])
                 distances = np.ones_like(edges) if current is None else np.abs(edges - design @ current)
                 weights = 0.5 / np.maximum(distances, _CORNER_WIDTH)
+                loss += (weights * distances**2 + 0.25 / weights).sum() / 2
                 weighted = design * np.sqrt(weights.sum(axis=0))[:, None]
                 sums += np.column_stack([weighted.T @ weighted, design.T @ (weights * edges).sum(axis=0)])
-            yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
+            yield pa.record_batch({"cell": np.arange(sums.size + 1), "value": np.append(sums, loss)})
 
         partials = rows.mapInArrow(partial_sums, "cell bigint, value double")
         cells = partials.groupBy("cell").agg(F.sum("value").alias("sum"))
-        return cells.toArrow().sort_by("cell")["sum"].to_numpy().reshape(shape)
+        totals = cells.toArrow().sort_by("cell")["sum"].to_numpy()
+        return totals[:-1].reshape(shape), totals[-1]

@@ -1,8 +1,8 @@
-"""The standard load regressors and their settings.
+"""The standard load regressors. Each has one definition, which every query and job uses.
 
 The linear ones are exact and fitted per series. The others are pooled over all series and built on MLlib, so
-they differ in detail from single-machine learners of the same kind: splits are binned, the robust booster uses
-absolute loss, and the randomised trees draw features rather than thresholds.
+they differ in detail from single-machine learners of the same kind: splits are binned, and the randomised trees draw
+features rather than thresholds.
 """
 
 from __future__ import annotations
@@ -15,13 +15,19 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from meterflow.forecasting.adaboost import AdaBoostRegressor
 from meterflow.forecasting.blending import MODELS
+from meterflow.forecasting.boosting import RoundBooster
 from meterflow.forecasting.kernel import KernelRegressor
 from meterflow.forecasting.linear import Penalty
 
-# What a pooled estimator can name as its features: a vector of the features less their series' medians, or an
-# array of the same divided by the interquartile ranges.
+# What a pooled estimator can name as its features. The first two are departures from the series' medians, as a vector
+# and as an array divided by the interquartile ranges; with them, the label's departure is learned. The third is a
+# vector of the features as they are and the series' median label; with it, the label itself is learned.
 CENTERED = "centered"
 SCALED = "scaled"
+PLAIN = "plain"
+
+# The flag on the training rows that a booster sets aside to decide when to stop.
+VALIDATION = "validation"
 
 SEED = 42
 
@@ -39,30 +45,6 @@ PENALTY_GRIDS = {
 }
 
 
-@dataclass(frozen=True)
-class Effort:
-    """How large the pooled models grow. Every boosted tree costs several passes over the examples.
-
-    A booster held to fewer trees than its full count learns at a correspondingly higher rate.
-    """
-
-    boosted_trees: int = 20
-    adaboost_trees: int = 8
-    randomised_trees: int = 10
-    forest_depth: int = 8
-    shallow_bins: int = 32
-    kernel_passes: int = 4
-
-
-EFFORTS = {
-    "quick": Effort(boosted_trees=8, adaboost_trees=4, forest_depth=6, kernel_passes=2),
-    "standard": Effort(),
-    "full": Effort(
-        boosted_trees=5000, adaboost_trees=50, randomised_trees=100, forest_depth=16, shallow_bins=200, kernel_passes=20
-    ),
-}
-
-
 @dataclass(frozen=True)
 class Stack:
     """A second-level estimator that sees the features and the predictions of the named ``bases``."""
@@ -85,40 +67,52 @@ class Lineup:
         return [*self.linear, *self.pooled]
 
 
-def _booster(effort: Effort, trees: int, rate: float, top_rate: float, **shape: object) -> GBTRegressor:
-    grown = min(trees, effort.boosted_trees)
-    step_size = min(rate * trees / grown, top_rate)
-    return GBTRegressor(featuresCol=CENTERED, maxIter=grown, stepSize=step_size, seed=SEED, **shape)
+def _squared_error_booster(most_trees: int, rate: float, **shape: object) -> GBTRegressor:
+    # MLlib's gradient of the squared error is twice the residual.
+    stop = {"validationIndicatorCol": VALIDATION, "validationTol": 1e-4}
+    return GBTRegressor(featuresCol=CENTERED, maxIter=most_trees, stepSize=rate / 2, seed=SEED, **stop, **shape)
+
+
+def _in_rounds(trees: GBTRegressor, huber: bool) -> RoundBooster:
+    stop = {"maxIter": trees.getMaxIter(), "validationIndicatorCol": VALIDATION}
+    return RoundBooster(trees, featuresCol=CENTERED, huber=huber, **stop)
 
 
-def pooled_learner(name: str, effort: Effort) -> Estimator:
-    """One of the standard pooled regressors."""
-    forest = {"featuresCol": CENTERED, "maxDepth": effort.forest_depth, "seed": SEED}
+def _forest(**shape: object) -> RandomForestRegressor:
+    # Trees grow until a leaf holds this share of the rows, so their size does not depend on the fleet's.
+    size = {"numTrees": 10, "maxDepth": 30, "minWeightFractionPerNode": 0.005, "minInstancesPerNode": 5}
+    return RandomForestRegressor(featuresCol=PLAIN, seed=SEED, **size, **shape)
+
+
+def pooled_learner(name: str) -> Estimator:
+    """One of the standard pooled regressors.
+
+    Every boosted tree costs several passes over the examples. The boosters therefore learn at a high rate, and
+    grow until their validation error stops falling. AdaBoost and the forests average plain labels, so they cannot
+    predict outside the range of those.
+    """
     match name:
         case "kernel":
-            return KernelRegressor(
-                featuresCol=SCALED, cost=20, epsilon=0.008, gamma=0.0004, maxIter=effort.kernel_passes, seed=SEED
-            )
+            return KernelRegressor(featuresCol=SCALED, cost=20, epsilon=0.008, gamma=0.0004, seed=SEED)
         case "boost_robust":
             shape = {"maxDepth": 4, "featureSubsetStrategy": "sqrt", "minInstancesPerNode": 20}
-            return _booster(effort, trees=3000, rate=0.03, top_rate=0.1, lossType="absolute", **shape)
+            return _in_rounds(_squared_error_booster(most_trees=3000, rate=0.4, **shape), huber=True)
         case "boost_shallow":
-            shape = {"maxDepth": 2, "subsamplingRate": 0.75, "featureSubsetStrategy": "0.2"}
-            return _booster(effort, trees=5000, rate=0.005, top_rate=0.25, maxBins=effort.shallow_bins, **shape)
+            shape = {"maxDepth": 2, "maxBins": 200, "subsamplingRate": 0.75, "featureSubsetStrategy": "0.2"}
+            return _in_rounds(_squared_error_booster(most_trees=5000, rate=0.5, **shape), huber=False)
         case "boost_subsampled":
             shape = {"maxDepth": 4, "subsamplingRate": 0.7, "featureSubsetStrategy": "0.7"}
-            return _booster(effort, trees=4060, rate=0.01, top_rate=0.15, **shape)
+            return _squared_error_booster(most_trees=4060, rate=0.3, **shape)
         case "adaboost":
-            return AdaBoostRegressor(featuresCol=CENTERED, maxIter=effort.adaboost_trees, seed=SEED)
+            return AdaBoostRegressor(featuresCol=PLAIN, maxIter=50, validationIndicatorCol=VALIDATION, seed=SEED)
         case "extra_trees":
-            shape = {"bootstrap": False, "featureSubsetStrategy": "onethird"}
-            return RandomForestRegressor(numTrees=effort.randomised_trees, **shape, **forest)
+            return _forest(bootstrap=False, featureSubsetStrategy="onethird")
         case "bagging":
-            return RandomForestRegressor(numTrees=10, featureSubsetStrategy="all", **forest)
+            return _forest(featureSubsetStrategy="all")
     raise ValueError(f"Unknown model: {name}")
 
 
-def standard_lineup(names: Collection[str], effort: Effort) -> Lineup:
+def standard_lineup(names: Collection[str]) -> Lineup:
     """The named standard models.
 
     A ``stack`` is a booster over all the others except the kernel model. Named alone, it brings in all nine of them.
@@ -127,6 +121,6 @@ def standard_lineup(names: Collection[str], effort: Effort) -> Lineup:
     stacked = tuple(name for name in bases if name != "kernel")
     return Lineup(
         linear={name: PENALTY_GRIDS[name] for name in bases if name in PENALTY_GRIDS},
-        pooled={name: pooled_learner(name, effort) for name in bases if name not in PENALTY_GRIDS},
-        stack=Stack(stacked, pooled_learner("boost_subsampled", effort)) if "stack" in names else None,
+        pooled={name: pooled_learner(name) for name in bases if name not in PENALTY_GRIDS},
+        stack=Stack(stacked, pooled_learner("boost_subsampled")) if "stack" in names else None,
     )

@@ -17,14 +17,15 @@ from meterflow.tasks import as_matrix, extend_schema, from_records
 # A task holds as many values as a block of this many columns has.
 _COLUMNS_PER_BLOCK = 512
 
-_STATISTICS = ("low", "center", "scale", "high")
+_STATISTICS = ("center", "scale")
+SCALER = (*_STATISTICS, "label_center")
 
 
 def fit_scalers(examples: Examples, fits: Sequence[Fit]) -> DataFrame:
     """Per series and ``fit``, from the fit's training rows alone.
 
     ``center`` and ``scale`` hold each feature's median and interquartile range, the latter being 1 where a
-    feature hardly varies. ``label_center``, ``label_low`` and ``label_high`` are the label's median and range.
+    feature hardly varies. ``label_center`` is the label's median.
     The longer a series is, the fewer of its columns go to the same task.
     """
     keys = list(examples.series.keys)
@@ -45,9 +46,9 @@ def fit_scalers(examples: Examples, fits: Sequence[Fit]) -> DataFrame:
         for fit in fits:
             seen = columns.compress(np.isin(folds, fit.trains_on), axis=1)
             if seen.size:
-                low, q25, center, q75, high = np.quantile(np.sort(seen), [0, 0.25, 0.5, 0.75, 1], axis=1)
+                q25, center, q75 = np.quantile(np.sort(seen), [0.25, 0.5, 0.75], axis=1)
                 scale = np.where(q75 - q25 < NEGLIGIBLE, 1.0, q75 - q25)
-                records.append({"fit": fit.fold, "low": low, "center": center, "scale": scale, "high": high})
+                records.append({"fit": fit.fold, "center": center, "scale": scale})
         return from_records(band, [*keys, "start"], records, schema)
 
     def of_features(name: str) -> Column:
@@ -65,6 +66,6 @@ def fit_scalers(examples: Examples, fits: Sequence[Fit]) -> DataFrame:
             "fit",
             of_features("center"),
             of_features("scale"),
-            *(F.element_at(name, -1).alias(f"label_{name}") for name in ("center", "low", "high")),
+            F.element_at("center", -1).alias("label_center"),
         )
     )

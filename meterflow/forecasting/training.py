@@ -12,60 +12,88 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.forecasting.examples import Examples, Fit
-from meterflow.forecasting.forecaster import STACK, STACK_FEATURES, Forecaster, stack_features
-from meterflow.forecasting.learners import Lineup, Stack
+from meterflow.forecasting.examples import HELD_OUT, Examples, Fit
+from meterflow.forecasting.forecaster import STACK, STACK_FEATURES, Forecaster, stack_features, with_model_inputs
+from meterflow.forecasting.learners import PLAIN, VALIDATION, Lineup, Stack
 from meterflow.forecasting.linear import fit_linear
-from meterflow.forecasting.scaling import fit_scalers
-from meterflow.operators.series import Series
-from meterflow.runtime import in_parallel, materialize
+from meterflow.forecasting.scaling import SCALER, fit_scalers
+from meterflow.functions.numeric import floor_div
+from meterflow.operators.series import BLOCK
+from meterflow.runtime import checkpoint, in_parallel, materialize
 
-# A tree learner starts a job per tree level, so partitions should be neither tiny nor too large to cache.
-_MIN_PARTITION_ROWS = 25_000
-_MAX_PARTITION_ROWS = 250_000
+# MLlib draws its samples per partition. Their number therefore follows the rows alone, never the cluster.
+_PARTITION_ROWS = 50_000
+_BLOCK_ROWS = 256
+
+# Boosters set one training row in this many aside to decide when to stop. A prime meets every hour of the day.
+_VALIDATION_STRIDE = 7
 
 # Each running fit caches its own training rows.
 _CONCURRENT_FITS = 4
 
 
-def fit_pooled(
-    rows: DataFrame, series: Series, n_rows: int, estimators: Mapping[str, Estimator]
-) -> dict[str, Transformer]:
-    """Fit regressors of ``label`` side by side on one cached copy of the rows; each predicts under its name.
+def training_partitions(n_rows: int) -> int:
+    """The number of partitions in which so many rows are trained on."""
+    return max(1, math.ceil(n_rows / _PARTITION_ROWS))
+
 
-    The copy has a fixed layout and order, so a seeded fit gives the same model however its input arrived or was
-    recomputed. Without rows there is nothing to learn, and the models predict null.
+def fit_pooled(rows: DataFrame, estimators: Mapping[str, Estimator]) -> dict[str, Transformer]:
+    """Fit regressors side by side on one cached copy of the rows; each predicts under its name.
+
+    Those on ``PLAIN`` features learn ``label``, and the others its ``departure``. The rows must come in a fixed layout
+    and order; a seeded fit then gives the same model on any cluster and in any company. Without rows there is nothing
+    to learn, and the models predict null.
     """
-    if not n_rows:
-        return {name: SQLTransformer(statement=f"SELECT *, double(NULL) {name} FROM __THIS__") for name in estimators}
-    spark = rows.sparkSession
-    cores_each = spark.sparkContext.defaultParallelism / len(estimators)
-    partitions = math.ceil(max(min(n_rows / _MIN_PARTITION_ROWS, cores_each), n_rows / _MAX_PARTITION_ROWS))
-    identity = [*series.keys, series.order]
-    inputs = sorted({estimator.getFeaturesCol() for estimator in estimators.values()})
-    cached = rows.repartition(partitions, *identity).sortWithinPartitions(identity).select(*inputs, "label").persist()
+    labels = {name: "label" if one.getFeaturesCol() == PLAIN else "departure" for name, one in estimators.items()}
+    used = {*labels.values(), *(estimator.getFeaturesCol() for estimator in estimators.values())}
+    is_set_aside = F.monotonically_increasing_id() % _VALIDATION_STRIDE == 1
+    cached = rows.select(*sorted(used), is_set_aside.alias(VALIDATION)).persist()
 
     def fit(name: str) -> Transformer:
         estimator = estimators[name]
-        return estimator.fit(cached, {estimator.labelCol: "label", estimator.predictionCol: name})
+        if not n_rows:
+            return SQLTransformer(statement=f"SELECT *, double(NULL) {name} FROM __THIS__")
+        columns = {estimator.labelCol: labels[name], estimator.predictionCol: name}
+        if n_rows == 1 and estimator.hasParam("validationIndicatorCol"):
+            columns[estimator.validationIndicatorCol] = ""
+            columns[estimator.maxIter] = 1
+        return estimator.fit(cached, columns)
 
     try:
-        cached.count()
-        return dict(zip(estimators, in_parallel(spark, fit, estimators)))
+        n_rows = cached.count()
+        return dict(zip(estimators, in_parallel(rows.sparkSession, fit, estimators)))
     finally:
         cached.unpersist()
 
 
+def _lay_out(examples: Examples, rows: DataFrame, scalers: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Shuffle training rows once for all pooled fits: into sorted blocks that carry each fit's scaler."""
+    keys = [*examples.series.keys, BLOCK]
+    partitions = training_partitions(examples.training.count())
+    rows = rows.withColumn(BLOCK, floor_div(F.col("row_no"), _BLOCK_ROWS))
+    in_order = F.sort_array(F.collect_list(F.struct("row_no", "fold", "features", "label", *columns)))
+    blocks = rows.repartition(partitions, *keys).groupBy(keys).agg(in_order.alias("rows"))
+    by_fit = F.map_from_entries(F.collect_list(F.struct("fit", F.struct(*SCALER)))).alias("scalers")
+    copies = rows.select(keys).distinct().join(scalers.groupBy(keys[:-1]).agg(by_fit), keys[:-1])
+    return checkpoint(blocks.join(copies.repartition(partitions, *keys).hint("merge"), keys).sortWithinPartitions(keys))
+
+
+def _inputs(layout: DataFrame, fit: Fit) -> DataFrame:
+    """The training rows of one fit, scaled by that fit's own medians, without any further shuffle."""
+    scaled = layout.select(F.col("scalers")[fit.fold].alias("scaler"), "rows").select("scaler.*", F.inline("rows"))
+    return with_model_inputs(scaled.where(F.col("fold").isin(*fit.trains_on)))
+
+
 def _fit_bases(examples: Examples, lineup: Lineup, fits: Sequence[Fit]) -> dict[Fit, Forecaster]:
     table = fit_linear(examples, lineup.linear, fits) if lineup.linear else fit_scalers(examples, fits)
     table = materialize(table, "series-models")
+    layout = _lay_out(examples, examples.training, table) if lineup.pooled else None
+    plain = tuple(name for name, estimator in lineup.pooled.items() if estimator.getFeaturesCol() == PLAIN)
 
     def complete(fit: Fit) -> Forecaster:
-        linear = Forecaster(examples.series, table.where(F.col("fit") == fit.fold).drop("fit"), tuple(lineup.linear))
-        if not lineup.pooled:
-            return linear
-        inputs = linear.training_inputs(examples.of_folds(*fit.trains_on))
-        return replace(linear, pooled=fit_pooled(inputs, examples.series, examples.size_of(fit), lineup.pooled))
+        per_series = table.where(F.col("fit") == fit.fold).drop("fit")
+        pooled = fit_pooled(_inputs(layout, fit), lineup.pooled) if lineup.pooled else {}
+        return Forecaster(examples.series, per_series, tuple(lineup.linear), pooled, plain)
 
     # The largest fits start first, so that none of them is left running alone at the end.
     queue = sorted(fits, key=lambda fit: -len(fit.trains_on))
@@ -74,15 +102,17 @@ def _fit_bases(examples: Examples, lineup: Lineup, fits: Sequence[Fit]) -> dict[
 
 def _out_of_fold(examples: Examples, forecasters: Mapping[Fit, Forecaster]) -> DataFrame:
     def predict(fit: Fit) -> DataFrame:
-        return forecasters[fit].predict(examples.of_folds(fit.fold))
+        predicted = forecasters[fit].predict(examples.of_folds(fit.fold))
+        # One plan with the trees of all folds would be slow to compile and to ship.
+        return materialize(predicted, "out-of-fold") if forecasters[fit].pooled else predicted
 
     return reduce(DataFrame.unionByName, in_parallel(examples.rows.sparkSession, predict, forecasters))
 
 
 def _with_stack(bases: Forecaster, examples: Examples, out_of_fold: DataFrame, stack: Stack) -> Forecaster:
-    inputs = bases.training_inputs(out_of_fold).withColumn(STACK_FEATURES, stack_features(stack.bases))
-    estimator = stack.estimator.copy({stack.estimator.featuresCol: STACK_FEATURES})
-    fitted = fit_pooled(inputs, examples.series, examples.size_of(examples.final_fit), {STACK: estimator})
+    layout = _lay_out(examples, out_of_fold, bases.per_series.withColumn("fit", F.lit(HELD_OUT)), stack.bases)
+    inputs = _inputs(layout, examples.final_fit).withColumn(STACK_FEATURES, stack_features(stack.bases))
+    fitted = fit_pooled(inputs, {STACK: stack.estimator.copy({stack.estimator.featuresCol: STACK_FEATURES})})
     return replace(bases, pooled={**bases.pooled, **fitted}, stack_bases=stack.bases)
 
 
@@ -98,7 +128,7 @@ def train_and_validate(examples: Examples, lineup: Lineup) -> tuple[Forecaster,
     """
     forecasters = _fit_bases(examples, lineup, [examples.final_fit, *examples.out_of_fold_fits])
     final = forecasters.pop(examples.final_fit)
-    out_of_fold = materialize(_out_of_fold(examples, forecasters), "out-of-fold")
+    out_of_fold = _out_of_fold(examples, forecasters)
     return (_with_stack(final, examples, out_of_fold, lineup.stack) if lineup.stack else final), out_of_fold
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import DAY, clock_time
-from meterflow.functions.numeric import all_present, as_column
+from meterflow.functions.numeric import all_present, as_column, is_finite
 from meterflow.functions.text import UNSAFE_NAME_CHARACTERS
 
 
@@ -39,6 +39,12 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.withColumns(cleaned) if cleaned else df
 
 
+def finite_only(df: DataFrame) -> DataFrame:
+    """Treat infinite doubles as missing too, since no model can learn from them."""
+    doubles = (name for name, kind in df.dtypes if kind == "double")
+    return df.withColumns({name: F.when(is_finite(as_column(name)), as_column(name)) for name in doubles})
+
+
 def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Drop the rows that are null in any of ``columns``, by default in any column."""
     return df.where(all_present(df.columns if columns is None else columns))

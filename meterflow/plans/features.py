@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions import clock
 from meterflow.operators import splits
-from meterflow.operators.cleaning import drop_incomplete, fill_missing, filter_day
+from meterflow.operators.cleaning import drop_incomplete, fill_missing, filter_day, finite_only
 from meterflow.operators.features import lag_features
 from meterflow.operators.joins import join_weather
 from meterflow.operators.profiling import missing_profile
@@ -40,6 +41,11 @@ class Horizon:
         """The time from an example's hour to its label's."""
         return self.hours * clock.HOUR
 
+    @property
+    def target_time(self) -> Column:
+        """``target_ts``, the start of the hour that an example at ``ts`` forecasts."""
+        return (F.col("ts") + F.lit(self.ahead)).alias("target_ts")
+
     @property
     def lags(self) -> dict[str, str]:
         """The array column of each history, with the hourly column that it is taken from."""
@@ -63,10 +69,15 @@ NEXT_HOUR = Horizon(
 DAY_AHEAD = Horizon(hours=24, history=(*NEXT_HOUR.history, "precip_probability"))
 
 
+def with_history(hours: DataFrame, horizon: Horizon, current: Sequence[str] = CURRENT) -> DataFrame:
+    """The hours whose features are all finite; ``label_kw`` is the load at the horizon, null if there is none."""
+    rows = lag_features(finite_only(hours), HOURLY, horizon.lags, HISTORY_DEPTH, horizon.hours, {"label_kw": "use_kw"})
+    return drop_incomplete(rows, current).select("home_id", "ts", "label_kw", *current, *horizon.lags)
+
+
 def feature_rows(fleet: Fleet, horizon: Horizon) -> DataFrame:
-    """The hours that have all features; ``label_kw`` is the load at the horizon, null if there is none."""
-    rows = lag_features(fleet.hours(), HOURLY, horizon.lags, HISTORY_DEPTH, horizon.hours, {"label_kw": "use_kw"})
-    return drop_incomplete(rows, CURRENT).select("home_id", "ts", "label_kw", *CURRENT, *horizon.lags)
+    """The fleet's hours with their history and label."""
+    return with_history(fleet.hours(), horizon)
 
 
 def feature_rows_of_day(fleet: Fleet, horizon: Horizon, day: date) -> DataFrame:

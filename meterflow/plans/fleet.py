@@ -67,8 +67,9 @@ class Fleet:
         return with_pressure_log(resample_mean(local, STATION_HOURS, WEATHER_MEASURES))
 
     def hours(self, dense: bool = False) -> DataFrame:
-        """Hourly means of every kW column and weather measure; with ``dense``, also for empty hours."""
-        return join_weather(resample_mean(self.readings, HOURLY, KW_COLUMNS, dense), self.homes, self.station_hours())
+        """Hourly means of the readings' kW columns and all weather measures; with ``dense``, also for empty hours."""
+        measured = [name for name in KW_COLUMNS if name in self.readings.columns]
+        return join_weather(resample_mean(self.readings, HOURLY, measured, dense), self.homes, self.station_hours())
 
     def days(self) -> DataFrame:
         """Daily means of the hourly means, for every day from a home's first reading to its last."""

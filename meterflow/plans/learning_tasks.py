@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import CALENDAR_FEATURES, CYCLICAL_FEATURES, calendar_features, cyclical_features
-from meterflow.operators.cleaning import drop_incomplete
+from meterflow.operators.cleaning import drop_incomplete, finite_only
 from meterflow.operators.features import assemble_features
 from meterflow.plans.features import CURRENT, DAY_AHEAD, HISTORY_DEPTH, NEXT_HOUR, Horizon, feature_rows
 from meterflow.plans.fleet import MODEL_WEATHER, Fleet
@@ -32,15 +32,16 @@ def _with_calendar(rows: DataFrame) -> DataFrame:
     return rows.withColumns(calendar_features("ts") | cyclical_features("ts"))
 
 
-def _assemble(rows: DataFrame, time: str, label: str, scalars: Sequence[str], arrays: Sequence[str] = ()) -> DataFrame:
-    features = assemble_features(scalars, arrays)
-    return rows.select("home_id", time, features.alias("features"), F.col(label).alias("label"))
+def _assemble(rows: DataFrame, time: str, label: str, scalars: Sequence[str]) -> DataFrame:
+    return rows.select("home_id", time, assemble_features(scalars).alias("features"), F.col(label).alias("label"))
 
 
-def forecast_inputs(rows: DataFrame, horizon: Horizon) -> DataFrame:
-    """Feature rows in the form that models take, labelled or not. Day-ahead models also see the calendar."""
+def forecast_inputs(rows: DataFrame, horizon: Horizon, *more: Column) -> DataFrame:
+    """Feature rows as models take them, with any ``more`` columns. Day-ahead models also see the calendar."""
     calendar = _CALENDAR if horizon == DAY_AHEAD else ()
-    return _assemble(_with_calendar(rows), "ts", "label_kw", (*calendar, *CURRENT), list(horizon.lags))
+    current = (name for name in CURRENT if name in rows.columns)
+    features = assemble_features((*calendar, *current), list(horizon.lags)).alias("features")
+    return _with_calendar(rows).select("home_id", "ts", features, F.col("label_kw").alias("label"), *more)
 
 
 def next_hour_examples(fleet: Fleet) -> DataFrame:
@@ -56,11 +57,11 @@ def day_ahead_examples(fleet: Fleet) -> DataFrame:
 def same_hour_examples(fleet: Fleet) -> DataFrame:
     """An hour's load, from its calendar, circuits and weather; only hours with all weather measures count."""
     measured = (*CIRCUITS, *MODEL_WEATHER, "precip_probability")
-    rows = drop_incomplete(fleet.hours(), ["use_kw", "apparent_temperature", *measured])
+    rows = drop_incomplete(finite_only(fleet.hours()), ["use_kw", "apparent_temperature", *measured])
     return _assemble(_with_calendar(rows), "ts", "use_kw", (*_CALENDAR, *measured))
 
 
 def same_day_examples(fleet: Fleet) -> DataFrame:
     """A day's load, from that day's circuits and weather."""
     measured = (*DAILY_CIRCUITS, *MODEL_WEATHER)
-    return _assemble(drop_incomplete(fleet.days(), ["use_kw", *measured]), "day", "use_kw", measured)
+    return _assemble(drop_incomplete(finite_only(fleet.days()), ["use_kw", *measured]), "day", "use_kw", measured)

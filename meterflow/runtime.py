@@ -54,8 +54,7 @@ def spread(df: DataFrame, *columns: str | Column) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder under the cluster's shared ``spark.checkpoint.dir``."""
+def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -63,19 +62,35 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="meterflow-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/meterflow-{purpose}-{uuid.uuid4().hex}"
+    return root.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Name a new folder under the cluster's shared ``spark.checkpoint.dir``."""
+    return f"{_scratch_root(spark)}/meterflow-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``df`` once into shared scratch space and return it as read back.
+def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
+    """Compute ``df`` once into a new Parquet table in shared scratch space, and return it as read back.
 
-    This cuts the lineage, survives lost executors and tells the optimizer the true size.
+    This cuts the lineage, survives lost executors and tells the optimizer the true size. The table is removed when the
+    application ends.
     """
     path = scratch_folder(df.sparkSession, purpose)
-    df.write.partitionBy(*partition_by).parquet(path)
+    df.write.options(**options).partitionBy(*partition_by).parquet(path)
+    made = getattr(df.sparkSession._jvm, "org.apache.hadoop.fs.Path")(path)
+    made.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).deleteOnExit(made)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for rows whose partitions and order must stay exactly as they are."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_scratch_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], width: int = 8
 ) -> list[Result]:

@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+import re
+from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from meterflow.forecasting.blending import MODELS, PRESETS
-from meterflow.forecasting.learners import Effort
-from meterflow.plans import forecast_jobs, forecasts
+from meterflow.plans import forecast_jobs, forecasts, learning_tasks
 from meterflow.plans.features_sql import DAY_AHEAD_FEATURES_SQL, FEATURES_FOR_DAY_SQL, NEXT_HOUR_FEATURES_SQL
+from meterflow.plans.fleet import Fleet
 from meterflow.plans.fleet_sql import HOURS_CTE
 from meterflow.plans.preparation_sql import DAILY_LOAD_WEATHER_SQL
 from tests.helpers import as_frame, assert_same_rows, run_sql, run_together, sample_dir
 
-# The jobs train every model a dozen times, so they are checked with very small ones.
-TINY = Effort(boosted_trees=2, adaboost_trees=1, forest_depth=3, kernel_passes=1)
+# The models that average training labels, and so cannot leave their range.
+AVERAGING = (forecasts.adaboost_forecast, forecasts.extra_trees_forecast, forecasts.bagging_forecast)
+
+# Every fold trains all models again. The next-hour job runs exactly as it is by default; the other jobs share its code,
+# and run the same models on fewer folds.
+FEW_FOLDS = 2
 
 NEXT_HOURS = f"SELECT home_id, ts, label_kw AS actual_kw FROM ({NEXT_HOUR_FEATURES_SQL})"
 SAME_DAYS = f"SELECT home_id, day, use_kw AS actual_kw FROM ({DAILY_LOAD_WEATHER_SQL}) WHERE COLUMNS(*) IS NOT NULL"
@@ -44,13 +52,13 @@ def home_means(result, training):
     return result.home_id.map(training.groupby("home_id").actual_kw.mean())
 
 
-def assert_scored(spark, folder, result, preset, split_name):
+def assert_scored(spark, folder, result, preset, split_name, folds=FEW_FOLDS):
     """The blend follows its preset, and both reports cover every home and model."""
     np.testing.assert_allclose(result.blend, sum(weight * result[name] for name, weight in PRESETS[preset].items()))
     models = [name for name in MODELS if name in result]
     validation = spark.read.parquet(f"{folder}/cross_validation").toPandas()
     assert len(validation) == result.home_id.nunique() * (len(models) - 1)
-    assert set(zip(validation.folds, validation.split)) == {(10, "cross_validation")}
+    assert set(zip(validation.folds, validation.split)) == {(folds, "cross_validation")}
     assert (validation.mae_std >= 0).all()
 
     board = spark.read.parquet(f"{folder}/leaderboard").toPandas()
@@ -76,14 +84,15 @@ def sample_forecasts(request, spark):
         forecasts.adaboost_forecast,
         forecasts.extra_trees_forecast,
         forecasts.bagging_forecast,
-        forecasts.stacked_forecast,
+        pytest.param(partial(forecasts.stacked_forecast, folds=FEW_FOLDS), id="stacked_forecast"),
     ],
 )
 def test_forecast_beats_the_home_mean(sample_forecasts, query):
     training, held_out = split(NEXT_HOURS)
     result = sample_forecasts[query].result()
     assert_same_rows(result.drop(columns="predicted_kw"), held_out.drop(columns="baseline_kw"))
-    assert result.predicted_kw.between(training.actual_kw.min() - 1e-12, training.actual_kw.max() + 1e-12).all()
+    if query in AVERAGING:
+        assert result.predicted_kw.between(training.actual_kw.min() - 1e-12, training.actual_kw.max() + 1e-12).all()
     assert error(result, result.predicted_kw) < 0.8 * error(result, home_means(result, training))
 
 
@@ -95,15 +104,16 @@ def test_past_load_is_among_the_most_important_features(spark):
     assert ranked.feature[:3].str.startswith("load_d").any()
 
 
-def test_next_hour_job(spark, tmp_path, monkeypatch):
-    result = forecast_jobs.next_hour_forecast_job(spark, sample_dir(), str(tmp_path), effort=TINY).toPandas()
+def test_next_hour_job(spark, tmp_path, monkeypatch, recorded_plans):
+    result = forecast_jobs.next_hour_forecast_job(spark, sample_dir(), str(tmp_path)).toPandas()
+    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", recorded_plans())
     held_out = split(NEXT_HOURS)[1]
     assert_same_rows(result[held_out.columns], held_out)
     assert error(result, result.blend) < error(result, result.baseline_kw)
-    assert_scored(spark, tmp_path, result, "hourly_1", "held_out")
+    assert_scored(spark, tmp_path, result, "hourly_1", "held_out", folds=10)
 
     monkeypatch.setattr(forecast_jobs, "train_and_validate", lambda *_: pytest.fail("trained again"))
-    assert_same_rows(forecast_jobs.next_hour_forecast_job(spark, sample_dir(), str(tmp_path), effort=TINY), result)
+    assert_same_rows(forecast_jobs.next_hour_forecast_job(spark, sample_dir(), str(tmp_path)), result)
 
 
 @pytest.mark.parametrize(
@@ -114,7 +124,7 @@ def test_next_hour_job(spark, tmp_path, monkeypatch):
     ],
 )
 def test_estimate_jobs(spark, tmp_path, job, preset, examples):
-    result = job(spark, sample_dir(), str(tmp_path), effort=TINY).toPandas()
+    result = job(spark, sample_dir(), str(tmp_path), folds=FEW_FOLDS).toPandas()
     training, held_out = split(**examples)
     shared = [name for name in held_out if name in result]
     assert_same_rows(result[shared], held_out[shared])
@@ -123,7 +133,7 @@ def test_estimate_jobs(spark, tmp_path, job, preset, examples):
 
 
 def test_day_ahead_job(spark, tmp_path):
-    result = forecast_jobs.day_ahead_forecast_job(spark, sample_dir(), str(tmp_path), effort=TINY).toPandas()
+    result = forecast_jobs.day_ahead_forecast_job(spark, sample_dir(), str(tmp_path), folds=FEW_FOLDS).toPandas()
     sql = f"SELECT home_id, ts, ts + INTERVAL 1 DAY AS target_ts, label_kw AS actual_kw FROM ({DAY_AHEAD_FEATURES_SQL})"
     examples = split(sql, tenths_held_out=0)[0].drop(columns="baseline_kw")
     assert_same_rows(result[examples.columns], examples)
@@ -133,6 +143,15 @@ def test_day_ahead_job(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/feature_importances").toPandas().importance.sum() == pytest.approx(1)
 
 
+def test_an_infinite_reading_is_left_out_of_the_examples(spark):
+    fleet = Fleet.read(spark, sample_dir())
+    load = F.when(F.col("reading_id") % 200 == 0, float("inf")).otherwise(F.col("use_kw"))
+    spoiled = replace(fleet, readings=fleet.readings.withColumn("use_kw", load))
+    for task in (learning_tasks.next_hour_examples, learning_tasks.same_hour_examples):
+        examples = task(spoiled).toPandas()
+        assert len(examples) and np.isfinite(np.column_stack([np.stack(examples.features), examples.label])).all()
+
+
 def test_one_day_is_scored_by_the_stored_model(spark, tmp_path):
     result = forecast_jobs.forecast_one_day(spark, sample_dir(), str(tmp_path)).toPandas()
     training = split(f"{NEXT_HOURS} WHERE ts < TIMESTAMP '2014-11-07 23:00:00'", tenths_held_out=0)[0]

@@ -3,25 +3,29 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
+import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
+from meterflow.forecasting import training
 from meterflow.forecasting.adaboost import AdaBoostRegressor, WeightedMedian
 from meterflow.forecasting.blending import MODELS
 from meterflow.forecasting.examples import Examples
 from meterflow.forecasting.forecaster import Forecaster
 from meterflow.forecasting.kernel import KernelRegressor
-from meterflow.forecasting.learners import CENTERED, Effort, Lineup, standard_lineup
+from meterflow.forecasting.learners import CENTERED, Lineup, standard_lineup
 from meterflow.forecasting.training import train, train_and_validate
 from meterflow.operators.series import Series
 from meterflow.sources.folders import SharedPath
-from tests.helpers import as_frame, assert_same_rows
+from tests.helpers import as_frame, assert_same_rows, settings
 
 STEPS = Series(("home",), "step")
-SMALL = Effort(boosted_trees=5, adaboost_trees=3, forest_depth=4, kernel_passes=2)
 
 
 def planted(spark):
@@ -40,10 +44,10 @@ def planted(spark):
 @pytest.fixture(scope="module")
 def trained(spark):
     examples = Examples.in_time_order(planted(spark), STEPS, min_rows=100, folds=2)
-    return examples, *train_and_validate(examples, standard_lineup(MODELS, SMALL))
+    return examples, *train_and_validate(examples, standard_lineup(MODELS))
 
 
-def test_every_model_beats_the_home_mean_and_stays_in_its_range(trained):
+def test_every_model_beats_the_home_mean(trained):
     examples, forecaster, _ = trained
     labels = as_frame(examples.training, "step").groupby("home").label
     held_out = as_frame(forecaster.predict(examples.held_out), "home", "step")
@@ -51,8 +55,54 @@ def test_every_model_beats_the_home_mean_and_stays_in_its_range(trained):
     assert len(held_out) == 320
     for model in MODELS:
         assert (held_out.label - held_out[model]).abs().mean() < 0.6 * naive, model
-    for model in forecaster.pooled:
-        assert held_out[model].between(held_out.home.map(labels.min()), held_out.home.map(labels.max())).all(), model
+
+
+def test_boosters_grow_until_their_validation_error_stops_falling(trained):
+    shallow, subsampled, robust = (trained[1].pooled[f"boost_{name}"] for name in ("shallow", "subsampled", "robust"))
+    assert shallow.stages[0].getMaxBins() == 200
+    for rounds, depth in [(shallow.stages[:-1], 2), ([subsampled], 4), (robust.stages[:-1], 4)]:
+        depths = [tree.depth for grown in rounds for tree in grown.trees]
+        assert max(depths) == depth and 1 < len(depths) < 1000
+
+
+def test_a_model_depends_neither_on_the_cluster_nor_on_its_company(spark, trained, monkeypatch):
+    examples, names = trained[0], ["bagging", "boost_subsampled"]
+    monkeypatch.setattr(training, "_PARTITION_ROWS", 500)
+    together = train(examples, standard_lineup([*names, "extra_trees"])).predict(examples.held_out)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1000)
+    with settings(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.files.minPartitionNum": 1}):
+        alone = train(examples, standard_lineup(names)).predict(examples.held_out)
+    assert_same_rows(alone, together.drop("extra_trees"))
+
+
+def test_all_fits_share_one_shuffle_of_the_examples(trained, recorded_plans):
+    train_and_validate(trained[0], Lineup(pooled={"tree": DecisionTreeRegressor(featuresCol=CENTERED)}))
+    plans = recorded_plans().split("== Physical Plan ==")
+    fits = [plan for plan in plans if "InMemoryRelation" in plan]
+    assert fits and not any("hashpartitioning" in plan.replace("ExistingRDD, hashpartitioning", "") for plan in fits)
+    assert sum("collect_list(struct(row_no" in plan for plan in plans) == 1
+
+
+def test_only_the_robust_booster_shrugs_off_spikes(spark):
+    def errors(rows):
+        examples = Examples.in_time_order(rows, STEPS, min_rows=100)
+        names = ["boost_robust", "boost_subsampled"]
+        predicted = train(examples, standard_lineup(names)).predict(examples.held_out)
+        return np.array(predicted.agg(*(F.avg(F.abs(F.col(name) - F.col("label"))) for name in names)).first())
+
+    is_spike = (F.col("home") == 2) & (F.col("step") % 31 == 5) & (F.col("step") < 310)
+    spiky = planted(spark).withColumn("label", F.when(is_spike, 1000.0).otherwise(F.col("label")))
+    robust, squared = errors(spiky) / errors(planted(spark))
+    assert robust < 1.2 < squared
+
+
+def test_a_failed_fit_raises_an_error(spark, trained):
+    examples, forecaster, _ = trained
+    failed = SQLTransformer(statement="SELECT *, double('NaN') AS kernel FROM __THIS__")
+    with pytest.raises(SparkRuntimeException, match="kernel predicted a value that is not a finite number"):
+        replace(forecaster, pooled={"kernel": failed}).predict(examples.held_out).collect()
+    with pytest.raises(RuntimeError, match="did not converge"):
+        KernelRegressor(featuresCol="x", maxIter=2).fit(curve(spark, F.sin))
 
 
 def test_every_training_example_gets_one_out_of_fold_prediction(trained):
@@ -73,7 +123,7 @@ def test_held_out_labels_and_row_order_change_no_prediction(spark, trained):
     examples, forecaster, _ = trained
     spoiled = planted(spark).withColumn("label", F.when(F.col("step") >= 320, 99.0).otherwise(F.col("label")))
     other = Examples.in_time_order(spoiled.repartition(5), STEPS, min_rows=100, folds=2)
-    again = train(other, standard_lineup(MODELS, SMALL)).predict(other.held_out)
+    again = train(other, standard_lineup(MODELS)).predict(other.held_out)
     assert_same_rows(again.drop("label"), forecaster.predict(examples.held_out).drop("label"), tolerance=1e-6)
 
 
@@ -104,12 +154,12 @@ def error_of(model, rows):
 
 def test_adaboost_improves_on_one_tree_and_stops_when_perfect(spark):
     wave = curve(spark, lambda x: F.sin(2 * x))
-    boosted = AdaBoostRegressor(maxIter=12, checkpointInterval=5).fit(wave)
+    boosted = AdaBoostRegressor(maxIter=18, patience=18).fit(wave)
     assert error_of(boosted, wave) < 0.9 * error_of(AdaBoostRegressor(maxIter=1).fit(wave), wave)
     assert len(AdaBoostRegressor().fit(curve(spark, lambda x: F.lit(2.0))).stages) == 2
 
 
 def test_kernel_regression_follows_a_curve_despite_spikes(spark):
     spiky = curve(spark, lambda x: F.sin(2 * x) + F.when(F.col("id") % 25 == 0, 20.0).otherwise(0.0))
-    model = KernelRegressor(featuresCol="x", gamma=2.0, cost=20, epsilon=0.008, numLandmarks=30, maxIter=8).fit(spiky)
+    model = KernelRegressor(featuresCol="x", gamma=2.0, cost=20, epsilon=0.008, numLandmarks=30).fit(spiky)
     assert error_of(model, curve(spark, lambda x: F.sin(2 * x))) < 0.02
