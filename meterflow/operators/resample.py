@@ -10,43 +10,33 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.clock import DAY, period_start, tick_time, ticks, week_end
 from meterflow.functions.numeric import as_column, zero_if_missing
-from meterflow.operators.series import Series
-from meterflow.runtime import block_rows, spread
+from meterflow.operators.series import BLOCK, Series, unroll_spans
 
 
 def _means(columns: Sequence[str]) -> list[Column]:
     return [F.avg(as_column(name)).alias(name) for name in columns]
 
 
-def time_grid(df: DataFrame, series: Series) -> DataFrame:
-    """One row per series and period, from the period of its first row to that of its last.
-
-    Spans are cut into blocks and shuffled before they are unrolled, so no task generates a whole series.
-    """
-    size = block_rows(df)
-    spans = df.groupBy(*series.keys).agg(
-        ticks(F.min(series.order), series.every).alias("_first"),
-        ticks(F.max(series.order), series.every).alias("_last"),
-    )
-    blocks = spans.withColumn("_first", F.explode(F.sequence("_first", "_last", F.lit(size))))
-    periods = F.sequence("_first", F.least(F.col("_first") + size - 1, F.col("_last")))
-    return (
-        spread(blocks, *series.keys, "_first")
-        .select(*series.keys, F.explode(periods).alias("_tick"))
-        .select(*series.keys, tick_time(F.col("_tick"), series.every).alias(series.order))
-    )
-
-
 def resample(df: DataFrame, series: Series, aggregates: Sequence[Column], dense: bool = False) -> DataFrame:
     """Aggregate raw rows onto the grid of ``series``. A period includes its start and is named by it.
 
-    With ``dense``, empty periods between a series' first and last row are kept. They enter the aggregation
-    as one row of nulls each, which saves a join; so count a column rather than ``*``.
+    With ``dense``, empty periods between a series' first and last row are kept, with nulls. The same aggregation then
+    also yields one row with each series' span, from which they are unrolled, so the raw rows are scanned once.
     """
-    rows = df.withColumn(series.order, period_start(series.order, series.every))
-    if dense:
-        rows = rows.unionByName(time_grid(df, series), allowMissingColumns=True)
-    return rows.groupBy(*series.keys, series.order).agg(*aggregates)
+    keys, time = series.keys, series.order
+    rows = df.withColumn(time, period_start(time, series.every))
+    if not dense:
+        return rows.groupBy(*keys, time).agg(*aggregates)
+    ends = {"_first": F.min(time), "_last": F.max(time)}
+    spans = (
+        rows.withColumn("_period", F.col(time))
+        .groupingSets([[*keys, "_period"], [*keys]], *keys, "_period")
+        .agg(*(ticks(end, series.every).alias(name) for name, end in ends.items()), *aggregates)
+    )
+    is_period = F.col("_period").isNotNull()
+    values = (F.max(F.when(is_period, as_column(name))).alias(name) for name in spans.columns[-len(aggregates) :])
+    grid = unroll_spans(spans, keys, "_first", "_last", time).groupBy(*keys, BLOCK, time).agg(*values)
+    return grid.withColumn(time, tick_time(F.col(time), series.every)).drop(BLOCK)
 
 
 def resample_mean(df: DataFrame, series: Series, columns: Sequence[str], dense: bool = False) -> DataFrame:

@@ -104,6 +104,18 @@ def over_blocks(
     return computed.where(F.col(BLOCK) == floor_div(position, size)).drop(BLOCK, "_position")
 
 
+def unroll_spans(spans: DataFrame, keys: Sequence[str], first: str, last: str, step: str) -> DataFrame:
+    """Repeat every row for each ``step`` from its ``first`` to its ``last``.
+
+    Spans are cut into blocks and shuffled before they are unrolled. So no task generates a whole series, and grouping
+    the result by the keys, ``BLOCK`` and step needs no shuffle.
+    """
+    size = block_rows(spans)
+    blocks = F.sequence(floor_div(F.col(first), size), floor_div(F.col(last), size))
+    steps = F.sequence(F.greatest(first, F.col(BLOCK) * size), F.least(last, (F.col(BLOCK) + 1) * size - 1))
+    return spread(spans.withColumn(BLOCK, F.explode(blocks)), *keys, BLOCK).withColumn(step, F.explode(steps))
+
+
 def scan_series(
     df: DataFrame,
     keys: Sequence[str],
