@@ -1,163 +1,132 @@
 """Parquet tables that grow by numbered batches, for incremental and streaming jobs.
 
-A batch is one ``batch=<n>`` folder that appears whole or not at all. Committing a number again does nothing,
-so a job may repeat its last batch after a stop. Nothing stored is ever rewritten: a batch costs what it
-changes, and a reader that is already running is not disturbed. A table has one writer at a time.
+A batch is one ``batch=<n>`` folder that appears whole or not at all, and batches count up from 0. Committing a number
+again does nothing, so a job may repeat its last batch after a stop. Nothing stored is ever changed, so a reader that is
+already running is not disturbed. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterflow.functions.clock import clock_time
 from meterflow.sources.folders import SharedPath
 
-_PREFIX = "batch="
 _LABEL = "_label"
 
 Combine = Callable[[Column, Column], Column]
 
 
-def time_span(df: DataFrame, margin: timedelta = timedelta(0)) -> Column:
-    """A condition on ``ts`` with the literal bounds of ``df``, so that a scan can skip other files."""
-    first, last = df.agg(F.min("ts"), F.max("ts")).first()
-    return F.lit(False) if first is None else F.col("ts").between(clock_time(first - margin), clock_time(last + margin))
-
-
 def added(new: Column, stored: Column) -> Column:
     """Combine two partial sums or counts, either of which may be null."""
     return F.coalesce(new + stored, new, stored)
 
 
+def combined(partials: DataFrame, stored: DataFrame, keys: Sequence[str], combine: Mapping[str, Combine]) -> DataFrame:
+    """Add the stored row of its key to each partial, or apply what ``combine`` names for a column."""
+    values = (
+        combine.get(name, added)(F.col(f"new.{name}"), F.col(f"stored.{name}")).alias(name)
+        for name in stored.columns
+        if name not in keys
+    )
+    return partials.alias("new").join(stored.alias("stored"), list(keys), "left").select(*keys, *values)
+
+
+def latest(history: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """Each key's row of the highest ``version``, without that column."""
+    columns = [name for name in history.columns if name != version]
+    values = (F.max_by(name, version).alias(name) for name in columns if name not in keys)
+    return history.groupBy(*keys).agg(*values).select(columns)
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A table whose batches add rows. ``schema`` is DDL text."""
 
     folder: SharedPath
     schema: str
-    partition_by: tuple[str, ...] = ()
 
     @cached_property
     def columns(self) -> list[str]:
         """The column names in order."""
         return StructType.fromDDL(self.schema).names
 
-    def batches(self) -> list[int]:
-        """The numbers of the committed batches, in order."""
-        return sorted(int(name.removeprefix(_PREFIX)) for name in self.folder.names() if name.startswith(_PREFIX))
-
     def next_batch(self) -> int:
-        """The number after that of the last committed batch."""
-        return max(self.batches(), default=-1) + 1
+        """The number of committed batches. It is found by bisection, so a long history is never listed."""
+        beyond = 1
+        while self._batch_folder(beyond - 1).exists():
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda n: not self._batch_folder(n).exists())
 
     def commit(self, batch: int, build: Callable[[], DataFrame], label: str | None = None) -> None:
         """Build and store a batch, unless it is committed already. A ``label`` says where its rows came from."""
 
-        def write(staging: str) -> None:
-            rows = build().select(self.columns)
-            if self.partition_by:
-                rows = rows.hint("rebalance", *self.partition_by)
-            rows.write.partitionBy(*self.partition_by).parquet(staging)
+        def write(uri: str) -> None:
+            staging = SharedPath(self.folder.spark, uri)
+            self._write(build().select(self.columns), batch, staging)
             if label is not None:
-                (SharedPath(self.folder.spark, staging) / _LABEL).write_text_once(label)
+                (staging / _LABEL).write_text_once(label)
 
-        (self.folder / f"{_PREFIX}{batch}").create_once(write)
+        if batch > 0 and not self._batch_folder(batch - 1).exists():
+            raise ValueError(f"Batch {batch} of {self.folder.uri} cannot be committed before batch {batch - 1}.")
+        self._batch_folder(batch).create_once(write)
 
     def label(self, batch: int) -> str:
         """The label that a batch was committed with."""
-        return (self.folder / f"{_PREFIX}{batch}" / _LABEL).read_text()
-
-    def history(self) -> DataFrame:
-        """Every stored row with the number of its ``batch``."""
-        spark, schema = self.folder.spark, f"{self.schema}, batch bigint"
-        if not self.batches():
-            return spark.createDataFrame([], schema).limit(0)
-        return spark.read.schema(schema).parquet(self.folder.uri)
+        return (self._batch_folder(batch) / _LABEL).read_text()
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self.history().where(F.col("batch") == batch).select(self.columns)
+        return self._scan([self._batch_folder(batch)]).select(self.columns)
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self.history().select(self.columns)
+        return self._scan([self.folder] if self.next_batch() else []).select(self.columns)
 
+    def _batch_folder(self, batch: int) -> SharedPath:
+        return self.folder / f"batch={batch}"
 
-@dataclass(frozen=True, kw_only=True)
-class KeyedTable(AppendTable):
-    """A table in which the first row stored for each of its ``keys`` stays. One key is the time ``ts``."""
-
-    keys: tuple[str, ...]
+    def _write(self, rows: DataFrame, batch: int, staging: SharedPath) -> None:
+        rows.write.parquet(staging.uri)
 
-    def insert(self, batch: int, rows: DataFrame) -> None:
-        """Commit those of ``rows``, one per key, whose key is new. Only their time span is searched."""
-        self.commit(batch, lambda: rows.join(self._near(rows), list(self.keys), "left_anti"))
-
-    def _near(self, rows: DataFrame) -> DataFrame:
-        return self.read().where(time_span(rows)) if self.batches() else self.read()
+    def _scan(self, paths: Sequence[SharedPath], more_fields: str = "batch bigint") -> DataFrame:
+        spark, schema = self.folder.spark, f"{self.schema}, {more_fields}"
+        if not paths:
+            return spark.createDataFrame([], schema).limit(0)
+        return spark.read.schema(schema).option("basePath", self.folder.uri).parquet(*(path.uri for path in paths))
 
 
 @dataclass(frozen=True, kw_only=True)
 class UpsertTable(AppendTable):
-    """A table in which a row replaces the rows with the same ``keys`` from earlier batches.
+    """The state of a job, in which a row replaces the rows with the same ``keys`` from earlier batches.
 
-    A table that is read whole for every batch should set ``snapshot_every``. Batches whose number is a multiple of
-    it then hold all current rows, and reading starts from the latest of them.
+    Batches whose number is a multiple of ``snapshot_every`` hold all current rows, and reading starts from the latest
+    of them. A row that fails the SQL condition ``live`` retires its key, which the next snapshot forgets.
     """
 
     keys: tuple[str, ...]
-    snapshot_every: int | None = None
-
-    def commit(self, batch: int, build: Callable[[], DataFrame], label: str | None = None) -> None:
-        """Build and store a batch, unless it is committed already. A snapshot takes the stored rows along."""
-
-        def snapshot() -> DataFrame:
-            changed = build().select(self.columns).withColumn("batch", F.lit(batch))
-            return self._latest(self._since_snapshot(batch).unionByName(changed))
-
-        super().commit(batch, snapshot if self._is_snapshot(batch) else build, label)
+    snapshot_every: int = 32
+    live: str = "true"
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The latest row of each key, now or ``before`` a batch. Filters on the keys reach the scan."""
-        return self._latest(self._since_snapshot(self.next_batch() if before is None else before))
-
-    def merge(
-        self, batch: int, partials: DataFrame, combine: Mapping[str, Combine] | None = None, label: str | None = None
-    ) -> None:
-        """Commit ``partials``, one row per key, combined with the stored rows of those keys.
-
-        Columns are added up unless ``combine`` names another function of the new and the stored value. If the
-        time ``ts`` is a key, only the span of the partials is read.
-        """
-
-        def build() -> DataFrame:
-            stored = self.read()
-            if "ts" in self.keys and self.batches():
-                stored = stored.where(time_span(partials))
-            values = [
-                (combine or {}).get(name, added)(F.col(f"new.{name}"), F.col(f"stored.{name}")).alias(name)
-                for name in self.columns
-                if name not in self.keys
-            ]
-            both = partials.alias("new").join(stored.alias("stored"), list(self.keys), "left")
-            return both.select(*self.keys, *values)
-
-        self.commit(batch, build, label)
-
-    def _is_snapshot(self, batch: int) -> bool:
-        return self.snapshot_every is not None and batch > 0 and batch % self.snapshot_every == 0
-
-    def _since_snapshot(self, before: int) -> DataFrame:
-        first = max((batch for batch in self.batches() if batch < before and self._is_snapshot(batch)), default=0)
-        return self.history().where(F.col("batch").between(first, before - 1))
-
-    def _latest(self, history: DataFrame) -> DataFrame:
-        latest = [F.max_by(name, "batch").alias(name) for name in self.columns if name not in self.keys]
-        return history.groupBy(*self.keys).agg(*latest).select(self.columns)
+        """The latest row of each live key, now or ``before`` a batch. Filters on the keys reach the scan."""
+        before = self.next_batch() if before is None else before
+        first = max(before - 1, 0) // self.snapshot_every * self.snapshot_every
+        history = self._scan([self._batch_folder(batch) for batch in range(first, before)])
+        return latest(history, self.keys, "batch").where(self.live)
+
+    def merge(self, batch: int, partials: DataFrame) -> None:
+        """Commit ``partials``, one row per key, added to the stored rows of those keys."""
+        self.commit(batch, lambda: combined(partials, self.read(batch), self.keys, {}))
+
+    def _write(self, rows: DataFrame, batch: int, staging: SharedPath) -> None:
+        if batch > 0 and batch % self.snapshot_every == 0:
+            stored = self.read(batch).withColumn("batch", F.lit(batch - 1))
+            rows = latest(stored.unionByName(rows.withColumn("batch", F.lit(batch))), self.keys, "batch")
+        rows.write.parquet(staging.uri)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from meterflow.functions.clock import HOUR, week_start
 from meterflow.operators.resample import resample
 from meterflow.operators.series import Series
 from meterflow.runtime import materialize
-from meterflow.sources.batches import UpsertTable
+from meterflow.sources.dated import RevisedTable
 from meterflow.sources.folders import SharedPath
 
 _SCHEMA = (
@@ -23,28 +23,37 @@ _SCHEMA = (
 class HourlyLoadTable:
     """Keeps counts and sums rather than means, so that a late reading only has to be added to its hour.
 
-    Each batch is labelled with its week. Label and rows appear together, so they cannot disagree after a stop.
+    Each batch is labelled with the highest ``reading_id`` taken in so far from every week. Label and rows appear
+    together, so they cannot disagree after a stop.
     """
 
     def __init__(self, folder: SharedPath) -> None:
-        self._hours = UpsertTable(folder / "hours", _SCHEMA, keys=("home_id", "ts"))
+        self._hours = RevisedTable(folder / "hours", _SCHEMA, keys=("home_id", "ts"))
 
-    def applied_weeks(self) -> list[date]:
-        """The Mondays of the weeks that are in the table, in the order in which they were applied."""
-        return [date.fromisoformat(self._hours.label(batch)) for batch in self._hours.batches()]
+    def applied(self) -> dict[str, int]:
+        """Per Monday, in the order of their first batches: the highest ``reading_id`` applied of its week."""
+        batches = self._hours.next_batch()
+        return json.loads(self._hours.label(batches - 1)) if batches else {}
 
     def apply(self, readings: DataFrame) -> None:
-        """Upsert whole weeks of readings, oldest first, skipping those that are applied already."""
-        dated = readings.withColumn("week", week_start("received_at"))
-        pending = dated.where(~F.col("week").isin(self.applied_weeks()))
+        """Upsert the readings week by week, oldest first.
+
+        Ids rise with arrival, so those up to a week's applied id are skipped, and a week that has grown adds its rest.
+        """
+        applied = self.applied()
+        marks = F.from_json(F.lit(json.dumps(applied)), "map<string, bigint>")
+        is_applied = F.col("reading_id") <= F.try_element_at(marks, F.col("week").cast("string"))
+        pending = readings.withColumn("week", week_start("received_at")).where(~is_applied.eqNullSafe(True))
         sums = [F.count("*").alias("readings"), F.count("use_kw").alias("n_values"), F.sum("use_kw").alias("sum_kw")]
+        sums.append(F.max("reading_id").alias("mark"))
         partials = materialize(resample(pending, Series(("week", "home_id"), "ts", HOUR), sums), "weeks", ["week"])
-        for week in sorted(row.week for row in partials.select("week").distinct().collect()):
+        for week, mark in sorted(partials.groupBy("week").agg(F.max("mark")).collect()):
             changes = partials.where(F.col("week") == week).withColumns(
                 {"first_batch": F.col("week"), "last_batch": F.col("week")}
             )
+            applied[week.isoformat()] = mark
             combine = {"first_batch": F.least, "last_batch": F.greatest}
-            self._hours.merge(self._hours.next_batch(), changes, combine, label=week.isoformat())
+            self._hours.merge(self._hours.next_batch(), changes, combine, label=json.dumps(applied))
 
     def read(self) -> DataFrame:
         """Per home and hour: its ``readings``, their mean ``use_kw``, and the first and last week that added to it."""

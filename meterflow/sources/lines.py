@@ -39,6 +39,11 @@ def split_lines(files: DataFrame) -> DataFrame:
     return _unroll(_split_bodies(files))
 
 
+def header_lines(files: DataFrame) -> DataFrame:
+    """Like :func:`split_lines`, but only each file's first line, without splitting the rest."""
+    return split_lines(files.withColumn("body", F.substring_index("body", "\n", 2))).where(F.col("line_no") == 1)
+
+
 def spread_lines(files: DataFrame, file_key: str) -> DataFrame:
     """Like :func:`split_lines`, but dealt out in blocks of lines, so that many tasks parse one long file."""
     size = block_rows(files)
@@ -90,12 +95,18 @@ class TextFolder:
         return files.withColumns({"source_file": F.col("_metadata.file_path"), **labels})
 
     def _number(self, placed: DataFrame) -> DataFrame:
-        numbered = running_count(placed, ["source_file"], ["arrival"], F.col("part")).select(
-            "source_file",
-            *self.labels,
-            F.col("row_no").alias("line_no"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
-        )
-        numbered = materialize(numbered, "lines")
+        """Number lines that were read in parts, and end each file exactly as splitting it whole would.
+
+        The reader does not say whether the last line had its LF, so the bytes are counted. With it, they add up to the
+        file's length, less 3 for a byte order mark.
+        """
+        counted = materialize(running_count(placed, ["source_file"], ["arrival"], F.col("part")), "lines")
+        unread = F.max("length") - F.sum(F.octet_length("value") + 1)
+        endings = materialize(counted.groupBy("source_file").agg(unread.isin(0, 3).alias("ends_in_lf")), "endings")
+        is_last, value = F.col("row_no") == F.col("n_rows"), F.col("value")
+        line = F.regexp_replace(value, r"\r\z", "")
+        lines = F.when(~is_last, F.array(line)).when(F.col("ends_in_lf"), F.array(line, F.lit("")))
+        runs = lookup(counted, endings, ["source_file"], "row_no").withColumn("lines", lines.otherwise(F.array(value)))
+        numbered = _unroll(runs.select("source_file", *self.labels, F.col("row_no").alias("line_no"), "lines"))
         headers = numbered.where(F.col("line_no") == 1).select("source_file", F.split("line", ",").alias("header"))
         return lookup(numbered, materialize(headers, "headers"), ["source_file"], "line_no")

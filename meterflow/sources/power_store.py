@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from meterflow.functions.clock import MINUTE, SECOND
 from meterflow.functions.numeric import clip_nonnegative
 from meterflow.operators.cleaning import filter_window
-from meterflow.operators.sections import good_sections
-from meterflow.sources.batches import KeyedTable
+from meterflow.operators.sections import MAX_GAP, good_sections
+from meterflow.sources.dated import KeyedTable
 from meterflow.sources.folders import SharedPath
 from meterflow.sources.tables import table_schema
 
@@ -46,13 +46,13 @@ class PowerStore:
 
 
 def estimate_store(folder: SharedPath) -> KeyedTable:
-    """A store of minute values whose ``kind`` is ``estimate`` or ``input``."""
+    """A store of sampled values whose ``kind`` is ``estimate`` or ``input``."""
     schema = "building_id bigint, kind string, meter_no bigint, ts timestamp_ntz, watts float"
     return KeyedTable(folder, schema, partition_by=("building_id",), keys=("building_id", "kind", "meter_no", "ts"))
 
 
 def append_estimates(store: KeyedTable, estimates: DataFrame, inputs: DataFrame) -> None:
-    """Add ``estimate_watts``, clipped at zero, and ``input_watts`` to a store. Minutes that it has are skipped."""
+    """Add ``estimate_watts``, clipped at zero, and ``input_watts`` to a store. Times that it has are skipped."""
     estimated = estimates.withColumns({"kind": F.lit("estimate"), "watts": clip_nonnegative("estimate_watts")})
     as_input = {"kind": F.lit("input"), "meter_no": F.lit(INPUT_METER), "watts": F.col("input_watts")}
     measured = inputs.withColumns(as_input)
@@ -60,8 +60,8 @@ def append_estimates(store: KeyedTable, estimates: DataFrame, inputs: DataFrame)
     store.insert(store.next_batch(), rows.withColumn("watts", F.col("watts").cast("float")))
 
 
-def run_metadata(estimates: DataFrame, sample_period: timedelta = MINUTE) -> DataFrame:
+def run_metadata(estimates: DataFrame, sample_period: timedelta = MINUTE, max_gap: timedelta = MAX_GAP) -> DataFrame:
     """The time frames that each meter's estimates cover, with the sample period and what is measured."""
     description = {"sample_period": sample_period // SECOND, "quantity": "power", "ac_type": "active"}
-    frames = good_sections(estimates, ["building_id", "meter_no"], "watts").drop("samples")
+    frames = good_sections(estimates, ["building_id", "meter_no"], "watts", max_gap).drop("samples")
     return frames.withColumns({name: F.lit(value) for name, value in description.items()})

@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from meterflow.disaggregation import curves, signals
 from meterflow.disaggregation.evaluation import compare_samples
 from meterflow.disaggregation.signals import BUILDING, CHANNEL, CHANNEL_MINUTES
-from meterflow.functions.clock import MINUTE
+from meterflow.functions.clock import MICROSECOND, MINUTE, tick_time, ticks
 from meterflow.functions.metrics import confusion_counts
 from meterflow.functions.numeric import zero_if_missing
 from meterflow.operators.cleaning import drop_incomplete
 from meterflow.operators.joins import lookup
 from meterflow.operators.resample import resample
-from meterflow.sources.batches import UpsertTable, time_span
+from meterflow.sources.batches import UpsertTable
+from meterflow.sources.dated import RevisedTable, touched
 from meterflow.sources.folders import SharedPath
-from meterflow.streaming.job import SNAPSHOT_EVERY, StreamJob
+from meterflow.streaming.job import StreamJob
 
 _BUILDING_MINUTE = (*BUILDING, "ts")
 
@@ -28,7 +29,7 @@ class _MinuteMeans:
 
     def __init__(self, folder: SharedPath) -> None:
         schema = "building_id bigint, meter_no bigint, ts timestamp_ntz, n_values bigint, sum_watts double"
-        self._sums = UpsertTable(folder / "minutes", schema, keys=(*CHANNEL, "ts"))
+        self._sums = RevisedTable(folder / "minutes", schema, keys=(*CHANNEL, "ts"))
 
     def add(self, readings: DataFrame, channels: DataFrame, batch: int) -> None:
         """Add the readings of some channels."""
@@ -38,10 +39,8 @@ class _MinuteMeans:
 
     def touched_by(self, batch: int) -> DataFrame:
         """The mean ``watts`` of all channels of a building, in the minutes where the batch changed any."""
-        changed = self._sums.changes(batch)
-        nearby = self._sums.read().where(time_span(changed))
-        touched = nearby.join(changed.select(*_BUILDING_MINUTE).distinct(), list(_BUILDING_MINUTE), "left_semi")
-        return touched.withColumn("watts", F.col("sum_watts") / F.col("n_values"))
+        sums = self._sums.near(self._sums.changes(batch), batch + 1, on=_BUILDING_MINUTE)
+        return sums.withColumn("watts", F.col("sum_watts") / F.col("n_values"))
 
 
 class LiveEstimates(StreamJob):
@@ -53,7 +52,7 @@ class LiveEstimates(StreamJob):
         self.feeds = signals.mains(meters).join(models, list(BUILDING), "left_semi")
         self.minutes = _MinuteMeans(folder)
         schema = "building_id bigint, ts timestamp_ntz, mains_watts double, estimate_watts double"
-        self.estimates = UpsertTable(folder / "estimates", schema, keys=_BUILDING_MINUTE)
+        self.estimates = RevisedTable(folder / "estimates", schema, keys=_BUILDING_MINUTE)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Update the mains minutes, then estimate those that changed."""
@@ -84,15 +83,15 @@ class LiveTraining(StreamJob):
         self.minutes = _MinuteMeans(folder)
         pair = "building_id bigint, ts timestamp_ntz, input_watts double, target_watts double"
         band = "building_id bigint, band bigint, pairs bigint, input_sum double, target_sum double"
-        self.pairs = UpsertTable(folder / "pairs", pair, keys=_BUILDING_MINUTE)
-        self.bands = UpsertTable(folder / "bands", band, keys=(*BUILDING, "band"), snapshot_every=SNAPSHOT_EVERY)
+        self.pairs = RevisedTable(folder / "pairs", pair, keys=_BUILDING_MINUTE)
+        self.bands = UpsertTable(folder / "bands", band, keys=(*BUILDING, "band"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Update the minutes, then the pairs that they form, then the bands that those fall in."""
         self.minutes.add(rows, self.channels, batch)
         self.pairs.commit(batch, lambda: self._pairs_of(self.minutes.touched_by(batch)))
         new = self.pairs.changes(batch)
-        old = self.pairs.read(before=batch).where(time_span(new)).join(new, list(_BUILDING_MINUTE), "left_semi")
+        old = self.pairs.near(new, batch)
         sign = F.col("sign")
         moves = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
         changes = moves.groupBy(*BUILDING, curves.ratio_bands(F.col("input_watts")).alias("band")).agg(
@@ -123,8 +122,8 @@ class LiveTraining(StreamJob):
 class LiveScores(StreamJob):
     """Adds every arriving estimate to its meter's on/off counts and error sums.
 
-    The truth is read only for the minutes that a micro-batch spans. A stream-static join would scan and shuffle
-    all of it every time.
+    The truth is read only for the buildings and minutes that a micro-batch spans on each day. A stream-static join
+    would scan and shuffle all of it every time.
     """
 
     def __init__(self, folder: SharedPath, readings: DataFrame, meters: DataFrame, missing_is_on: bool = True) -> None:
@@ -134,11 +133,13 @@ class LiveScores(StreamJob):
             "building_id bigint, meter_no bigint, samples bigint, tp bigint, tn bigint, fp bigint, fn bigint, "
             "estimate_sum double, true_sum double, absolute_error double, squared_error double"
         )
-        self.scores = UpsertTable(folder / "scores", schema, keys=CHANNEL, snapshot_every=SNAPSHOT_EVERY)
+        self.scores = UpsertTable(folder / "scores", schema, keys=CHANNEL)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Add the micro-batch's counts and sums to the stored ones."""
-        nearby = self.readings.where(time_span(rows, margin=MINUTE))
+        minute = tick_time(ticks("ts", MINUTE), MINUTE)
+        minute_ends = rows.withColumn("ts", F.explode(F.array(minute, minute + F.lit(MINUTE - MICROSECOND))))
+        nearby = self.readings.where(touched(minute_ends, "building_id")[1])
         compared = compare_samples(rows, nearby, self.meters, self.missing_is_on)
         estimate, truth = zero_if_missing("estimate_watts"), zero_if_missing("true_watts")
         sums = compared.groupBy(*CHANNEL).agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterflow.operators.cleaning import first_arrivals
 from meterflow.operators.resample import resample
 from meterflow.provisioning.demand import DEMAND
-from meterflow.sources.batches import KeyedTable, UpsertTable
+from meterflow.sources.dated import KeyedTable, RevisedTable
 from meterflow.sources.folders import SharedPath
 from meterflow.streaming.job import StreamJob
 
@@ -19,14 +19,14 @@ class HalfHourDemand(StreamJob):
     """Adds each first reading of a home and time to its half hour, and ignores later copies.
 
     A copy may come at any time, so the times seen are kept in a table rather than in the state store. A micro-batch
-    reads only the part of it that its own readings span.
+    reads only the days of it that its own readings touch.
     """
 
     def __init__(self, folder: SharedPath) -> None:
         super().__init__(folder)
         sums = "home_id bigint, ts timestamp_ntz, readings bigint, n_values bigint, sum_kw double"
         self.counted = KeyedTable(folder / "counted", "home_id bigint, ts timestamp_ntz, use_kw double", keys=_KEYS)
-        self.demand = UpsertTable(folder / "demand", sums, keys=_KEYS)
+        self.demand = RevisedTable(folder / "demand", sums, keys=_KEYS)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Record the new readings, then add them to their half hours."""

@@ -6,53 +6,69 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterflow.operators.cleaning import drop_incomplete, first_arrivals
-from meterflow.operators.series import Batches, scan_series
+from meterflow.functions.numeric import floor_div, never_null
+from meterflow.operators.cleaning import drop_incomplete
+from meterflow.operators.series import BLOCK, Batches, scan_series
 from meterflow.provisioning.costs import DEFAULT_PRICES, Prices
 from meterflow.provisioning.descent import DEFAULT_STEP_SIZE, Descent
+from meterflow.runtime import block_rows
 from meterflow.sources.batches import AppendTable, UpsertTable
 from meterflow.sources.folders import SharedPath
-from meterflow.streaming.job import SNAPSHOT_EVERY, StreamJob
+from meterflow.streaming.job import StreamJob
 
 _DECISION = "home_id bigint, step_no bigint, ts timestamp_ntz, demand_kw double, level_kw double, previous_kw double"
+_HOME_BLOCK = ["home_id", BLOCK]
+
+
+def _before(value: Column, keys: list[str], order: str) -> Column:
+    return value.over(Window.partitionBy(keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+
+
+def next_steps(readings: DataFrame, last_steps: DataFrame) -> DataFrame:
+    """Keep the readings that are later than all that arrived before, and number them on from each home's last step.
+
+    Both happen within blocks of ``reading_id``. Only a time and a count per block meet per home.
+    """
+
+    def from_earlier_blocks(rows: DataFrame, value: Column, seed: str, fold: Column) -> DataFrame:
+        blocks = rows.groupBy(_HOME_BLOCK).agg(value.alias(seed))
+        seeded = blocks.unionByName(last_steps.select("home_id", seed), allowMissingColumns=True)
+        return seeded.select(*_HOME_BLOCK, _before(fold, ["home_id"], BLOCK).alias("earlier")).hint("merge")
+
+    blocked = readings.withColumn(BLOCK, never_null(floor_div(F.col("reading_id"), block_rows(readings))))
+    reached = F.greatest("reached", "earlier")
+    fresh = (
+        blocked.withColumn("reached", _before(F.max("ts"), _HOME_BLOCK, "reading_id"))
+        .join(from_earlier_blocks(blocked, F.max("ts"), "ts", F.max("ts")), _HOME_BLOCK)
+        .where(reached.isNull() | (F.col("ts") > reached))
+        .drop("reached", "earlier")
+    )
+    step_no = F.zeroifnull("earlier") + F.row_number().over(Window.partitionBy(_HOME_BLOCK).orderBy("reading_id"))
+    numbered = fresh.join(from_earlier_blocks(fresh, F.count("*"), "step_no", F.sum("step_no")), _HOME_BLOCK)
+    return numbered.select("home_id", step_no.alias("step_no"), "ts", "demand_kw")
 
 
 def _resume(step_size: float, prices: Prices, batches: Batches) -> Batches:
-    """Continue one home's descent. Its last stored decision, if it has one, comes before its new readings."""
-    descent, steps, latest = Descent(step_size, prices), 0, np.iinfo(np.int64).min
-    for batch in batches:
-        times = batch["ts"].cast(pa.int64()).to_numpy()
-        if batch["step_no"][0].is_valid:
-            (last,) = batch.slice(0, 1).to_pylist()
-            descent.level, descent.previous = last["level_kw"], last["previous_kw"]
+    """Continue one home's descent. Its last stored decision, if it has one, comes before its new steps."""
+    descent = Descent(step_size, prices)
+    for steps in batches:
+        if steps["level_kw"][0].is_valid:
+            (last,) = steps[:1].to_pylist()
+            descent.level, descent.previous, steps = last["level_kw"], last["previous_kw"], steps[1:]
             descent.decide([last["demand_kw"]])
-            steps, latest = last["step_no"], times[0]
-        reached = np.maximum.accumulate(np.append(latest, times))
-        fresh, latest = batch.filter(times > reached[:-1]), reached[-1]
-        levels = np.array([descent.previous, *descent.decide(fresh["demand_kw"].to_numpy().tolist())])
-        yield pa.record_batch(
-            {
-                "home_id": fresh["home_id"],
-                "step_no": steps + 1 + np.arange(len(fresh)),
-                "ts": fresh["ts"],
-                "demand_kw": fresh["demand_kw"],
-                "level_kw": levels[1:],
-                "previous_kw": levels[:-1],
-            }
-        )
-        steps += len(fresh)
+        levels = np.array([descent.previous, *descent.decide(steps["demand_kw"].to_numpy().tolist())])
+        yield pa.record_batch([*steps.columns[:-2], levels[1:], levels[:-1]], steps.column_names)
 
 
 class OnlineDescent(StreamJob):
     """Makes one decision per reading that has a load and is later than its home's previous step.
 
-    Decisions are appended and never revised. The state is each home's last decision. Spark's stateful operators
-    hand over a key's rows unsorted, which would mean holding a busy home's whole micro-batch in memory; here the
-    state joins the readings in a sort that can spill.
+    Decisions are appended and never revised. The state is each home's last decision. Only the recurrence itself sees a
+    home's new steps in one task, as a sorted scan with constant memory.
     """
 
     def __init__(
@@ -61,16 +77,14 @@ class OnlineDescent(StreamJob):
         super().__init__(folder)
         self._resume = partial(_resume, step_size, prices)
         self.decisions = AppendTable(folder / "decisions", _DECISION)
-        self.latest = UpsertTable(folder / "latest", _DECISION, keys=("home_id",), snapshot_every=SNAPSHOT_EVERY)
+        self.latest = UpsertTable(folder / "latest", _DECISION, keys=("home_id",))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Append the new decisions, then note each home's last."""
         readings = drop_incomplete(rows.select("home_id", "reading_id", "ts", F.col("use_kw").alias("demand_kw")))
-        firsts = first_arrivals(readings, ["home_id", "ts"], ["reading_id"]).drop("copies")
-        resumed = self.latest.read().join(readings.select("home_id").distinct(), "home_id", "left_semi")
-        seeded = resumed.unionByName(firsts, allowMissingColumns=True)
-        order = [F.asc_nulls_first("reading_id")]
-        decided = scan_series(seeded, ["home_id"], order, self._resume, StructType.fromDDL(_DECISION))
+        last_steps = self.latest.read(batch)
+        seeded = last_steps.unionByName(next_steps(readings, last_steps), allowMissingColumns=True)
+        decided = scan_series(seeded, ["home_id"], ["step_no"], self._resume, StructType.fromDDL(_DECISION))
         self.decisions.commit(batch, lambda: decided)
         newest = (F.max_by(name, "step_no").alias(name) for name in self.latest.columns if name != "home_id")
         self.latest.commit(batch, lambda: self.decisions.changes(batch).groupBy("home_id").agg(*newest))

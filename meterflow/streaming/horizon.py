@@ -4,60 +4,57 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from meterflow.functions.clock import DAY, HALF_HOUR
 from meterflow.functions.numeric import zero_if_missing
 from meterflow.operators.cleaning import drop_incomplete
 from meterflow.provisioning.costs import DEFAULT_PRICES, Prices
 from meterflow.provisioning.demand import FORECAST
 from meterflow.provisioning.windows import WindowPlans
-from meterflow.runtime import default_setting
-from meterflow.sources.batches import AppendTable
+from meterflow.sources.batches import UpsertTable, combined
+from meterflow.sources.dated import KeyedTable
 from meterflow.sources.folders import SharedPath
 from meterflow.streaming.job import StreamJob
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_WINDOW = (*FORECAST.keys, "step_no")
+_WINDOW_FIELDS = "home_id bigint, model_name string, step_no bigint"
 
 
 class RecedingHorizon(StreamJob):
     """Commits a step's level as soon as the forecasts for its whole window are there.
 
-    Each step is sent to the windows that it belongs to, and the state is keyed by window, so a long forecast is
-    spread like any other. Copies are dropped first; a complete window thus never changes and is emitted once.
+    Each step is sent to the windows that it belongs to, so a long forecast is spread like any other. The only state is
+    the windows that still lack a step. A copy of an old step is recognised by its windows' stored decisions.
     """
 
     def __init__(self, folder: SharedPath, horizon: int = 3, prices: Prices = DEFAULT_PRICES) -> None:
         super().__init__(folder)
         self.horizon, self.prices = horizon, prices
-        schema = "home_id bigint, model_name string, step_no bigint, level_kw double"
-        self.decisions = AppendTable(folder / "decisions", schema)
-
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start with the state on disk, unless the session chooses a store: it grows with the steps seen."""
-        with default_setting(stream.sparkSession, _STATE_STORE_SETTING, _ROCKSDB):
-            return super().start(stream, interval)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The decisions of the windows that a micro-batch completes."""
-        names = [f"ahead_{offset}" for offset in range(self.horizon)]
-        value = zero_if_missing("prediction_kw")
-        windows = (
-            stream.dropDuplicates([*FORECAST.keys, "step_no"])
-            .withColumn("offset", F.explode(F.lit(list(range(self.horizon)))))
-            .groupBy(*FORECAST.keys, (F.col("step_no") - F.col("offset")).alias("step_no"))
-            .agg(*(F.max(F.when(F.col("offset") == offset, value)).alias(name) for offset, name in enumerate(names)))
-        )
-        plans = WindowPlans(names)
-        (level,) = plans.plan(self.horizon, self.prices, steps=1)
-        return plans.attach(drop_incomplete(windows, names)).select(*FORECAST.keys, "step_no", level.alias("level_kw"))
+        self._slots = [f"ahead_{offset}" for offset in range(horizon)]
+        fields = ", ".join([_WINDOW_FIELDS, *(f"{slot} double" for slot in self._slots)])
+        lacks_a_step = " OR ".join(f"{slot} IS NULL" for slot in self._slots)
+        self.open_windows = UpsertTable(folder / "windows", fields, keys=_WINDOW, live=lacks_a_step)
+        day = f"step_no div {DAY // HALF_HOUR}"
+        self.decisions = KeyedTable(folder / "decisions", f"{_WINDOW_FIELDS}, level_kw double", keys=_WINDOW, day=day)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Append the decisions. A repeated micro-batch is still run, since that is what commits its state."""
-        if batch in self.decisions.batches():
-            rows.write.format("noop").mode("append").save()
-        self.decisions.commit(batch, lambda: rows)
+        """Fill the new steps into the undecided windows, then decide those that are now complete."""
+        self.open_windows.commit(batch, lambda: self._filled(rows, batch))
+        plans = WindowPlans(self._slots)
+        (level,) = plans.plan(self.horizon, self.prices, steps=1)
+        complete = drop_incomplete(self.open_windows.changes(batch))
+        self.decisions.commit(batch, lambda: plans.attach(complete).withColumn("level_kw", level))
 
     def result(self) -> DataFrame:
         """The ``level_kw`` of every home, model and step with a complete window."""
         return self.decisions.read()
+
+    def _filled(self, rows: DataFrame, batch: int) -> DataFrame:
+        value, offset = zero_if_missing("prediction_kw"), F.col("offset")
+        arrived = (
+            rows.withColumn("offset", F.explode(F.lit(list(range(self.horizon)))))
+            .groupBy(*FORECAST.keys, (F.col("step_no") - offset).alias("step_no"))
+            .agg(*(F.max(F.when(offset == place, value)).alias(slot) for place, slot in enumerate(self._slots)))
+        )
+        undecided = self.decisions.unseen(arrived, batch)
+        return combined(undecided, self.open_windows.read(batch), _WINDOW, dict.fromkeys(self._slots, F.coalesce))

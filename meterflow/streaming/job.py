@@ -10,9 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from meterflow.operators.cleaning import nan_to_null
 from meterflow.sources.folders import SharedPath
 
-# Micro-batches between snapshots of a state table, which bounds how much of its history a batch reads.
-SNAPSHOT_EVERY = 32
-
 
 class StreamJob(ABC):
     """Keeps tables in ``folder`` current from a stream of any source.
@@ -26,14 +23,10 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop; or, given an ``interval`` such as ``1 minute``, keep running."""
-        writer = self.prepare(nan_to_null(stream)).writeStream.outputMode("update").foreachBatch(self.apply)
+        writer = nan_to_null(stream).writeStream.foreachBatch(self.apply)
         writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
         return writer.option("checkpointLocation", (self.folder / "checkpoint").uri).start()
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that runs in the stream itself."""
-        return stream
-
     @abstractmethod
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Bring the tables up to date with one micro-batch."""

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from meterflow.disaggregation.signals import CHANNEL
 from meterflow.operators.sections import MIN_SAMPLES, as_spans, merge_spans, sample_times
-from meterflow.sources.batches import KeyedTable, UpsertTable
+from meterflow.sources.batches import UpsertTable
+from meterflow.sources.dated import KeyedTable
 from meterflow.sources.folders import SharedPath
-from meterflow.streaming.job import SNAPSHOT_EVERY, StreamJob
+from meterflow.streaming.job import StreamJob
 
 _SAMPLE = "building_id bigint, meter_no bigint, ts timestamp_ntz"
 _SECTION = "building_id bigint, meter_no bigint, start_ts timestamp_ntz, end_ts timestamp_ntz, samples bigint"
@@ -24,11 +25,9 @@ class LiveSections(StreamJob):
 
     def __init__(self, folder: SharedPath, min_samples: int = MIN_SAMPLES) -> None:
         super().__init__(folder)
-        self.min_samples = max(min_samples, 1)
+        self.min_samples = min_samples
         self.samples = KeyedTable(folder / "samples", _SAMPLE, keys=(*CHANNEL, "ts"))
-        self.sections = UpsertTable(
-            folder / "sections", _SECTION, keys=(*CHANNEL, "start_ts"), snapshot_every=SNAPSHOT_EVERY
-        )
+        self.sections = UpsertTable(folder / "sections", _SECTION, keys=(*CHANNEL, "start_ts"), live="samples > 0")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Record the new samples, then rewrite the sections that they change."""
@@ -40,8 +39,7 @@ class LiveSections(StreamJob):
         return self.sections.read().where(F.col("samples") >= self.min_samples)
 
     def _changed_sections(self, samples: DataFrame) -> DataFrame:
-        before = self.sections.read().where(F.col("samples") > 0)
-        touched = before.join(samples.select(*CHANNEL).distinct(), list(CHANNEL), "left_semi")
+        touched = self.sections.read().join(samples.select(*CHANNEL).distinct(), list(CHANNEL), "left_semi")
         merged = merge_spans(touched.unionByName(as_spans(samples, CHANNEL)), CHANNEL)
         earlier = touched.select(*self.sections.keys, F.col("samples").alias("earlier"))
         both = merged.join(earlier, list(self.sections.keys), "full")

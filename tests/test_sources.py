@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+import re
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from meterflow.plans import appliances, features, ingestion, ingestion_sql, power, profiling
+from meterflow.runtime import materialize
 from meterflow.sources import csv_formats
 from meterflow.sources.batches import AppendTable, UpsertTable
+from meterflow.sources.dated import RevisedTable
 from meterflow.sources.folders import SharedPath
 from meterflow.sources.hourly_table import HourlyLoadTable
 from meterflow.sources.lines import WHOLE_FILE_SETTING, TextFolder
@@ -17,7 +20,7 @@ from meterflow.sources.outputs import JobRun
 from meterflow.sources.power_store import PowerStore
 from meterflow.sources.tables import check_schemas, read_table
 from tests import odd_fleet
-from tests.helpers import assert_same_rows, run_sql, settings, write_tables
+from tests.helpers import assert_same_rows, run_sql, sample_dir, settings, write_tables
 
 
 def test_plain_csv_readers(spark, tmp_path):
@@ -37,6 +40,9 @@ def test_large_files_read_in_parts_give_the_same_lines(spark, tmp_path):
     lines = ["\N{BYTE ORDER MARK}a,é", *(f"{n},x\ry" if n % 9 else "" for n in range(400)), "last"]
     (tmp_path / "crlf.csv").write_bytes("\r\n".join(lines).encode())
     (tmp_path / "lf.csv").write_bytes("\n".join(lines).encode())
+    for number, ending in enumerate(["\r", "\n", "\r\n", "\n\r", "\r\r\n\n"]):
+        (tmp_path / f"marked-{number}.csv").write_bytes(("\n".join(lines) + ending).encode())
+        (tmp_path / f"unmarked-{number}.csv").write_bytes(("\n".join(lines[2:]) + ending).encode())
     (tmp_path / "small.csv").write_text("b\n1")
     whole = TextFolder(spark, str(tmp_path)).lines().withColumn("header", F.array_join("header", "|"))
     with settings(spark, {WHOLE_FILE_SETTING: 100, "spark.sql.files.maxPartitionBytes": 500}):
@@ -97,17 +103,64 @@ def test_a_stopped_load_resumes_and_takes_in_new_files(
         job(spark, earlier, output_dir)
     for _ in range(2):
         assert_same_rows(job(spark, odd_dir, output_dir), run_sql(odd_dir, sql))
-    assert failing_batch in AppendTable(SharedPath(spark, output_dir) / failing_table, "unused int").batches()
+    assert failing_batch < AppendTable(SharedPath(spark, output_dir) / failing_table, "unused int").next_batch()
 
 
 def test_a_week_given_twice_or_out_of_order_counts_once(spark, odd_dir, tmp_path):
     readings, table = read_table(spark, odd_dir, "meter_readings"), HourlyLoadTable(SharedPath(spark, str(tmp_path)))
     table.apply(readings.where("received_at >= '2014-11-03' AND received_at < '2014-11-10'"))
     table.apply(readings)
-    assert table.applied_weeks() == [date(2014, 11, 3), date(2014, 10, 27), date(2014, 11, 10), date(2014, 11, 17)]
+    assert list(table.applied()) == ["2014-11-03", "2014-10-27", "2014-11-10", "2014-11-17"]
     assert_same_rows(table.read(), run_sql(odd_dir, ingestion_sql.REFRESHED_HOURLY_LOAD_SQL))
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (ingestion.merge_meter_files, ingestion_sql.MERGED_READINGS_SQL),
+        (ingestion.refresh_hourly_load, ingestion_sql.REFRESHED_HOURLY_LOAD_SQL),
+    ],
+    ids=["merge", "refresh"],
+)
+def test_a_rerun_on_readings_that_grew_in_mid_week_equals_a_fresh_run(spark, tmp_path, job, sql):
+    until_wednesday = "FROM meter_readings WHERE received_at < TIMESTAMP '2014-11-12'"
+    tables = {"meter_readings": until_wednesday, "meter_files": "FROM meter_files WHERE file_id % 2 = 1"}
+    earlier = write_tables(tmp_path, **{name: run_sql(sample_dir(), rows).to_pylist() for name, rows in tables.items()})
+    job(spark, earlier, f"{tmp_path}/out")
+    assert_same_rows(job(spark, sample_dir(), f"{tmp_path}/out"), run_sql(sample_dir(), sql))
+
+
+def test_a_second_run_lists_only_the_new_drop(spark, tmp_path, monkeypatch):
+    listed, load = [], TextFolder._load
+    monkeypatch.setattr(TextFolder, "_load", lambda self, kind: listed.append(self.path) or load(self, kind))
+    for drop, file_ids in enumerate([(1, 2), (2, 3)]):
+        for file_id in file_ids:
+            folder = tmp_path / f"landing/drop={drop}/home_id=4/file_id={file_id}"
+            folder.mkdir(parents=True)
+            (folder / "export.csv").write_text(f"Date & Time,use [kW]\n2014-01-01 00:00:00,{drop}\n")
+        loaded = ingestion.ingest_meter_files(spark, "", f"{tmp_path}/out", landing_dir=f"{tmp_path}/landing")
+    assert listed == [f"{tmp_path}/landing/drop=0", f"{tmp_path}/landing/drop=1"]
+    assert sorted(loaded.select("file_id", "use_kw").collect()) == [(1, 0), (2, 0), (3, 1)]
+
+
+def test_a_very_late_row_reads_only_its_own_day_and_busy_days_are_compacted(spark, tmp_path, capsys):
+    schema = "home_id bigint, ts timestamp_ntz, total bigint"
+    table = RevisedTable(SharedPath(spark, str(tmp_path)), schema, keys=("home_id", "ts"), compact_at=2)
+
+    def rows(*days):
+        return spark.createDataFrame([(1, datetime(2014, 1, 1) + timedelta(day), 1) for day in days], schema)
+
+    for batch in range(8):
+        table.merge(batch, materialize(rows(batch, 300).coalesce(1), "rows"))
+    found = table.near(rows(1, 300), before=8)
+    days = sorted(re.search("day=([^/]+)", file)[1] for file in found.inputFiles())
+    assert days[0] == "2014-01-02" and set(days[1:]) == {"2014-10-28"} and len(days) <= 4
+    found.explain("formatted")
+    assert re.search("PushedFilters: .*home_id.*2014-01-02", capsys.readouterr().out)
+    assert sorted(row.total for row in found.collect()) == [1, 8]
+    assert [table.changes(batch).count() for batch in range(8)] == [2] * 8 and table.read().count() == 9
+
+
 def test_snapshots_carry_the_whole_table_and_change_no_result(spark, tmp_path):
     table = UpsertTable(SharedPath(spark, str(tmp_path)), "id bigint, total bigint", keys=("id",), snapshot_every=2)
     for batch, row in [(0, (1, 10)), (1, (2, 20)), (2, (1, 1)), (2, (1, 1)), (3, (2, 2))]:

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from meterflow.disaggregation import curves, signals
 from meterflow.disaggregation.pairs import measured_pairs
+from meterflow.functions.clock import MINUTE, tick_time
 from meterflow.plans import streams, streams_sql
 from meterflow.plans.power import read_channels
+from meterflow.runtime import materialize
 from meterflow.sources.batches import AppendTable
 from meterflow.sources.folders import SharedPath
 from meterflow.sources.tables import read_table, table_schema
 from meterflow.streaming.appliances import LiveEstimates, LiveScores, LiveTraining
 from meterflow.streaming.demand import HalfHourDemand
-from meterflow.streaming.descent import OnlineDescent
+from meterflow.streaming.descent import OnlineDescent, next_steps
 from meterflow.streaming.horizon import RecedingHorizon
 from meterflow.streaming.replay import replay
 from meterflow.streaming.sections import LiveSections
-from tests.helpers import assert_same_rows, run_sql, settings
+from tests.helpers import AS_IF_LARGE, as_frame, assert_same_rows, run_sql, settings
 
 
 @pytest.fixture
@@ -66,16 +70,36 @@ def test_descent(spark, odd_dir, folder, shaky_replay):
     assert_same_rows(result, streams.stream_ogd(spark, odd_dir, deliveries=1))
 
 
-def test_receding_horizon(spark, odd_dir, folder, shaky_replay):
-    result = shaky_replay(RecedingHorizon(folder), "load_forecasts")
+def test_a_busy_home_is_filtered_and_numbered_in_many_tasks(spark):
+    minute = F.col("id") - 9 * (F.col("id") % 5 == 4).cast("int")
+    readings = spark.range(4000, numPartitions=1).select(
+        F.floor(F.col("id") / 10_000).alias("home_id"),
+        F.col("id").alias("reading_id"),
+        tick_time(minute, MINUTE).alias("ts"),
+        minute.cast("double").alias("demand_kw"),
+    )
+    readings = materialize(readings, "one-file")
+    last_step = readings.where("reading_id = 100").withColumn("step_no", F.lit(70))
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        steps = as_frame(next_steps(readings, last_step).withColumn("task", F.spark_partition_id()), "step_no")
+    expected = enumerate((number for number in range(101, 4000) if number % 5 != 4), 71)
+    assert list(zip(steps.step_no, steps.demand_kw)) == list(expected)
+    assert steps.task.value_counts(normalize=True).max() < 0.35
+
+
+def test_receding_horizon(odd_dir, folder, shaky_replay):
+    job = RecedingHorizon(folder)
+    job.open_windows = replace(job.open_windows, snapshot_every=2)
+    result = shaky_replay(job, "load_forecasts")
     assert_same_rows(result, run_sql(odd_dir, streams_sql.THREE_STEP_DECISIONS_SQL))
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    state = job.open_windows.read()
+    assert not state.isEmpty() and state.join(result, list(job.open_windows.keys)).isEmpty()
 
 
 def test_sections(odd_dir, folder, shaky_replay):
     job = LiveSections(folder)
     assert_same_rows(shaky_replay(job, "power_readings"), run_sql(odd_dir, streams_sql.USABLE_SECTIONS_SQL))
-    assert job.sections.read().where("samples = 0").count() > 0
+    assert job.sections.changes(2).where("samples = 0").count() > 0
 
 
 def test_scores(spark, odd_dir, folder, shaky_replay):
