@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.disaggregation.signals import CHANNEL, CHANNEL_MINUTES, channel_minutes
+from meterflow.disaggregation.signals import CHANNEL, channel_minutes, minute_means
 from meterflow.functions import metrics
 from meterflow.functions.clock import MINUTE, period_start
 from meterflow.operators.joins import lookup
 from meterflow.operators.resample import resample_mean
+from meterflow.operators.series import Series
 
 
 def _with_truth(
-    minutes: DataFrame, channels: DataFrame, readings: DataFrame, meters: DataFrame, missing_is_on: bool
+    minutes: DataFrame,
+    channels: DataFrame,
+    readings: DataFrame,
+    meters: DataFrame,
+    missing_is_on: bool,
+    every: timedelta = MINUTE,
 ) -> DataFrame:
-    truth = channel_minutes(readings, channels.select(*CHANNEL).distinct()).withColumnRenamed("watts", "true_watts")
+    means = channel_minutes(readings, channels.select(*CHANNEL).distinct(), partial(minute_means, every=every))
+    truth = means.withColumnRenamed("watts", "true_watts")
     both = minutes.withColumnRenamed("watts", "estimate_watts").join(truth, [*CHANNEL, "ts"], "left")
     states = {
         "estimate_on": metrics.on_off_state("estimate_watts", "on_threshold", missing_is_on),
@@ -25,10 +35,12 @@ def _with_truth(
     return lookup(both, thresholds, CHANNEL, "ts", "left").withColumns(states).drop("on_threshold")
 
 
-def align_meters(estimates: DataFrame, readings: DataFrame, meters: DataFrame, missing_is_on: bool = True) -> DataFrame:
-    """Watts and on/off states of estimate and truth, for every minute from a meter's first estimate to its last."""
-    grid = resample_mean(estimates, CHANNEL_MINUTES, ["watts"], dense=True)
-    return _with_truth(grid, estimates, readings, meters, missing_is_on)
+def align_meters(
+    estimates: DataFrame, readings: DataFrame, meters: DataFrame, missing_is_on: bool = True, every: timedelta = MINUTE
+) -> DataFrame:
+    """Watts and on/off states of estimate and truth, for every period from a meter's first estimate to its last."""
+    grid = resample_mean(estimates, Series(CHANNEL, "ts", every), ["watts"], dense=True)
+    return _with_truth(grid, estimates, readings, meters, missing_is_on, every)
 
 
 def compare_samples(

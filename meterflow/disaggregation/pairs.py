@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterflow.disaggregation.signals import BUILDING, BUILDING_MINUTES, channel_minutes, logged_minutes
 from meterflow.functions.numeric import zero_if_missing
+from meterflow.operators.joins import lookup
 from meterflow.operators.resample import resample
 from meterflow.operators.series import number_rows
 
@@ -45,3 +46,9 @@ def equal_shares(pairs: DataFrame) -> tuple[DataFrame, int | None]:
     """Each building's earliest pairs, as many as the building with the fewest has, and that number."""
     (each,) = pairs.groupBy(*BUILDING).count().agg(F.min("count")).first()
     return number_rows(pairs, BUILDING_MINUTES).where(F.col("row_no") <= F.lit(each)).select(pairs.columns), each
+
+
+def equal_say(pairs: DataFrame) -> DataFrame:
+    """All pairs, each with the ``weight`` that lets every building count alike: one over its number of pairs."""
+    weights = pairs.groupBy(*BUILDING).agg((1 / F.count("*")).alias("weight"))
+    return lookup(pairs, weights, BUILDING, "ts")

@@ -10,25 +10,31 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.runtime import checkpoint
+
 _SEED = 42
+_PARTITION_ROWS = 250_000
 
 
 def _wired(estimator: Estimator, features: str, prediction: str) -> Estimator:
     columns = {estimator.featuresCol: features, estimator.labelCol: "_target", estimator.predictionCol: prediction}
-    return estimator.copy(columns)
+    return estimator.copy(columns | {estimator.weightCol: "weight"})
 
 
 def fit_pooled_stack(
     pairs: DataFrame, scale_watts: float, members: Sequence[Estimator] = (), head: Estimator | None = None
 ) -> PipelineModel:
-    """Fit the members on the scaled input, then the head on their outputs.
+    """Fit the members on the scaled input of all pairs by their ``weight``, then the head on their outputs.
 
-    By default the members are boosted trees and a forest, and the head is linear. The model takes ``input_watts``
-    and adds ``estimate_watts``, which is never negative. It can be saved, and applied to streams as well.
+    By default the members are a forest and trees that are boosted until a seventh of the pairs stops gaining, and the
+    head is linear. The model takes ``input_watts`` and adds ``estimate_watts``, which is never negative. It can be
+    saved, and applied to streams as well.
     """
     scale = scale_watts if scale_watts > 0 else 1.0
+    n_pairs = pairs.count()
+    stop = {"maxIter": 1000, "validationIndicatorCol": "_set_aside", "validationTol": 1e-4} if n_pairs > 1 else {}
     members = members or (
-        GBTRegressor(maxIter=8, stepSize=0.2, maxDepth=3, maxBins=64, seed=_SEED),
+        GBTRegressor(stepSize=0.2, maxDepth=3, maxBins=64, seed=_SEED, **stop),
         RandomForestRegressor(numTrees=10, maxDepth=5, maxBins=64, seed=_SEED),
     )
     outputs = [f"_member_{index}" for index in range(len(members))]
@@ -40,7 +46,10 @@ def fit_pooled_stack(
         _wired(head or LinearRegression(regParam=1e-6), "_members", "_head"),
         SQLTransformer(statement=f"SELECT *, greatest(_head, 0) * {scale}D AS estimate_watts FROM __THIS__"),
     ]
-    training = pairs.select("input_watts", (F.col("target_watts") / scale).alias("_target")).persist()
+    rows = pairs.select("input_watts", (F.col("target_watts") / scale).alias("_target"), "weight", "building_id", "ts")
+    # MLlib samples per partition, so the layout follows the pairs alone.
+    laid_out = rows.repartition(1 + n_pairs // _PARTITION_ROWS, "building_id", "ts").sortWithinPartitions(rows.columns)
+    training = checkpoint(laid_out.withColumn("_set_aside", F.monotonically_increasing_id() % 7 == 1)).persist()
     try:
         return Pipeline(stages=stages).fit(training)
     finally:

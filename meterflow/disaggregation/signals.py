@@ -61,14 +61,14 @@ def of_channels(rows: DataFrame, channels: DataFrame) -> DataFrame:
     return lookup(rows, channels.select(*CHANNEL), CHANNEL, "ts")
 
 
-def logged_minutes(readings: DataFrame) -> DataFrame:
-    """Mean ``watts`` per channel in the clock minutes that have a row; null if none of the rows has a value."""
-    return resample_mean(readings, CHANNEL_MINUTES, ["watts"])
+def logged_minutes(readings: DataFrame, every: timedelta = MINUTE) -> DataFrame:
+    """Mean ``watts`` per channel in the clock minutes, or other periods, that have a row; null if none has a value."""
+    return resample_mean(readings, Series(CHANNEL, "ts", every), ["watts"])
 
 
-def minute_means(readings: DataFrame) -> DataFrame:
-    """Mean ``watts`` per channel in the clock minutes that have a value."""
-    return logged_minutes(drop_incomplete(readings, ["watts"]))
+def minute_means(readings: DataFrame, every: timedelta = MINUTE) -> DataFrame:
+    """Mean ``watts`` per channel in the clock minutes, or other periods, that have a value."""
+    return logged_minutes(drop_incomplete(readings, ["watts"]), every)
 
 
 def channel_minutes(

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.disaggregation import curves, signals
 from meterflow.disaggregation.evaluation import align_meters, score_estimates
-from meterflow.disaggregation.pairs import equal_shares, largest_input, measured_pairs
+from meterflow.disaggregation.held import held_signals
+from meterflow.disaggregation.pairs import equal_say, equal_shares, largest_input, measured_pairs
 from meterflow.disaggregation.pooled import fit_pooled_stack
 from meterflow.disaggregation.signals import BUILDING, CHANNEL, DEFAULT_APPLIANCE, DEFAULT_CUT
+from meterflow.functions.clock import SECOND
 from meterflow.operators.cleaning import drop_incomplete, filter_window
-from meterflow.operators.sections import MIN_SAMPLES, good_sections, within_sections
+from meterflow.operators.sections import MAX_GAP, MIN_SAMPLES, good_sections, within_sections
 from meterflow.plans.power import POWER_TABLES, read_channels
 from meterflow.runtime import materialize, spread
 from meterflow.sources.outputs import JobRun, output_folder
@@ -22,6 +25,7 @@ from meterflow.sources.power_store import append_estimates, estimate_store, run_
 from meterflow.sources.tables import check_schemas, read_table
 
 _ESTIMATE_TABLES = ("appliance_estimates", *POWER_TABLES)
+_SHARED_MODEL_COLUMNS = ("scale_watts", "mains_watts", "actual_watts", "estimate_watts")
 
 
 def _beside_actual(estimates: DataFrame, targets: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -55,22 +59,14 @@ def _across_buildings(
     targets = signals.target_meters(meters, appliance)
     pairs = measured_pairs(signals.mains_signal(before, meters), signals.target_signal(before, targets))
     pairs = materialize(pairs, "pairs")
-    shares, pairs_each = equal_shares(pairs)
     (scale_watts,) = largest_input(pairs, []).first()
     inputs = signals.mains_signal(after, meters)
-    if pairs_each is None:
-        estimates = inputs.limit(0).withColumn("estimate_watts", F.lit(0.0))
+    if scale_watts is None:
+        estimates = inputs.limit(0).withColumns({"estimate_watts": F.lit(0.0), "pairs_each": F.lit(0).cast("bigint")})
     else:
-        estimates = fit_and_apply(shares, scale_watts, inputs)
-    return _beside_actual(estimates, signals.target_signal(after, targets), BUILDING).select(
-        "building_id",
-        "ts",
-        F.lit(pairs_each).cast("bigint").alias("pairs_each"),
-        F.lit(scale_watts).cast("double").alias("scale_watts"),
-        F.col("input_watts").alias("mains_watts"),
-        "actual_watts",
-        "estimate_watts",
-    )
+        estimates = fit_and_apply(pairs, scale_watts, inputs)
+    reported = _beside_actual(estimates, signals.target_signal(after, targets), BUILDING)
+    return reported.withColumns({"scale_watts": F.lit(scale_watts).cast("double"), "mains_watts": F.col("input_watts")})
 
 
 def disaggregate_across_buildings(
@@ -79,21 +75,58 @@ def disaggregate_across_buildings(
     """Train one appliance curve on equal shares from all buildings, and apply it also where there is no submeter."""
 
     def fit_and_apply(pairs: DataFrame, scale_watts: float, inputs: DataFrame) -> DataFrame:
-        return curves.disaggregate_with_shared(inputs, curves.fit_shared_disaggregator(pairs, scale_watts))
+        shares, pairs_each = equal_shares(pairs)
+        estimates = curves.disaggregate_with_shared(inputs, curves.fit_shared_disaggregator(shares, scale_watts))
+        return estimates.withColumn("pairs_each", F.lit(pairs_each).cast("bigint"))
 
-    return _across_buildings(spark, data_dir, appliance, cut, fit_and_apply)
+    estimated = _across_buildings(spark, data_dir, appliance, cut, fit_and_apply)
+    return estimated.select("building_id", "ts", "pairs_each", *_SHARED_MODEL_COLUMNS)
 
 
 def disaggregate_by_pooled_stack(
     spark: SparkSession, data_dir: str, *, appliance: str = DEFAULT_APPLIANCE, cut: date = DEFAULT_CUT
 ) -> DataFrame:
-    """Estimate an appliance in every building by a stack of MLlib regressors, trained on equal shares from all."""
+    """Estimate an appliance everywhere by a stack of MLlib regressors in which every building has an equal say."""
 
     def fit_and_apply(pairs: DataFrame, scale_watts: float, inputs: DataFrame) -> DataFrame:
-        ordered = spread(pairs, *BUILDING, "ts").sortWithinPartitions(*BUILDING, "ts")
-        return fit_pooled_stack(ordered, scale_watts).transform(inputs)
+        return fit_pooled_stack(equal_say(pairs), scale_watts).transform(inputs)
+
+    estimated = _across_buildings(spark, data_dir, appliance, cut, fit_and_apply)
+    return estimated.select("building_id", "ts", *_SHARED_MODEL_COLUMNS)
 
-    return _across_buildings(spark, data_dir, appliance, cut, fit_and_apply)
+
+def _train_and_estimate(
+    run: JobRun, both: DataFrame, meters: DataFrame, cut: date, every: timedelta, max_gap: timedelta
+) -> DataFrame:
+    """From input and target signals to the ``models``, ``estimates``, ``store``, ``metadata`` and ``scores``."""
+    pairs, test = drop_incomplete(filter_window(both, None, cut)), filter_window(both, cut, None)
+    models = run.table("models", lambda: curves.fit_stacked_disaggregator(pairs, CHANNEL))
+
+    def estimate_long_sections() -> DataFrame:
+        inputs = drop_incomplete(test, ["input_watts"]).drop("meter_no")
+        usable = good_sections(inputs, BUILDING, "input_watts", max_gap).where(F.col("samples") >= MIN_SAMPLES)
+        return curves.disaggregate(within_sections(inputs, usable, BUILDING), models, BUILDING).select(
+            *BUILDING, "ts", "meter_no", "input_watts", F.col("target_watts").alias("actual_watts"), "estimate_watts"
+        )
+
+    estimates = run.table("estimates", estimate_long_sections)
+
+    def store_and_score() -> DataFrame:
+        store = estimate_store(run.folder / "store")
+        append_estimates(store, estimates, estimates)
+        truth = test.select(*CHANNEL, "ts", F.col("target_watts").alias("watts"))
+        stored = store.read().where(F.col("kind") == "estimate")
+        return score_estimates(align_meters(stored, truth, meters, every=every)).withColumnRenamed("minutes", "samples")
+
+    described = estimates.withColumnRenamed("estimate_watts", "watts")
+    run.tables({"scores": store_and_score, "metadata": lambda: run_metadata(described, every, max_gap)})
+    return estimates
+
+
+def _sample_period(seconds: int) -> timedelta:
+    if seconds < 1:
+        raise ValueError("The sample period must be at least one second.")
+    return seconds * SECOND
 
 
 def disaggregation_job(
@@ -103,6 +136,7 @@ def disaggregation_job(
     *,
     appliance: str = DEFAULT_APPLIANCE,
     cut: date = DEFAULT_CUT,
+    sample_seconds: int = 60,
 ) -> DataFrame:
     """Train a stacked appliance model per building, estimate the test period, store the result and score it.
 
@@ -110,37 +144,43 @@ def disaggregation_job(
     are scanned once, into ``signals``. From that come the ``models``, the ``estimates`` beside input and truth, the
     estimate ``store`` with its ``metadata``, and the ``scores`` of what the store holds.
     """
-    run = JobRun.start(spark, "disaggregation", data_dir, POWER_TABLES, output_dir, appliance=appliance, cut=cut)
+    every, settings = _sample_period(sample_seconds), {"appliance": appliance, "cut": cut, "seconds": sample_seconds}
+    run = JobRun.start(spark, "disaggregation", data_dir, POWER_TABLES, output_dir, **settings)
     readings, meters = read_channels(spark, data_dir)
 
     def input_and_target() -> DataFrame:
-        minutes = signals.channel_minutes(readings, signals.submeters(meters))
-        inputs = signals.top_submeter_signal(minutes, cut).select(*BUILDING, "ts", F.col("watts").alias("input_watts"))
-        targets = signals.of_channels(minutes, signals.target_meters(meters, appliance))
+        means = signals.channel_minutes(readings, signals.submeters(meters), partial(signals.minute_means, every=every))
+        inputs = signals.top_submeter_signal(means, cut).select(*BUILDING, "ts", F.col("watts").alias("input_watts"))
+        targets = signals.of_channels(means, signals.target_meters(meters, appliance))
         return inputs.join(targets.withColumnRenamed("watts", "target_watts"), [*BUILDING, "ts"], "full")
 
-    both = run.table("signals", input_and_target)
-    pairs, test = drop_incomplete(filter_window(both, None, cut)), filter_window(both, cut, None)
-    models = run.table("models", lambda: curves.fit_stacked_disaggregator(pairs, CHANNEL))
+    return _train_and_estimate(run, run.table("signals", input_and_target), meters, cut, every, max(every, MAX_GAP))
 
-    def estimate_long_sections() -> DataFrame:
-        inputs = drop_incomplete(test, ["input_watts"]).drop("meter_no")
-        usable = good_sections(inputs, BUILDING, "input_watts").where(F.col("samples") >= MIN_SAMPLES)
-        return curves.disaggregate(within_sections(inputs, usable, BUILDING), models, BUILDING).select(
-            *BUILDING, "ts", "meter_no", "input_watts", F.col("target_watts").alias("actual_watts"), "estimate_watts"
-        )
 
-    estimates = run.table("estimates", estimate_long_sections)
+def disaggregate_by_second_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    appliance: str = DEFAULT_APPLIANCE,
+    cut: date = DEFAULT_CUT,
+    sample_seconds: int = 1,
+) -> DataFrame:
+    """Disaggregate more finely than the meters log, holding each channel's latest value for up to two minutes.
 
-    def store_and_score() -> DataFrame:
-        store = estimate_store(run.folder / "store")
-        append_estimates(store, estimates, estimates)
-        truth = test.select(*CHANNEL, "ts", F.col("target_watts").alias("watts"))
-        return score_estimates(align_meters(store.read().where(F.col("kind") == "estimate"), truth, meters))
+    Writes the same tables as ``disaggregation_job``. A section here has no gap at all.
+    """
+    every, settings = _sample_period(sample_seconds), {"appliance": appliance, "cut": cut, "seconds": sample_seconds}
+    run = JobRun.start(spark, "disaggregate_by_second", data_dir, POWER_TABLES, output_dir, **settings)
+    readings, meters = read_channels(spark, data_dir)
 
-    described = estimates.withColumnRenamed("estimate_watts", "watts")
-    run.tables({"scores": store_and_score, "metadata": lambda: run_metadata(described)})
-    return estimates
+    def input_and_target() -> DataFrame:
+        targets = signals.target_meters(meters, appliance)
+        channels = signals.submeters(meters).join(targets, list(BUILDING), "left_semi")
+        means = signals.channel_minutes(readings, channels, partial(signals.minute_means, every=every))
+        return held_signals(means, targets, every, cut)
+
+    return _train_and_estimate(run, run.table("signals", input_and_target), meters, cut, every, every)
 
 
 def align_estimates(spark: SparkSession, data_dir: str, *, missing_is_on: bool = True) -> DataFrame:

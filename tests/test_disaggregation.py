@@ -86,6 +86,61 @@ def test_job_estimates_stores_and_scores(spark, data_dir, tmp_path):
     assert sorted(scores.building_id) == sorted(set(result.building_id)) and (scores.rmse >= scores.mae).all()
 
 
+HELD_SECONDS_SQL = f"""
+    WITH {POWER_MINUTES_CTE},
+    means AS (
+        SELECT building_id, meter_no, date_trunc('second', ts) AS measured, avg(watts) AS watts
+        FROM power_readings NATURAL JOIN power_meters WHERE NOT is_mains AND isfinite(watts) GROUP BY ALL
+    ),
+    held AS (
+        SELECT building_id, meter_no, measured + to_seconds(age) AS ts, arg_max(watts, measured) AS watts
+        FROM means, range(121) AS ages(age) GROUP BY ALL
+    ),
+    phased AS (SELECT *, ts >= TIMESTAMP '{CUT}' AS is_test FROM held),
+    largest AS (
+        SELECT building_id, meter_no, is_test FROM phased GROUP BY building_id, meter_no, is_test
+        QUALIFY row_number() OVER (PARTITION BY building_id, is_test ORDER BY round(sum(watts), 3) DESC, meter_no) <= 5
+    ),
+    inputs AS (SELECT building_id, ts, sum(watts) AS input_watts FROM phased NATURAL JOIN largest GROUP BY ALL)
+"""
+
+
+def test_job_by_second(spark, data_dir, tmp_path):
+    inputs = as_frame(run_sql(data_dir, f"{HELD_SECONDS_SQL} FROM inputs"), *MINUTE)
+    targets = run_sql(data_dir, f"{HELD_SECONDS_SQL} FROM held NATURAL JOIN dish_washers").to_pandas()
+    section = (inputs.groupby(["building_id", inputs.ts < CUT]).ts.diff() != timedelta(seconds=1)).cumsum()
+    usable = inputs[(inputs.ts < CUT) | (section.map(section.value_counts()) >= 100)]
+    _, expected = expected_rows(usable, targets, ["building_id", "meter_no"])
+    result = appliances.disaggregate_by_second_job(spark, data_dir, str(tmp_path)).toPandas()
+    assert_estimates(result, expected, ["building_id"], "input_watts", 0.5)
+    frames, scores = (spark.read.parquet(f"{tmp_path}/{name}").toPandas() for name in ("metadata", "scores"))
+    assert set(frames.sample_period) == {1} and scores.samples.sum() >= len(result)
+
+
+def test_job_at_a_coarser_sample_period(spark, tmp_path):
+    channel = {"building_id": 1, "meter_no": 1}
+    data_dir = write_tables(
+        tmp_path,
+        power_meters=[channel | {"is_mains": False, "appliance": "dish washer"}],
+        power_readings=[channel | {"ts": CUT + timedelta(minutes=n), "watts": n % 10} for n in range(-100, 500)],
+    )
+    result = as_frame(appliances.disaggregation_job(spark, data_dir, sample_seconds=300), "ts")
+    assert list(result.ts) == [CUT + timedelta(minutes=minute) for minute in range(0, 500, 5)]
+    np.testing.assert_allclose(result.estimate_watts, [2, 7] * 50)
+
+
+def test_a_building_with_one_pair_does_not_cut_the_pooled_stack_short(spark, tmp_path):
+    meters = [{"building_id": n // 2, "meter_no": n % 2, "is_mains": n % 2 == 0, "appliance": "oven"} for n in range(4)]
+    readings = [
+        meter | {"ts": CUT + timedelta(minutes=minute), "watts": 1000.0 * (minute % 3 == 1) + 100 * meter["is_mains"]}
+        for meter in meters
+        for minute in range(-300 if meter["building_id"] else -1, 30)
+    ]
+    data_dir = write_tables(tmp_path, power_meters=meters, power_readings=readings)
+    result = appliances.disaggregate_by_pooled_stack(spark, data_dir, appliance="oven").toPandas()
+    np.testing.assert_allclose(result.estimate_watts, result.actual_watts, atol=10)
+
+
 def test_a_section_needs_a_hundred_minutes(spark, tmp_path):
     times = [*range(-50, 0), *range(10, 109), *range(111, 161), *range(162, 212)]
     channel = {"building_id": 1, "meter_no": 1}
