@@ -27,6 +27,7 @@ from meterflow.provisioning.demand import (
     step_loads,
 )
 from meterflow.provisioning.horizon import LONGEST_HORIZON, Control
+from meterflow.provisioning.selection import Contest
 from meterflow.runtime import in_parallel, materialize
 from meterflow.sources.outputs import JobRun
 from meterflow.sources.tables import read_table
@@ -60,8 +61,7 @@ def _planning_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return number_steps(demand, PLAN_STEPS), forecast_period(forecasts, homes, FORECAST_STEPS_NEEDED)
 
 
-def _tally(spark: SparkSession, data_dir: str, prices: Prices, aligned: bool) -> DataFrame:
-    contest = selection.Contest(prices=prices, aligned=aligned)
+def _tally(spark: SparkSession, data_dir: str, contest: Contest) -> DataFrame:
     costs = selection.rolling_policy_costs(_forecasts(spark, data_dir), FORECAST, "forecast_kw", contest)
     return selection.tally_windows(costs, FORECAST)
 
@@ -208,26 +208,28 @@ def backtest_rhc_on_demand(
 
 
 def rolling_policy_costs(
-    spark: SparkSession, data_dir: str, *, prices: Prices = DEFAULT_PRICES, aligned: bool = False
+    spark: SparkSession, data_dir: str, *, prices: Prices = DEFAULT_PRICES, aligned: bool = False, rhc_horizon: int = 3
 ) -> DataFrame:
     """Cost three online policies and the offline plan on every four-step window of each forecast."""
-    contest = selection.Contest(prices=prices, aligned=aligned)
+    contest = Contest(prices=prices, aligned=aligned, rhc_horizon=rhc_horizon)
     return selection.rolling_policy_costs(_forecasts(spark, data_dir), FORECAST, "forecast_kw", contest).drop("row_no")
 
 
 def policy_wins(
-    spark: SparkSession, data_dir: str, *, prices: Prices = DEFAULT_PRICES, aligned: bool = False
+    spark: SparkSession, data_dir: str, *, prices: Prices = DEFAULT_PRICES, aligned: bool = False, rhc_horizon: int = 3
 ) -> DataFrame:
     """Choose an online policy per forecast by how often its cost comes nearest to the offline cost."""
-    standings = selection.policy_standings(_tally(spark, data_dir, prices, aligned), FORECAST)
+    contest = Contest(prices=prices, aligned=aligned, rhc_horizon=rhc_horizon)
+    standings = selection.policy_standings(_tally(spark, data_dir, contest), FORECAST)
     return standings.select(*FORECAST.keys, "policy", "wins", "chosen")
 
 
 def policy_weights(
-    spark: SparkSession, data_dir: str, *, prices: Prices = DEFAULT_PRICES, aligned: bool = False
+    spark: SparkSession, data_dir: str, *, prices: Prices = DEFAULT_PRICES, aligned: bool = False, rhc_horizon: int = 3
 ) -> DataFrame:
     """Weight the online policies per forecast, rewarding the nearest to offline and penalising the farthest."""
-    standings = selection.policy_standings(_tally(spark, data_dir, prices, aligned), FORECAST)
+    contest = Contest(prices=prices, aligned=aligned, rhc_horizon=rhc_horizon)
+    standings = selection.policy_standings(_tally(spark, data_dir, contest), FORECAST)
     return standings.select(*FORECAST.keys, "policy", "nearest", "farthest", "weight")
 
 
@@ -248,15 +250,15 @@ def policy_selection_job(
     *,
     prices: Prices = DEFAULT_PRICES,
     aligned: bool = False,
+    rhc_horizon: int = 3,
 ) -> DataFrame:
     """Pick an online policy per forecast by window wins, weight the policies, and compare both ways.
 
     Writes ``standings``, with wins and weight per policy, and ``comparison``, with the summed costs.
     """
-    run = JobRun.start(
-        spark, "policy_selection", data_dir, ["load_forecasts"], output_dir, prices=prices, aligned=aligned
-    )
-    tally = run.table("tally", lambda: _tally(spark, data_dir, prices, aligned))
+    contest = Contest(prices=prices, aligned=aligned, rhc_horizon=rhc_horizon)
+    run = JobRun.start(spark, "policy_selection", data_dir, ["load_forecasts"], output_dir, contest=contest)
+    tally = run.table("tally", lambda: _tally(spark, data_dir, contest))
     reports = {
         "standings": lambda: selection.policy_standings(tally, FORECAST),
         "comparison": lambda: selection.compare_selection(tally, FORECAST),

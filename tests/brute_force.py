@@ -73,7 +73,7 @@ def first_best(costs: dict) -> tuple:
     return next(parameter for parameter, value in costs.items() if value <= least + 1e-7), least
 
 
-def window_costs(y: tuple[float, ...], aligned=False) -> list[dict[str, float]]:
+def window_costs(y: tuple[float, ...], aligned=False, rhc_horizon=3) -> list[dict[str, float]]:
     """The four costs of every four-step window, from the second step on."""
     windows = []
     for t in range(1, len(y) - 12):
@@ -81,7 +81,7 @@ def window_costs(y: tuple[float, ...], aligned=False) -> list[dict[str, float]]:
         windows.append(
             {
                 "ogd": cost(descent(own, 0.017), own) if aligned else cost(descent(y[1:5], 0.017), late, nested=True),
-                "rhc": cost(control(y[t:], 3, 1, 4), own),
+                "rhc": cost(control(y[t:], rhc_horizon, 1, 4), own),
                 "chc": cost(control(y[t:], 10, 9, 4), own),
                 "offline": cost(cheapest(own), own) if aligned else cost([0, *cheapest(own[:3])], late, nested=True),
             }

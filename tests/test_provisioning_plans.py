@@ -85,10 +85,10 @@ def tuned_policies(data_dir):
     return tuned
 
 
-def standings(y):
+def standings(y, rhc_horizon=3):
     """Per policy: wins, times nearest and farthest from the second window on, and weight."""
     nearest, farthest = [], []
-    for window in slow.window_costs(y):
+    for window in slow.window_costs(y, rhc_horizon=rhc_horizon):
         gaps = {policy: abs(window[policy] - window["offline"]) for policy in POLICIES}
         nearest.append(next(policy for policy in POLICIES if gaps[policy] <= min(gaps.values()) + 1e-9))
         farthest.append(next(policy for policy in POLICIES if gaps[policy] >= max(gaps.values()) - 1e-9))
@@ -242,6 +242,15 @@ def test_policy_selection(spark, data_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/standings"), [a | b for a, b in zip(wins_rows, weight_rows)])
 
 
+def test_policy_selection_at_another_horizon(spark, odd_dir):
+    def wins_at(horizon):
+        counted = [(key, standings(y, horizon)[1]) for key, _, y in forecasts(odd_dir) if len(y) >= 14]
+        return [key | {"policy": policy, "wins": wins[policy]} for key, wins in counted for policy in POLICIES]
+
+    assert wins_at(4) != wins_at(3)
+    assert_same_rows(provisioning.policy_wins(spark, odd_dir, rhc_horizon=4).drop("chosen"), wins_at(4))
+
+
 def test_regret(spark, data_dir, tmp_path):
     tuned = tuned_policies(data_dir)
     expected = [
