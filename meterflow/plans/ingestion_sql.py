@@ -53,13 +53,14 @@ SELECT file_id, line_no, home_id, ts, {_number("use_text")} AS use_kw, {_number(
 FROM (SELECT *, fields[{_LOAD_POSITION}] AS use_text, fields[{_GENERATION_POSITION}] AS gen_text FROM good)
 """
 
-CIRCUIT_READINGS_SQL = f"""
+METER_FILE_CELLS_SQL = f"""
 WITH {_METER_LINES_CTE}
-SELECT file_id, line_no, column_no, home_id, ts, translate(header[column_no], '[]<', '___') AS circuit,
-       {_number("fields[column_no]")} AS kw
+SELECT file_id, line_no, column_no, home_id, ts, header[column_no] AS circuit, {_number("fields[column_no]")} AS kw
 FROM (SELECT *, unnest(range(2, len(fields) + 1))::INT AS column_no FROM good)
 """
 
+CIRCUIT_READINGS_SQL = f"SELECT * REPLACE (translate(circuit, '[]<', '___') AS circuit) FROM ({METER_FILE_CELLS_SQL})"
+
 VALIDATE_METER_FILES_SQL = f"""
 WITH {_METER_LINES_CTE},
 loads AS (SELECT file_id, {_LOAD_POSITION} IS NOT NULL AS has_load FROM headers)

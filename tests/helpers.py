@@ -76,7 +76,7 @@ def as_frame(rows: Rows, *order: str) -> pd.DataFrame:
 
 
 def _is_inexact(kind: pa.DataType) -> bool:
-    return pa.types.is_floating(kind) or pa.types.is_list(kind)
+    return pa.types.is_floating(kind.value_type if pa.types.is_list(kind) else kind)
 
 
 def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
@@ -86,7 +86,8 @@ def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> N
     if not expected.num_columns:
         return
     assert actual.column_names == expected.column_names, f"{actual.column_names}, expected {expected.column_names}"
-    order = [(field.name, "ascending") for field in actual.schema if not _is_inexact(field.type)]
+    exact = (field for field in actual.schema if not _is_inexact(field.type) and not pa.types.is_list(field.type))
+    order = [(field.name, "ascending") for field in exact]
     if order:
         actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in actual.schema:

@@ -13,10 +13,20 @@ from meterflow.cli import commands
 from meterflow.functions.clock import HOUR, tick_time
 from meterflow.operators.features import lag_features
 from meterflow.operators.joins import lookup
-from meterflow.operators.resample import time_grid
+from meterflow.operators.resample import resample_mean
 from meterflow.operators.series import Series, number_rows
 from meterflow.operators.splits import shuffled_folds
-from meterflow.plans import features, forecasts, power, preparation, provisioning
+from meterflow.plans import (
+    appliances,
+    chained,
+    features,
+    forecasts,
+    ingestion,
+    power,
+    preparation,
+    provisioning,
+    streams,
+)
 from meterflow.provisioning.dynamic import provision_dynamic
 from meterflow.provisioning.horizon import Control, provision_by_control
 from meterflow.runtime import materialize, scratch_folder
@@ -53,6 +63,28 @@ def test_plans_hold_nothing_that_fails_at_scale(spark, odd_dir, plan_of, name):
     assert ("SinglePartition" in plan) == (name in ("approx_scaling_quantiles", "disaggregate_across_buildings"))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingestion.merge_meter_files,
+        chained.files_to_hourly_job,
+        forecasts.bagging_forecast,
+        provisioning.provisioning_regret_job,
+        appliances.disaggregation_job,
+        streams.stream_half_hour_demand,
+    ],
+)
+def test_no_step_of_a_job_fails_at_scale(spark, odd_dir, recorded_plans, job):
+    job(spark, odd_dir).write.format("noop").mode("append").save()
+    assert not re.search("CartesianProduct|Broadcast|BatchEvalPython", recorded_plans())
+
+
+def test_an_unbroken_grid_scans_the_readings_once(spark, odd_dir, plan_of):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        assert plan_of(preparation.hourly_load_weather(spark, odd_dir)).count("meter_readings.parquet") == 1
+
+
 @pytest.mark.parametrize(
     ("query", "filters"),
     [
@@ -77,7 +109,7 @@ def test_scans_read_only_the_columns_in_use(spark, odd_dir, plan_of):
     "operator",
     [
         lambda rows: number_rows(rows, HOURS),
-        lambda rows: time_grid(rows, HOURS),
+        lambda rows: resample_mean(rows.where("kw > 0.9999"), HOURS, ["kw"], dense=True),
         lambda rows: shuffled_folds(rows, HOURS),
         lambda rows: lag_features(rows, HOURS, {"lags": "kw"}, depth=8),
         lambda rows: lookup(rows, rows.groupBy("meter").count(), ["meter"], "ts"),
