@@ -27,6 +27,7 @@ class QualityRule:
     """Keep a document whose perplexity lies between two quantiles of its language, each moved out by ``slack``.
 
     A language is judged if it has ``min_trusted`` trusted documents and is among the ``max_languages`` with the most.
+    ``vocabulary_size`` counts the tokens of all models together.
     """
 
     low_quantile: float = 0.01
@@ -57,17 +58,21 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = Quali
     largest = sizes.where(F.col("count") >= rule.min_trusted).orderBy(F.desc("count"), "name")
     names = [row.name for row in largest.take(rule.max_languages)]
     language = F.array_position(F.lit(names).cast("array<string>"), value_key("lang")).cast("int") - 1
-    texts = docs.select(F.col("doc_id").cast("long"), language.alias("language"), whole_text().alias("text"))
-    judged, half = texts.where(F.col("language") >= 0), F.pmod(F.hash("text"), F.lit(2))
-    training = having_ids(judged, trusted).withColumn("model", 2 * F.col("language") + half)
-    models = TrigramModels.train(training, 2 * max(1, len(names)), rule.vocabulary_size)
-    scores = models.perplexities(judged.withColumn("model", 2 * F.col("language") + 1 - half))
-    scores = stage(scores.withColumn("language", F.shiftright("model", 1)), "perplexities")
+    texts = docs.select(F.col("doc_id").cast("long"), language.alias("model"), whole_text().alias("text"))
+    judged, is_even = texts.where(F.col("model") >= 0), F.hash("text") % 2 == 0
+
+    def score(half: Column) -> DataFrame:
+        training = having_ids(judged.where(~half), trusted)
+        models = TrigramModels.train(training, max(1, len(names)), rule.vocabulary_size // 2)
+        return stage(models.perplexities(judged.where(half)), "perplexities")
+
+    # One half after the other, so that only half of the requests lie on disk at a time.
+    scores = score(is_even).union(score(~is_even))
     bounds = stage(_bounds(having_ids(scores, trusted), rule), "bounds")
     keep = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity")).alias("keep")
     figures = "perplexity", "min_perplexity", "max_perplexity", "n_tokens"
-    verdicts = lookup(scores, bounds, ["language"], "doc_id").select("doc_id", keep, *figures, "text_hash")
-    unjudged = texts.where(F.col("language") < 0).select("doc_id", F.lit(True).alias("keep"), text_hash())
+    verdicts = lookup(scores, bounds, ["model"], "doc_id").select("doc_id", keep, *figures, "text_hash")
+    unjudged = texts.where(F.col("model") < 0).select("doc_id", F.lit(True).alias("keep"), text_hash())
     return verdicts.unionByName(unjudged, allowMissingColumns=True)
 
 
@@ -78,8 +83,8 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = Qu
 
 def _bounds(scores: DataFrame, rule: QualityRule) -> DataFrame:
     """Each language's bounds, from the outer edges of the bins that hold its quantiles."""
-    histogram = scores.groupBy("language", F.floor(F.log("perplexity") * _BINS).alias("bin")).count()
-    language = Window.partitionBy("language")
+    histogram = scores.groupBy("model", F.floor(F.log("perplexity") * _BINS).alias("bin")).count()
+    language = Window.partitionBy("model")
     share = F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language)
 
     def bin_at(quantile: float) -> Column:
@@ -87,4 +92,4 @@ def _bounds(scores: DataFrame, rule: QualityRule) -> DataFrame:
 
     low = F.exp(bin_at(rule.low_quantile) / _BINS - math.log(rule.slack)).alias("min_perplexity")
     high = F.exp((bin_at(rule.high_quantile) + 1) / _BINS + math.log(rule.slack)).alias("max_perplexity")
-    return histogram.withColumn("share", share).groupBy("language").agg(low, high)
+    return histogram.withColumn("share", share).groupBy("model").agg(low, high)
