@@ -16,6 +16,8 @@ from meterflow.runtime import default_setting, materialize, spread
 # Sets of up to this many ids are broadcast, which takes at most 64 MB; larger ones are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
+# Texts cross to Python in small batches, since both sides hold each several times outside the heap.
+_ARROW_BATCH_BYTES = 7 << 20
 _PACKED_ROWS_PER_BATCH = 64
 
 
@@ -49,9 +51,9 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     spark = df.sparkSession
     with (
         default_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
-        default_setting(spark, "spark.sql.parquet.compression.codec", "zstd"),
+        default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_ARROW_BATCH_BYTES)),
     ):
-        return materialize(df, purpose)
+        return materialize(df, purpose, compression="zstd")
 
 
 def having_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
