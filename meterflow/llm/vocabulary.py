@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.arrays import bounds_of, classify, flat_bytes, ranges, small_batches, span_hashes, token_spans
+from meterflow.llm.corpus import stage
 
 ID_BITS = 21
 ID_MASK = (1 << ID_BITS) - 1
@@ -59,7 +61,12 @@ class Vocabulary:
                 yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["word", "count"])
 
         counts = texts.mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-        frequent = counts.where(F.col("count") >= min_count).orderBy(F.desc("count"), "word").limit(size)
+        counts = stage(counts.where(F.col("count") >= min_count), "words")
+        # The counts of counts give the cut first, so that the final ranking does not get ``size`` words per partition.
+        levels = counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(size)
+        reached = accumulate(words for _, words in levels)
+        least = next((level for (level, _), words in zip(levels, reached) if words >= size), 0)
+        frequent = counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(size)
         return cls(models, pd.Index(frequent.toArrow()["word"].to_numpy()))
 
     def __len__(self) -> int:
