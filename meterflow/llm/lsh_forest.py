@@ -13,12 +13,12 @@ links, and one edge towards its class. A large group of near copies thus spreads
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.arrays import binaries, flat_bytes, small_batches
@@ -82,6 +82,19 @@ def near_duplicate_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFr
     so all null, empty and blank texts form one class. Repeated rows link to each other. A null id leads a class only
     if that has no other.
     """
+    return _classes(docs, forest, _all_links)
+
+
+def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
+    """One row of ``docs`` for each class of near duplicates, the one with the smallest id, with all its columns.
+
+    The classes are those of :func:`near_duplicate_classes`. Since links need not be counted here, the work on a large
+    group of near copies grows only in proportion to its size.
+    """
+    return keep_rows(docs, _classes(docs, forest, _connecting_links).where("kept"), once=True)
+
+
+def _classes(docs: DataFrame, forest: Forest, verify: Callable[[DataFrame, Forest], DataFrame]) -> DataFrame:
     texts = docs.select(row_key(), whole_text().alias("text"))
     signed = texts.mapInArrow(lambda batches: _sign(batches, forest), _SIGNED)
     # Rows are numbered as they are written, so that the numbers cannot change when a task runs again.
@@ -91,8 +104,10 @@ def near_duplicate_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFr
     items = stage(items.withColumn("item", F.col("first.number")), "items")
     depth = forest.matching_depth(dict(signed.groupBy("twin_depth").count().collect()))
     signatures = signed.select(F.col("number").alias("item"), "signature").join(items, "item", "left_semi")
-    nodes = _shared_nodes(signatures, forest, depth)
-    verified = stage(_verify(texts, items.select("item", "first.row", "copies").join(nodes, "item"), forest), "links")
+    candidates = items.select("item", "first.row", "copies").join(_shared_nodes(signatures, forest, depth), "item")
+    candidates = stage(texts.join(candidates, "row").dropDuplicates(["row"]).drop("row"), "candidates")
+    # A text goes to each of its pivots once, however many trees agree on it.
+    verified = verify(candidates.withColumn("pivot", F.explode(F.array_distinct("pivots"))), forest)
     roots = component_roots(verified.select("item", "root")).toDF("item", "root")
     counts = verified.groupBy("item").agg(*(F.sum(name).alias(name) for name in ("links", "text_links")))
     placed = items.join(counts, "item", "left").join(roots, "item", "left")
@@ -109,11 +124,6 @@ def near_duplicate_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFr
     )
 
 
-def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """One row of ``docs`` for each class of near duplicates, the one with the smallest id, with all its columns."""
-    return keep_rows(docs, near_duplicate_classes(docs, forest).where("kept"), once=True)
-
-
 def _sign(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
     """Sign every text, and note the longest prefix that it shares with its twin in any tree."""
     for batch in small_batches(batches, "text", _BATCH_BYTES):
@@ -158,24 +168,53 @@ def _shared_nodes(signatures: DataFrame, forest: Forest, depth: int) -> DataFram
     )
 
 
-def _verify(texts: DataFrame, candidates: DataFrame, forest: Forest) -> DataFrame:
-    """Send each candidate's text to its pivots, once however many trees agree, and verify there.
+def _all_links(members: DataFrame, forest: Forest) -> DataFrame:
+    """Verify every candidate pair: each two blocks of a pivot meet in one tile."""
+    blocks = _in_blocks(members.withColumn("settled", F.lit(False)), forest)
+    return _verify(blocks, F.lit(0), F.col("blocks") - 1, forest)
+
 
-    A pivot's members are dealt into blocks, and every two blocks meet in one tile.
+def _connecting_links(members: DataFrame, forest: Forest) -> DataFrame:
+    """Verify enough pairs to get the classes right, skipping only those that are known to be in one class.
+
+    First each block meets just itself and its two neighbours, which ties most of a group of near copies together. The
+    largest class under a pivot is then settled, and only the other members still have to meet everyone.
     """
-    candidates = stage(texts.join(candidates, "row").dropDuplicates(["row"]).drop("row"), "candidates")
-    members = candidates.withColumn("pivot", F.explode(F.array_distinct("pivots")))
-    blocks = F.ceil(F.greatest(F.count("*") / forest.tile_side, F.sum(F.octet_length("text")) / _TILE_SIDE_BYTES))
-    large = members.groupBy("pivot").agg(blocks.cast("int").alias("blocks")).where(F.col("blocks") > 1)
-    tiles = (
-        members.join(stage(large, "large-pivots"), "pivot", "left")
-        .fillna(1, ["blocks"])
-        .withColumn("block", F.pmod(F.hash("item"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
-    )
-    return reduce_packed(tiles, ["pivot", "low", "high"], lambda key, rows: _verify_tile(key, rows, forest), _VERIFIED)
+    blocks, block = _in_blocks(members.withColumn("settled", F.lit(False)), forest), F.col("block")
+    nearby = _verify(blocks, F.greatest(block - 1, F.lit(0)), F.least(block + 1, F.col("blocks") - 1), forest)
+    unfinished = blocks.where(F.col("blocks") > 2).select(members.columns)
+    if unfinished.isEmpty():
+        return nearby
+    roots = component_roots(nearby.select("item", "root")).toDF("item", "root")
+    unfinished = unfinished.join(roots, "item", "left").withColumn("root", F.coalesce("root", "item"))
+    sizes = unfinished.groupBy("pivot", "root").count()
+    largest = sizes.groupBy("pivot").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    unfinished = unfinished.join(largest, "pivot").withColumn("settled", F.col("root") == F.col("largest"))
+    blocks = _in_blocks(stage(unfinished, "unfinished"), forest).where(F.col("open_blocks") > 0)
+    last = F.when(F.col("settled"), F.col("open_blocks")).otherwise(F.col("blocks")) - 1
+    return nearby.union(_verify(blocks, F.lit(0), last, forest))
+
+
+def _in_blocks(members: DataFrame, forest: Forest) -> DataFrame:
+    """Deal each pivot's members into ``blocks`` of bounded size: first ``open_blocks``, then those of settled ones."""
+
+    def needed(chosen: Column) -> Column:
+        size = F.sum(F.when(chosen, F.octet_length("text"))) / _TILE_SIDE_BYTES
+        return F.ceil(F.greatest(F.count_if(chosen) / forest.tile_side, size)).cast("int")
+
+    settled, blocks, open_blocks, draw = F.col("settled"), F.col("blocks"), F.col("open_blocks"), F.hash("item")
+    counts = needed(~settled).alias("open_blocks"), (needed(~settled) + needed(settled)).alias("blocks")
+    unusual = stage(members.groupBy("pivot").agg(*counts).where((blocks > 1) | (open_blocks == 0)), "large-pivots")
+    block = F.when(settled, open_blocks + F.pmod(draw, blocks - open_blocks)).otherwise(F.pmod(draw, open_blocks))
+    return members.join(unusual, "pivot", "left").fillna(1, ["blocks", "open_blocks"]).withColumn("block", block)
+
+
+def _verify(blocks: DataFrame, first: Column, last: Column, forest: Forest) -> DataFrame:
+    """Let each member's block meet the blocks from ``first`` to ``last``, one tile for every two."""
+    tiles = blocks.withColumn("other", F.explode(F.sequence(first, last)))
+    tiles = tiles.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    links = reduce_packed(tiles, ["pivot", "low", "high"], lambda key, rows: _verify_tile(key, rows, forest), _VERIFIED)
+    return stage(links, "links")
 
 
 def _verify_tile(key: tuple, rows: Iterator[dict], forest: Forest) -> Iterator[dict]:

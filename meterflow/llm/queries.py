@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm.chat import rotate_perspectives
+from meterflow.llm.corpus import read_corpus
 from meterflow.llm.exact_dedup import find_copies
 from meterflow.llm.lsh_forest import Forest, near_duplicate_classes
 from meterflow.llm.mixing import cycling_weights, plan_mixture
@@ -17,16 +18,10 @@ from meterflow.llm.repeats import remove_repeats
 from meterflow.llm.token_store import TokenStore
 from meterflow.llm.tokens import TextEncoder, tokenizer_file
 from meterflow.sources.outputs import output_folder
-from meterflow.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
-def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read one of the corpus tables: ``documents``, ``labels``, ``pages`` or ``conversations``."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def packing_encoder(tokenizer_dir: str | None = None) -> TextEncoder:
     """The encoder for packed windows: word-level BPE, with id 1 after each document."""
     return TextEncoder(tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=1)

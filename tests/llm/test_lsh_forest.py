@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from meterflow.llm import queries
+from meterflow.llm import lsh_forest, queries
 from meterflow.llm.components import component_roots
+from meterflow.llm.corpus import read_corpus
 from meterflow.llm.lsh_forest import Forest, drop_near_duplicates, near_duplicate_classes
 from meterflow.llm.shingles import ShingleSets
 from tests.helpers import sample_dir, settings
@@ -46,7 +47,7 @@ def numbered_words(start, stop):
 
 
 def test_the_sample(spark):
-    expected = joined(queries.read_corpus(spark, sample_dir()).collect())
+    expected = joined(read_corpus(spark, sample_dir()).collect())
     assert any(row[3] for row in expected)
     assert rows_of(queries.near_duplicates(spark, sample_dir()), *RESULT) == expected
 
@@ -71,6 +72,16 @@ def test_odd_rows_chains_the_threshold_and_a_group_of_many_tiles(spark):
         found = rows_of(near_duplicate_classes(documents(spark, rows), Forest(tile_side=16)), *RESULT)
     assert found == joined(rows)
     assert {(401, 400, 1, 1, 2), (402, 402, 0, 0, 1), (311, 300, 1, 1, 12)} <= set(found)
+    kept = drop_near_duplicates(documents(spark, rows), Forest(tile_side=4))
+    assert {row.doc_id for row in kept.collect()} == {class_id for _, class_id, *_ in found}
+
+
+def test_dropping_a_tight_group_verifies_only_a_few_links_per_member(spark, monkeypatch):
+    verified, verify = [], lsh_forest._verify
+    monkeypatch.setattr(lsh_forest, "_verify", lambda *tiles: verified.append(verify(*tiles)) or verified[-1])
+    docs = documents(spark, [(n, f"{numbered_words(0, 200)} copy{n}") for n in range(400)])
+    assert rows_of(drop_near_duplicates(docs, Forest(tile_side=16)), "doc_id") == [(0,)]
+    assert sum(row.text_links for links in verified for row in links.collect()) < 400 * 4 * 16
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(odd_docs):
