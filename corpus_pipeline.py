@@ -13,12 +13,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow.llm.corpus import read_corpus
 from meterflow.llm.exact_dedup import drop_copies
 from meterflow.llm.lsh_forest import drop_near_duplicates
 from meterflow.llm.mixing import cycling_weights, plan_mixture
 from meterflow.llm.packing import pack_documents
 from meterflow.llm.quality import drop_low_quality, trusted_ids
-from meterflow.llm.queries import SOURCE_WEIGHTS, packing_encoder, read_corpus, with_checksum
+from meterflow.llm.queries import SOURCE_WEIGHTS, packing_encoder, with_checksum
 from meterflow.runtime import build_session
 from meterflow.sources.outputs import JobRun
 

@@ -6,6 +6,7 @@ from itertools import groupby
 
 from meterflow.llm import queries
 from meterflow.llm.chat import CLOSE, OPEN, rotate_perspectives
+from meterflow.llm.corpus import read_corpus
 from tests.helpers import sample_dir
 from tests.llm.corpora import in_order, with_clashing_columns
 
@@ -37,7 +38,7 @@ def examples(df):
 
 
 def test_the_sample_is_rendered_for_each_role(spark):
-    turns = sorted(queries.read_corpus(spark, sample_dir(), "conversations").collect())
+    turns = sorted(read_corpus(spark, sample_dir(), "conversations").collect())
     dialogues = [[(row.role, row.text) for row in rows] for _, rows in groupby(turns, lambda row: row.conv_id)]
     assert examples(queries.chat_perspectives(spark, sample_dir())) == rotated(dialogues)
 

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from meterflow.llm import queries
+from meterflow.llm.corpus import read_corpus
 from meterflow.llm.mixing import cycling_weights, named_weights, plan_mixture
 from tests.helpers import sample_dir
 from tests.llm.corpora import documents, in_order, odd_rows, rows_of
@@ -42,7 +43,7 @@ def assert_mixed(report, rows, budget, max_epochs):
 
 
 def test_the_sample_is_mixed_to_its_targets(spark):
-    rows = queries.read_corpus(spark, sample_dir()).drop("n_chars").collect()
+    rows = read_corpus(spark, sample_dir()).drop("n_chars").collect()
     assert_mixed(queries.source_mixture(spark, sample_dir()).collect(), rows, 1.5, 2)
 
 

@@ -12,6 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from meterflow.llm import queries
+from meterflow.llm.corpus import read_corpus
 from meterflow.llm.mixing import named_weights
 from meterflow.llm.packing import CREDIT_BITS, RoundRobin, assemble_windows, pack_documents
 from tests.helpers import sample_dir, settings
@@ -83,7 +84,7 @@ def test_every_window_holds_the_target_mixture_whatever_the_partitioning(spark):
 
 
 def test_the_sample_pieces_carry_their_checksums(spark):
-    ids = {row.doc_id: ids_of(row.text, WORD_BPE, 1) for row in queries.read_corpus(spark, sample_dir()).collect()}
+    ids = {row.doc_id: ids_of(row.text, WORD_BPE, 1) for row in read_corpus(spark, sample_dir()).collect()}
     pieces = queries.packed_pieces(spark, sample_dir()).collect()
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
     for piece in pieces:

@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from meterflow.llm import queries
+from meterflow.llm.corpus import read_corpus
 from tests.helpers import sample_dir
 from tests.llm.test_lsh_forest import joined
 from tests.llm.test_mixing import size_of
@@ -16,7 +17,7 @@ from tests.llm.test_packing import assert_packed
 
 def test_every_stage_acts_on_what_the_last_one_kept_and_a_rerun_resumes(spark, tmp_path, monkeypatch):
     pieces = corpus_pipeline.run(spark, sample_dir(), str(tmp_path)).collect()
-    raw, labels = (queries.read_corpus(spark, sample_dir(), name).collect() for name in ("documents", "labels"))
+    raw, labels = (read_corpus(spark, sample_dir(), name).collect() for name in ("documents", "labels"))
     good, unique, distinct, mixed = (
         spark.read.parquet(f"{tmp_path}/{name}").collect() for name, _ in corpus_pipeline.STAGES[:-1]
     )

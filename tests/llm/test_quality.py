@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow.llm import queries
+from meterflow.llm.corpus import read_corpus
 from meterflow.llm.kneser_ney import TrigramModels
 from meterflow.llm.quality import QualityRule, drop_low_quality, judge_quality, trusted_ids
 from meterflow.llm.vocabulary import ID_BITS, ID_MASK, RESERVED, START
@@ -72,7 +73,7 @@ def test_scores_equal_the_textbook_model_even_with_a_hot_context(spark):
 
 
 def test_held_out_labels_are_told_apart(spark):
-    docs, labels = (queries.read_corpus(spark, sample_dir("sf0.01"), name) for name in ("documents", "labels"))
+    docs, labels = (read_corpus(spark, sample_dir("sf0.01"), name) for name in ("documents", "labels"))
     is_held_out = F.col("doc_id") % 3 == 0
     verdicts = judge_quality(docs, trusted_ids(labels).where(~is_held_out))
     assert verdicts.count() == docs.count()

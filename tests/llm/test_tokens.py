@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
 from meterflow.llm import queries
+from meterflow.llm.corpus import read_corpus
 from meterflow.llm.planes import pack_table, unpack_table
 from meterflow.llm.token_store import ChunkFormat, TokenStore
 from meterflow.llm.tokens import TextEncoder, tokenizer_file
@@ -86,7 +87,7 @@ def test_odd_rows_round_trip_across_chunks_and_shards(spark, odd_docs, tmp_path,
 
 
 def test_the_sample_is_stored_in_id_order(spark):
-    rows = sorted(queries.read_corpus(spark, sample_dir()).collect())
+    rows = sorted(read_corpus(spark, sample_dir()).collect())
     ids = [np.array(ids_of(row.text, BYTE_BPE), "<u4") for row in rows]
     places = accumulate(map(len, ids), initial=0)
     expected = zip((row.doc_id for row in rows), places, map(len, ids), map(zlib.crc32, ids))
