@@ -81,7 +81,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, shard_bytes: int = 1
     spans = suspects.join(marks, _SEGMENT).groupBy("row").agg(F.sort_array(F.collect_set(span)).alias("spans"))
     spans = stage(spans.select("row", _merged(F.col("spans")).alias("spans")), "spans")
     return (
-        texts.join(spans, "row", "left")
+        texts.join(spans.hint("merge"), "row", "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
         .select("row.doc_id", F.length("bytes").cast("long").alias("n_bytes"), "spans", _kept().alias("kept"))
     )
@@ -125,7 +125,8 @@ def _dictionary(texts: DataFrame, suspects: DataFrame, layout: _Layout) -> DataF
         content = F.substring("bytes", wanted["start"] + 1, wanted["windows"] + layout.length - 1)
         return wanted.withField("bytes", content).dropFields("start", "windows")
 
-    holders = texts.join(requests, "row").dropDuplicates(["row"])
+    # Lists per document grow with the corpus, and are far larger in memory than their files suggest. Never broadcast.
+    holders = texts.join(requests.hint("merge"), "row").dropDuplicates(["row"])
     return stage(holders.select(F.inline(F.transform("requests", cut))), "dictionary")
 
 
