@@ -51,7 +51,7 @@ class _Layout:
     @property
     def leads(self) -> int:
         """The number of places at which a window can have its anchor, and so the most windows in a segment."""
-        return max(1, self.length * 5 // 8)
+        return max(1, self.length * 3 // 4)
 
     @property
     def gram(self) -> int:
@@ -131,8 +131,8 @@ def _dictionary(texts: DataFrame, suspects: DataFrame, layout: _Layout) -> DataF
 
 
 def _indexed_bytes() -> Column:
-    """The room that a segment takes in an index. Two copies stand for any number, as they match each other."""
-    return (F.length("bytes") + 1) * F.least("copies", F.lit(2))
+    """The room that a segment takes in an index, with its terminator."""
+    return F.length("bytes") + 1
 
 
 def _mark(segments: DataFrame, layout: _Layout, width: int) -> DataFrame:
@@ -181,11 +181,10 @@ def _split(segments: DataFrame, layout: _Layout, width: int) -> DataFrame:
 def _mark_by_index(segments: DataFrame, layout: _Layout) -> DataFrame:
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, layout.shard_bytes):
-            entered = np.concatenate([np.arange(len(shard)), np.flatnonzero(shard["copies"].to_numpy() > 1)])
-            data, bounds = flat_bytes(shard["bytes"].take(entered))
-            longest = RunIndex.build(data, bounds).matching_statistics()
-            repeated = np.flatnonzero(longest[: bounds[len(shard)]] >= layout.length)
-            spans = np.searchsorted(repeated, bounds[: len(shard) + 1])
+            data, bounds = flat_bytes(shard["bytes"])
+            longest = RunIndex.build(data, bounds, shard["copies"].to_numpy()).matching_statistics()
+            repeated = np.flatnonzero(longest >= layout.length)
+            spans = np.searchsorted(repeated, bounds)
             marked = np.flatnonzero(np.diff(spans))
             ends = {"first": repeated[spans[marked]], "last": repeated[spans[marked + 1] - 1]}
             yield pa.record_batch(

@@ -1,11 +1,12 @@
 """A run-length index of short byte strings: the run-compressed Burrows-Wheeler transform with sampled run ends.
 
-It follows the r-index of Gagie, Navarro and Prezza (2018). Besides the text it keeps a few numbers per run, and the
-more repetitive the strings, the fewer the runs. One task builds it for its shard of a corpus.
+It follows the r-index of Gagie, Navarro and Prezza (2018). It keeps a few numbers per run, and the more
+repetitive the strings, the fewer the runs. One task builds it for its shard of a corpus.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,88 +22,112 @@ MAX_SYMBOLS = 1 << _POSITION_BITS
 class RunIndex:
     """The index of some strings, each followed by its own terminator. Rows are the suffixes in sorted order."""
 
-    text: np.ndarray
     terminators: np.ndarray
-    # Per run of equal symbols in the transform: its first and last row, and where the last-to-first step takes the
-    # first row.
+    copies: np.ndarray
+    # Per run of equal symbols in the transform: its first and last row, and how far the last-to-first step moves them.
     heads: np.ndarray
     tails: np.ndarray
-    landings: np.ndarray
-    # Per run, the samples of the neighbouring run ends: the text positions of the suffixes just above and below the
-    # rows that it lands on, or -1.
+    shifts: np.ndarray
+    # Per run, from the sampled run ends: what its first suffix shares with the last of the symbol's previous run, and
+    # its last suffix with the first of the next, both counted from the symbol on.
     above: np.ndarray
     below: np.ndarray
 
     @classmethod
-    def build(cls, data: np.ndarray, bounds: np.ndarray) -> RunIndex:
-        """Index the strings between successive ``bounds``. The suffix array is dropped but for the run ends."""
+    def build(cls, data: np.ndarray, bounds: np.ndarray, copies: np.ndarray) -> RunIndex:
+        """Index the strings between successive ``bounds``. The suffix array is used only at the run ends.
+
+        Further ``copies`` of a string would only lengthen its runs, so they are counted rather than sorted.
+        """
         symbols = np.insert(data.astype(np.uint16) + 1, bounds[1:], 0)
         if len(symbols) > MAX_SYMBOLS:
             raise ValueError(f"An index holds at most {MAX_SYMBOLS} symbols.")
         terminators = bounds[1:] + np.arange(len(bounds) - 1)
-        preceding = _sort_suffixes(symbols, terminators) - 1
+        preceding = _sort_suffixes(symbols) - 1
+        preceding[preceding < 0] = terminators[-1]
         transform = symbols[preceding]
         # No two terminators are equal, so each is a run of its own.
-        heads = run_starts(transform, np.where(transform == 0, preceding, 0))
+        heads = run_starts(transform, preceding * (transform == 0))
         tails = np.append(heads[1:], len(symbols)) - 1
         by_symbol = np.argsort(transform[heads], kind="stable")
-        landings, above, below = np.full((3, len(heads)), -1, np.int32)
-        landings[by_symbol] = bounds_of((tails - heads + 1)[by_symbol])[:-1]
-        above[by_symbol[1:]] = preceding[tails[by_symbol[:-1]]]
-        below[by_symbol[:-1]] = preceding[heads[by_symbol[1:]]]
-        text = np.insert(data, bounds[1:], 0)
-        return cls(text, terminators, heads.astype(np.int32), tails.astype(np.int32), landings, above, below)
+        shifts, above, below = np.zeros((3, len(heads)), np.int64)
+        shifts[by_symbol] = bounds_of((tails - heads + 1)[by_symbol])[:-1] - heads[by_symbol]
+        samples = preceding[tails[by_symbol[:-1]]], preceding[heads[by_symbol[1:]]]
+        room = _bytes_left(terminators)
+        shared = _common_lengths(np.insert(data, bounds[1:], 0), *samples, np.minimum(*(room[at] for at in samples)))
+        below[by_symbol[:-1]] = above[by_symbol[1:]] = shared
+        return cls(terminators, copies, heads, tails, shifts, above, below)
 
     def matching_statistics(self) -> np.ndarray:
         """For every byte of the strings, the length of the longest string from there that also starts elsewhere.
 
         All strings are streamed backwards through the transform together. The best other match of a suffix is its
         neighbour in the row above or below. Inside a run, a neighbour is preceded by the same byte and the match grows
-        by one. At a run's end, the new neighbour is a sampled position, and the match is measured against the text.
+        by one. At a run's end, the new neighbour is the sampled end of the symbol's next run. A row that stands for
+        several copies is its own neighbour.
         """
-        loads, longest = eight_bytes(self.text), np.zeros(len(self.text), np.int32)
-        ends, sizes = self.terminators, np.diff(self.terminators, prepend=-1) - 1
-        rows = np.arange(len(ends), dtype=np.int32)
-        up, down = np.zeros((2, len(ends)), np.int32)
-        for step in range(1, int(sizes.max(initial=0)) + 1):
-            # Visiting the rows in order keeps the search for their runs in cache.
-            going = np.flatnonzero(sizes >= step)
-            going = going[np.argsort(rows[going])]
-            rows, ends, sizes, up, down = rows[going], ends[going], sizes[going], up[going] + 1, down[going] + 1
-            runs = np.searchsorted(self.tails, rows)
-            for match, run_ends, samples in ((up, self.heads, self.above), (down, self.tails, self.below)):
-                jumping = np.flatnonzero(rows == run_ends[runs])
-                match[jumping] = self._common_length(loads, ends[jumping] - step, samples[runs[jumping]], step)
-            longest[ends - step] = np.maximum(up, down)
-            rows = self.landings[runs] + rows - self.heads[runs]
-        return np.delete(longest, self.terminators)
-
-    def _common_length(self, loads: np.ndarray, own: np.ndarray, other: np.ndarray, own_length: int) -> np.ndarray:
-        """How far the text agrees from two positions on, eight bytes a step and never past a string's end."""
-        other_length = self.terminators[np.searchsorted(self.terminators, other)] - other
-        limit = np.where(other < 0, 0, np.minimum(other_length, own_length))
-        common, going = np.zeros_like(limit), np.flatnonzero(limit)
-        while len(going):
-            differing = loads[own[going] + common[going]] ^ loads[other[going] + common[going]]
-            common[going] += np.bitwise_count(~differing & (differing - np.uint64(1))) >> 3
-            going = going[(differing == 0) & (common[going] < limit[going])]
-        return np.minimum(common, limit)
-
-
-def _sort_suffixes(symbols: np.ndarray, terminators: np.ndarray) -> np.ndarray:
+        room = _bytes_left(self.terminators)
+        sizes = np.diff(self.terminators, prepend=-1) - 1
+        rows = np.argsort(-sizes)
+        ends, unfinished = self.terminators[rows], len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
+        run_of = _ranker(self.heads, len(room))
+        up = down = np.zeros(len(rows), np.int64)
+        longest = np.zeros(len(room), np.int32)
+        for step, going in enumerate(unfinished.tolist(), 1):
+            rows = rows[:going]
+            runs = run_of(rows)
+            up = np.where(rows == self.heads[runs], self.above[runs], up[:going] + 1)
+            down = np.where(rows == self.tails[runs], self.below[runs], down[:going] + 1)
+            longest[ends[:going] - step] = np.maximum(up, down)
+            rows = rows + self.shifts[runs]
+        return np.delete(np.where(np.repeat(self.copies > 1, sizes + 1), room, longest), self.terminators)
+
+
+def _bytes_left(terminators: np.ndarray) -> np.ndarray:
+    """For every position, the distance to the end of its string."""
+    return np.repeat(terminators, np.diff(terminators, prepend=-1)) - np.arange(terminators[-1] + 1)
+
+
+def _ranker(heads: np.ndarray, size: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from rows to their runs, by counting in a bit vector of the run heads."""
+    is_head = np.zeros(64 * (size // 64 + 1), bool)
+    is_head[heads] = True
+    words = np.packbits(is_head, bitorder="little").view("<u8")
+    before = bounds_of(np.bitwise_count(words)) - 1
+    return lambda rows: before[rows >> 6] + np.bitwise_count(words[rows >> 6] << (~rows & 63).view(np.uint64))
+
+
+def _common_lengths(text: np.ndarray, one: np.ndarray, other: np.ndarray, limit: np.ndarray) -> np.ndarray:
+    """How far the text agrees from two positions on, up to a limit, comparing eight bytes a step."""
+    loads, common, going = eight_bytes(text), np.zeros_like(limit), np.flatnonzero(limit)
+    while len(going):
+        differing = loads[one[going] + common[going]] ^ loads[other[going] + common[going]]
+        common[going] += np.bitwise_count(~differing & (differing - np.uint64(1))) >> 3
+        going = going[(differing == 0) & (common[going] < limit[going])]
+    return np.minimum(common, limit)
+
+
+def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     """The suffix array, by prefix doubling on the suffixes that are still tied. Terminators sort first, in order."""
     size = len(symbols)
-    suffixes = np.argsort(symbols, kind="stable")
-    ranks = bounds_of(np.bincount(symbols)).astype(np.int32)[symbols]
-    ranks[terminators] = np.arange(len(terminators))
-    rows, depth = np.arange(len(terminators), size, dtype=np.int32), 1
+    # The first round sorts by four symbols. Whatever follows a terminator is blanked, so that position decides.
+    padded, prefixes, is_open = np.append(symbols, [0, 0, 0]), np.zeros(size, np.int64), np.ones(size, bool)
+    for place in range(4):
+        is_open &= padded[place : place + size] != 0
+        prefixes = prefixes << 9 | padded[place : place + size] * is_open
+    suffixes, ranks = np.arange(size), np.empty(size, np.int32)
+    rows, keys, depth = np.arange(size), prefixes << _POSITION_BITS | suffixes, 4
     while len(rows):
-        tied = suffixes[rows]
-        keys = (ranks[tied].astype(np.int64) << _POSITION_BITS | ranks[tied + depth]) << _POSITION_BITS | tied
         keys.sort()
         suffixes[rows] = tied = keys & (MAX_SYMBOLS - 1)
-        starts = run_starts(keys >> _POSITION_BITS)
-        counts = np.diff(starts, append=len(rows))
-        ranks[tied] = np.repeat(rows[starts], counts)
-        rows, depth = rows[np.repeat(counts > 1, counts)], 2 * depth
+        is_first = np.ones(len(rows) + 1, bool)
+        is_first[1:-1] = keys[1:] ^ keys[:-1] >= MAX_SYMBOLS
+        if depth == 4:
+            is_first[:-1] |= ~is_open[tied]
+        new_ranks = np.maximum.accumulate(rows * is_first[:-1])
+        ranks[tied] = new_ranks
+        still = np.flatnonzero(~(is_first[:-1] & is_first[1:]))
+        rows, tied = rows[still], tied[still]
+        keys = (new_ranks[still] << _POSITION_BITS | ranks[tied + depth]) << _POSITION_BITS | tied
+        depth *= 2
     return suffixes

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 
 from meterflow.llm import queries
 from meterflow.llm.arrays import bounds_of
+from meterflow.llm.corpus import read_corpus
 from meterflow.llm.repeats import remove_repeats
 from meterflow.llm.run_index import RunIndex
 from tests.helpers import sample_dir
@@ -21,8 +22,9 @@ from tests.helpers import settings as session_settings
 from tests.llm.corpora import documents, in_order, odd_rows, prose
 
 
-def index_of(strings):
-    return RunIndex.build(np.frombuffer(b"".join(strings), np.uint8), bounds_of([len(string) for string in strings]))
+def index_of(strings, copies=1):
+    bounds = bounds_of([len(string) for string in strings])
+    return RunIndex.build(np.frombuffer(b"".join(strings), np.uint8), bounds, np.broadcast_to(copies, len(strings)))
 
 
 def without_repeats(rows, length):
@@ -58,10 +60,15 @@ def test_copies_add_hardly_any_runs():
     assert len(index_of([text] * 50).heads) < len(index_of([text]).heads) + 50
 
 
+def test_a_counted_copy_matches_like_one_that_is_spelled_out():
+    counted = index_of([b"banana", b"bandana"], [2, 1]).matching_statistics()
+    assert counted.tolist() == index_of([b"banana", b"bandana", b"banana"]).matching_statistics()[:13].tolist()
+
+
 def test_the_sample(spark):
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in without_repeats(queries.read_corpus(spark, sample_dir()).collect(), 400)
+        for doc_id, size, spans, kept in without_repeats(read_corpus(spark, sample_dir()).collect(), 400)
     ]
     assert any(0 < row[2] < row[1] for row in expected)
     assert sorted(queries.repeated_strings(spark, sample_dir()).collect()) == sorted(expected)
