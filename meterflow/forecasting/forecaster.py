@@ -27,12 +27,13 @@ _DEPARTURES = "_departures"
 def with_model_inputs(rows: DataFrame) -> DataFrame:
     """Add to examples that carry their series' scaler the forms of features and label that pooled models take.
 
-    Most see departures from the series' own medians, and so spend no splits on telling large homes from small ones.
+    Most see departures from the series' own medians, and so spend no splits on the level of each home. Trees also get
+    the median load, because a small or vacant home responds less to the same weather and hour.
     """
     departures = F.zip_with("features", "center", lambda value, center: value - center)
     return rows.withColumn(_DEPARTURES, departures).withColumns(
         {
-            CENTERED: array_to_vector(_DEPARTURES),
+            CENTERED: array_to_vector(F.array_append(_DEPARTURES, F.col("label_center"))),
             SCALED: F.zip_with(_DEPARTURES, "scale", lambda departure, scale: departure / scale),
             PLAIN: array_to_vector(F.array_append("features", F.col("label_center"))),
             "departure": F.col("label") - F.col("label_center"),

@@ -21,7 +21,7 @@ from meterflow.forecasting.linear import Penalty
 
 # What a pooled estimator can name as its features. The first two are departures from the series' medians, as a vector
 # and as an array divided by the interquartile ranges; with them, the label's departure is learned. The third is a
-# vector of the features as they are and the series' median label; with it, the label itself is learned.
+# vector of the features as they are; with it, the label itself is learned. Both vectors end in the median label.
 CENTERED = "centered"
 SCALED = "scaled"
 PLAIN = "plain"
