@@ -9,7 +9,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from meterflow.llm import queries
 from meterflow.llm.corpus import read_corpus
 from meterflow.llm.kneser_ney import TrigramModels
 from meterflow.llm.quality import QualityRule, drop_low_quality, judge_quality, trusted_ids
