@@ -8,7 +8,8 @@
 4. Items under a common node are verified by their exact Jaccard similarity.
 
 Pairs never become rows. Nodes are verified in tiles of bounded size, and a tile returns one row per item: its number of
-links, and one edge towards its class. A large group of near copies thus spreads over many tasks.
+links, and one edge towards its class. A large group of near copies thus spreads over many tasks. Its *core*, the members
+close to a common centre, needs no tiles at all: the triangle inequality proves all links within it.
 """
 
 from __future__ import annotations
@@ -25,9 +26,13 @@ from meterflow.llm.arrays import binaries, flat_bytes, small_batches
 from meterflow.llm.components import component_roots
 from meterflow.llm.corpus import keep_rows, reduce_packed, row_key, stage, whole_text
 from meterflow.llm.shingles import ShingleSets
+from meterflow.operators.joins import lookup
 
 _SIGNED = "row struct<doc_id: long, text_hash: long>, shingle_set binary, signature binary, twin_depth int"
 _VERIFIED = "item long, root long, links long, text_links long"
+_CENTRES = "pivot long, blocks int, centre binary"
+_CORES = "item long, copies long, pivot long"
+_ROUNDING = 1e-9
 _BATCH_BYTES = 1 << 19
 _TILE_SIDE_BYTES = 2 << 20
 _DIGIT_BYTES = 2
@@ -53,6 +58,10 @@ class Forest:
         if not 0 < self.threshold <= 1 or not 1 <= self.trees <= 256 or self.expected_recall(1) < self.recall:
             raise ValueError("Need a threshold in (0, 1], and 1 to 256 trees that can reach the recall at it.")
 
+    def shingle_sets(self, texts: pa.Array) -> ShingleSets:
+        """The sets by which the texts are compared."""
+        return ShingleSets.of(texts, self.shingle_words, self.fold_case)
+
     def expected_recall(self, depth: int) -> float:
         """The chance that ideal hashes give a pair at the threshold a common prefix of this length in some tree."""
         return 1 - (1 - self.threshold**depth) ** self.trees
@@ -105,7 +114,8 @@ def _classes(docs: DataFrame, forest: Forest, verify: Callable[[DataFrame, Fores
     depth = forest.matching_depth(dict(signed.groupBy("twin_depth").count().collect()))
     signatures = signed.select(F.col("number").alias("item"), "signature").join(items, "item", "left_semi")
     candidates = items.select("item", "first.row", "copies").join(_shared_nodes(signatures, forest, depth), "item")
-    candidates = stage(texts.join(candidates, "row").dropDuplicates(["row"]).drop("row"), "candidates")
+    candidates = texts.join(candidates, "row").dropDuplicates(["row"]).drop("row")
+    candidates = stage(candidates.withColumn("bytes", F.octet_length("text")), "candidates")
     # A text goes to each of its pivots once, however many trees agree on it.
     verified = verify(candidates.withColumn("pivot", F.explode(F.array_distinct("pivots"))), forest)
     roots = component_roots(verified.select("item", "root")).toDF("item", "root")
@@ -127,7 +137,7 @@ def _classes(docs: DataFrame, forest: Forest, verify: Callable[[DataFrame, Fores
 def _sign(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
     """Sign every text, and note the longest prefix that it shares with its twin in any tree."""
     for batch in small_batches(batches, "text", _BATCH_BYTES):
-        sets = ShingleSets.of(batch["text"], forest.shingle_words, forest.fold_case)
+        sets = forest.shingle_sets(batch["text"])
         own, twin = sets.signatures(forest.trees * forest.max_depth, forest.threshold)
         agree = (own == twin).reshape(len(batch), forest.trees, forest.max_depth)
         yield pa.record_batch(
@@ -169,44 +179,88 @@ def _shared_nodes(signatures: DataFrame, forest: Forest, depth: int) -> DataFram
 
 
 def _all_links(members: DataFrame, forest: Forest) -> DataFrame:
-    """Verify every candidate pair: each two blocks of a pivot meet in one tile."""
+    """Count every link: within a core from its size, and otherwise in the tile where two blocks of a pivot meet."""
     blocks = _in_blocks(members.withColumn("settled", F.lit(False)), forest)
-    return _verify(blocks, F.lit(0), F.col("blocks") - 1, forest)
+    crowded = blocks.where(F.col("blocks") > 2)
+    if crowded.isEmpty():
+        return _verify(blocks, F.lit(0), F.col("blocks") - 1, forest)
+    cores = _cores(crowded, forest)
+    totals = cores.groupBy("circle").agg(F.min("item"), F.sum("copies"), F.count("*") - 1)
+    totals = stage(totals.toDF("circle", "root", "documents", "text_links"), "core-sizes")
+    links = (F.col("documents") - F.col("copies")).alias("links")
+    certain = lookup(cores, totals, ["circle"], "item").select("item", "root", links, "text_links")
+    return certain.union(_verify_across(members, cores.select("item", "circle"), forest))
+
+
+def _cores(crowded: DataFrame, forest: Forest) -> DataFrame:
+    """The ``item``, ``copies`` and ``circle`` of all that lie in the core of their most crowded pivot.
+
+    Jaccard distance is a metric, so sets within half the allowed distance of any one centre are all linked. The centre
+    is what most of the pivot's first block share. A poor one leaves more to the tiles, but cannot add or lose a link.
+    """
+
+    def elect(key: tuple, rows: Iterator[dict]) -> Iterator[dict]:
+        sets = forest.shingle_sets(pa.array([row["text"] for row in rows]))
+        yield {"pivot": key[0], "blocks": key[1], "centre": sets.majority().tobytes()}
+
+    def within_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text", _BATCH_BYTES):
+            centres = (np.frombuffer(centre.as_py(), np.uint64) for centre in batch["centre"])
+            distances = 1 - forest.shingle_sets(batch["text"]).similarities_to(centres)
+            yield batch.select(["item", "copies", "pivot"]).filter(2 * distances < 1 - forest.threshold - _ROUNDING)
+
+    voters = crowded.where(F.col("block") == 0).select("pivot", "blocks", "text")
+    centres = stage(reduce_packed(voters, ["pivot", "blocks"], elect, _CENTRES), "centres")
+    centres = centres.select("pivot", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "centre")
+    homes = crowded.groupBy("item").agg(F.max_by("pivot", F.struct("blocks", -F.col("pivot"))).alias("pivot"))
+    residents = crowded.join(stage(homes, "homes"), ["item", "pivot"], "left_semi").join(centres, ["pivot", "block"])
+    near = residents.select("item", "copies", "pivot", "text", "centre").mapInArrow(within_reach, _CORES)
+    return stage(near.withColumnRenamed("pivot", "circle"), "cores")
 
 
 def _connecting_links(members: DataFrame, forest: Forest) -> DataFrame:
     """Verify enough pairs to get the classes right, skipping only those that are known to be in one class.
 
-    First each block meets just itself and its two neighbours, which ties most of a group of near copies together. The
-    largest class under a pivot is then settled, and only the other members still have to meet everyone.
+    First each block meets just itself and its two neighbours, which ties most of a group of near copies together.
     """
     blocks, block = _in_blocks(members.withColumn("settled", F.lit(False)), forest), F.col("block")
     nearby = _verify(blocks, F.greatest(block - 1, F.lit(0)), F.least(block + 1, F.col("blocks") - 1), forest)
     unfinished = blocks.where(F.col("blocks") > 2).select(members.columns)
     if unfinished.isEmpty():
         return nearby
-    roots = component_roots(nearby.select("item", "root")).toDF("item", "root")
-    unfinished = unfinished.join(roots, "item", "left").withColumn("root", F.coalesce("root", "item"))
-    sizes = unfinished.groupBy("pivot", "root").count()
-    largest = sizes.groupBy("pivot").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-    unfinished = unfinished.join(largest, "pivot").withColumn("settled", F.col("root") == F.col("largest"))
-    blocks = _in_blocks(stage(unfinished, "unfinished"), forest).where(F.col("open_blocks") > 0)
+    roots = component_roots(nearby.select("item", "root"))
+    circles = roots.union(roots.select("root").distinct().select("root", "root")).toDF("item", "circle")
+    return nearby.union(_verify_across(unfinished, circles, forest))
+
+
+def _verify_across(members: DataFrame, circles: DataFrame, forest: Forest) -> DataFrame:
+    """Verify all pairs but those within a ``circle``, a set of items whose mutual links need no more work.
+
+    The largest circle under a pivot is settled: its blocks do not meet each other, only those of the other members.
+    """
+    members = members.join(circles, "item", "left")
+    sizes = members.where(F.col("circle").isNotNull()).groupBy("pivot", "circle").count()
+    largest = sizes.groupBy("pivot").agg(F.max(F.struct("count", "circle"))["circle"].alias("largest"))
+    members = lookup(members, stage(largest, "largest-circles"), ["pivot"], "item", "left")
+    settled = (F.col("circle") == F.col("largest")).eqNullSafe(True)
+    blocks = _in_blocks(members.withColumn("settled", settled), forest).where(F.col("open_blocks") > 0)
     last = F.when(F.col("settled"), F.col("open_blocks")).otherwise(F.col("blocks")) - 1
-    return nearby.union(_verify(blocks, F.lit(0), last, forest))
+    return _verify(blocks, F.lit(0), last, forest)
 
 
 def _in_blocks(members: DataFrame, forest: Forest) -> DataFrame:
     """Deal each pivot's members into ``blocks`` of bounded size: first ``open_blocks``, then those of settled ones."""
 
     def needed(chosen: Column) -> Column:
-        size = F.sum(F.when(chosen, F.octet_length("text"))) / _TILE_SIDE_BYTES
+        size = F.sum(F.when(chosen, F.col("bytes"))) / _TILE_SIDE_BYTES
         return F.ceil(F.greatest(F.count_if(chosen) / forest.tile_side, size)).cast("int")
 
     settled, blocks, open_blocks, draw = F.col("settled"), F.col("blocks"), F.col("open_blocks"), F.hash("item")
     counts = needed(~settled).alias("open_blocks"), (needed(~settled) + needed(settled)).alias("blocks")
     unusual = stage(members.groupBy("pivot").agg(*counts).where((blocks > 1) | (open_blocks == 0)), "large-pivots")
     block = F.when(settled, open_blocks + F.pmod(draw, blocks - open_blocks)).otherwise(F.pmod(draw, open_blocks))
-    return members.join(unusual, "pivot", "left").fillna(1, ["blocks", "open_blocks"]).withColumn("block", block)
+    sized = lookup(members, unusual, ["pivot"], "item", "left").fillna(1, ["blocks", "open_blocks"])
+    return sized.withColumn("block", block)
 
 
 def _verify(blocks: DataFrame, first: Column, last: Column, forest: Forest) -> DataFrame:
@@ -228,11 +282,13 @@ def _verify_tile(key: tuple, rows: Iterator[dict], forest: Forest) -> Iterator[d
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     together = pivots[left, None, :] == pivots[None, right, :]
     owned = together.any(axis=2) & (pivots[left[:, None], together.argmax(axis=2)] == pivot)
+    circles = np.array([~member["item"] if member.get("circle") is None else member["circle"] for member in members])
+    owned &= circles[left, None] != circles[None, right]
     if low == high:
         owned = np.triu(owned, 1)
     if not owned.any():
         return
-    sets = ShingleSets.of(pa.array([member["text"] for member in members]), forest.shingle_words, forest.fold_case)
+    sets = forest.shingle_sets(pa.array([member["text"] for member in members]))
     linked = np.zeros((len(members), len(members)), bool)
     linked[np.ix_(left, right)] = owned & (sets.similarities(left, right) >= forest.threshold)
     linked |= linked.T

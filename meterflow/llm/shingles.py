@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,6 +75,17 @@ class ShingleSets:
         whole = np.minimum(minima[0::2], minima[1::2])
         return whole.astype(np.uint16), np.where(is_whole[:, None], whole, minima[0::2]).astype(np.uint16)
 
+    def majority(self) -> np.ndarray:
+        """The shingles that more than half of the sets hold, in ascending order."""
+        shingles, holders = np.unique(self.hashes, return_counts=True)
+        return shingles[2 * holders > len(self.sizes)]
+
+    def similarities_to(self, partners: Iterable[np.ndarray]) -> np.ndarray:
+        """The exact Jaccard similarity of each set to one other, given as its distinct hashes."""
+        pairs = list(zip(np.split(self.hashes, self.bounds[1:-1]), partners, strict=True))
+        overlaps = np.array([len(np.intersect1d(own, other, assume_unique=True)) for own, other in pairs])
+        return overlaps / (self.sizes + [len(other) for _, other in pairs] - overlaps)
+
     def similarities(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """The exact Jaccard similarities between two lists of sets, by products of their incidence matrices."""
         _, shingles, holders = np.unique(self.hashes, return_inverse=True, return_counts=True)

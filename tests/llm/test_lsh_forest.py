@@ -84,6 +84,17 @@ def test_dropping_a_tight_group_verifies_only_a_few_links_per_member(spark, monk
     assert sum(row.text_links for links in verified for row in links.collect()) < 400 * 4 * 16
 
 
+def test_links_within_a_core_are_counted_without_being_compared(spark, monkeypatch):
+    verified, verify = [], lsh_forest._verify
+    monkeypatch.setattr(lsh_forest, "_verify", lambda *tiles: verified.append(verify(*tiles)) or verified[-1])
+    core = [(n, f"{numbered_words(0, 200)} copy{n % 300}") for n in range(340)]
+    # These are linked to the whole core, but too far from its centre to belong to it, and from each other.
+    fringe = [(1000, numbered_words(0, 170)), (1001, numbered_words(30, 200))]
+    found = near_duplicate_classes(documents(spark, core + fringe), Forest(tile_side=16))
+    assert rows_of(found, *RESULT) == joined(core + fringe)
+    assert sum(row.text_links for links in verified for row in links.collect()) == 2 * 300 * len(fringe)
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(odd_docs):
     kept = drop_near_duplicates(odd_docs).collect()
     assert in_order(row.doc_id for row in kept) == in_order([1, 4, 5, 7, 8, 8, None, -(2**62), 2**62, 11])
