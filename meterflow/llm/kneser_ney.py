@@ -33,7 +33,7 @@ from meterflow.llm.vocabulary import BLOCK_BYTES, END, ID_BITS, ID_MASK, START,
 # The kinds of packed tables, in the order in which a shard needs them.
 _PAIRS, _TRIGRAMS, _REQUESTS, _ROSTER, _SUMS = range(5)
 _TABLES = "shard long, lane long, kind int, block long, load long, table binary"
-_SCORES = "doc_id long, text_hash long, model int, n_tokens long, perplexity double"
+_SCORES = "doc_id long, text_hash long, model int, n_tokens long, repeated_share double, perplexity double"
 _PAIR_MASK = (1 << 2 * ID_BITS) - 1
 # Log probabilities are summed as whole multiples of this, so that no score depends on the order of addition.
 _LOG_UNIT = 2.0**-16
@@ -138,8 +138,8 @@ class TrigramModels:
     def perplexities(self, texts: DataFrame) -> DataFrame:
         """Score every non-null ``text`` by its ``model``.
 
-        Returns ``doc_id``, ``text_hash``, ``model``, ``n_tokens`` and the ``perplexity`` per token, in which the end of
-        the text counts as one more.
+        Returns ``doc_id``, ``text_hash``, ``model``, ``n_tokens``, the ``repeated_share`` of trigrams that came earlier
+        in the same text, and the ``perplexity`` per token, in which the end of the text counts as one more.
         """
         smoothing, shards, lanes = self.smoothing, self.shards, self.lanes
         rows = texts.select(F.col("doc_id").cast("long"), text_hash(), F.col("model").cast("int"), "text")
@@ -250,6 +250,7 @@ def _ask(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, shards: int,
             lane = (task + number) % lanes.get(shard, 1)
             yield {"shard": shard, "lane": lane, "kind": _REQUESTS, "block": block, "table": pack_table(*table)}
         roster, sink = docs.drop_columns("text").append_column("n_tokens", sizes - 2), pa.BufferOutputStream()
+        roster = roster.append_column("repeated_share", 1 - np.bincount(places) / sizes)
         with pa.ipc.new_stream(sink, roster.schema) as writer:
             writer.write_batch(roster)
         yield {"shard": -1, "lane": block, "kind": _ROSTER, "block": block, "table": sink.getvalue().to_pybytes()}

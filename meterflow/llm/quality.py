@@ -3,12 +3,12 @@
 Each language has two models, one for each half of its trusted documents. A text's hash says which half it would belong
 to, and it is scored by the other. So no text is judged by a model that saw it or a copy of it, and the trusted
 documents' own perplexities show what to expect of good unseen text. Their quantiles set each language's bounds.
-Garbled text lies far above them. A text that only repeats one ordinary word can have an ordinary perplexity, and stay.
+Garbled text lies far above them. A text that loops over a word or phrase has the perplexity of those few trigrams,
+which says nothing about it, so it is rejected whatever its score.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,19 +26,25 @@ _BINS = 1024
 class QualityRule:
     """Keep a document whose perplexity lies between two quantiles of its language, each moved out by ``slack``.
 
+    By default there is no low quantile, since the most predictable texts are near copies of trusted ones. The
+    perplexity of n tokens is a mean, and is uncertain if they are few: a short text's slack is ``exp(noise / sqrt(n))``
+    where that is more. A text is a loop, and goes, if over ``max_repeated_share`` of its trigrams repeat earlier ones.
+
     A language is judged if it has ``min_trusted`` trusted documents and is among the ``max_languages`` with the most.
     ``vocabulary_size`` counts the tokens of all models together.
     """
 
-    low_quantile: float = 0.01
+    low_quantile: float | None = None
     high_quantile: float = 0.99
     slack: float = 1.25
+    noise: float = 4.0
+    max_repeated_share: float = 0.7
     min_trusted: int = 20
     max_languages: int = 512
     vocabulary_size: int = 1 << 16
 
     def __post_init__(self) -> None:
-        if not 0 <= self.low_quantile <= self.high_quantile <= 1 or self.slack < 1:
+        if not 0 <= (self.low_quantile or 0) <= self.high_quantile <= 1 or self.slack < 1:
             raise ValueError("Need ordered quantiles between 0 and 1, and a slack of at least 1.")
 
 
@@ -50,9 +56,10 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 def judge_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRule()) -> DataFrame:
     """Train on all documents whose ``doc_id`` is in ``trusted``, and judge every document.
 
-    Returns ``doc_id``, ``keep``, ``perplexity``, the language's ``min_perplexity`` and ``max_perplexity``, ``n_tokens``
-    and ``text_hash``. An empty text is scored by how likely a text is to end at once. Where a language is not judged,
-    documents are kept with null figures. A null ``lang`` is a language of its own, and a null id is never trusted.
+    Returns ``doc_id``, ``keep``, ``perplexity``, its bounds ``min_perplexity`` and ``max_perplexity``,
+    ``repeated_share``, ``n_tokens`` and ``text_hash``. An empty text is scored by how likely a text is to end at once.
+    Where a language is not judged, documents are kept with null figures. A null ``lang`` is a language of its own, and
+    a null id is never trusted.
     """
     sizes = having_ids(docs.select("doc_id", "lang"), trusted).groupBy(value_key("lang").alias("name")).count()
     largest = sizes.where(F.col("count") >= rule.min_trusted).orderBy(F.desc("count"), "name")
@@ -68,10 +75,14 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = Quali
 
     # One half after the other, so that only half of the requests lie on disk at a time.
     scores = score(is_even).union(score(~is_even))
-    bounds = stage(_bounds(having_ids(scores, trusted), rule), "bounds")
-    keep = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity")).alias("keep")
-    figures = "perplexity", "min_perplexity", "max_perplexity", "n_tokens"
-    verdicts = lookup(scores, bounds, ["model"], "doc_id").select("doc_id", keep, *figures, "text_hash")
+    quantiles = stage(_quantiles(having_ids(scores, trusted), rule), "quantiles")
+    slack = F.greatest(F.lit(rule.slack), F.exp(rule.noise / F.sqrt(F.col("n_tokens") + 1)))
+    bounds = {"min_perplexity": F.col("low") / slack, "max_perplexity": F.col("high") * slack}
+    bounded = lookup(scores, quantiles, ["model"], "doc_id").withColumns(bounds)
+    is_usual = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
+    keep = (is_usual & (F.col("repeated_share") <= rule.max_repeated_share)).alias("keep")
+    figures = "perplexity", "min_perplexity", "max_perplexity", "repeated_share", "n_tokens"
+    verdicts = bounded.select("doc_id", keep, *figures, "text_hash")
     unjudged = texts.where(F.col("model") < 0).select("doc_id", F.lit(True).alias("keep"), text_hash())
     return verdicts.unionByName(unjudged, allowMissingColumns=True)
 
@@ -81,8 +92,8 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = Qu
     return keep_rows(docs, judge_quality(docs, trusted, rule).where("keep"))
 
 
-def _bounds(scores: DataFrame, rule: QualityRule) -> DataFrame:
-    """Each language's bounds, from the outer edges of the bins that hold its quantiles."""
+def _quantiles(scores: DataFrame, rule: QualityRule) -> DataFrame:
+    """Each language's ``low`` and ``high`` perplexity: the outer edges of the bins that hold its quantiles."""
     histogram = scores.groupBy("model", F.floor(F.log("perplexity") * _BINS).alias("bin")).count()
     language = Window.partitionBy("model")
     share = F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language)
@@ -90,6 +101,6 @@ def _bounds(scores: DataFrame, rule: QualityRule) -> DataFrame:
     def bin_at(quantile: float) -> Column:
         return F.min(F.when(F.col("share") >= quantile, F.col("bin")))
 
-    low = F.exp(bin_at(rule.low_quantile) / _BINS - math.log(rule.slack)).alias("min_perplexity")
-    high = F.exp((bin_at(rule.high_quantile) + 1) / _BINS + math.log(rule.slack)).alias("max_perplexity")
-    return histogram.withColumn("share", share).groupBy("model").agg(low, high)
+    low = F.lit(0.0) if rule.low_quantile is None else F.exp(bin_at(rule.low_quantile) / _BINS)
+    high = F.exp((bin_at(rule.high_quantile) + 1) / _BINS)
+    return histogram.withColumn("share", share).groupBy("model").agg(low.alias("low"), high.alias("high"))

@@ -78,7 +78,7 @@ def test_held_out_labels_are_told_apart(spark):
     assert verdicts.count() == docs.count()
     unseen = verdicts.join(labels, "doc_id").where(is_held_out | (F.col("quality") == 0))
     kept = dict(unseen.groupBy("quality").agg(F.avg(F.col("keep").cast("int"))).collect())
-    assert kept[1] > 0.95 and kept[0] < 0.3
+    assert kept[1] > 0.98 and kept[0] < 0.15
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -98,6 +98,27 @@ def test_odd_rows_get_a_verdict_and_languages_without_trusted_text_stay(spark):
     assert rows_of(kept, "doc_id") == in_order((row.doc_id,) for row in verdicts if row.keep)
 
 
+def test_a_loop_goes_even_with_a_usual_perplexity(spark):
+    # The looping texts are made up for the test.
+    phrase = prose(45, "phrase") + " "
+    rows = [*((n, prose(200, n)) for n in range(40)), (100, phrase * 40), (101, "ka " * 300), (102, phrase * 3)]
+    verdicts = judge_quality(documents(spark, rows), spark.range(40).toDF("doc_id"))
+    phrase_loop, word_loop, refrain = verdicts.where("doc_id >= 100").orderBy("doc_id").collect()
+    assert phrase_loop.min_perplexity < phrase_loop.perplexity < phrase_loop.max_perplexity
+    assert word_loop.repeated_share == pytest.approx(1 - 5 / 302)
+    assert (phrase_loop.keep, word_loop.keep, refrain.keep) == (False, False, True)
+
+
+def test_short_texts_get_wider_bounds_and_a_low_quantile_rejects_a_memorised_text(spark):
+    template = prose(200, "template")
+    rows = [*((n, prose(200, n)) for n in range(60)), *((n, f"{template} {n}") for n in range(60, 72)), (99, "Ka lo.")]
+    rule = QualityRule(low_quantile=0.25, slack=1.5)
+    verdicts = judge_quality(documents(spark, rows), spark.range(72).toDF("doc_id"), rule).orderBy("doc_id").collect()
+    assert [row.doc_id for row in verdicts if not row.keep] == list(range(60, 72))
+    long, short = verdicts[0], verdicts[-1]
+    assert short.max_perplexity / long.max_perplexity == pytest.approx(math.exp(rule.noise / 2) / rule.slack)
+
+
 def test_no_documents(no_docs):
     assert judge_quality(no_docs, no_docs).isEmpty()
 
