@@ -28,7 +28,7 @@ from meterflow.provisioning.demand import (
 )
 from meterflow.provisioning.horizon import LONGEST_HORIZON, Control
 from meterflow.provisioning.selection import Contest
-from meterflow.runtime import in_parallel, materialize
+from meterflow.runtime import materialize
 from meterflow.sources.outputs import JobRun
 from meterflow.sources.tables import read_table
 
@@ -91,16 +91,14 @@ def provision_pointwise(spark: SparkSession, data_dir: str) -> DataFrame:
 def provision_dynamic(spark: SparkSession, data_dir: str, *, prices: Prices = DEFAULT_PRICES) -> DataFrame:
     """Find each home's cheapest schedule in hindsight, on time and as reported one step late, with both costs."""
     demand = materialize(number_rows(_demand(spark, data_dir), DEMAND), "demand")
-    on_time, delayed = in_parallel(
-        spark,
-        lambda steps: materialize(dynamic.provision_dynamic(steps, DEMAND, "demand_kw", prices), "schedule"),
-        [demand, dynamic.without_last_step(demand)],
-    )
+    steps = materialize(dynamic.provision_dynamic(demand, DEMAND, "demand_kw", prices, delayed=True), "schedule")
+    served = {"cost": (steps, "level_kw"), "delayed_cost": (dynamic.without_last_step(steps), "shortened_kw")}
     cost, delayed_cost = (
-        schedule_cost(schedule, DEMAND, "level_kw", "demand_kw", prices).select("home_id", F.col("cost").alias(name))
-        for name, schedule in (("cost", on_time), ("delayed_cost", delayed))
+        schedule_cost(rows, DEMAND, level, "demand_kw", prices).select("home_id", F.col("cost").alias(name))
+        for name, (rows, level) in served.items()
     )
-    steps = on_time.join(dynamic.one_step_late(delayed, DEMAND, "delayed_kw"), ["home_id", "row_no"], "left")
+    late = dynamic.one_step_late(steps, DEMAND, "delayed_kw", "shortened_kw")
+    steps = steps.join(late, ["home_id", "row_no"], "left")
     return lookup(steps, cost.join(delayed_cost, "home_id", "left"), ["home_id"], "row_no").select(
         "home_id",
         F.col("row_no").alias("step_no"),

@@ -90,6 +90,15 @@ def test_the_hindsight_schedule_does_not_depend_on_its_blocks(spark, prices, blo
     assert found == [slow.cheapest(y, prices) for y in series]
 
 
+@pytest.mark.parametrize("block_rows", [1, 7, 1000])
+def test_one_hindsight_pass_also_solves_the_series_without_their_last_step(spark, block_rows):
+    series = [*random_series(40, 30), (2.0,)]
+    with helpers.settings(spark, {BLOCK_ROWS_SETTING: block_rows}):
+        rows = provision_dynamic(numbered(spark, *series), STEPS, "y", delayed=True).orderBy("id", "row_no").collect()
+    assert [row.level_kw for row in rows] == [x for y in series for x in slow.cheapest(y)]
+    assert [row.shortened_kw for row in rows] == [x for y in series for x in [*slow.cheapest(y[:-1]), None]]
+
+
 @pytest.mark.parametrize("prices", PRICES, ids=str)
 def test_window_plans_and_constant_levels_at_other_prices(spark, prices):
     series = random_series(40, 40)
