@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from itertools import groupby
 
+import pytest
+
 from meterflow.llm import queries
 from meterflow.llm.chat import CLOSE, OPEN, rotate_perspectives
 from meterflow.llm.corpus import read_corpus
@@ -88,3 +90,16 @@ def test_an_endless_dialogue_is_rendered_in_parts_that_hold_every_turn(spark):
     turns = spark.createDataFrame([(1, turn, *said) for turn, said in enumerate(dialogue)], TURNS)
     parts = [dialogue[start : start + 16] for start in range(0, 250, 16)]
     assert examples(rotate_perspectives(turns, "author", part_turns=16)) == rotated(parts)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_flood_of_tied_or_unnumbered_turns_is_cut_into_small_sections_in_order(spark):
+    numbers = [*[None] * 300, *range(7), *[7] * 300, *range(8, 16)]
+    rows = [(1, number, "a", str(place)) for place, number in enumerate(numbers)]
+    repeated = [(2, turn, "a", str(turn)) for turn in range(16)] * 3
+    result = rotate_perspectives(spark.createDataFrame(rows * 2 + repeated, TURNS), "author", part_turns=16)
+    *flood, whole = result.orderBy("conv_id", "part", "section").collect()
+    places = [int(message.content) for row in flood for message in row.messages]
+    assert sorted(places) == list(range(len(numbers))) and [numbers[place] for place in places] == numbers
+    assert max(len(row.messages) for row in flood) <= 32
+    assert (whole.conv_id, whole.section, len(whole.messages)) == (2, 0, 16)
