@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -70,6 +71,14 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def row_order(*columns: np.ndarray) -> np.ndarray:
+    """The stable order of rows by several non-negative columns, as one sort where they fit one number."""
+    spans = [int(column.max(initial=0)) + 1 for column in columns]
+    if math.prod(spans) >= 1 << 63:
+        return np.lexsort(columns[::-1])
+    return np.argsort(np.ravel_multi_index(columns, spans), kind="stable")
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix unsigned 64-bit values one to one, so that every bit depends on all."""
     values = (values ^ (values >> np.uint64(32))) * GOLDEN

@@ -8,78 +8,130 @@ With ``c`` a trigram's count, or for shorter n-grams the number of distinct toke
 
 No count is pruned, and no machine holds them all. They are sharded by a trigram's first two tokens. To score a corpus,
 each block of documents sends its trigrams to their shards, where they are joined with the counts, and gets back partial
-sums of log probabilities. Only tables with one entry per vocabulary id are broadcast. Counts and requests travel as
-sorted, packed tables of a few bytes per trigram.
+sums of log probabilities. A word's own figures lie with the vocabulary's shards and with the counts that mention it;
+only a few figures per model are broadcast. Counts and requests travel as sorted, packed tables of a few bytes per
+trigram.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.arrays import GOLDEN, run_starts, small_batches
-from meterflow.llm.corpus import map_packed, packed_rows, reduce_packed, shuffle_partitions, stage, text_hash
-from meterflow.llm.planes import pack_table, unpack_table
-from meterflow.llm.vocabulary import BLOCK_BYTES, END, ID_BITS, ID_MASK, START, Vocabulary
+from meterflow.llm.arrays import GOLDEN, bounds_of, row_order, run_starts
+from meterflow.llm.corpus import packed_rows, reduce_packed, shuffle_partitions, stage, text_hash
+from meterflow.llm.planes import pack_sorted, pack_table, unpack_sorted, unpack_table
+from meterflow.llm.vocabulary import (
+    RESERVED,
+    START,
+    TABLES,
+    Block,
+    Vocabulary,
+    dealt,
+    pack_roster,
+    pack_shards,
+    unpack_roster,
+)
 
 # The kinds of packed tables, in the order in which a shard needs them.
-_PAIRS, _TRIGRAMS, _REQUESTS, _ROSTER, _SUMS = range(5)
-_TABLES = "shard long, lane long, kind int, block long, load long, table binary"
+_WORDS, _PAIRS, _TRIGRAMS, _REQUESTS, _ROSTER, _SUMS = range(6)
 _SCORES = "doc_id long, text_hash long, model int, n_tokens long, repeated_share double, perplexity double"
-_PAIR_MASK = (1 << 2 * ID_BITS) - 1
 # Log probabilities are summed as whole multiples of this, so that no score depends on the order of addition.
 _LOG_UNIT = 2.0**-16
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_COUNT_CLASSES = 5
-_IDS_PER_SUMMARY = 4096
 _MOST_SPLIT_SHARDS = 10_000
+# Per word: the pairs that end in it, the total count and the number of those that start with it, and how many of those
+# and of the trigrams that start with it have each of the small counts.
+_SMALL_COUNTS = range(1, 5)
+_CLASSES = [f"{grams}_{count}" for grams in ("pairs", "trigrams") for count in _SMALL_COUNTS]
+_SUMMARY = ["predecessors", "total", "followers", *_CLASSES]
+_FIGURES = ["id", "model", "predecessors", "total", "followers", "pairs_1", "pairs_2"]
 
 
 @dataclass(frozen=True)
 class _Smoothing:
-    """What is known per vocabulary id. Discounts are those of the id's model, for counts of 0, 1, 2 and more."""
+    """What is known per model: its ids that can be predicted, its pairs, the count that its unigrams free, and the
+    discounts for counts of 0, 1, 2 and more. The methods take the ``_FIGURES`` of some words as rows."""
 
-    vocabulary: Vocabulary
-    unigram: np.ndarray
-    pair_totals: np.ndarray
-    backoff: np.ndarray
+    outcomes: np.ndarray
+    pairs: np.ndarray
+    freed: np.ndarray
+    word_discounts: np.ndarray
     pair_discounts: np.ndarray
     trigram_discounts: np.ndarray
 
     @classmethod
-    def of(cls, vocabulary: Vocabulary, summary: np.ndarray) -> _Smoothing:
-        """Estimate discounts and unigrams from the rows that :func:`_summarise` describes."""
-        (predecessors,), (totals,), pairs, trigrams = np.split(summary, [1, 2, 2 + _COUNT_CLASSES])
-        models = vocabulary.model_of_ids()
-
-        def of_model(values: np.ndarray) -> np.ndarray:
-            return np.bincount(models, values)[models]
-
-        def discounts(classes: Iterable[np.ndarray]) -> np.ndarray:
-            return modified_discounts(np.column_stack([of_model(values) for values in classes]))
-
-        freed = discounts(predecessors == count for count in range(1, 5))
-        freed = freed[np.arange(len(models)), np.minimum(predecessors, 3)]
-        uniform, seen = 1 / (of_model(np.ones(len(models))) - 1), of_model(predecessors)
-        unigram = np.where(seen > 0, (predecessors - freed + of_model(freed) * uniform) / np.maximum(seen, 1), uniform)
-        pair_discounts = discounts(pairs[:4])
-        backoff = (pair_discounts[:, [1, 2, 3, 3, 3]] * pairs.T).sum(axis=1) / np.maximum(totals, 1)
-        backoff[totals == 0] = 1
-        return cls(vocabulary, unigram, np.maximum(totals, 1), backoff, pair_discounts, discounts(trigrams[:4]))
-
-    def bigram(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def of(cls, words: DataFrame) -> _Smoothing:
+        """Estimate the discounts from every word's ``model`` and ``_SUMMARY``."""
+        seen = F.col("predecessors")
+        classes = [*(F.count_if(seen == count) for count in _SMALL_COUNTS), *map(F.sum, _CLASSES)]
+        totals = words.groupBy("model").agg(F.count("*"), F.sum(seen), F.count_if(seen > 2), *classes)
+        _, ids, pairs, frequent, *classes = np.array(sorted(totals.collect())).T
+        discounts = [modified_discounts(some) for some in np.split(np.column_stack(classes), 3, axis=1)]
+        freed = (discounts[0][:, 1:] * np.column_stack([*classes[:2], frequent])).sum(axis=1)
+        return cls(ids - 1, pairs, freed, *discounts)
+
+    def unigram(self, words: np.ndarray) -> np.ndarray:
+        """The probability of each word without a context. The start of a text is certain."""
+        ids, models, seen, *_ = words
+        uniform, pairs = 1 / self.outcomes[models], self.pairs[models]
+        kept = seen - self.word_discounts[models, np.minimum(seen, 3)]
+        unigram = np.where(pairs > 0, (kept + self.freed[models] * uniform) / np.maximum(pairs, 1), uniform)
+        return np.where(ids == models * RESERVED + START, 1, unigram)
+
+    def backoff(self, words: np.ndarray) -> np.ndarray:
+        """The weight of the unigrams after each word."""
+        _, models, _, totals, followers, once, twice = words
+        classes = np.column_stack([once, twice, followers - once - twice])
+        return np.where(totals > 0, (self.pair_discounts[models, 1:] * classes).sum(axis=1) / np.maximum(totals, 1), 1)
+
+
+class _Words:
+    """The words that one shard's counts mention."""
+
+    def __init__(self, words: np.ndarray, smoothing: _Smoothing) -> None:
+        self._ids, self._models, self._totals = pd.Index(words[0]), words[1], words[3]
+        self._unigram, self._backoff, self._smoothing = smoothing.unigram(words), smoothing.backoff(words), smoothing
+
+    def bigram(self, pairs: Sequence[np.ndarray], counts: np.ndarray | int) -> np.ndarray:
         """The probability of each pair's second token after its first, given the pair's continuation count."""
-        first, second = pairs >> ID_BITS, pairs & ID_MASK
-        discounted = counts - self.pair_discounts[first, np.minimum(counts, 3)]
-        return discounted / self.pair_totals[first] + self.backoff[first] * self.unigram[second]
+        first, second = map(self._ids.get_indexer, pairs)
+        discounted = counts - self._smoothing.pair_discounts[self._models[first], np.minimum(counts, 3)]
+        return discounted / self._totals[first] + self._backoff[first] * self._unigram[second]
+
+    def trigram_discounts(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The discounts of trigrams, given one id and the count of each."""
+        return self._smoothing.trigram_discounts[self._models[self._ids.get_indexer(ids)], np.minimum(counts, 3)]
+
+
+class _Grams:
+    """A value for each of some distinct n-grams. Their prefixes are numbered in turn, so ids may have any size."""
+
+    def __init__(self, grams: Sequence[np.ndarray] = (), values: np.ndarray | None = None) -> None:
+        self._levels, self._values, nodes = [], values, 0
+        for column in grams:
+            places, ids = pd.factorize(column)
+            nodes, prefixes = pd.factorize(nodes * len(ids) + places)
+            self._levels.append((pd.Index(ids), pd.Index(prefixes)))
+
+    def get(self, grams: Sequence[np.ndarray], otherwise: np.ndarray | int) -> np.ndarray | int:
+        """The values of the wanted n-grams."""
+        if not self._levels:
+            return otherwise
+        nodes = 0
+        for (ids, prefixes), column in zip(self._levels, grams, strict=True):
+            places = ids.get_indexer(column)
+            nodes = prefixes.get_indexer(np.where(places < 0, -1, nodes * len(ids) + places))
+        return np.where(nodes < 0, otherwise, self._values[nodes])
 
 
 def modified_discounts(classes: np.ndarray) -> np.ndarray:
@@ -102,38 +154,42 @@ class TrigramModels:
     over which their requests are spread.
     """
 
+    vocabulary: Vocabulary
     counts: DataFrame
     smoothing: Broadcast
     shards: int
     lanes: dict[int, int]
 
     @classmethod
-    def train(
-        cls,
-        texts: DataFrame,
-        models: int,
-        vocabulary_size: int = 1 << 16,
-        min_count: int = 3,
-        shard_bytes: int = 8 << 20,
-    ) -> TrigramModels:
+    def train(cls, texts: DataFrame, models: int, *, min_count: int = 3, shard_bytes: int = 8 << 20) -> TrigramModels:
         """Train on every non-null ``text`` with its ``model``. Each shard stands for ``shard_bytes`` of text at most.
 
-        The vocabulary holds the most frequent tokens that occur ``min_count`` times or more.
+        A model's vocabulary holds all tokens that occur ``min_count`` times or more in its texts.
         """
         texts = texts.select("model", "text")
-        context = texts.sparkSession.sparkContext
-        vocabulary = Vocabulary.fit(texts, models, vocabulary_size, min_count)
         size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         shards = max(shuffle_partitions(texts), math.ceil(size / shard_bytes))
-        shared = context.broadcast(vocabulary)
-        by_suffix = map_packed(texts, lambda batches: _count(batches, shared.value, shards), _TABLES)
-        counts = reduce_packed(by_suffix, ["shard"], lambda key, rows: _continue(key[0], rows, shards), _TABLES)
+        vocabulary = Vocabulary.fit(texts, models, min_count, shards)
+        # Answers name a token by its place in a block, which must be the same if the task runs again.
+        in_order = texts.sortWithinPartitions("model", F.xxhash64("text"))
+        by_suffix = vocabulary.map_blocks(in_order, lambda block: _count(block, shards))
+        counts = reduce_packed(by_suffix, ["shard"], lambda key, rows: _continue(key[0], rows, shards), TABLES)
         counts = stage(counts, "counts")
-        smoothing = _Smoothing.of(vocabulary, _summarise(counts, len(vocabulary)))
+        mentions = stage(_mentions(counts), "mentions")
+        summary = mentions.groupBy("id").agg(*(F.sum(name).alias(name) for name in _SUMMARY))
+        words = stage(vocabulary.words.join(summary, "id", "left").fillna(0), "word-figures")
+        mentioned = mentions.select("id", "shard").join(words, "id").select("shard", *_FIGURES)
+        mentioned = stage(pack_shards(mentioned, _WORDS), "shard-words")
         mean_load = (counts.agg(F.sum("load")).first()[0] or 1) / shards
         lanes = counts.groupBy("shard").agg(F.round(F.sum("load") / mean_load).cast("long").alias("lanes"))
         lanes = lanes.where(F.col("lanes") > 1).orderBy(F.desc("lanes")).limit(_MOST_SPLIT_SHARDS)
-        return cls(counts, context.broadcast(smoothing), shards, dict(lanes.collect()))
+        return cls(
+            Vocabulary(words.select("word", *_FIGURES), shards),
+            counts.unionByName(mentioned, allowMissingColumns=True),
+            texts.sparkSession.sparkContext.broadcast(_Smoothing.of(words)),
+            shards,
+            dict(lanes.collect()),
+        )
 
     def perplexities(self, texts: DataFrame) -> DataFrame:
         """Score every non-null ``text`` by its ``model``.
@@ -145,7 +201,7 @@ class TrigramModels:
         rows = texts.select(F.col("doc_id").cast("long"), text_hash(), F.col("model").cast("int"), "text")
         # Requests name a document by its place in a block, which must be the same if the task runs again.
         rows = rows.sortWithinPartitions("model", "doc_id", "text_hash")
-        requests = map_packed(rows, lambda batches: _ask(batches, smoothing.value.vocabulary, shards, lanes), _TABLES)
+        requests = self.vocabulary.map_blocks(rows, lambda block: _ask(block, smoothing.value, shards, lanes))
         split = F.map_from_arrays(*(F.lit(list(side)).cast("array<long>") for side in (lanes, lanes.values())))
         last_lane = F.coalesce(F.try_element_at(split, F.col("shard")), F.lit(1)) - 1
         counts = self.counts.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
@@ -153,155 +209,155 @@ class TrigramModels:
         def answer(_: tuple, tables: Iterator[dict]) -> Iterator[dict]:
             return _answer(tables, smoothing.value)
 
-        sums = reduce_packed(counts.unionByName(requests), ["shard", "lane"], answer, _TABLES, ["kind"])
+        sums = reduce_packed(counts.unionByName(requests), ["shard", "lane"], answer, TABLES, ["kind"])
         return reduce_packed(sums, ["block"], lambda _, tables: _total(tables), _SCORES, ["kind"])
 
 
-def _by_shard(pairs: np.ndarray, shards: int, *columns: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """Deal rows to the shards of their pairs, keeping their order."""
-    owners = (pairs.view(np.uint64) * GOLDEN >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-    owners = owners.astype(np.min_scalar_type(shards))
-    order = np.argsort(owners, kind="stable")
-    for rows in np.split(order, run_starts(owners[order])[1:]):
-        yield int(owners[rows[0]]), [column[rows] for column in columns]
+def _owners(first: np.ndarray, second: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each pair."""
+    mixed = (first.view(np.uint64) * GOLDEN + second.view(np.uint64)) * GOLDEN
+    return (mixed >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+
 
+def _tally(trigrams: Sequence[np.ndarray], *ascending: np.ndarray) -> list[np.ndarray]:
+    """Sort and count the distinct rows of trigrams and of further columns that are in order already."""
+    order, columns = row_order(*trigrams), (*trigrams, *ascending)
+    starts = run_starts(*(column[order] for column in columns))
+    return [*(column[order[starts]] for column in columns), np.diff(starts, append=len(order))]
 
-def _count(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, shards: int) -> Iterator[dict]:
-    """Count the trigrams of each block, and deal them by their last two tokens."""
-    for block in small_batches(batches, "text", BLOCK_BYTES):
-        trigrams, counts = np.unique(vocabulary.trigrams(block)[0], return_counts=True)
-        real = ~vocabulary.is_marker(trigrams >> ID_BITS & ID_MASK, END)
-        for shard, table in _by_shard(trigrams[real] & _PAIR_MASK, shards, trigrams[real], counts[real]):
-            yield {"shard": shard, "table": pack_table(*table)}
 
+def _count(block: Block, shards: int) -> Iterator[dict]:
+    """Count the trigrams of a block, but for those that end a text twice, and deal them by their last two tokens."""
+    lasts = np.cumsum(block.roster["n_tokens"].to_numpy() + 2) - 1
+    counts = _tally([np.delete(column, lasts) for column in block.trigrams()[0]])
+    for shard, table in dealt(_owners(*counts[1:3], shards), *counts):
+        yield {"shard": shard, "table": pack_sorted(table[:3], table[3])}
 
-def _gather(rows: Iterable[dict]) -> list[np.ndarray]:
-    """The columns of several packed tables as one table, sorted by key."""
-    columns = [np.concatenate(parts) for parts in zip(*(unpack_table(row["table"]) for row in rows))]
-    order = np.argsort(columns[0], kind="stable")
+
+def _gather(rows: Iterable[dict], keys: int) -> list[np.ndarray]:
+    """The columns of several packed tables as one table, sorted by so many keys."""
+    columns = [np.concatenate(parts) for parts in zip(*(unpack_sorted(row["table"], keys) for row in rows))]
+    order = row_order(*columns[:keys])
     return [column[order] for column in columns]
 
 
-def _add_counts(rows: Iterator[dict]) -> tuple[np.ndarray, np.ndarray]:
-    """Sum tables of keys and counts. They are folded as they come, so memory follows the distinct keys."""
+def _add_counts(rows: Iterator[dict]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Sum tables of trigrams and counts. They are folded as they come, so memory follows the distinct trigrams."""
 
-    def fold(tables: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = _gather(tables)
-        starts = run_starts(keys)
-        return keys[starts], np.add.reduceat(counts, starts)
+    def fold(tables: list[dict]) -> tuple[list[np.ndarray], np.ndarray]:
+        *trigrams, counts = _gather(tables, 3)
+        starts = run_starts(*trigrams)
+        return [column[starts] for column in trigrams], np.add.reduceat(counts, starts)
 
     waiting, size = [], 0
     for row in rows:
         waiting.append(row)
         size += len(row["table"])
         if size > max(1 << 20, len(waiting[0]["table"])):
-            waiting, size = [{"table": pack_table(*fold(waiting))}], 0
+            waiting, size = [{"table": pack_sorted(*fold(waiting))}], 0
     return fold(waiting)
 
 
 def _continue(shard: int, rows: Iterator[dict], shards: int) -> Iterator[dict]:
     """Count the tokens before each pair, and pass the trigrams on to their first pair's shard with that count."""
     trigrams, counts = _add_counts(rows)
-    pairs, suffixes, continuations = np.unique(trigrams & _PAIR_MASK, return_inverse=True, return_counts=True)
-    yield {"shard": shard, "kind": _PAIRS, "load": 0, "table": pack_table(pairs, continuations)}
-    for owner, table in _by_shard(trigrams >> ID_BITS, shards, trigrams, counts, continuations[suffixes]):
-        yield {"shard": owner, "kind": _TRIGRAMS, "load": int(table[1].sum()), "table": pack_table(*table)}
-
-
-def _summarise(counts: DataFrame, ids: int) -> np.ndarray:
-    """A column per id. Its rows count the pairs that end in the id, total those that start with it, and class by
-    count first those pairs and then the trigrams that start with it."""
-    shape = (2 + 2 * _COUNT_CLASSES, ids)
-
-    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        summary = np.zeros(shape, np.int64)
-        for row in packed_rows(batches):
-            keys, seen, *_ = unpack_table(row["table"])
-            classes = 1 + np.minimum(seen, _COUNT_CLASSES)
-            if row["kind"] == _PAIRS:
-                np.add.at(summary[0], keys & ID_MASK, 1)
-                np.add.at(summary[1], keys >> ID_BITS, seen)
-                np.add.at(summary.ravel(), classes * ids + (keys >> ID_BITS), 1)
-            else:
-                np.add.at(summary.ravel(), (classes + _COUNT_CLASSES) * ids + (keys >> 2 * ID_BITS), 1)
-        cells = np.flatnonzero(summary)
-        for some in filter(len, np.split(cells, run_starts(cells // _IDS_PER_SUMMARY)[1:])):
-            yield {"shard": int(some[0]) // _IDS_PER_SUMMARY, "table": pack_table(some, summary.ravel()[some])}
-
-    partial = map_packed(counts.select("kind", "table"), of_task, _TABLES)
-    totals = reduce_packed(partial, ["shard"], lambda _, rows: [{"table": pack_table(*_add_counts(rows))}], _TABLES)
-    summary = np.zeros(shape, np.int64)
-    for row in totals.select("table").collect():
-        summary.put(*unpack_table(row.table))
-    return summary
-
-
-def _ask(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, shards: int, lanes: dict) -> Iterator[dict]:
-    """Turn each block of documents into requests of trigram, document and count, and a roster of its documents."""
-    task = TaskContext.get().partitionId()
-    for number, docs in enumerate(small_batches(batches, "text", BLOCK_BYTES)):
-        block = task << 32 | number
-        trigrams, sizes = vocabulary.trigrams(docs)
-        order = np.argsort(trigrams, kind="stable")
-        trigrams, places = trigrams[order], np.repeat(np.arange(len(docs), dtype=np.int32), sizes)[order]
-        starts = run_starts(trigrams, places)
-        trigrams, places, repeats = trigrams[starts], places[starts], np.diff(starts, append=len(order))
-        for shard, table in _by_shard(trigrams >> ID_BITS, shards, trigrams, places, repeats):
-            lane = (task + number) % lanes.get(shard, 1)
-            yield {"shard": shard, "lane": lane, "kind": _REQUESTS, "block": block, "table": pack_table(*table)}
-        roster, sink = docs.drop_columns("text").append_column("n_tokens", sizes - 2), pa.BufferOutputStream()
-        roster = roster.append_column("repeated_share", 1 - np.bincount(places) / sizes)
-        with pa.ipc.new_stream(sink, roster.schema) as writer:
-            writer.write_batch(roster)
-        yield {"shard": -1, "lane": block, "kind": _ROSTER, "block": block, "table": sink.getvalue().to_pybytes()}
-
-
-def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, otherwise: np.ndarray | int) -> np.ndarray:
-    """Look wanted keys up among sorted ones."""
-    if not len(keys):
-        return np.broadcast_to(otherwise, wanted.shape)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], otherwise)
+    order, suffix_counts = row_order(*trigrams[1:]), np.empty_like(counts)
+    starts = run_starts(*(column[order] for column in trigrams[1:]))
+    pairs, continuations = [column[order[starts]] for column in trigrams[1:]], np.diff(starts, append=len(order))
+    suffix_counts[order] = np.repeat(continuations, continuations)
+    yield {"shard": shard, "kind": _PAIRS, "load": 0, "table": pack_sorted(pairs, continuations)}
+    for owner, table in dealt(_owners(*trigrams[:2], shards), *trigrams, counts, suffix_counts):
+        packed = pack_sorted(table[:3], *table[3:])
+        yield {"shard": owner, "kind": _TRIGRAMS, "load": int(table[3].sum()), "table": packed}
+
+
+def _mentions(counts: DataFrame) -> DataFrame:
+    """A row per ``shard`` and ``id`` in its counts, with that shard's part of the word's ``_SUMMARY``."""
+    names = ["id", "shard", *_SUMMARY]
+
+    def summarise(key: tuple, tables: Iterator[dict]) -> Iterator[dict]:
+        found = {_PAIRS: np.empty((3, 0), np.int64), _TRIGRAMS: np.empty((4, 0), np.int64)}
+        for kind, rows in groupby(tables, lambda row: row["kind"]):
+            found[kind] = _gather(rows, 2 if kind == _PAIRS else 3)
+        (*pairs, continuations), (*trigrams, seen) = found[_PAIRS], found[_TRIGRAMS][:4]
+        ids = pd.Index(np.sort(pd.unique(np.concatenate([*pairs, *trigrams]))))
+        first, second, leading = map(ids.get_indexer, (*pairs, trigrams[0]))
+        classes = [first[continuations == count] for count in _SMALL_COUNTS]
+        classes += [leading[seen == count] for count in _SMALL_COUNTS]
+        predecessors, *others = (np.bincount(places, minlength=len(ids)) for places in (second, first, *classes))
+        totals = np.bincount(first, continuations, len(ids))
+        yield {"table": pack_table(ids.to_numpy(), np.full(len(ids), key[0]), predecessors, totals, *others)}
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(unpack_table(row["table"]), names) for row in packed_rows(batches))
+
+    packed = reduce_packed(counts, ["shard"], summarise, "table binary", ["kind"])
+    return packed.mapInArrow(unpack, ", ".join(f"{name} long" for name in names))
+
+
+def _surprisal(probabilities: np.ndarray) -> np.ndarray:
+    return np.rint(-np.log(probabilities) / _LOG_UNIT).astype(np.int64)
+
+
+def _ask(block: Block, smoothing: _Smoothing, shards: int, lanes: dict) -> Iterator[dict]:
+    """Turn a block into requests of trigram, document and count, and a roster of its documents.
+
+    The roster charges each document as if none of its pairs had been seen: every token's unigram and backoff.
+    """
+    requests = _tally(*block.trigrams())
+    for shard, table in dealt(_owners(*requests[:2], shards), *requests):
+        lane, packed = sum(divmod(block.number, 1 << 32)) % lanes.get(shard, 1), pack_sorted(table[:3], *table[3:])
+        yield {"shard": shard, "lane": lane, "kind": _REQUESTS, "block": block.number, "table": packed}
+    charges = _surprisal(smoothing.unigram(block.entries) * smoothing.backoff(block.entries))[block.tokens]
+    bounds = bounds_of(block.roster["n_tokens"].to_numpy() + 4)
+    # A text starts and ends only once.
+    charges[bounds[:-1]] = charges[bounds[1:] - 1] = 0
+    roster = pack_roster(block.roster.append_column("surprisal", np.add.reduceat(charges, bounds[:-1])))
+    yield {"shard": -1, "lane": block.number, "kind": _ROSTER, "block": block.number, "table": roster}
 
 
 def _answer(tables: Iterator[dict], smoothing: _Smoothing) -> Iterator[dict]:
     """Join one shard's requests with its counts.
 
-    A trigram ``u v w`` is charged ``P(v | u)`` times the lift ``P(w | u v) / P(w | v)``. Over a text these multiply to
-    its probability, and both need only what the shard of ``u v`` holds: an unseen trigram's lift is the backoff.
+    A trigram ``u v w`` is charged the lifts ``P(v | u) / (backoff(u) P(v))`` and ``P(w | u v) / P(w | v)``. With the
+    roster's charge these multiply to a text's probability, and both need only what the shard of ``u v`` holds: an
+    unseen pair's lift is 1, and an unseen trigram's is the backoff.
     """
-    pairs = continuations = trigrams = lifts = contexts = backoffs = np.empty(0, np.int64)
+    pair_lifts = trigram_lifts = contexts = _Grams()
     for kind, rows in groupby(tables, lambda row: row["kind"]):
-        if kind == _PAIRS:
-            pairs, continuations = _gather(rows)
+        if kind == _WORDS:
+            words = _Words(np.array(_gather(rows, 1)), smoothing)
+        elif kind == _PAIRS:
+            *pairs, continuations = _gather(rows, 2)
+            pair_lifts = _Grams(pairs, words.bigram(pairs, continuations) / words.bigram(pairs, 0))
         elif kind == _TRIGRAMS:
-            trigrams, counts, suffix_counts = _gather(rows)
-            starts = run_starts(trigrams >> ID_BITS)
-            contexts, followers = trigrams[starts] >> ID_BITS, np.diff(starts, append=len(trigrams))
-            discounts = smoothing.trigram_discounts[trigrams & ID_MASK, np.minimum(counts, 3)]
-            totals = np.add.reduceat(counts, starts)
+            *trigrams, counts, suffix_counts = _gather(rows, 3)
+            starts = run_starts(*trigrams[:2])
+            followers, totals = np.diff(starts, append=len(counts)), np.add.reduceat(counts, starts)
+            discounts = words.trigram_discounts(trigrams[0], counts)
             backoffs = np.add.reduceat(discounts, starts) / totals
-            lower = smoothing.bigram(trigrams & _PAIR_MASK, suffix_counts)
+            lower = words.bigram(trigrams[1:], suffix_counts)
             lifts = (counts - discounts) / np.repeat(totals, followers) / lower + np.repeat(backoffs, followers)
+            contexts, trigram_lifts = _Grams([ids[starts] for ids in trigrams[:2]], backoffs), _Grams(trigrams, lifts)
         elif kind == _REQUESTS:
             for row in rows:
-                wanted, places, repeats = unpack_table(row["table"])
-                leading = wanted >> ID_BITS
-                bigram = smoothing.bigram(leading, _found(pairs, continuations, leading, 0))
-                bigram[smoothing.vocabulary.is_marker(leading & ID_MASK, START)] = 1
-                lift = _found(trigrams, lifts, wanted, _found(contexts, backoffs, leading, 1))
-                sums = np.bincount(places, repeats * np.rint(-np.log(bigram * lift) / _LOG_UNIT))
+                *wanted, places, repeats = unpack_sorted(row["table"], 3)
+                lift = pair_lifts.get(wanted[:2], 1) * trigram_lifts.get(wanted, contexts.get(wanted[:2], 1))
+                sums = np.bincount(places, repeats * _surprisal(lift))
                 charged = np.flatnonzero(sums)
-                yield {"kind": _SUMS, "block": row["block"], "table": pack_table(charged, sums[charged])}
+                # Sizes and signs pack better apart.
+                packed = pack_table(charged, np.abs(sums[charged]), sums[charged] < 0)
+                yield {"kind": _SUMS, "block": row["block"], "table": packed}
         else:
             yield from rows
 
 
 def _total(tables: Iterator[dict]) -> list[dict]:
     """Add up the shards' sums for one block, whose roster comes first."""
-    roster = pa.ipc.open_stream(next(tables)["table"]).read_next_batch()
-    surprisal = np.zeros(len(roster), np.int64)
+    roster = unpack_roster(next(tables)["table"])
+    surprisal = roster["surprisal"].to_numpy().copy()
     for row in tables:
-        np.add.at(surprisal, *unpack_table(row["table"]))
+        places, sizes, is_negative = unpack_table(row["table"])
+        surprisal[places] += np.where(is_negative, -sizes, sizes)
     perplexity = np.exp(surprisal * _LOG_UNIT / (roster["n_tokens"].to_numpy() + 1))
-    return roster.append_column("perplexity", perplexity).to_pylist()
+    return roster.drop_columns("surprisal").append_column("perplexity", perplexity).to_pylist()

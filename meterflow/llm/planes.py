@@ -50,3 +50,24 @@ def unpack_table(packed: bytes) -> list[np.ndarray]:
     planes = np.split(data.reshape(sum(widths), count), np.cumsum(widths)[:-1])
     gaps, *others = (from_planes(column, count, "<i8") for column in planes)
     return [np.cumsum(gaps), *others]
+
+
+def pack_sorted(keys: Sequence[np.ndarray], *others: np.ndarray) -> bytes:
+    """Like :func:`pack_table` for rows sorted by several non-negative keys. A key is a gap where earlier ones tie."""
+    stored, tied = [keys[0]], np.diff(keys[0], prepend=-1) == 0
+    for column in keys[1:]:
+        gaps = np.diff(column, prepend=0)
+        stored.append(np.where(tied, gaps, column))
+        tied &= gaps == 0
+    return pack_table(*stored, *others)
+
+
+def unpack_sorted(packed: bytes, keys: int) -> list[np.ndarray]:
+    """The columns given to :func:`pack_sorted` with so many keys."""
+    columns = unpack_table(packed)
+    tied = np.ones(len(columns[0]), bool)
+    for place in range(1, keys):
+        tied &= np.diff(columns[place - 1], prepend=-1) == 0
+        sums = np.cumsum(columns[place])
+        columns[place] = sums - np.maximum.accumulate(np.where(tied, 0, sums - columns[place]))
+    return columns

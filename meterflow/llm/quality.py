@@ -31,7 +31,6 @@ class QualityRule:
     where that is more. A text is a loop, and goes, if over ``max_repeated_share`` of its trigrams repeat earlier ones.
 
     A language is judged if it has ``min_trusted`` trusted documents and is among the ``max_languages`` with the most.
-    ``vocabulary_size`` counts the tokens of all models together.
     """
 
     low_quantile: float | None = None
@@ -41,7 +40,6 @@ class QualityRule:
     max_repeated_share: float = 0.7
     min_trusted: int = 20
     max_languages: int = 512
-    vocabulary_size: int = 1 << 16
 
     def __post_init__(self) -> None:
         if not 0 <= (self.low_quantile or 0) <= self.high_quantile <= 1 or self.slack < 1:
@@ -66,15 +64,16 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = Quali
     names = [row.name for row in largest.take(rule.max_languages)]
     language = F.array_position(F.lit(names).cast("array<string>"), value_key("lang")).cast("int") - 1
     texts = docs.select(F.col("doc_id").cast("long"), language.alias("model"), whole_text().alias("text"))
-    judged, is_even = texts.where(F.col("model") >= 0), F.hash("text") % 2 == 0
+    judged, quarter = texts.where(F.col("model") >= 0), F.pmod(F.hash("text"), F.lit(4))
 
-    def score(half: Column) -> DataFrame:
-        training = having_ids(judged.where(~half), trusted)
-        models = TrigramModels.train(training, max(1, len(names)), rule.vocabulary_size // 2)
-        return stage(models.perplexities(judged.where(half)), "perplexities")
+    def score(half: int) -> DataFrame:
+        training = having_ids(judged.where(quarter % 2 != half), trusted)
+        models = TrigramModels.train(training, max(1, len(names)))
+        first, second = (judged.where(quarter == number) for number in (half, half + 2))
+        return stage(models.perplexities(first), "scores").union(stage(models.perplexities(second), "scores"))
 
-    # One half after the other, so that only half of the requests lie on disk at a time.
-    scores = score(is_even).union(score(~is_even))
+    # One quarter after the other, so that only a quarter of the requests lie on disk at a time.
+    scores = score(0).union(score(1))
     quantiles = stage(_quantiles(having_ids(scores, trusted), rule), "quantiles")
     slack = F.greatest(F.lit(rule.slack), F.exp(rule.noise / F.sqrt(F.col("n_tokens") + 1)))
     bounds = {"min_perplexity": F.col("low") / slack, "max_perplexity": F.col("high") * slack}

@@ -1,29 +1,47 @@
-"""The closed vocabulary of a set of language models, and texts as trigrams of its ids.
+"""The vocabulary of a set of language models, and texts as trigrams of its ids.
 
-A token is a run of letters and digits, or a run of punctuation. Frequent tokens have ids of their own. Any other stands
-for its shape: the kinds of its first and last byte and its rough length. Every model has its own ids, so a trigram
-needs no further key.
+A token is a run of letters and digits, or a run of punctuation. Every token that training saw often enough has an id of
+its own, however many there are. Any other stands for its shape: the kinds of its first and last byte and its rough
+length. Every model has its own ids, so a trigram needs no further key.
+
+No machine holds the vocabulary. It is sharded by the tokens' hashes, and each block of texts asks the shards for its
+distinct tokens.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm.arrays import bounds_of, classify, flat_bytes, ranges, small_batches, span_hashes, token_spans
-from meterflow.llm.corpus import stage
-
-ID_BITS = 21
-ID_MASK = (1 << ID_BITS) - 1
-BLOCK_BYTES = 8 << 20
-
+from meterflow.llm.arrays import (
+    bounds_of,
+    classify,
+    flat_bytes,
+    ranges,
+    row_order,
+    run_starts,
+    scramble,
+    small_batches,
+    span_hashes,
+    token_spans,
+)
+from meterflow.llm.corpus import map_packed, reduce_packed, stage
+from meterflow.llm.planes import pack_table, unpack_table
+
+TABLES = "shard long, lane long, kind int, block long, load long, table binary"
+
+# The kinds of packed tables, in the order in which a shard or a block needs them.
+_ENTRIES, _QUESTIONS, _ROSTER, _TOKENS, _STAND_INS, _ANSWERS = range(6)
+# A token's key is its hash with this bit set. A reserved id is its own key.
+_HASHED = 1 << 62
+_BLOCK_BYTES = 8 << 20
 _SLICE_BYTES = 1 << 19
 _LOWER, _UPPER, _DIGIT, _WIDE, _MARK = _KINDS = range(5)
 _LENGTH_STEPS = (2, 4, 8, 16)
@@ -42,69 +60,176 @@ _BYTE_KINDS = np.array([_kind(bytes([byte])) for byte in range(256)])
 _TOKEN_CLASSES = bytes(0 if bytes([byte]).isspace() else 1 + int(_BYTE_KINDS[byte] == _MARK) for byte in range(256))
 
 
+@dataclass(frozen=True)
+class Block:
+    """Some texts as ids.
+
+    ``roster`` has a row per text with its other columns, ``n_tokens`` and ``repeated_share``. ``entries`` has a column
+    per distinct token: its id, and any further figures of the vocabulary. ``tokens`` points into these, with every text
+    between two starts and two ends.
+    """
+
+    number: int
+    roster: pa.RecordBatch
+    entries: np.ndarray
+    tokens: np.ndarray
+
+    def trigrams(self) -> tuple[list[np.ndarray], np.ndarray]:
+        """The three ids of all trigrams in order, and the text of each. A text has two more of them than tokens."""
+        return _trigrams(self.entries[0][self.tokens], self.roster["n_tokens"].to_numpy())
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """``words`` holds a key for each frequent token: its model's number above a 32-bit hash."""
+    """``words`` has a row per id: the key ``word``, its ``id``, its ``model`` and perhaps further whole numbers."""
 
-    models: int
-    words: pd.Index
+    words: DataFrame
+    shards: int
 
     @classmethod
-    def fit(cls, texts: DataFrame, models: int, size: int, min_count: int) -> Vocabulary:
-        """Count the tokens of all ``text`` by ``model``, and keep the ``size`` most frequent of all models together."""
-        if models * RESERVED + size > ID_MASK:
-            raise ValueError(f"The vocabulary and {RESERVED} ids per model must stay under {ID_MASK}.")
+    def fit(cls, texts: DataFrame, models: int, min_count: int, shards: int) -> Vocabulary:
+        """Count the tokens of all ``text`` by ``model``, and keep all that occur ``min_count`` times or more."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in small_batches(batches, "text", BLOCK_BYTES):
-                keys = np.concatenate([_tokens(part)[0] for part in small_batches([block], "text", _SLICE_BYTES)])
-                yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["word", "count"])
-
-        counts = texts.mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-        counts = stage(counts.where(F.col("count") >= min_count), "words")
-        # The counts of counts give the cut first, so that the final ranking does not get ``size`` words per partition.
-        levels = counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(size)
-        reached = accumulate(words for _, words in levels)
-        least = next((level for (level, _), words in zip(levels, reached) if words >= size), 0)
-        frequent = counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(size)
-        return cls(models, pd.Index(frequent.toArrow()["word"].to_numpy()))
-
-    def __len__(self) -> int:
-        return self.models * RESERVED + len(self.words)
-
-    def model_of_ids(self) -> np.ndarray:
-        """The model that each id belongs to."""
-        return np.concatenate([np.repeat(np.arange(self.models), RESERVED), self.words.to_numpy() >> 32])
-
-    def is_marker(self, ids: np.ndarray, marker: int) -> np.ndarray:
-        """Which ids are some model's ``START`` or ``END``."""
-        return (ids < self.models * RESERVED) & (ids % RESERVED == marker)
-
-    def trigrams(self, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The trigrams of all texts in order, three ids to a number, and how many each text has.
-
-        A text stands between two starts and two ends, so it has two trigrams more than tokens.
-        """
-        parts = [self._trigrams(part) for part in small_batches([block], "text", _SLICE_BYTES)]
-        return tuple(map(np.concatenate, zip(*parts)))
-
-    def _trigrams(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        keys, shapes, counts = _tokens(batch)
-        known = self.words.get_indexer(keys)
-        ids = np.where(known >= 0, known + self.models * RESERVED, (keys >> 32) * RESERVED + shapes)
-        begins, reserved = bounds_of(counts + 4)[:-1], batch["model"].to_numpy().astype(np.int64) * RESERVED
-        padded = np.repeat(reserved + END, counts + 4)
-        padded[begins] = padded[begins + 1] = reserved + START
-        padded[ranges(begins + 2, counts)] = ids
-        trigrams = (padded[:-2] << ID_BITS | padded[1:-1]) << ID_BITS | padded[2:]
-        return trigrams[ranges(begins, counts + 2)], counts + 2
+            for block in small_batches(batches, "text", _BLOCK_BYTES):
+                parts = map(_tokens, small_batches([block], "text", _SLICE_BYTES))
+                keys, shapes, _ = map(np.concatenate, zip(*parts))
+                tokens, words, shapes = _distinct(keys, shapes)
+                yield pa.record_batch([words, shapes // RESERVED, np.bincount(tokens)], ["word", "model", "count"])
+
+        counts = texts.mapInArrow(count, "word long, model long, count long").where(F.col("word") >= _HASHED)
+        counts = counts.groupBy("word", "model").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+        # Frequent tokens get small ids, which pack well.
+        shard = F.col("word") % shards
+        rank = F.row_number().over(Window.partitionBy(shard).orderBy(F.desc("count"), "word")).cast("long") - 1
+        words = counts.select("word", (models * RESERVED + rank * shards + shard).alias("id"), "model")
+        reserved = texts.sparkSession.range(models * RESERVED).selectExpr("id", "id", f"id div {RESERVED}")
+        return cls(stage(words.union(reserved), "words"), shards)
+
+    def map_blocks(self, texts: DataFrame, work: Callable[[Block], Iterable[dict]]) -> DataFrame:
+        """Join every non-null ``text`` with the words of its ``model``, and make packed tables of each block."""
+        shards, width = self.shards, len(self.words.columns) - 1
+        entries = pack_shards(self.words.withColumn("shard", F.col("word") % shards), _ENTRIES)
+        questions = map_packed(texts, lambda batches: _ask(batches, shards), TABLES)
+        tables = questions.unionByName(entries, allowMissingColumns=True)
+        answers = reduce_packed(tables, ["shard", "lane"], lambda _, rows: _answer(rows), TABLES, ["kind"])
+        return reduce_packed(answers, ["block"], lambda key, rows: work(_block(*key, rows, width)), TABLES, ["kind"])
+
+
+def pack_shards(rows: DataFrame, kind: int) -> DataFrame:
+    """One packed table per ``shard`` of the other columns, which are whole numbers, sorted by the first."""
+    names = [name for name in rows.columns if name != "shard"]
+
+    def pack(table: pa.Table) -> pa.Table:
+        table = table.sort_by(names[0])
+        packed = pack_table(*(table[name].to_numpy() for name in names))
+        return pa.table({"shard": table["shard"][:1], "table": [packed]})
+
+    return rows.groupBy("shard").applyInArrow(pack, "shard long, table binary").withColumn("kind", F.lit(kind))
+
+
+def dealt(owners: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Deal rows to their owners, keeping their order."""
+    owners = owners.astype(np.min_scalar_type(owners.max()))
+    order = np.argsort(owners, kind="stable")
+    for rows in np.split(order, run_starts(owners[order])[1:]):
+        yield int(owners[rows[0]]), [column[rows] for column in columns]
+
+
+def pack_roster(roster: pa.RecordBatch) -> bytes:
+    """A batch of any columns as one value for a shuffle."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, roster.schema) as writer:
+        writer.write_batch(roster)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack_roster(packed: bytes) -> pa.RecordBatch:
+    """The batch given to :func:`pack_roster`."""
+    return pa.ipc.open_stream(packed).read_next_batch()
+
+
+def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[dict]:
+    """Send each block's distinct tokens to their shards. Its texts travel past them, as places among those tokens."""
+    task = TaskContext.get().partitionId()
+    for number, docs in enumerate(small_batches(batches, "text", _BLOCK_BYTES)):
+        block = task << 32 | number
+        parts = map(_tokens, small_batches([docs], "text", _SLICE_BYTES))
+        parts = ((keys, shapes, counts, _repeated_shares(keys, counts)) for keys, shapes, counts in parts)
+        keys, shapes, counts, repeated = map(np.concatenate, zip(*parts))
+        reserved = pd.unique(shapes)
+        tokens, words, shapes = _distinct(np.append(keys, reserved), np.append(shapes, reserved))
+        places = np.argsort(words)
+        for shard, table in dealt(words[places] % shards, words[places], places):
+            yield {"shard": shard, "kind": _QUESTIONS, "block": block, "table": pack_table(*table)}
+        roster = docs.drop_columns("text").append_column("n_tokens", counts).append_column("repeated_share", repeated)
+        own = {"shard": -1, "lane": block, "block": block}
+        yield own | {"kind": _ROSTER, "table": pack_roster(roster)}
+        for kind, places in ((_TOKENS, tokens[: len(keys)]), (_STAND_INS, pd.Index(words).get_indexer(shapes))):
+            yield own | {"kind": kind, "table": pack_table(np.zeros_like(places), places)}
+
+
+def _answer(tables: Iterator[dict]) -> Iterator[dict]:
+    """Give each block the entries that one shard has for its tokens."""
+    words, entries = pd.Index([], np.int64), []
+    for row in tables:
+        if row["kind"] == _ENTRIES:
+            keys, *entries = unpack_table(row["table"])
+            words = pd.Index(keys)
+        elif row["kind"] == _QUESTIONS:
+            wanted, places = unpack_table(row["table"])
+            found, order = words.get_indexer(wanted), np.argsort(places)
+            if len(known := order[found[order] >= 0]):
+                table = pack_table(places[known], *(column[found[known]] for column in entries))
+                yield {"kind": _ANSWERS, "block": row["block"], "table": table}
+        else:
+            yield row
+
+
+def _block(number: int, tables: Iterator[dict], width: int) -> Block:
+    """Put a block together from the shards' answers. A token without one gets the entry of its shape."""
+    roster = unpack_roster(next(tables)["table"])
+    _, tokens = unpack_table(next(tables)["table"])
+    _, stand_ins = unpack_table(next(tables)["table"])
+    entries = np.zeros((width, len(stand_ins)), np.int64)
+    for row in tables:
+        places, *columns = unpack_table(row["table"])
+        entries[:, places], stand_ins[places] = columns, places
+    return Block(number, roster, entries[:, stand_ins], tokens)
+
+
+def _distinct(keys: np.ndarray, shapes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's place among the distinct keys, those keys from the most frequent down, and their shapes."""
+    tokens, words = pd.factorize(keys)
+    order = np.argsort(-np.bincount(tokens), kind="stable")
+    tokens, word_shapes = np.argsort(order)[tokens], np.empty_like(words)
+    word_shapes[tokens] = shapes
+    return tokens, words[order], word_shapes
+
+
+def _trigrams(tokens: np.ndarray, counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    firsts = ranges(bounds_of(counts + 4)[:-1], counts + 2)
+    return [tokens[step:][firsts] for step in range(3)], np.repeat(np.arange(len(counts), dtype=np.int32), counts + 2)
+
+
+def _repeated_shares(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The share of each text's trigrams that came earlier in it. Tokens count as themselves here, never as shapes."""
+    trigrams, texts = _trigrams(pd.factorize(keys)[0], counts)
+    order = row_order(*trigrams)
+    firsts = order[run_starts(*(column[order] for column in (*trigrams, texts)))]
+    return 1 - np.bincount(texts[firsts]) / (counts + 2)
 
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The key and the shape of every token, and the number of tokens per text."""
+    """The key and the shape's id of every token, with two starts and ends around each text, and the tokens per text."""
     data, bounds = flat_bytes(batch["text"])
     starts, lengths, counts = token_spans(classify(data, _TOKEN_CLASSES), bounds)
-    hashes = (span_hashes(data, starts, lengths) >> np.uint64(32)).view(np.int64)
+    begins, reserved = bounds_of(counts + 4)[:-1], batch["model"].to_numpy().astype(np.int64) * RESERVED
+    hashes = span_hashes(data, starts, lengths) ^ np.repeat(scramble(reserved.view(np.uint64)), counts)
     ends = _BYTE_KINDS[data[starts]] * len(_KINDS) + _BYTE_KINDS[data[starts + lengths - 1]]
-    shapes = ends * (len(_LENGTH_STEPS) + 1) + sum(lengths >= step for step in _LENGTH_STEPS)
-    return np.repeat(batch["model"].to_numpy().astype(np.int64) << 32, counts) | hashes, shapes, counts
+    shapes, inner = np.repeat(reserved + END, counts + 4), ranges(begins + 2, counts)
+    shapes[begins] = shapes[begins + 1] = reserved + START
+    keys = shapes.copy()
+    keys[inner] = (hashes >> np.uint64(2)).view(np.int64) | _HASHED
+    shapes[inner] += ends * (len(_LENGTH_STEPS) + 1) + sum(lengths >= step for step in _LENGTH_STEPS) - END
+    return keys, shapes, counts

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
+from dataclasses import replace
+from itertools import product
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from meterflow.llm.corpus import read_corpus
 from meterflow.llm.kneser_ney import TrigramModels
 from meterflow.llm.quality import QualityRule, drop_low_quality, judge_quality, trusted_ids
-from meterflow.llm.vocabulary import ID_BITS, ID_MASK, RESERVED, START
+from meterflow.llm.vocabulary import RESERVED, Vocabulary
 from tests.helpers import sample_dir, settings
 from tests.llm.corpora import documents, in_order, odd_rows, prose, rows_of, with_clashing_columns
 
+TEXTS = "doc_id long, model int, text string"
+
 
 class TextbookModel:
     """Interpolated modified Kneser-Ney over dictionaries."""
@@ -43,34 +47,65 @@ class TextbookModel:
         return (count - discounts[min(count, 3)] + freed * lower) / sum(seen.values())
 
 
-def test_scores_equal_the_textbook_model_even_with_a_hot_context(spark):
-    schema = "doc_id long, model int, text string"
+def tokens_of(text):
+    return re.findall(rb"[A-Za-z0-9\x80-\xff]+|[^A-Za-z0-9\x80-\xff\s]+", text.encode())
+
+
+def shape_of(token):
+    kinds = ([end.islower(), end.isupper(), end.isdigit(), not end.isascii(), True] for end in (token[:1], token[-1:]))
+    return *(tests.index(True) for tests in kinds), min(len(token).bit_length() - 1, 4)
+
+
+def trigrams_of(text, words):
+    tokens = ["start", "start", *(token if token in words else shape_of(token) for token in tokens_of(text)), "end"]
+    return list(zip(tokens, tokens[1:], tokens[2:]))
+
+
+def assert_textbook_scores(scores, trusted, scored):
+    assert len(scores) == len(scored)
+    for number in {model for _, model, _ in scored}:
+        texts = [text for _, model, text in trusted if model == number]
+        words = {token for token, count in Counter(tokens_of(" ".join(texts))).items() if count >= 3}
+        seen = [gram for text in texts for gram in trigrams_of(text, words)]
+        textbook = TextbookModel(seen, {*words, *product(range(5), repeat=3), "end"})
+        if len(words) < 1000:
+            context = trigrams_of("Ka lo mi", words)[2][:2]
+            assert sum(textbook.probability((*context, token)) for token in textbook.outcomes) == pytest.approx(1)
+        for doc_id, _, text in (row for row in scored if row[1] == number):
+            logs = [math.log(textbook.probability(gram)) for gram in trigrams_of(text, words)]
+            assert scores[doc_id].n_tokens == len(logs) - 1
+            assert scores[doc_id].perplexity == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=2e-4)
+
+
+@pytest.mark.parametrize("id_step", [1, 1 << 36])
+def test_scores_equal_the_textbook_model_even_with_a_hot_context_or_huge_ids(spark, monkeypatch, id_step):
+    def spaced_out(*arguments, fit=Vocabulary.fit):
+        vocabulary, step = fit(*arguments), F.when(F.col("id") < 3 * RESERVED, 1).otherwise(id_step)
+        return replace(vocabulary, words=vocabulary.words.withColumn("id", F.col("id") * step))
+
+    monkeypatch.setattr(Vocabulary, "fit", spaced_out)
     trusted = [(n, n % 2, prose(150, n)) for n in range(30)] + [(30, 0, "ka " * 3000), (31, 1, "")]
     unseen = [(n, n % 3, prose(40, n)) for n in range(100, 109)] + [(109, 0, ""), (110, 1, "NEVER $$ seen 42")]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
-        models = TrigramModels.train(spark.createDataFrame(trusted, schema), 3, vocabulary_size=120, shard_bytes=3000)
+        models = TrigramModels.train(spark.createDataFrame(trusted, TEXTS), 3, shard_bytes=3000)
         scored = [*unseen, *trusted[-4:]]
-        scores = {row.doc_id: row for row in models.perplexities(spark.createDataFrame(scored, schema)).collect()}
-    assert models.shards > 8 and max(models.lanes.values()) > 1 and len(scores) == len(scored)
-    vocabulary = models.smoothing.value.vocabulary
-
-    def trigrams_of(model, text):
-        keys = vocabulary.trigrams(pa.record_batch({"model": [model], "text": [text]}))[0].tolist()
-        return [(key >> 2 * ID_BITS, key >> ID_BITS & ID_MASK, key & ID_MASK) for key in keys[:-1]]
-
-    for number in range(3):
-        outcomes = {token for token, model in enumerate(vocabulary.model_of_ids()) if model == number}
-        seen = [gram for _, model, text in trusted if model == number for gram in trigrams_of(model, text)]
-        textbook = TextbookModel(seen, outcomes - {number * RESERVED + START})
-        context = trigrams_of(number, "Ka lo mi")[2][:2]
-        assert sum(textbook.probability((*context, token)) for token in textbook.outcomes) == pytest.approx(1)
-        for doc_id, _, text in (row for row in scored if row[1] == number):
-            logs = [math.log(textbook.probability(gram)) for gram in trigrams_of(number, text)]
-            assert scores[doc_id].n_tokens == len(logs) - 1
-            assert scores[doc_id].perplexity == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=2e-4)
+        scores = {row.doc_id: row for row in models.perplexities(spark.createDataFrame(scored, TEXTS)).collect()}
+    assert models.shards > 8 and max(models.lanes.values()) > 1
+    assert_textbook_scores(scores, trusted, scored)
     assert scores[110].n_tokens == 4
 
 
+def test_every_frequent_word_has_an_id_and_unknown_words_are_no_loop(spark):
+    # The word lists are made up for the test.
+    trusted = [(0, 0, "".join(f"w{n} " for n in range(70_000)) * 4), (1, 1, "ka lo mi " * 3 + "tu tu")]
+    scored = [(2, 0, "w60001 w60002"), (3, 0, "w60002 w60001"), (4, 1, " ".join(f"x{n}" for n in range(100, 300)))]
+    models = TrigramModels.train(spark.createDataFrame(trusted, TEXTS), 2)
+    scores = {row.doc_id: row for row in models.perplexities(spark.createDataFrame(scored, TEXTS)).collect()}
+    assert scores[4].repeated_share == 0
+    assert dict(models.vocabulary.words.groupBy("model").count().collect()) == {0: RESERVED + 70_000, 1: RESERVED + 3}
+    assert_textbook_scores(scores, trusted, scored)
+
+
 def test_held_out_labels_are_told_apart(spark):
     docs, labels = (read_corpus(spark, sample_dir("sf0.01"), name) for name in ("documents", "labels"))
     is_held_out = F.col("doc_id") % 3 == 0
