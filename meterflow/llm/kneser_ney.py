@@ -44,7 +44,7 @@ from meterflow.llm.vocabulary import (
 
 # The kinds of packed tables, in the order in which a shard needs them.
 _WORDS, _PAIRS, _TRIGRAMS, _REQUESTS, _ROSTER, _SUMS = range(6)
-_SCORES = "doc_id long, text_hash long, model int, n_tokens long, repeated_share double, perplexity double"
+_SCORES = "n_tokens long, repeated_share double, perplexity double"
 # Log probabilities are summed as whole multiples of this, so that no score depends on the order of addition.
 _LOG_UNIT = 2.0**-16
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -194,13 +194,14 @@ class TrigramModels:
     def perplexities(self, texts: DataFrame) -> DataFrame:
         """Score every non-null ``text`` by its ``model``.
 
-        Returns ``doc_id``, ``text_hash``, ``model``, ``n_tokens``, the ``repeated_share`` of trigrams that came earlier
-        in the same text, and the ``perplexity`` per token, in which the end of the text counts as one more.
+        Returns the other columns, ``text_hash``, ``n_tokens``, the ``repeated_share`` of trigrams that came earlier in
+        the same text, and the ``perplexity`` per token, in which the end of the text counts as one more.
         """
         smoothing, shards, lanes = self.smoothing, self.shards, self.lanes
-        rows = texts.select(F.col("doc_id").cast("long"), text_hash(), F.col("model").cast("int"), "text")
+        rows = texts.select("*", text_hash())
+        carried = rows.drop("text").schema
         # Requests name a document by its place in a block, which must be the same if the task runs again.
-        rows = rows.sortWithinPartitions("model", "doc_id", "text_hash")
+        rows = rows.sortWithinPartitions("model", *carried.names)
         requests = self.vocabulary.map_blocks(rows, lambda block: _ask(block, smoothing.value, shards, lanes))
         split = F.map_from_arrays(*(F.lit(list(side)).cast("array<long>") for side in (lanes, lanes.values())))
         last_lane = F.coalesce(F.try_element_at(split, F.col("shard")), F.lit(1)) - 1
@@ -210,7 +211,8 @@ class TrigramModels:
             return _answer(tables, smoothing.value)
 
         sums = reduce_packed(counts.unionByName(requests), ["shard", "lane"], answer, TABLES, ["kind"])
-        return reduce_packed(sums, ["block"], lambda _, tables: _total(tables), _SCORES, ["kind"])
+        schema = f"{carried.toNullable().toDDL()}, {_SCORES}"
+        return reduce_packed(sums, ["block"], lambda _, tables: _total(tables), schema, ["kind"])
 
 
 def _owners(first: np.ndarray, second: np.ndarray, shards: int) -> np.ndarray:

@@ -5,6 +5,9 @@ to, and it is scored by the other. So no text is judged by a model that saw it o
 documents' own perplexities show what to expect of good unseen text. Their quantiles set each language's bounds.
 Garbled text lies far above them. A text that loops over a word or phrase has the perplexity of those few trigrams,
 which says nothing about it, so it is rejected whatever its score.
+
+Languages with too little trusted text share a pooled pair of models, trained on the trusted documents of all languages.
+Its bounds are the widest that any language's trusted documents get under it, the pooled languages counting as one.
 """
 
 from __future__ import annotations
@@ -14,12 +17,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm.corpus import having_ids, keep_rows, stage, text_hash, value_key, whole_text
+from meterflow.llm.corpus import having_ids, keep_rows, stage, value_key, whole_text
 from meterflow.llm.kneser_ney import TrigramModels
 from meterflow.operators.joins import lookup
 
 # Quantiles come from a full histogram with this many bins per unit of log perplexity, so they are exact to 0.1%.
 _BINS = 1024
+_POOLED = 0
 
 
 @dataclass(frozen=True)
@@ -30,7 +34,7 @@ class QualityRule:
     perplexity of n tokens is a mean, and is uncertain if they are few: a short text's slack is ``exp(noise / sqrt(n))``
     where that is more. A text is a loop, and goes, if over ``max_repeated_share`` of its trigrams repeat earlier ones.
 
-    A language is judged if it has ``min_trusted`` trusted documents and is among the ``max_languages`` with the most.
+    A language with ``min_trusted`` trusted documents has its own models; the others are scored by the pooled ones.
     """
 
     low_quantile: float | None = None
@@ -39,7 +43,6 @@ class QualityRule:
     noise: float = 4.0
     max_repeated_share: float = 0.7
     min_trusted: int = 20
-    max_languages: int = 512
 
     def __post_init__(self) -> None:
         if not 0 <= (self.low_quantile or 0) <= self.high_quantile <= 1 or self.slack < 1:
@@ -56,19 +59,21 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = Quali
 
     Returns ``doc_id``, ``keep``, ``perplexity``, its bounds ``min_perplexity`` and ``max_perplexity``,
     ``repeated_share``, ``n_tokens`` and ``text_hash``. An empty text is scored by how likely a text is to end at once.
-    Where a language is not judged, documents are kept with null figures. A null ``lang`` is a language of its own, and
-    a null id is never trusted.
+    Only if no document at all is trusted are there no bounds, and the loop rule decides alone. A null ``lang`` is a
+    language of its own, and a null id is never trusted.
     """
-    sizes = having_ids(docs.select("doc_id", "lang"), trusted).groupBy(value_key("lang").alias("name")).count()
-    largest = sizes.where(F.col("count") >= rule.min_trusted).orderBy(F.desc("count"), "name")
-    names = [row.name for row in largest.take(rule.max_languages)]
-    language = F.array_position(F.lit(names).cast("array<string>"), value_key("lang")).cast("int") - 1
-    texts = docs.select(F.col("doc_id").cast("long"), language.alias("model"), whole_text().alias("text"))
-    judged, quarter = texts.where(F.col("model") >= 0), F.pmod(F.hash("text"), F.lit(4))
+    named = docs.select(F.col("doc_id").cast("long"), value_key("lang").alias("name"), whole_text().alias("text"))
+    sizes = having_ids(named, trusted).groupBy("name").count().where(F.col("count") >= rule.min_trusted)
+    languages = stage(sizes.select("name", F.row_number().over(Window.orderBy("name")).alias("language")), "languages")
+    texts = lookup(named, languages, ["name"], "doc_id", "left").fillna(_POOLED, "language").drop("name")
+    judged, quarter = texts.withColumn("model", F.col("language")), F.pmod(F.hash("text"), F.lit(4))
+    if not texts.where(F.col("language") == _POOLED).isEmpty():
+        lent = having_ids(texts.where(F.col("language") != _POOLED), trusted)
+        judged = judged.unionByName(lent.withColumn("model", F.lit(_POOLED)))
 
     def score(half: int) -> DataFrame:
         training = having_ids(judged.where(quarter % 2 != half), trusted)
-        models = TrigramModels.train(training, max(1, len(names)))
+        models = TrigramModels.train(training, languages.count() + 1)
         first, second = (judged.where(quarter == number) for number in (half, half + 2))
         return stage(models.perplexities(first), "scores").union(stage(models.perplexities(second), "scores"))
 
@@ -77,13 +82,12 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = Quali
     quantiles = stage(_quantiles(having_ids(scores, trusted), rule), "quantiles")
     slack = F.greatest(F.lit(rule.slack), F.exp(rule.noise / F.sqrt(F.col("n_tokens") + 1)))
     bounds = {"min_perplexity": F.col("low") / slack, "max_perplexity": F.col("high") * slack}
-    bounded = lookup(scores, quantiles, ["model"], "doc_id").withColumns(bounds)
-    is_usual = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
+    own = scores.where(F.col("model") == F.col("language"))
+    bounded = lookup(own, quantiles, ["model"], "doc_id", "left").withColumns(bounds)
+    is_usual = F.col("high").isNull() | F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
     keep = (is_usual & (F.col("repeated_share") <= rule.max_repeated_share)).alias("keep")
     figures = "perplexity", "min_perplexity", "max_perplexity", "repeated_share", "n_tokens"
-    verdicts = bounded.select("doc_id", keep, *figures, "text_hash")
-    unjudged = texts.where(F.col("model") < 0).select("doc_id", F.lit(True).alias("keep"), text_hash())
-    return verdicts.unionByName(unjudged, allowMissingColumns=True)
+    return bounded.select("doc_id", keep, *figures, "text_hash")
 
 
 def drop_low_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRule()) -> DataFrame:
@@ -92,9 +96,9 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = Qu
 
 
 def _quantiles(scores: DataFrame, rule: QualityRule) -> DataFrame:
-    """Each language's ``low`` and ``high`` perplexity: the outer edges of the bins that hold its quantiles."""
-    histogram = scores.groupBy("model", F.floor(F.log("perplexity") * _BINS).alias("bin")).count()
-    language = Window.partitionBy("model")
+    """Each model's ``low`` and ``high`` perplexity: the outer edges of the bins that hold its languages' quantiles."""
+    histogram = scores.groupBy("model", "language", F.floor(F.log("perplexity") * _BINS).alias("bin")).count()
+    language = Window.partitionBy("model", "language")
     share = F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language)
 
     def bin_at(quantile: float) -> Column:
@@ -102,4 +106,5 @@ def _quantiles(scores: DataFrame, rule: QualityRule) -> DataFrame:
 
     low = F.lit(0.0) if rule.low_quantile is None else F.exp(bin_at(rule.low_quantile) / _BINS)
     high = F.exp((bin_at(rule.high_quantile) + 1) / _BINS)
-    return histogram.withColumn("share", share).groupBy("model").agg(low.alias("low"), high.alias("high"))
+    edges = histogram.withColumn("share", share).groupBy("model", "language").agg(low.alias("low"), high.alias("high"))
+    return edges.groupBy("model").agg(F.min("low").alias("low"), F.max("high").alias("high"))

@@ -117,17 +117,17 @@ def test_held_out_labels_are_told_apart(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_odd_rows_get_a_verdict_and_languages_without_trusted_text_stay(spark):
+def test_odd_rows_and_languages_without_trusted_text_are_judged(spark):
     # The garbled text is made up for the test.
     garbled = (200, prose(80, "junk").upper().replace(" ", "!! "), "en", "web")
     rows = [*odd_rows(), *((n, prose(200, n), "en", "web") for n in range(100, 140)), garbled]
+    rows += [(201, garbled[1], "xx", "web"), (202, garbled[1], None, "web")]
     docs, trusted = with_clashing_columns(documents(spark, rows)), spark.range(100, 140).toDF("doc_id")
     verdicts = judge_quality(docs, trusted).collect()
     assert in_order(row.doc_id for row in verdicts) == in_order(row[0] for row in rows)
-    unjudged = [row for row in verdicts if row.perplexity is None]
-    assert len(unjudged) == sum(row[2] != "en" for row in rows) and all(row.keep for row in unjudged)
+    assert all(row.perplexity and row.max_perplexity for row in verdicts)
     rejected = {row.doc_id for row in verdicts if not row.keep}
-    assert 200 in rejected and not rejected & {5, 7, 8, None, 2**62, *range(100, 140)}
+    assert {200, 201, 202, -(2**62)} <= rejected and not rejected & {5, 6, 7, 8, None, 2**62, *range(100, 140)}
     kept = drop_low_quality(docs, trusted)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id") == in_order((row.doc_id,) for row in verdicts if row.keep)
@@ -154,6 +154,19 @@ def test_short_texts_get_wider_bounds_and_a_low_quantile_rejects_a_memorised_tex
     assert short.max_perplexity / long.max_perplexity == pytest.approx(math.exp(rule.noise / 2) / rule.slack)
 
 
+def test_any_number_of_languages_get_their_own_models(spark):
+    rows = [(n, prose(30, n), f"lang{n // 2}", "web") for n in range(1040)]
+    verdicts = judge_quality(documents(spark, rows), spark.range(1040).toDF("doc_id"), QualityRule(min_trusted=2))
+    scored, bounds = verdicts.agg(F.count("perplexity"), F.count_distinct("max_perplexity")).first()
+    assert scored == 1040 and bounds > 100
+
+
+def test_a_loop_goes_even_if_nothing_is_trusted(spark, no_docs):
+    # The looping text is made up for the test.
+    verdicts = judge_quality(documents(spark, [(1, prose(100, 1)), (2, "ka " * 300)]), no_docs)
+    assert rows_of(verdicts, "doc_id", "keep") == [(1, True), (2, False)]
+
+
 def test_no_documents(no_docs):
     assert judge_quality(no_docs, no_docs).isEmpty()
 
