@@ -5,6 +5,9 @@ one window. A queue is credited its weight's share of the room still left, gives
 and carries the fraction on as its deficit. Credit adds up linearly, so what each queue has given, and with it every
 deficit, is known for any window without running the rounds before. Each task thus resumes the one global round-robin
 exactly, and the result does not depend on the partitioning.
+
+Sources too small for a turn in every window take turns within one shared queue, a document at a time. Their documents
+come in the order of their source's tokens so far over its weight, so each of them carries its own deficit as well.
 """
 
 from __future__ import annotations
@@ -14,12 +17,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.arrays import binaries, bounds_of, flat_bytes, ranges, small_batches
 from meterflow.llm.corpus import shuffle_partitions, stage, value_key, whole_text
 from meterflow.llm.tokens import TextEncoder
+from meterflow.operators.joins import lookup
 
 CREDIT_BITS = 30
 
@@ -93,6 +98,7 @@ def pack_documents(
     default it is the size, so that every window mirrors the corpus. Until a queue runs dry, every window holds each
     queue's target to within a few tokens. Sources whose target is under ``min_turn`` tokens a window share one queue of
     at least that weight. This bounds the number of queues and keeps rare sources from being cut into single tokens.
+    Within that queue, each source keeps to its weight to within one of its documents.
 
     An empty text is its end token alone. Every row is packed, so a repeated row appears as often as it is given.
     """
@@ -102,13 +108,16 @@ def pack_documents(
     texts = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), whole_text().alias("text"))
     encoded = texts.mapInArrow(lambda batches: shared.value.encode(batches), "doc_id long, source string, ids binary")
     encoded = stage(encoded.withColumn("doc_tokens", F.expr(f"length(ids) div {encoder.id_bytes}")), "ids")
-    rounds = _plan_rounds(encoded, F.col("source_size") if weight is None else weight, window, min_turn)
+    sources = encoded.groupBy("source").agg(F.sum("doc_tokens").alias("source_size"))
+    weight = F.greatest((F.col("source_size") if weight is None else weight).cast("double"), F.lit(0.0))
+    sources = stage(sources.withColumn("weight", weight).withColumn("name", value_key("source")), "sources")
+    rounds = _plan_rounds(sources, window, min_turn)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "ids", _BATCH_BYTES):
             yield _cut_pieces(batch, rounds, dtype)
 
-    return _line_up(encoded, rounds, seed).mapInArrow(cut, _PIECES)
+    return _line_up(encoded, sources, rounds, seed).mapInArrow(cut, _PIECES)
 
 
 def assemble_windows(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -129,39 +138,72 @@ def assemble_windows(pieces: DataFrame, window: int = 2048, pad_id: int = 0) ->
     )
 
 
-def _plan_rounds(encoded: DataFrame, weight: Column, window: int, min_turn: int) -> RoundRobin:
+def _plan_rounds(sources: DataFrame, window: int, min_turn: int) -> RoundRobin:
     """Total the queues, of which there are at most ``window / min_turn + 1``."""
-    sources = encoded.groupBy("source").agg(F.sum("doc_tokens").alias("source_size"))
-    sources = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
     least = (sources.agg(F.sum("weight")).first()[0] or 1.0) * min_turn / window
-    name = F.when(F.col("weight") >= least, value_key("source")).otherwise(_SHARED_QUEUE)
+    name = F.when(F.col("weight") >= least, F.col("name")).otherwise(_SHARED_QUEUE)
     totals = sources.groupBy(name).agg(F.sum("source_size"), F.sum("weight")).collect()
     return RoundRobin.of({name: (tokens, max(weight, least)) for name, tokens, weight in totals}, window)
 
 
-def _line_up(encoded: DataFrame, rounds: RoundRobin, seed: int) -> DataFrame:
+def _line_up(encoded: DataFrame, sources: DataFrame, rounds: RoundRobin, seed: int) -> DataFrame:
     """Add each document's ``queue`` and the ``place`` of its first token there.
 
-    A queue is summed in stretches of its random order. Long queues have more stretches, so none makes a hot task.
+    A source is summed in stretches of its random order. Large sources have more stretches, so none makes a hot task.
     """
     names = F.lit(list(rounds.names)).cast("array<string>")
-    own_turn = F.nullifzero(F.array_position(names, value_key("source")))
+    own_turn = F.nullifzero(F.array_position(names, F.col("name")))
     queue = F.coalesce(own_turn, F.array_position(names, _SHARED_QUEUE)).cast("int") - 1
-    all_stretches = _STRETCHES_PER_PARTITION * shuffle_partitions(encoded)
-    stretches = F.lit([1 + all_stretches * tokens // sum(rounds.tokens) for tokens in rounds.tokens] or [1])
-    rank = F.shiftrightunsigned(F.xxhash64(F.lit("packing"), F.lit(seed), "doc_id"), 11) / 2.0**53
-    stretch = F.floor(F.col("rank") * stretches[F.col("queue")])
-    rows = encoded.withColumns({"queue": queue, "rank": rank}).withColumn("stretch", stretch)
+    stretch_tokens = 1 + sum(rounds.tokens) // (_STRETCHES_PER_PARTITION * shuffle_partitions(encoded))
+    rows = encoded.withColumn("name", value_key("source"))
+    rows = rows.withColumns({"queue": queue, "rank": _draw("packing", seed, "doc_id")})
+
+    def stretch(source_size: Column) -> Column:
+        return F.floor(F.col("rank") * F.ceil(source_size / stretch_tokens))
+
+    own = rows.withColumn("stretch", stretch(F.lit(list(rounds.tokens) or [1])[F.col("queue")]))
+    columns = "doc_id", "source", "doc_tokens", "queue", "place", "ids"
+    if _SHARED_QUEUE not in rounds.names:
+        return _placed(own, "queue").select(*columns)
+    turn = rounds.names.index(_SHARED_QUEUE)
+    small = sources.where(queue == turn).drop("source")
+    sharing = lookup(rows.where(F.col("queue") == turn), small, ["name"], "doc_id")
+    sharing = _placed(sharing.withColumn("stretch", stretch(F.col("source_size"))), "name")
+    sharing = _by_deficit(sharing, small, 2 + rounds.tokens[turn] // stretch_tokens, seed)
+    own = _placed(own.where(F.col("queue") != turn), "queue")
+    return own.select(*columns).union(_placed(sharing, "queue").select(*columns))
+
+
+def _draw(purpose: str, seed: int, key: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), F.lit(seed), key), 11) / 2.0**53
+
+
+def _placed(rows: DataFrame, line: str) -> DataFrame:
+    """Set ``place`` to the tokens before each document among those of its ``line``, by ``stretch`` and ``rank``."""
 
     def tokens_before(keys: list[str], *order: str) -> Column:
         earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         return F.zeroifnull(F.sum("doc_tokens").over(earlier))
 
-    totals = rows.groupBy("queue", "stretch").agg(F.sum("doc_tokens").alias("doc_tokens"))
-    bases = totals.select("queue", "stretch", tokens_before(["queue"], "stretch").alias("base"))
-    place = F.col("base") + tokens_before(["queue", "stretch"], "rank", "doc_id", "source", "ids")
-    lined_up = rows.join(bases, ["queue", "stretch"])
-    return lined_up.select("doc_id", "source", "doc_tokens", "queue", place.alias("place"), "ids")
+    totals = rows.groupBy(line, "stretch").agg(F.sum("doc_tokens").alias("doc_tokens"))
+    bases = totals.select(line, "stretch", tokens_before([line], "stretch").alias("base"))
+    place = F.col("base") + tokens_before([line, "stretch"], "rank", "doc_id", "source", "ids")
+    return rows.join(bases, [line, "stretch"]).withColumn("place", place).drop("base")
+
+
+def _by_deficit(rows: DataFrame, sources: DataFrame, stretches: int, seed: int) -> DataFrame:
+    """Rank documents by their ``place`` in their source over its weight, and cut that order into even stretches.
+
+    A source's documents fall due at a seeded point of their length, or else all sources would start at once. Sources
+    without weight come last. The stretches' edges only share out the work, and change no place.
+    """
+    last = sources.agg(F.max(F.try_divide("source_size", "weight"))).first()[0] or 0.0
+    due = F.try_divide(F.col("place") + _draw("phase", seed, "name") * F.col("doc_tokens"), F.col("weight"))
+    rank = F.coalesce(due, (last + 1) * (1 + F.col("rank"))).alias("rank")
+    rows = stage(rows.select("doc_id", "source", "doc_tokens", "queue", rank, "ids"), "shared-queue")
+    edges = rows.approxQuantile("rank", [step / stretches for step in range(1, stretches)], 0.25 / stretches)
+    cuts = Bucketizer(splits=[-np.inf, *sorted(set(edges)), np.inf], inputCol="rank", outputCol="stretch")
+    return cuts.transform(rows).withColumn("stretch", F.col("stretch").cast("long"))
 
 
 def _cut_pieces(batch: pa.RecordBatch, rounds: RoundRobin, dtype: str) -> pa.RecordBatch:

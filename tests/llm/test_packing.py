@@ -83,6 +83,23 @@ def test_every_window_holds_the_target_mixture_whatever_the_partitioning(spark):
     assert b"".join(row.ids for row in [*full, last]) == stream + b"\7\0\0\0" * (250 - last.n_tokens)
 
 
+def test_sources_in_the_shared_queue_keep_to_their_weights(spark):
+    weights = {f"site{n}": 1 + n % 2 for n in range(140)} | {"web": 100, "unwanted": 0}
+    rows = [(n, prose(12, "any"), "en", source) for n, source in enumerate(list(weights) * 8)]
+    pieces = pack_documents(documents(spark, rows), encoder(WORD_BPE, 1), weight=named_weights(weights)).collect()
+    assert_packed(pieces, rows, 2048)
+    in_order = sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset))
+    turns, given = [piece.source for piece in in_order if piece.start == 0 and piece.source != "web"], Counter()
+    assert turns[-8:] == ["unwanted"] * 8
+    for source in turns[:-8]:
+        waiting = (site for site in weights if site.startswith("site") and given[site] < 8)
+        assert given[source] / weights[source] <= min((given[site] + 1) / weights[site] for site in waiting)
+        given[source] += 1
+    with settings(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        again = pack_documents(documents(spark, rows, 1), encoder(WORD_BPE, 1), weight=named_weights(weights))
+        assert sorted(again.collect()) == sorted(pieces)
+
+
 def test_the_sample_pieces_carry_their_checksums(spark):
     ids = {row.doc_id: ids_of(row.text, WORD_BPE, 1) for row in read_corpus(spark, sample_dir()).collect()}
     pieces = queries.packed_pieces(spark, sample_dir()).collect()
