@@ -9,18 +9,18 @@ import pytest
 from meterflow.llm import queries
 from meterflow.llm.chat import CLOSE, OPEN, rotate_perspectives
 from meterflow.llm.corpus import read_corpus
-from tests.helpers import sample_dir
+from tests.helpers import sample_dir, settings
 from tests.llm.corpora import in_order, with_clashing_columns
 
 TURNS = "conv_id long, turn long, author string, text string"
 
 
-def rendered(dialogue, participant):
+def rendered(dialogue, participant, n_context=0):
     text, mask, spans = "", [], []
     for speaker, content in dialogue:
         role = {"system": "system", participant: "assistant"}.get(speaker, f"user name={speaker.replace(' ', '_')}")
         text += f"{OPEN}{role}\n"
-        mask.append(role == "assistant")
+        mask.append(role == "assistant" and len(mask) >= n_context)
         spans += [(len(text), len(text + content + CLOSE))] * mask[-1]
         text += f"{content}{CLOSE}\n"
     return participant, text, mask, spans
@@ -34,6 +34,16 @@ def rotated(dialogues):
     )
 
 
+def rotated_in_parts(dialogue, size):
+    expected = []
+    for start in range(0, len(dialogue), size):
+        spoken = [place for place in range(start) if dialogue[place][0] != "system"]
+        context, own = [dialogue[place] for place in range(start) if place not in spoken[:-1]], dialogue[start:][:size]
+        for participant in {speaker for speaker, _ in own} - {"system"} or [None]:
+            expected.append(rendered(context + own, participant, len(context)))
+    return in_order(expected)
+
+
 def examples(df):
     rows = df.collect()
     return in_order((row.participant, row.text, row.loss_mask, list(map(tuple, row.loss_spans))) for row in rows)
@@ -88,8 +98,23 @@ def test_odd_turns(spark):
 def test_an_endless_dialogue_is_rendered_in_parts_that_hold_every_turn(spark):
     dialogue = [(f"speaker{turn % 7 // 3}", f"line {turn}") for turn in range(250)]
     turns = spark.createDataFrame([(1, turn, *said) for turn, said in enumerate(dialogue)], TURNS)
-    parts = [dialogue[start : start + 16] for start in range(0, 250, 16)]
-    assert examples(rotate_perspectives(turns, "author", part_turns=16)) == rotated(parts)
+    assert examples(rotate_perspectives(turns, "author", part_turns=16)) == rotated_in_parts(dialogue, 16)
+
+
+def test_a_short_dialogue_stays_whole_however_it_is_numbered(spark):
+    dialogue = [("system", "Be brief."), ("a", "Lunch?"), ("b", "Yes."), ("a", "Good.")]
+    rows = [(1, turn, *said) for turn, said in zip([-5, 1023, 1024, 10**12], dialogue)]
+    assert examples(rotate_perspectives(spark.createDataFrame(rows, TURNS), "author")) == rotated([dialogue])
+
+
+def test_later_parts_repeat_the_system_turns_and_the_question_unlearned(spark):
+    speakers = ["system", "a", "b", "a", "b", "a", *["system"] * 4, "b", "a", "a"]
+    dialogue = [(speaker, f"line {turn}") for turn, speaker in enumerate(speakers)]
+    rows = [(1, 100 * turn, *said) for turn, said in enumerate(dialogue)]
+    rows += [(2, 0, "a", "short"), (None, 0, "b", "stray")]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = examples(rotate_perspectives(spark.createDataFrame(rows, TURNS), "author", part_turns=3))
+    assert result == in_order(rotated_in_parts(dialogue, 3) + rotated([[("a", "short")], [("b", "stray")]]))
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -99,7 +124,7 @@ def test_a_flood_of_tied_or_unnumbered_turns_is_cut_into_small_sections_in_order
     repeated = [(2, turn, "a", str(turn)) for turn in range(16)] * 3
     result = rotate_perspectives(spark.createDataFrame(rows * 2 + repeated, TURNS), "author", part_turns=16)
     *flood, whole = result.orderBy("conv_id", "part", "section").collect()
-    places = [int(message.content) for row in flood for message in row.messages]
+    places = [int(message.content) for row in flood for message in row.messages[row.n_context :]]
     assert sorted(places) == list(range(len(numbers))) and [numbers[place] for place in places] == numbers
     assert max(len(row.messages) for row in flood) <= 32
     assert (whole.conv_id, whole.section, len(whole.messages)) == (2, 0, 16)
