@@ -13,7 +13,6 @@ from pyspark.ml.param.shared import (
     HasMaxIter,
     HasOutputCol,
     HasPredictionCol,
-    HasTol,
     HasValidationIndicatorCol,
 )
 from pyspark.ml.regression import GBTRegressor
@@ -54,16 +53,15 @@ class BoostedSum(Transformer, HasInputCols, HasOutputCol, DefaultParamsReadable,
         return dataset.withColumn(self.getOutputCol(), prediction).drop(*self.getInputCols())
 
 
-class RoundBooster(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, SetsRowsAside, HasMaxIter, HasTol):
+class RoundBooster(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, SetsRowsAside, HasMaxIter):
     """Starts from the median and boosts in rounds, each of which lets ``trees`` run on the residuals to its own stop.
 
     MLlib stops at the first tree that fails to help, which with few sampled features can be mere bad luck. Here growth
-    ends with ``maxIter`` trees, or once a whole round lowers the validation error by less than ``tol`` of a large
-    residual, the one at ``quantile``.
+    ends with ``maxIter`` trees, or once a whole round fails to lower the validation error; that round is dropped.
 
-    With ``huber``, residuals are clipped to that size, so a spike pulls no harder than any other large error. This is
-    Huber's method of modified residuals: whatever lowers their squared error lowers the Huber loss. MLlib's own robust
-    booster fits its first tree to the raw labels.
+    With ``huber``, residuals are clipped to the size at ``quantile``, so a spike pulls no harder than any other large
+    error. This is Huber's method of modified residuals: whatever lowers their squared error lowers the Huber loss.
+    MLlib's own robust booster fits its first tree to the raw labels.
     """
 
     quantile = Param(Params._dummy(), "quantile", "share of the residuals that are not large", TypeConverters.toFloat)
@@ -72,7 +70,7 @@ class RoundBooster(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, Set
     def __init__(self, trees: GBTRegressor, **params: object) -> None:
         super().__init__()
         self._trees = trees
-        self._setDefault(maxIter=100, tol=0.02, quantile=0.9, huber=False)
+        self._setDefault(maxIter=100, quantile=0.9, huber=False)
         self._set(**params)
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
@@ -90,7 +88,7 @@ class RoundBooster(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, Set
                 break
             errors.append(error)
             trees_left = self.getMaxIter() - sum(grown.getNumTrees for grown in rounds)
-            if errors[-2] - error < self.getTol() * bound or not trees_left:
+            if not trees_left:
                 break
             output = f"_{self.getPredictionCol()}_round_{len(rounds)}"
             learner.setPredictionCol(output).setMaxIter(trees_left).setSeed(learner.getSeed() + 1)

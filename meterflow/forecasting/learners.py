@@ -16,6 +16,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from meterflow.forecasting.adaboost import AdaBoostRegressor
 from meterflow.forecasting.blending import MODELS
 from meterflow.forecasting.boosting import RoundBooster
+from meterflow.forecasting.forest import ValidatedForest
 from meterflow.forecasting.kernel import KernelRegressor
 from meterflow.forecasting.linear import Penalty
 
@@ -26,7 +27,7 @@ CENTERED = "centered"
 SCALED = "scaled"
 PLAIN = "plain"
 
-# The flag on the training rows that a booster sets aside to decide when to stop.
+# The flag on the training rows that a booster or forest sets aside to decide when to stop.
 VALIDATION = "validation"
 
 SEED = 42
@@ -78,10 +79,9 @@ def _in_rounds(trees: GBTRegressor, huber: bool) -> RoundBooster:
     return RoundBooster(trees, featuresCol=CENTERED, huber=huber, **stop)
 
 
-def _forest(**shape: object) -> RandomForestRegressor:
-    # Trees grow until a leaf holds this share of the rows, so their size does not depend on the fleet's.
-    size = {"numTrees": 10, "maxDepth": 30, "minWeightFractionPerNode": 0.005, "minInstancesPerNode": 5}
-    return RandomForestRegressor(featuresCol=PLAIN, seed=SEED, **size, **shape)
+def _forest(**shape: object) -> ValidatedForest:
+    forest = RandomForestRegressor(numTrees=10, maxDepth=30, minInstancesPerNode=5, seed=SEED, **shape)
+    return ValidatedForest(forest, featuresCol=PLAIN, validationIndicatorCol=VALIDATION)
 
 
 def pooled_learner(name: str) -> Estimator:

@@ -54,7 +54,7 @@ def fit_pooled(rows: DataFrame, estimators: Mapping[str, Estimator]) -> dict[str
         if not n_rows:
             return SQLTransformer(statement=f"SELECT *, double(NULL) {name} FROM __THIS__")
         columns = {estimator.labelCol: labels[name], estimator.predictionCol: name}
-        if n_rows == 1 and estimator.hasParam("validationIndicatorCol"):
+        if n_rows == 1 and estimator.hasParam("validationIndicatorCol") and estimator.hasParam("maxIter"):
             columns[estimator.validationIndicatorCol] = ""
             columns[estimator.maxIter] = 1
         return estimator.fit(cached, columns)

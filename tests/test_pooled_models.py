@@ -10,16 +10,17 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import functions as F
 
 from meterflow.forecasting import training
 from meterflow.forecasting.adaboost import AdaBoostRegressor, WeightedMedian
 from meterflow.forecasting.blending import MODELS
+from meterflow.forecasting.boosting import RoundBooster
 from meterflow.forecasting.examples import Examples
 from meterflow.forecasting.forecaster import Forecaster
 from meterflow.forecasting.kernel import KernelRegressor
-from meterflow.forecasting.learners import CENTERED, Lineup, standard_lineup
+from meterflow.forecasting.learners import CENTERED, PLAIN, VALIDATION, Lineup, pooled_learner, standard_lineup
 from meterflow.forecasting.training import train, train_and_validate
 from meterflow.operators.series import Series
 from meterflow.sources.folders import SharedPath
@@ -159,6 +160,22 @@ def test_adaboost_improves_on_one_tree_and_stops_when_perfect(spark):
     assert len(AdaBoostRegressor().fit(curve(spark, lambda x: F.lit(2.0))).stages) == 2
 
 
+@pytest.mark.parametrize("name", ["bagging", "extra_trees"])
+def test_a_forest_gives_a_rare_peak_its_own_leaf(spark, name):
+    peak = (F.col("id") % 400 == 0).cast("double")
+    columns = {PLAIN: array_to_vector(F.array(peak)), "label": 10 * peak, VALIDATION: F.col("id") % 7 == 1}
+    rows = spark.range(8000, numPartitions=1).withColumns(columns)
+    assert error_of(pooled_learner(name).fit(rows), rows.where("label > 0")) < 0.1
+
+
+def test_a_booster_goes_on_while_small_steps_lower_the_validation_error(spark):
+    rows = curve(spark, lambda x: x).withColumn(VALIDATION, F.col("id") % 7 == 1).coalesce(1)
+    stumps = GBTRegressor(maxDepth=1, stepSize=0.01, validationTol=1.0, seed=1)
+    model = RoundBooster(stumps, maxIter=12, validationIndicatorCol=VALIDATION).fit(rows)
+    gains = model.stages[-1].getOrDefault("gains")
+    assert len(gains) == 12 and min(gains) > 0
+
+
 def test_kernel_regression_follows_a_curve_despite_spikes(spark):
     spiky = curve(spark, lambda x: F.sin(2 * x) + F.when(F.col("id") % 25 == 0, 20.0).otherwise(0.0))
     model = KernelRegressor(featuresCol="x", gamma=2.0, cost=20, epsilon=0.008, numLandmarks=30).fit(spiky)
