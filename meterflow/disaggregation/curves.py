@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.disaggregation.pairs import largest_input, max_normalize
-from meterflow.functions.numeric import clip_nonnegative, zero_if_missing
+from meterflow.functions.numeric import clip_nonnegative, weighted_mean, weighted_sum, zero_if_missing
 from meterflow.operators.joins import lookup
 
 Banding = Callable[[Column], Column]
@@ -56,12 +56,15 @@ def _normalized(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return max_normalize(lookup(pairs, scales, keys, "ts"))
 
 
-def _fit_members(normalized: DataFrame, keys: Sequence[str], bandings: Sequence[Banding]) -> DataFrame:
+def _fit_members(
+    normalized: DataFrame, keys: Sequence[str], bandings: Sequence[Banding], weight: str | None = None
+) -> DataFrame:
+    means = (weighted_mean(F.col(side), weight).alias(side) for side in ("input", "target"))
     bands = F.posexplode(F.array(*(banding(F.col("input")) for banding in bandings))).alias("member", "band")
     points = (
         normalized.select("*", bands)
         .groupBy(*keys, "member", "band")
-        .agg(F.max("scale_watts").alias("scale_watts"), F.avg("input").alias("input"), F.avg("target").alias("target"))
+        .agg(F.max("scale_watts").alias("scale_watts"), *means)
     )
     curves = (
         F.sort_array(F.collect_list(F.when(F.col("member") == member, F.struct("input", "target"))))
@@ -85,16 +88,17 @@ def fit_shared_disaggregator(pairs: DataFrame, scale_watts: float) -> DataFrame:
     return _fit_single(normalized, [])
 
 
-def fit_stacked_disaggregator(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fit_stacked_disaggregator(pairs: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """Per group, two member curves and a third model on their outputs.
 
     The third is a least squares regression whose ``weights`` are not negative and sum to one (Breiman, 1996).
+    A pair counts as often as its column ``weight`` says, or else once.
     """
-    members = _fit_members(_normalized(pairs, keys), keys, [even_bands, ratio_bands])
+    members = _fit_members(_normalized(pairs, keys), keys, [even_bands, ratio_bands], weight)
     even, ratio = (read_curve(F.col("curves")[index], F.col("input")) for index in range(2))
     outputs = max_normalize(lookup(pairs, members, keys, "ts")).withColumns({"even": even, "ratio": ratio})
-    step = F.col("ratio") - F.col("even")
-    least_squares = F.try_divide(F.sum((F.col("target") - F.col("even")) * step), F.sum(step * step))
+    step, miss = F.col("ratio") - F.col("even"), F.col("target") - F.col("even")
+    least_squares = F.try_divide(weighted_sum(miss * step, weight), weighted_sum(step * step, weight))
     share = F.least(clip_nonnegative(zero_if_missing(least_squares)), F.lit(1.0))
     return members.join(outputs.groupBy(*keys).agg(F.array(1 - share, share).alias("weights")), list(keys))
 

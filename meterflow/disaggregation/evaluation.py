@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from meterflow.disaggregation.signals import CHANNEL, channel_minutes, minute_means
 from meterflow.functions import metrics
-from meterflow.functions.clock import MINUTE, period_start
+from meterflow.functions.clock import MINUTE, period_start, ticks
 from meterflow.operators.joins import lookup
 from meterflow.operators.resample import resample_mean
+from meterflow.operators.runs import as_runs, overlay_runs
 from meterflow.operators.series import Series
 
 
@@ -27,6 +28,10 @@ def _with_truth(
     means = channel_minutes(readings, channels.select(*CHANNEL).distinct(), partial(minute_means, every=every))
     truth = means.withColumnRenamed("watts", "true_watts")
     both = minutes.withColumnRenamed("watts", "estimate_watts").join(truth, [*CHANNEL, "ts"], "left")
+    return _with_states(both, meters, missing_is_on)
+
+
+def _with_states(both: DataFrame, meters: DataFrame, missing_is_on: bool) -> DataFrame:
     states = {
         "estimate_on": metrics.on_off_state("estimate_watts", "on_threshold", missing_is_on),
         "true_on": metrics.on_off_state("true_watts", "on_threshold", missing_is_on),
@@ -43,6 +48,20 @@ def align_meters(
     return _with_truth(grid, estimates, readings, meters, missing_is_on, every)
 
 
+def align_runs(
+    estimates: DataFrame, truth: DataFrame, meters: DataFrame, every: timedelta, missing_is_on: bool = True
+) -> DataFrame:
+    """Like :func:`align_meters`, with both sides and the result as runs of ``samples`` periods."""
+    first = ticks("ts", every)
+    ends = F.min(first).alias("first"), F.max(first + F.col("samples") - 1).alias("last")
+    layers = as_runs(estimates.groupBy(*CHANNEL).agg(*ends), every).withColumn("is_scored", F.lit(True))
+    sides = {"estimate_watts": estimates, "true_watts": truth}
+    for name, runs in sides.items():
+        layers = layers.unionByName(runs.withColumnRenamed("watts", name), allowMissingColumns=True)
+    both = overlay_runs(layers, CHANNEL, [*sides, "is_scored"], every).where("is_scored").drop("is_scored")
+    return _with_states(both, meters, missing_is_on)
+
+
 def compare_samples(
     estimates: DataFrame, readings: DataFrame, meters: DataFrame, missing_is_on: bool = True
 ) -> DataFrame:
@@ -51,16 +70,19 @@ def compare_samples(
     return _with_truth(samples, estimates, readings, meters, missing_is_on)
 
 
-def score_estimates(aligned: DataFrame) -> DataFrame:
-    """Per meter: the on/off counts with their ratios, the error in total energy, and MAE and RMSE in watts."""
+def score_estimates(aligned: DataFrame, weight: str | None = None) -> DataFrame:
+    """Per meter: the on/off counts with their ratios, the error in total energy, and MAE and RMSE in watts.
+
+    A row stands for as many periods as its column ``weight`` says, or else for one.
+    """
     sides = ("estimate_watts", "true_watts")
     ratios = metrics.state_metrics()
     sums = aligned.groupBy(*CHANNEL).agg(
-        F.count("*").alias("minutes"),
-        *metrics.confusion_counts("estimate_on", "true_on"),
-        metrics.relative_energy_error(*sides).alias("energy_error"),
-        metrics.mean_absolute_error(*sides).alias("mae"),
-        metrics.root_mean_squared_error(*sides).alias("rmse"),
+        (F.sum(weight) if weight else F.count("*")).alias("minutes"),
+        *metrics.confusion_counts("estimate_on", "true_on", weight),
+        metrics.relative_energy_error(*sides, weight).alias("energy_error"),
+        metrics.mean_absolute_error(*sides, weight).alias("mae"),
+        metrics.root_mean_squared_error(*sides, weight).alias("rmse"),
     )
     columns = [*CHANNEL, "minutes", "tp", "tn", "fp", "fn", *ratios, "energy_error", "mae", "rmse"]
     return sums.withColumns(ratios).select(columns)

@@ -1,6 +1,6 @@
 """Signals on a grid that is finer than the meters log, where each value holds until the next.
 
-A channel is kept as spans of ticks with one value. Channels are ranked on those, and only the chosen ones are unrolled.
+A channel is kept as spans of ticks with one value. Channels are ranked on those, and the chosen ones are overlaid.
 """
 
 from __future__ import annotations
@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from meterflow.disaggregation.signals import BUILDING, CHANNEL, TOP_SUBMETERS
-from meterflow.functions.clock import EPOCH, as_datetime, tick_time
+from meterflow.functions.clock import EPOCH, as_datetime
+from meterflow.functions.numeric import total, zero_if_missing
 from meterflow.operators.joins import lookup
 from meterflow.operators.ranking import top_k
+from meterflow.operators.runs import as_runs, overlay_runs
 from meterflow.operators.sections import MAX_GAP
-from meterflow.operators.series import BLOCK, Series, over_blocks, unroll_spans
+from meterflow.operators.series import Series, over_blocks
 from meterflow.runtime import materialize
 
 
@@ -34,25 +36,23 @@ def held_spans(means: DataFrame, every: timedelta, max_age: timedelta = MAX_GAP)
 def held_signals(
     means: DataFrame, targets: DataFrame, every: timedelta, cut: date, count: int = TOP_SUBMETERS
 ) -> DataFrame:
-    """Per building and tick ``ts``: the ``input_watts`` of its largest submeters, and its target's ``target_watts``.
+    """Per building, runs of the ``input_watts`` of its largest submeters and of its target's ``target_watts``.
 
     ``means`` holds the submeters' means per tick. The largest are chosen separately before and after the cut, by the
     total of their held values.
     """
     spans = materialize(_cut_at(held_spans(means, every), every, cut), "spans")
-    total = F.round(F.sum(F.col("watts") * (F.col("last") - F.col("first") + 1)), 3).alias("total")
+    summed = F.round(F.sum(F.col("watts") * (F.col("last") - F.col("first") + 1)), 3).alias("total")
     phase = [*CHANNEL, "is_test"]
-    largest = top_k(spans.groupBy(phase).agg(total), [*BUILDING, "is_test"], [F.desc("total"), "meter_no"], count)
-    inputs = lookup(spans, materialize(largest.select(phase), "largest"), phase, "first").drop("meter_no")
-    both = inputs.withColumnRenamed("watts", "input_watts").unionByName(
+    largest = top_k(spans.groupBy(phase).agg(summed), [*BUILDING, "is_test"], [F.desc("total"), "meter_no"], count)
+    places = {f"watts_{place}": F.when(F.col("place") == place, F.col("watts")) for place in range(1, count + 1)}
+    inputs = lookup(spans, materialize(largest.select(*phase, "place"), "largest"), phase, "first").drop("meter_no")
+    both = inputs.withColumns(places).unionByName(
         lookup(spans, targets, CHANNEL, "first").withColumnRenamed("watts", "target_watts"), allowMissingColumns=True
     )
-    of_target = (F.max(name).alias(name) for name in ("meter_no", "target_watts"))
-    return (
-        unroll_spans(both, BUILDING, "first", "last", "tick")
-        .groupBy(*BUILDING, BLOCK, "tick")
-        .agg(F.sum("input_watts").alias("input_watts"), *of_target)
-        .select(*BUILDING, tick_time(F.col("tick"), every).alias("ts"), "input_watts", "meter_no", "target_watts")
+    input_watts = F.when(F.coalesce(*places).isNotNull(), total([zero_if_missing(place) for place in places]))
+    return overlay_runs(as_runs(both, every), BUILDING, [*places, "meter_no", "target_watts"], every).select(
+        *BUILDING, "ts", "samples", input_watts.alias("input_watts"), "meter_no", "target_watts"
     )
 
 

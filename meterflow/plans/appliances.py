@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -10,18 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.disaggregation import curves, signals
-from meterflow.disaggregation.evaluation import align_meters, score_estimates
+from meterflow.disaggregation.evaluation import align_meters, align_runs, score_estimates
 from meterflow.disaggregation.held import held_signals
 from meterflow.disaggregation.pairs import equal_say, equal_shares, largest_input, measured_pairs
 from meterflow.disaggregation.pooled import fit_pooled_stack
 from meterflow.disaggregation.signals import BUILDING, CHANNEL, DEFAULT_APPLIANCE, DEFAULT_CUT
 from meterflow.functions.clock import SECOND
 from meterflow.operators.cleaning import drop_incomplete, filter_window
+from meterflow.operators.runs import find_runs, run_sections, unroll_runs
 from meterflow.operators.sections import MAX_GAP, MIN_SAMPLES, good_sections, within_sections
 from meterflow.plans.power import POWER_TABLES, read_channels
 from meterflow.runtime import materialize, spread
 from meterflow.sources.outputs import JobRun, output_folder
-from meterflow.sources.power_store import append_estimates, estimate_store, run_metadata
+from meterflow.sources.power_store import append_estimates, describe_frames, estimate_store, run_metadata
 from meterflow.sources.tables import check_schemas, read_table
 
 _ESTIMATE_TABLES = ("appliance_estimates", *POWER_TABLES)
@@ -123,6 +125,30 @@ def _train_and_estimate(
     return estimates
 
 
+def _train_and_estimate_runs(run: JobRun, both: DataFrame, meters: DataFrame, cut: date, every: timedelta) -> DataFrame:
+    """Like :func:`_train_and_estimate` for signals that come as runs. They are unrolled only to be written."""
+    pairs, test = drop_incomplete(filter_window(both, None, cut)), filter_window(both, cut, None)
+    models = run.table("models", lambda: curves.fit_stacked_disaggregator(pairs, CHANNEL, "samples"))
+    inputs = drop_incomplete(test, ["input_watts"]).drop("meter_no").withColumnRenamed("target_watts", "actual_watts")
+    usable = run_sections(inputs, BUILDING, every).where(F.col("samples") >= MIN_SAMPLES)
+    runs = run.table("runs", lambda: curves.disaggregate(within_sections(inputs, usable, BUILDING), models, BUILDING))
+    reported = "meter_no", "input_watts", "actual_watts", "estimate_watts"
+    estimates = unroll_runs(runs, BUILDING, every).select(*BUILDING, "ts", *reported)
+
+    def store_and_score() -> DataFrame:
+        store = replace(estimate_store(run.folder / "store"), rebalance=False)
+        append_estimates(store, estimates)
+        truth = drop_incomplete(test.select(*CHANNEL, "ts", "samples", F.col("target_watts").alias("watts")))
+        stored = store.read().where(F.col("kind") == "estimate").select(*CHANNEL, "ts", F.col("watts").cast("double"))
+        aligned = align_runs(materialize(find_runs(stored, every), "stored-runs"), truth, meters, every)
+        return score_estimates(aligned, "samples").withColumnRenamed("minutes", "samples")
+
+    def metadata() -> DataFrame:
+        return describe_frames(run_sections(runs, CHANNEL, every), every)
+
+    return run.tables({"estimates": lambda: estimates, "scores": store_and_score, "metadata": metadata})["estimates"]
+
+
 def _sample_period(seconds: int) -> timedelta:
     if seconds < 1:
         raise ValueError("The sample period must be at least one second.")
@@ -168,7 +194,8 @@ def disaggregate_by_second_job(
 ) -> DataFrame:
     """Disaggregate more finely than the meters log, holding each channel's latest value for up to two minutes.
 
-    Writes the same tables as ``disaggregation_job``. A section here has no gap at all.
+    Writes the same tables as ``disaggregation_job``. A section here has no gap at all. ``signals`` has one row for
+    each run of ``samples`` periods in which nothing changes, and ``runs`` holds the estimates in that form too.
     """
     every, settings = _sample_period(sample_seconds), {"appliance": appliance, "cut": cut, "seconds": sample_seconds}
     run = JobRun.start(spark, "disaggregate_by_second", data_dir, POWER_TABLES, output_dir, **settings)
@@ -180,7 +207,7 @@ def disaggregate_by_second_job(
         means = signals.channel_minutes(readings, channels, partial(signals.minute_means, every=every))
         return held_signals(means, targets, every, cut)
 
-    return _train_and_estimate(run, run.table("signals", input_and_target), meters, cut, every, every)
+    return _train_and_estimate_runs(run, run.table("signals", input_and_target), meters, cut, every)
 
 
 def align_estimates(spark: SparkSession, data_dir: str, *, missing_is_on: bool = True) -> DataFrame:

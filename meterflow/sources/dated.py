@@ -50,12 +50,14 @@ class KeyedTable(AppendTable):
     """A table in which the first row stored for each of its ``keys`` stays.
 
     The first key names a row's owner and the last its time, from which the SQL expression ``day`` is computed.
+    Without ``rebalance``, rows are written by the tasks that hold them, so those of a folder should be together.
     """
 
     keys: tuple[str, ...]
     day: str = "date(ts)"
     partition_by: tuple[str, ...] = ()
     compact_at: int = 8
+    rebalance: bool = True
 
     def insert(self, batch: int, rows: DataFrame) -> None:
         """Commit those of ``rows``, one per key, whose key is new."""
@@ -98,8 +100,10 @@ class KeyedTable(AppendTable):
         carried = self._current(self._parts(due)).withColumn(_VERSION, F.lit(batch - 1).cast("bigint"))
         folders = ["day", *self.partition_by]
         dated = rows.withColumn(_VERSION, F.lit(batch)).unionByName(carried).withColumn("day", F.expr(self.day))
-        laid_out = dated.hint("rebalance", *folders).sortWithinPartitions(*folders, *self.keys)
-        laid_out.write.partitionBy(*folders).parquet(staging.uri)
+        dealt = dated.hint("rebalance", *folders) if self.rebalance else dated
+        laid_out = dealt.sortWithinPartitions(*folders, *self.keys)
+        # This version stores sorted times as their differences.
+        laid_out.write.option("parquet.writer.version", "v2").partitionBy(*folders).parquet(staging.uri)
         for day in (name.removeprefix(_DAY) for name in staging.names() if name.startswith(_DAY)):
             if day in due:
                 manifest[day][-count:] = [(batch, due[day][0][1] + 1)]

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import MINUTE, SECOND
@@ -51,17 +51,32 @@ def estimate_store(folder: SharedPath) -> KeyedTable:
     return KeyedTable(folder, schema, partition_by=("building_id",), keys=("building_id", "kind", "meter_no", "ts"))
 
 
-def append_estimates(store: KeyedTable, estimates: DataFrame, inputs: DataFrame) -> None:
-    """Add ``estimate_watts``, clipped at zero, and ``input_watts`` to a store. Times that it has are skipped."""
-    estimated = estimates.withColumns({"kind": F.lit("estimate"), "watts": clip_nonnegative("estimate_watts")})
-    as_input = {"kind": F.lit("input"), "meter_no": F.lit(INPUT_METER), "watts": F.col("input_watts")}
-    measured = inputs.withColumns(as_input)
-    rows = estimated.select(store.columns).union(measured.select(store.columns))
-    store.insert(store.next_batch(), rows.withColumn("watts", F.col("watts").cast("float")))
+def append_estimates(store: KeyedTable, estimates: DataFrame, inputs: DataFrame | None = None) -> None:
+    """Add ``estimate_watts``, clipped at zero, and ``input_watts`` to a store. Times that it has are skipped.
+
+    Without ``inputs``, both come from ``estimates``.
+    """
+
+    def entry(kind: str, meter_no: Column, watts: Column) -> Column:
+        return F.struct(F.lit(kind), meter_no, watts).cast("struct<kind: string, meter_no: bigint, watts: float>")
+
+    def rows(df: DataFrame, *entries: Column) -> DataFrame:
+        return df.select("building_id", "ts", F.inline(F.array(*entries)))
+
+    estimated = entry("estimate", F.col("meter_no"), clip_nonnegative("estimate_watts"))
+    measured = entry("input", F.lit(INPUT_METER), F.col("input_watts"))
+    if inputs is None:
+        store.insert(store.next_batch(), rows(estimates, estimated, measured))
+    else:
+        store.insert(store.next_batch(), rows(estimates, estimated).union(rows(inputs, measured)))
+
+
+def describe_frames(sections: DataFrame, sample_period: timedelta) -> DataFrame:
+    """Sections of estimates as time frames, with the sample period and what is measured."""
+    description = {"sample_period": sample_period // SECOND, "quantity": "power", "ac_type": "active"}
+    return sections.drop("samples").withColumns({name: F.lit(value) for name, value in description.items()})
 
 
 def run_metadata(estimates: DataFrame, sample_period: timedelta = MINUTE, max_gap: timedelta = MAX_GAP) -> DataFrame:
     """The time frames that each meter's estimates cover, with the sample period and what is measured."""
-    description = {"sample_period": sample_period // SECOND, "quantity": "power", "ac_type": "active"}
-    frames = good_sections(estimates, ["building_id", "meter_no"], "watts", max_gap).drop("samples")
-    return frames.withColumns({name: F.lit(value) for name, value in description.items()})
+    return describe_frames(good_sections(estimates, ["building_id", "meter_no"], "watts", max_gap), sample_period)

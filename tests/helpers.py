@@ -113,6 +113,18 @@ def run_together(request: pytest.FixtureRequest, run: Callable[[Callable], objec
         return {query: pool.submit(run, query) for query in queries}
 
 
+def shuffled(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """The rows and the bytes that an action writes to shuffles."""
+    context = spark._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    store, tracker = context.statusStore(), spark.sparkContext.statusTracker()
+    numbers = filter(tracker.getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    stages = [store.lastStageAttempt(number) for number in numbers]
+    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for a while."""

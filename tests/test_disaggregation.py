@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow.disaggregation import curves
+from meterflow.disaggregation.evaluation import align_meters, score_estimates
 from meterflow.plans import appliances, streams
 from meterflow.plans.power_sql import POWER_MINUTES_CTE, TOP_SUBMETER_SIGNAL_SQL
 from meterflow.sources.folders import SharedPath
-from meterflow.sources.power_store import estimate_store
-from tests.helpers import as_frame, assert_same_rows, run_sql, write_tables
+from meterflow.sources.power_store import estimate_store, run_metadata
+from tests.helpers import as_frame, assert_same_rows, run_sql, shuffled, write_tables
 
 CUT = datetime(2011, 4, 30)
 MINUTE = ["building_id", "ts"]
@@ -117,6 +118,38 @@ def test_job_by_second(spark, data_dir, tmp_path):
     assert set(frames.sample_period) == {1} and scores.samples.sum() >= len(result)
 
 
+def test_seconds_are_scored_one_by_one_but_never_shuffled(spark, tmp_path):
+    channel, second = {"building_id": 1, "meter_no": 2}, timedelta(seconds=1)
+    watts = {100 * n + n % 7: 40.0 * (n % 5) for n in range(-100, 300) if not 90 < n < 99}
+    data_dir = write_tables(
+        tmp_path,
+        power_meters=[channel | {"is_mains": False, "appliance": "dish washer"}],
+        power_readings=[channel | {"ts": CUT + tick * second, "watts": value} for tick, value in watts.items()],
+    )
+    moved, _ = shuffled(spark, lambda: appliances.disaggregate_by_second_job(spark, data_dir, f"{tmp_path}/out"))
+    estimates, scores, frames = (spark.read.parquet(f"{tmp_path}/out/{n}") for n in ("estimates", "scores", "metadata"))
+    assert moved < estimates.count() / 4
+
+    held = {tick + age: value for tick, value in watts.items() for age in range(121)}
+    rows = [(1, 2, CUT + tick * second, value) for tick, value in held.items()]
+    truth = spark.createDataFrame(rows, "building_id long, meter_no long, ts timestamp_ntz, watts double")
+    stored = estimate_store(SharedPath(spark, f"{tmp_path}/out/store")).read()
+    assert dict(stored.groupBy("meter_no").count().collect()) == dict.fromkeys([1, 2], estimates.count())
+    stored, meters = stored.where("kind = 'estimate'"), spark.read.parquet(f"{data_dir}/power_meters.parquet")
+    one_by_one = score_estimates(align_meters(stored, truth, meters, every=second))
+    assert_same_rows(scores, one_by_one.withColumnRenamed("minutes", "samples"))
+    assert_same_rows(frames, run_metadata(stored, second, second))
+
+
+def test_a_weighted_pair_counts_like_its_repeats(spark):
+    columns = "1 building_id", "id ts", "1 + id % 9 samples", "double(id) input_watts", "id + id % 4 * 9D target_watts"
+    pairs = spark.range(200).selectExpr(*columns)
+    repeated = pairs.withColumn("copy", F.explode(F.sequence(F.lit(1), "samples")))
+    keys = ["building_id"]
+    models = curves.fit_stacked_disaggregator(pairs, keys, "samples"), curves.fit_stacked_disaggregator(repeated, keys)
+    assert_same_rows(*(curves.disaggregate(pairs, model, keys) for model in models))
+
+
 def test_job_at_a_coarser_sample_period(spark, tmp_path):
     channel = {"building_id": 1, "meter_no": 1}
     data_dir = write_tables(
