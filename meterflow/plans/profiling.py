@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterflow.operators import profiling
 from meterflow.plans.fleet import Fleet
+from meterflow.runtime import spread
 from meterflow.sources.outputs import JobRun
 from meterflow.sources.tables import KW_COLUMNS, WEATHER_MEASURES, read_table
 
@@ -39,7 +40,7 @@ def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate all hourly load, circuit and weather columns with each other, for every home."""
-    hours = Fleet.read(spark, data_dir).hours(dense=True)
+    hours = spread(Fleet.read(spark, data_dir).hours(dense=True), "home_id")
     return profiling.correlation_matrix(hours, ["home_id"], MEASURES).withColumnRenamed("n_rows", "hours")
 
 
