@@ -7,10 +7,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from meterflow import runtime
 from meterflow.forecasting.examples import Examples
+from meterflow.forecasting.learners import standard_lineup
+from meterflow.forecasting.training import cross_validate
 from meterflow.operators.series import Series
 from meterflow.plans import profiling
-from tests.helpers import sample_dir
+from tests.helpers import sample_dir, settings, shuffled
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -35,3 +38,15 @@ def test_hourly_correlations_shuffle_no_moments(spark, recorded_plans):
     profiling.correlation_matrix(spark, sample_dir()).collect()
     shuffles = exchanged(recorded_plans())
     assert shuffles and not any("_pair" in columns for columns in shuffles)
+
+
+def test_cross_validation_moves_only_the_models(spark, examples):
+    with settings(spark, NO_BROADCAST):
+        rows, _ = shuffled(spark, lambda: cross_validate(examples, standard_lineup(["ridge"])).collect())
+    assert rows == 3 * 10 and not spark.catalog.listTables(pattern="meterflow*")
+
+
+def test_larger_inputs_give_more_buckets_of_examples(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "_WIDE_TASK_INPUT_BYTES", 1000)
+    rows = spark.range(3000).selectExpr("id % 500 home", "id", "array(1D) features", "1D label")
+    assert len(Examples.in_time_order(rows, Series(("home",), "id"), min_rows=1).rows.inputFiles()) == 3000 * 8 // 1000
