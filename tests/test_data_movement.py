@@ -12,7 +12,8 @@ from meterflow.forecasting.examples import Examples
 from meterflow.forecasting.learners import standard_lineup
 from meterflow.forecasting.training import cross_validate
 from meterflow.operators.series import Series
-from meterflow.plans import profiling
+from meterflow.plans import learning_tasks, profiling
+from meterflow.plans.fleet import HOURLY, Fleet
 from tests.helpers import sample_dir, settings, shuffled
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -46,6 +47,13 @@ def test_cross_validation_moves_only_the_models(spark, examples):
     assert rows == 3 * 10 and not spark.catalog.listTables(pattern="meterflow*")
 
 
+@pytest.mark.parametrize("task", [learning_tasks.next_hour_examples, learning_tasks.day_ahead_examples])
+def test_examples_are_stored_without_shuffling_their_history(spark, recorded_plans, task):
+    Examples.in_time_order(task(Fleet.read(spark, sample_dir())), HOURLY, min_rows=100)
+    shuffles = exchanged(recorded_plans())
+    assert shuffles and not any("features" in columns for columns in shuffles)
+
+
 def test_larger_inputs_give_more_buckets_of_examples(spark, monkeypatch):
     monkeypatch.setattr(runtime, "_WIDE_TASK_INPUT_BYTES", 1000)
     rows = spark.range(3000).selectExpr("id % 500 home", "id", "array(1D) features", "1D label")
