@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterflow import runtime
 from meterflow.forecasting.examples import Examples
 from meterflow.forecasting.learners import standard_lineup
-from meterflow.forecasting.training import cross_validate
+from meterflow.forecasting.training import cross_validate, train
 from meterflow.operators.series import Series
 from meterflow.plans import learning_tasks, profiling
 from meterflow.plans.fleet import HOURLY, Fleet
@@ -54,6 +54,13 @@ def test_examples_are_stored_without_shuffling_their_history(spark, recorded_pla
     assert shuffles and not any("features" in columns for columns in shuffles)
 
 
+@pytest.mark.parametrize("name", ["ridge"])
+def test_a_linear_forecast_moves_only_the_models(spark, examples, name):
+    with settings(spark, NO_BROADCAST):
+        rows, _ = shuffled(spark, lambda: train(examples, standard_lineup([name])).predict(examples.held_out).collect())
+    assert rows == 3
+
+
 def test_larger_inputs_give_more_buckets_of_examples(spark, monkeypatch):
     monkeypatch.setattr(runtime, "_WIDE_TASK_INPUT_BYTES", 1000)
     rows = spark.range(3000).selectExpr("id % 500 home", "id", "array(1D) features", "1D label")
