@@ -54,7 +54,7 @@ def test_examples_are_stored_without_shuffling_their_history(spark, recorded_pla
     assert shuffles and not any("features" in columns for columns in shuffles)
 
 
-@pytest.mark.parametrize("name", ["ridge", "elastic_net"])
+@pytest.mark.parametrize("name", ["ridge", "elastic_net", "lasso"])
 def test_a_linear_forecast_moves_only_the_models(spark, examples, name):
     with settings(spark, NO_BROADCAST):
         rows, _ = shuffled(spark, lambda: train(examples, standard_lineup([name])).predict(examples.held_out).collect())
