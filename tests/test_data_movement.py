@@ -12,7 +12,7 @@ from meterflow.forecasting.examples import Examples
 from meterflow.forecasting.learners import standard_lineup
 from meterflow.forecasting.training import cross_validate, train
 from meterflow.operators.series import Series
-from meterflow.plans import learning_tasks, profiling
+from meterflow.plans import learning_tasks, preparation, profiling
 from meterflow.plans.fleet import HOURLY, Fleet
 from tests.helpers import sample_dir, settings, shuffled
 
@@ -61,6 +61,11 @@ def test_a_linear_forecast_moves_only_the_models(spark, examples, name):
     assert rows == 3
 
 
+def test_first_arrivals_need_no_table_of_all_keys(spark):
+    plan = plan_of(preparation.dedupe_readings(spark, sample_dir()))
+    assert "Aggregate" not in plan and plan.count("Exchange") == plan.count("Sort ") == 1
+
+
 def test_larger_inputs_give_more_buckets_of_examples(spark, monkeypatch):
     monkeypatch.setattr(runtime, "_WIDE_TASK_INPUT_BYTES", 1000)
     rows = spark.range(3000).selectExpr("id % 500 home", "id", "array(1D) features", "1D label")
