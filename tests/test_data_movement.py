@@ -12,7 +12,7 @@ from meterflow.forecasting.examples import Examples
 from meterflow.forecasting.learners import standard_lineup
 from meterflow.forecasting.training import cross_validate, train
 from meterflow.operators.series import Series
-from meterflow.plans import learning_tasks, preparation, profiling
+from meterflow.plans import forecast_jobs, learning_tasks, preparation, profiling
 from meterflow.plans.fleet import HOURLY, Fleet
 from tests.helpers import sample_dir, settings, shuffled
 
@@ -70,3 +70,10 @@ def test_larger_inputs_give_more_buckets_of_examples(spark, monkeypatch):
     monkeypatch.setattr(runtime, "_WIDE_TASK_INPUT_BYTES", 1000)
     rows = spark.range(3000).selectExpr("id % 500 home", "id", "array(1D) features", "1D label")
     assert len(Examples.in_time_order(rows, Series(("home",), "id"), min_rows=1).rows.inputFiles()) == 3000 * 8 // 1000
+
+
+def test_one_day_is_forecast_without_scattering_a_home(spark, recorded_plans):
+    with settings(spark, NO_BROADCAST):
+        forecast_jobs.forecast_one_day(spark, sample_dir())
+    shuffles = exchanged(recorded_plans())
+    assert shuffles and not any(re.search("features.*(_salt|_block)", columns) for columns in shuffles)
