@@ -12,7 +12,7 @@ from meterflow.forecasting.examples import Examples
 from meterflow.forecasting.learners import standard_lineup
 from meterflow.forecasting.training import cross_validate, train
 from meterflow.operators.series import Series
-from meterflow.plans import forecast_jobs, learning_tasks, preparation, profiling
+from meterflow.plans import forecast_jobs, learning_tasks, preparation, profiling, provisioning
 from meterflow.plans.fleet import HOURLY, Fleet
 from tests.helpers import sample_dir, settings, shuffled
 
@@ -72,6 +72,13 @@ def test_larger_inputs_give_more_buckets_of_examples(spark, monkeypatch):
     assert len(Examples.in_time_order(rows, Series(("home",), "id"), min_rows=1).rows.inputFiles()) == 3000 * 8 // 1000
 
 
+def test_forecast_steps_are_not_shuffled_to_meet_the_demand(spark, recorded_plans):
+    with settings(spark, NO_BROADCAST):
+        provisioning.regret_on_demand(spark, sample_dir()).collect()
+    shuffles = exchanged(recorded_plans())
+    assert shuffles and not any("forecast_kw" in columns for columns in shuffles)
+
+
 def test_one_day_is_forecast_without_scattering_a_home(spark, recorded_plans):
     with settings(spark, NO_BROADCAST):
         forecast_jobs.forecast_one_day(spark, sample_dir())
