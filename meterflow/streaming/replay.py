@@ -17,7 +17,10 @@ def _split(rows: DataFrame, order: Column, deliveries: int, path: str) -> None:
     shares = [index / deliveries for index in range(1, deliveries)]
     cuts = rows.select(order.alias("order")).approxQuantile("order", shares, 0.01) if shares else []
     delivery = total([F.lit(0), *((order > cut).cast("int") for cut in cuts)])
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(path)
+    # One partitioned write would make every task sort all that it reads, so this one only creates the folder.
+    rows.limit(0).withColumn("delivery", delivery).write.partitionBy("delivery").parquet(path)
+    for (number,) in rows.select(delivery).distinct().collect():
+        rows.where(delivery.eqNullSafe(number)).write.parquet(f"{path}/{_PREFIX}{number}")
 
 
 def replay(job: StreamJob, rows: DataFrame, order: str | Column, deliveries: int = DEFAULT_DELIVERIES) -> DataFrame:

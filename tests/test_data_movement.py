@@ -14,7 +14,8 @@ from meterflow.forecasting.training import cross_validate, train
 from meterflow.operators.series import Series
 from meterflow.plans import forecast_jobs, learning_tasks, preparation, profiling, provisioning
 from meterflow.plans.fleet import HOURLY, Fleet
-from tests.helpers import sample_dir, settings, shuffled
+from meterflow.streaming import replay
+from tests.helpers import assert_same_rows, sample_dir, settings, shuffled
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -79,6 +80,15 @@ def test_forecast_steps_are_not_shuffled_to_meet_the_demand(spark, recorded_plan
     assert shuffles and not any("forecast_kw" in columns for columns in shuffles)
 
 
+def test_a_replay_splits_its_rows_without_sorting_them(spark, tmp_path, recorded_plans):
+    replay._split(spark.range(900), F.col("id"), 3, str(tmp_path / "staged"))
+    assert "Sort" not in recorded_plans()
+    staged = spark.read.parquet(str(tmp_path / "staged"))
+    assert_same_rows(staged.select("id"), spark.range(900))
+    numbers = staged.orderBy("id").toPandas().delivery
+    assert numbers.is_monotonic_increasing and set(numbers) == {0, 1, 2}
+
+
 def test_one_day_is_forecast_without_scattering_a_home(spark, recorded_plans):
     with settings(spark, NO_BROADCAST):
         forecast_jobs.forecast_one_day(spark, sample_dir())
