@@ -12,7 +12,7 @@ from meterflow.forecasting.examples import Examples
 from meterflow.forecasting.learners import standard_lineup
 from meterflow.forecasting.training import cross_validate, train
 from meterflow.operators.series import Series
-from meterflow.plans import forecast_jobs, learning_tasks, preparation, profiling, provisioning
+from meterflow.plans import features, forecast_jobs, learning_tasks, preparation, profiling, provisioning
 from meterflow.plans.fleet import HOURLY, Fleet
 from meterflow.streaming import replay
 from tests.helpers import assert_same_rows, sample_dir, settings, shuffled
@@ -80,6 +80,12 @@ def test_forecast_steps_are_not_shuffled_to_meet_the_demand(spark, recorded_plan
     assert shuffles and not any("forecast_kw" in columns for columns in shuffles)
 
 
+def test_gappy_hours_are_not_shuffled_once_numbered(spark, recorded_plans):
+    features.gappy_meter_features_job(spark, sample_dir())
+    shuffles = exchanged(recorded_plans())
+    assert shuffles and not any(re.search("row_no|_cycle", columns) for columns in shuffles)
+
+
 def test_a_replay_splits_its_rows_without_sorting_them(spark, tmp_path, recorded_plans):
     replay._split(spark.range(900), F.col("id"), 3, str(tmp_path / "staged"))
     assert "Sort" not in recorded_plans()
