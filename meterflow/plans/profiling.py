@@ -46,7 +46,8 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redundant_features(spark: SparkSession, data_dir: str, *, threshold: float = 0.9) -> DataFrame:
     """Find each home's daily columns that repeat an earlier column's information and can be dropped."""
-    return profiling.redundant_features(Fleet.read(spark, data_dir).days(), ["home_id"], MEASURES, threshold)
+    days = spread(Fleet.read(spark, data_dir).days(), "home_id")
+    return profiling.redundant_features(days, ["home_id"], MEASURES, threshold)
 
 
 def approx_scaling_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,6 +95,12 @@ def test_a_replay_splits_its_rows_without_sorting_them(spark, tmp_path, recorded
     assert numbers.is_monotonic_increasing and set(numbers) == {0, 1, 2}
 
 
+def test_daily_correlations_shuffle_no_moments(spark, recorded_plans):
+    profiling.redundant_features(spark, sample_dir()).collect()
+    shuffles = exchanged(recorded_plans())
+    assert shuffles and not any("_pair" in columns for columns in shuffles)
+
+
 def test_one_day_is_forecast_without_scattering_a_home(spark, recorded_plans):
     with settings(spark, NO_BROADCAST):
         forecast_jobs.forecast_one_day(spark, sample_dir())
