@@ -105,3 +105,8 @@ def test_an_empty_store_is_complete_and_a_missing_one_is_not(spark, no_docs, tmp
     with pytest.raises(FileNotFoundError):
         TokenStore.open(spark, str(tmp_path))
     assert TokenStore.write(no_docs, encoder(BYTE_BPE), str(tmp_path)).documents().isEmpty()
+
+
+def test_trailing_blanks_do_not_depend_on_the_next_text():
+    texts = ["\n\n", "", "0", "a\n\n", "b"]
+    assert encoded(encoder(BYTE_BPE), texts) == [ids_of(text, BYTE_BPE) for text in texts]
