@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
 
 from meterflow.forecasting import training
@@ -176,6 +176,24 @@ def test_a_booster_goes_on_while_small_steps_lower_the_validation_error(spark):
     assert len(gains) == 12 and min(gains) > 0
 
 
+def test_a_booster_scores_no_tree_twice(spark, monkeypatch):
+    rows = curve(spark, lambda x: x).withColumn(VALIDATION, F.col("id") % 7 == 1).coalesce(1)
+    scored, transform = spark.sparkContext.accumulator(0), GBTRegressionModel._transform
+
+    @F.arrow_udf("double")
+    def counted(predictions):
+        scored.add(len(predictions))
+        return predictions
+
+    def counting(model, dataset):
+        return transform(model, dataset).withColumn(model.getPredictionCol(), counted(model.getPredictionCol()))
+
+    monkeypatch.setattr(GBTRegressionModel, "_transform", counting)
+    stumps = GBTRegressor(maxDepth=1, stepSize=0.01, validationTol=1.0, seed=1)
+    RoundBooster(stumps, maxIter=4, validationIndicatorCol=VALIDATION).fit(rows)
+    assert scored.value == 4 * 400
+
+
 def test_kernel_regression_follows_a_curve_despite_spikes(spark):
     spiky = curve(spark, lambda x: F.sin(2 * x) + F.when(F.col("id") % 25 == 0, 20.0).otherwise(0.0))
     model = KernelRegressor(featuresCol="x", gamma=2.0, cost=20, epsilon=0.008, numLandmarks=30).fit(spiky)
