@@ -101,6 +101,26 @@ def test_an_endless_dialogue_is_rendered_in_parts_that_hold_every_turn(spark):
     assert examples(rotate_perspectives(turns, "author", part_turns=16)) == rotated_in_parts(dialogue, 16)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 20])
+def test_every_participant_sees_all_of_a_long_dialogue(spark, broadcast_bytes):
+    chatter = [("ab"[turn % 2], f"line {turn}") for turn in range(2500)]
+    dialogues = [[("system", "Be brief."), ("early", "Lunch?"), *chatter, ("late", "Yes.")], [("a", "short")]]
+    dialogues.append([("system", f"notice {turn}") for turn in range(1100)])
+    rows = [(number, turn, *said) for number, dialogue in enumerate(dialogues) for turn, said in enumerate(dialogue)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        result = rotate_perspectives(spark.createDataFrame(rows, TURNS), "author")
+        sections = result.orderBy("conv_id", "participant", "section").collect()
+    joined = []
+    for (_, participant), own in groupby(sections, lambda row: (row.conv_id, row.participant)):
+        text, mask, spans = "", [], []
+        for row in own:
+            spans += [(len(text) + start, len(text) + end) for start, end in row.loss_spans]
+            text, mask = text + row.text, mask + row.loss_mask
+        joined.append((participant, text, mask, spans))
+    assert in_order(joined) == rotated(dialogues)
+    assert max(len(row.messages) for row in sections) == 1024 and {row.part for row in sections} == {0}
+
+
 def test_a_short_dialogue_stays_whole_however_it_is_numbered(spark):
     dialogue = [("system", "Be brief."), ("a", "Lunch?"), ("b", "Yes."), ("a", "Good.")]
     rows = [(1, turn, *said) for turn, said in zip([-5, 1023, 1024, 10**12], dialogue)]
