@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 from dataclasses import replace
 from itertools import product
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -174,3 +175,17 @@ def test_no_documents(no_docs):
 def test_a_rule_needs_ordered_quantiles():
     with pytest.raises(ValueError, match="ordered quantiles"):
         QualityRule(low_quantile=0.9, high_quantile=0.1)
+
+
+def test_the_counts_leave_the_disk_once_their_texts_are_scored(spark):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, docs = set(scratch.iterdir()), read_corpus(spark, sample_dir())
+    judged = judge_quality(docs, trusted_ids(read_corpus(spark, sample_dir(), "labels")))
+    assert {path.name.split("-")[1] for path in set(scratch.iterdir()) - before} == {"languages", "scores", "quantiles"}
+    assert len(judged.collect()) == docs.count()
+
+
+def test_no_training_task_needs_two_python_workers(spark, recorded_plans):
+    TrigramModels.train(spark.createDataFrame([(1, 0, prose(200, "workers"))], TEXTS), 1)
+    plans = recorded_plans()
+    assert "MapInArrow" in plans and not re.search(r"MapInArrow \(\d+\)\n[ :+-]*MapInArrow", plans)
