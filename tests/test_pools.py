@@ -9,9 +9,11 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from meterflow.forecasting import training
+from meterflow.forecasting.branches import Growth, leaf_means
 from meterflow.forecasting.examples import Examples
 from meterflow.forecasting.learners import VALIDATION, standard_lineup
 from meterflow.forecasting.pools import POOL, array_column, fit_by_pool
+from meterflow.forecasting.small_trees import Binned, Tree
 from meterflow.operators.series import Series
 from tests.helpers import as_frame, assert_same_rows
 
@@ -42,7 +44,7 @@ def assert_learned(predicted, name, expected_rows):
     assert (result.label - result[name]).abs().groupby(result.home).mean().max() < 0.3
 
 
-@pytest.mark.parametrize("name", ["boost_shallow", "boost_robust"])
+@pytest.mark.parametrize("name", ["boost_shallow", "boost_robust", "extra_trees", "bagging"])
 def test_trees_cost_no_jobs_of_their_own(spark, examples, name):
     forecaster, jobs = with_job_count(spark, lambda: training.train(examples, standard_lineup([name])))
     assert jobs < 20 and forecaster.per_series.select(POOL).distinct().count() == 3
@@ -65,3 +67,13 @@ def test_each_pool_is_boosted_as_mllib_would_boost_it_alone(spark):
     for is_own in (F.col(POOL) == 0, F.col(POOL) == 1):
         expected = booster.fit(rows.where(is_own)).transform(rows.where(is_own))
         assert_same_rows(predicted.where(is_own).select("id", "prediction"), expected.select("id", "prediction"))
+
+
+@pytest.mark.parametrize("size", [5, 20, 80, 1000])
+def test_levels_that_pruning_removes_need_not_be_grown(size):
+    random = np.random.default_rng(0)
+    features = Binned(random.normal(size=(4, 600)).astype(np.float32), 16)
+    given = features.bins.T, np.sin(features.values[0]) + random.normal(size=600), random
+    whole, short = (Growth(16, 4, 5, 30, False, parent).grow(*given) for parent in (0, size + 5))
+    predicted = Tree.pruned(short, features.edges, size, 1.0).predict(features.values)
+    np.testing.assert_allclose(predicted, leaf_means(whole, features.bins.T, [size])[:, 0])
