@@ -13,6 +13,7 @@ from meterflow.runtime import materialize
 from meterflow.sources import csv_formats
 from meterflow.sources.batches import AppendTable, UpsertTable
 from meterflow.sources.dated import RevisedTable
+from meterflow.sources.deliveries import Deliveries
 from meterflow.sources.folders import SharedPath
 from meterflow.sources.hourly_table import HourlyLoadTable
 from meterflow.sources.lines import WHOLE_FILE_SETTING, TextFolder
@@ -215,3 +216,18 @@ def test_wrong_input_schemas_are_named(spark, tmp_path):
     spark.createDataFrame([("1", 2)], "home_id string, station_id bigint").write.parquet(f"{tmp_path}/homes.parquet")
     with pytest.raises(ValueError, match="home_id is string, expected bigint; homes.cutover_ts is missing"):
         check_schemas(spark, str(tmp_path), ["homes"])
+
+
+def test_a_mounted_folder_gets_the_same_bodies_as_any_other_and_nothing_else(spark, tmp_path, monkeypatch):
+    bodies = [(4, 1, "a\r\nb"), (4, 1, "a\r\nb"), (None, 2, "﻿é\n"), (-4, 3, None), (4, None, "")]
+    archive = spark.createDataFrame(bodies, "home_id bigint, file_id bigint, body string")
+
+    def unpacked(folder, pattern):
+        shared = SharedPath(spark, str(folder))
+        Deliveries(shared / "landing", ["home_id", "file_id"], shared).unpack(archive)
+        files = (file for file in (folder / "landing").rglob(pattern) if file.is_file())
+        return sorted((file.parent.relative_to(folder), file.read_bytes()) for file in files)
+
+    mounted = unpacked(tmp_path / "on a mount", "*")
+    monkeypatch.setattr(SharedPath, "mounted_at", lambda self: None)
+    assert len(mounted) == 4 and mounted == unpacked(tmp_path / "elsewhere", "part-*")
