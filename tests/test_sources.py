@@ -231,3 +231,11 @@ def test_a_mounted_folder_gets_the_same_bodies_as_any_other_and_nothing_else(spa
     mounted = unpacked(tmp_path / "on a mount", "*")
     monkeypatch.setattr(SharedPath, "mounted_at", lambda self: None)
     assert len(mounted) == 4 and mounted == unpacked(tmp_path / "elsewhere", "part-*")
+
+
+def test_many_small_exports_are_loaded_by_few_tasks(spark, tmp_path):
+    body = "Date & Time,use [kW],Fridge [kW]\n2014-01-01 00:00:00,1,2\n"
+    exports = [{"file_id": number, "home_id": number, "body": body} for number in range(400)]
+    circuits = ingestion.ingest_circuit_readings(spark, write_tables(tmp_path, meter_files=exports))
+    assert circuits.count() == 800
+    assert len(circuits.inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
