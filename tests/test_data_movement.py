@@ -14,6 +14,8 @@ from meterflow.forecasting.training import cross_validate, train
 from meterflow.operators.series import Series
 from meterflow.plans import features, forecast_jobs, learning_tasks, preparation, profiling, provisioning
 from meterflow.plans.fleet import HOURLY, Fleet
+from meterflow.provisioning.demand import number_steps
+from meterflow.provisioning.regret import tuned_controls
 from meterflow.streaming import replay
 from tests.helpers import assert_same_rows, sample_dir, settings, shuffled
 
@@ -106,3 +108,12 @@ def test_one_day_is_forecast_without_scattering_a_home(spark, recorded_plans):
         forecast_jobs.forecast_one_day(spark, sample_dir())
     shuffles = exchanged(recorded_plans())
     assert shuffles and not any(re.search("features.*(_salt|_block)", columns) for columns in shuffles)
+
+
+def test_controls_are_tuned_in_one_pass_of_code_that_the_jvm_compiles(spark, capsys):
+    steps = "id div 30 home_id", "string(id div 60) model_name", "id % 30 + 1 step_no", "rand(1) forecast_kw"
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        tuned = tuned_controls(number_steps(spark.range(90).selectExpr(*steps), 30))
+        tuned.explain("codegen")
+    assert "Join" not in plan_of(tuned)
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
