@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from meterflow.forecasting import training
 from meterflow.forecasting.branches import Growth, leaf_means
 from meterflow.forecasting.examples import Examples
+from meterflow.forecasting.importance import feature_importances
 from meterflow.forecasting.learners import VALIDATION, standard_lineup
 from meterflow.forecasting.pools import POOL, array_column, fit_by_pool
 from meterflow.forecasting.small_trees import Binned, Tree
@@ -77,3 +78,12 @@ def test_levels_that_pruning_removes_need_not_be_grown(size):
     whole, short = (Growth(16, 4, 5, 30, False, parent).grow(*given) for parent in (0, size + 5))
     predicted = Tree.pruned(short, features.edges, size, 1.0).predict(features.values)
     np.testing.assert_allclose(predicted, leaf_means(whole, features.bins.T, [size])[:, 0])
+
+
+def test_importances_add_up_over_the_pools(spark, examples):
+    lineup = standard_lineup(["boost_subsampled", "boost_robust"])
+    forecaster, jobs = with_job_count(spark, lambda: training.train(examples, lineup))
+    assert jobs < 20
+    for model in forecaster.pooled.values():
+        ranked = as_frame(feature_importances(model, examples.training, [*"abcde", "median"]), "place")
+        assert list(ranked.feature[:2]) == ["a", "b"] and ranked.importance.sum() == pytest.approx(1)
