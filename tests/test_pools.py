@@ -87,3 +87,10 @@ def test_importances_add_up_over_the_pools(spark, examples):
     for model in forecaster.pooled.values():
         ranked = as_frame(feature_importances(model, examples.training, [*"abcde", "median"]), "place")
         assert list(ranked.feature[:2]) == ["a", "b"] and ranked.importance.sum() == pytest.approx(1)
+
+
+def test_a_stack_takes_a_few_jobs_per_fold(spark, examples):
+    lineup = standard_lineup(["ridge", "boost_shallow", "extra_trees", "stack"])
+    forecaster, jobs = with_job_count(spark, lambda: training.train(examples, lineup))
+    assert jobs < 80
+    assert_learned(forecaster.predict(examples.held_out), "stack", examples.held_out)
