@@ -9,6 +9,7 @@ import pytest
 
 from meterflow.forecasting.examples import Examples
 from meterflow.forecasting.learners import PENALTY_GRIDS, RIDGE_ALPHAS, Lineup
+from meterflow.forecasting.linear import _fit_all, _Moments
 from meterflow.forecasting.training import train
 from meterflow.plans import forecasts
 from meterflow.plans.features_sql import NEXT_HOUR_FEATURES_SQL
@@ -90,3 +91,15 @@ def test_sparse_models_meet_their_optimality_conditions(spark, data_dir, name, q
         np.testing.assert_allclose(slopes[weights != 0], l1 * np.sign(weights[weights != 0]), rtol=1e-3)
         if home in homes(data_dir):
             np.testing.assert_allclose(result[result.home_id == home].predicted_kw, predicted[n_train:], atol=1e-7)
+
+
+def test_the_order_of_a_grid_changes_neither_the_work_nor_the_models(monkeypatch):
+    random, grid = np.random.default_rng(0), PENALTY_GRIDS["elastic_net"]
+    seen, order = _Moments.of(random.normal(scale=0.1, size=(200, 41)).cumsum(axis=1)), random.permutation(len(grid))
+    solved, solve = [], np.linalg.solve
+    monkeypatch.setattr(np.linalg, "solve", lambda *system: solved.append(1) or solve(*system))
+    _, expected = _fit_all(seen, np.ones(40), grid)
+    in_order = len(solved)
+    _, weights = _fit_all(seen, np.ones(40), [grid[index] for index in order])
+    np.testing.assert_array_equal(weights, expected[order])
+    assert len(solved) == 2 * in_order
