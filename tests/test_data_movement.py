@@ -117,3 +117,9 @@ def test_controls_are_tuned_in_one_pass_of_code_that_the_jvm_compiles(spark, cap
         tuned.explain("codegen")
     assert "Join" not in plan_of(tuned)
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+@pytest.mark.parametrize("task", [learning_tasks.next_hour_examples, learning_tasks.day_ahead_examples])
+def test_histories_are_gathered_by_compiled_loops(spark, task):
+    plan = task(Fleet.read(spark, sample_dir()))._jdf.queryExecution().optimizedPlan().toJSON()
+    assert "LambdaFunction" not in plan and "GetArrayStructFields" in plan
