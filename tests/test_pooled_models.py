@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -198,3 +199,13 @@ def test_kernel_regression_follows_a_curve_despite_spikes(spark):
     spiky = curve(spark, lambda x: F.sin(2 * x) + F.when(F.col("id") % 25 == 0, 20.0).otherwise(0.0))
     model = KernelRegressor(featuresCol="x", gamma=2.0, cost=20, epsilon=0.008, numLandmarks=30).fit(spiky)
     assert error_of(model, curve(spark, lambda x: F.sin(2 * x))) < 0.02
+
+
+def test_a_kernel_model_reads_the_examples_where_they_are_stored(spark, recorded_plans, monkeypatch):
+    examples = Examples.in_time_order(planted(spark), STEPS, min_rows=100, folds=2)
+    earlier = len(recorded_plans())
+    whole = train(examples, standard_lineup(["kernel"])).predict(examples.held_out)
+    assert not re.search(r"\) Exchange\nInput \[\d+\]: .*features", recorded_plans()[earlier:])
+    monkeypatch.setattr(training, "_PARTITION_ROWS", 400)
+    in_parts = train(examples, standard_lineup(["kernel"])).predict(examples.held_out)
+    assert_same_rows(in_parts, whole, tolerance=1e-6)
