@@ -25,7 +25,7 @@ from meterflow.forecasting.learners import CENTERED, PLAIN, VALIDATION, Lineup,
 from meterflow.forecasting.training import train, train_and_validate
 from meterflow.operators.series import Series
 from meterflow.sources.folders import SharedPath
-from tests.helpers import as_frame, assert_same_rows, settings
+from tests.helpers import as_frame, assert_same_rows, settings, shuffled
 
 STEPS = Series(("home",), "step")
 
@@ -209,3 +209,8 @@ def test_a_kernel_model_reads_the_examples_where_they_are_stored(spark, recorded
     monkeypatch.setattr(training, "_PARTITION_ROWS", 400)
     in_parts = train(examples, standard_lineup(["kernel"])).predict(examples.held_out)
     assert_same_rows(in_parts, whole, tolerance=1e-6)
+
+
+def test_the_passes_of_a_kernel_fit_shuffle_nothing(spark):
+    kernel = KernelRegressor(featuresCol="x", gamma=2.0, numLandmarks=30)
+    assert shuffled(spark, lambda: kernel.fit(curve(spark, F.sin))) == (0, 0)
