@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from meterflow.forecasting import branches
 from meterflow.forecasting.branches import Growth, leaf_means
 from meterflow.forecasting.learners import PLAIN, VALIDATION, pooled_learner
 from tests.helpers import shuffled
@@ -42,3 +43,16 @@ def test_a_deep_forest_shuffles_about_its_rows_per_tree(spark, name):
     _, moved = shuffled(spark, lambda: models.append(pooled_learner(name).fit(rows)))
     assert moved < 10 * 6000 * 12 * 8
     assert models[0].transform(rows).agg(F.avg(F.abs(F.col("prediction") - F.col("label")))).first()[0] < 0.3
+
+
+@pytest.mark.parametrize("n_candidates", [2, 6])
+def test_a_wide_level_is_tallied_a_few_nodes_at_a_time(monkeypatch, n_candidates):
+    random = np.random.default_rng(0)
+    given = random.integers(8, size=(900, 6), dtype=np.uint8), random.normal(size=900)
+    growth = Growth(n_bins=8, n_candidates=n_candidates, smallest_leaf=2, max_depth=30, bootstrap=True)
+    whole, held, best_cuts = growth.grow(*given, np.random.default_rng(1)), [], Growth._best_cuts
+    monkeypatch.setattr(branches, "_SLICE_VALUES", 40)
+    monkeypatch.setattr(branches, "_SLICE_CELLS", 150)
+    monkeypatch.setattr(Growth, "_best_cuts", lambda *args: held.append(args[1].size) or best_cuts(*args))
+    np.testing.assert_array_equal(growth.grow(*given, np.random.default_rng(1)), whole)
+    assert max(held) <= 150 < len(whole)
