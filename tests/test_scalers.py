@@ -17,3 +17,19 @@ def test_quartiles_are_read_off_the_sorted_values_without_another_search(n_rows,
     (scaler,) = series_scalers(values, np.zeros(n_rows, int), [Fit(1, (0,))])
     np.testing.assert_array_equal([*scaler["center"], scaler["label_center"]], median)
     np.testing.assert_array_equal(scaler["scale"], (high - low)[:-1] if n_rows > 1 else 1)
+
+
+def test_all_fits_share_one_sort():
+    sorts = []
+
+    class Watched(np.ndarray):
+        def argsort(self, *args, **options):
+            sorts.append(self.shape)
+            return np.asarray(self).argsort(*args, **options)
+
+    values, folds = np.random.default_rng(0).normal(size=(90, 4)), np.arange(90) % 5
+    fits = [Fit(fold, tuple(range(fold))) for fold in range(5)]
+    scalers = series_scalers(values.view(Watched), folds, fits)
+    assert sorts == [(4, 90)] and [scaler["fit"] for scaler in scalers] == [1, 2, 3, 4]
+    for scaler in scalers:
+        np.testing.assert_allclose(scaler["center"], np.median(values[folds < scaler["fit"], :-1], axis=0))
