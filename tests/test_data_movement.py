@@ -123,3 +123,12 @@ def test_controls_are_tuned_in_one_pass_of_code_that_the_jvm_compiles(spark, cap
 def test_histories_are_gathered_by_compiled_loops(spark, task):
     plan = task(Fleet.read(spark, sample_dir()))._jdf.queryExecution().optimizedPlan().toJSON()
     assert "LambdaFunction" not in plan and "GetArrayStructFields" in plan
+
+
+@pytest.mark.parametrize("task", [learning_tasks.next_hour_examples, learning_tasks.day_ahead_examples])
+def test_every_shuffle_behind_the_examples_grows_with_the_input(spark, recorded_plans, monkeypatch, task):
+    monkeypatch.setattr(runtime, "_wide_partitions", lambda _: 13)
+    with settings(spark, NO_BROADCAST):
+        Examples.in_time_order(task(Fleet.read(spark, sample_dir())), HOURLY, min_rows=100)
+    assert set(re.findall(r"Arguments: hashpartitioning\(.*, (\d+)\), [A-Z]", recorded_plans())) == {"13"}
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
