@@ -187,3 +187,11 @@ def test_the_next_day_is_forecast_24_hours_ahead(spark):
 )
 def test_a_fleet_without_examples_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).count() == 0
+
+
+def test_the_shuffles_of_a_scored_day_grow_with_the_input(spark, tmp_path, recorded_plans, monkeypatch):
+    forecast_jobs.train_model(spark, sample_dir(), f"{tmp_path}/model")
+    earlier = len(recorded_plans())
+    monkeypatch.setattr("meterflow.runtime._wide_partitions", lambda _: 13)
+    forecast_jobs.score_day(spark, sample_dir(), f"{tmp_path}/day", model_dir=f"{tmp_path}/model")
+    assert set(re.findall(r"Arguments: hashpartitioning\(.*, (\d+)\), [A-Z]", recorded_plans()[earlier:])) == {"13"}
